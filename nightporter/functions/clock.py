@@ -10,26 +10,30 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nightporter.functions.columns import ColumnOrName, as_column, quotient
+from nightporter.functions.columns import ColumnOrName, as_column, quotient, reusable
 
 SECONDS_PER_DAY = 24 * 60 * 60
 
 
+@reusable
 def moment(value: datetime) -> Column:
     """A wall-clock literal."""
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
 
 
+@reusable
 def duration(value: timedelta) -> Column:
     """An interval literal."""
     return F.expr(f"INTERVAL '{value.total_seconds():.6f}' SECOND")
 
 
+@reusable
 def to_seconds(timestamp: ColumnOrName) -> Column:
     """The number of the second that holds the timestamp."""
     return (as_column(timestamp) - moment(datetime.min)).cast("long")
 
 
+@reusable
 def to_seconds_up(timestamp: ColumnOrName) -> Column:
     """The number of the first whole second at or after the timestamp."""
     return to_seconds(as_column(timestamp) + duration(timedelta(microseconds=999_999)))
@@ -39,6 +43,7 @@ def from_seconds(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, moment(datetime.min))
 
 
+@reusable
 def whole_seconds(timestamp: ColumnOrName) -> Column:
     """The timestamp without its fraction of a second."""
     return from_seconds(to_seconds(timestamp))
@@ -56,11 +61,13 @@ def day_of(timestamp: ColumnOrName) -> Column:
     return as_column(timestamp).cast("date")
 
 
+@reusable
 def midnight(timestamp: ColumnOrName) -> Column:
     """The start of the timestamp's day."""
     return day_of(timestamp).cast("timestamp_ntz")
 
 
+@reusable
 def second_of_day(value: ColumnOrName | time) -> Column:
     """The clock time of a timestamp, or a fixed clock time, in seconds after midnight."""
     if isinstance(value, time):
@@ -72,9 +79,16 @@ def zero_padded(number: Column, width: int) -> Column:
     return F.lpad(number.cast("string"), width, "0")
 
 
+@reusable
 def clock_text(seconds_after_midnight: ColumnOrName) -> Column:
     """A clock time written as ``HH:mm:ss``."""
     seconds = as_column(seconds_after_midnight)
     parts = (quotient(seconds, 3600), quotient(seconds, 60) % 60, seconds % 60)
     hour, minute, second = (zero_padded(part, 2) for part in parts)
     return F.concat(hour, F.lit(":"), minute, F.lit(":"), second)
+
+
+@reusable
+def time_of(timestamp: ColumnOrName) -> Column:
+    """The timestamp's clock time as ``HH:mm:ss``."""
+    return clock_text(second_of_day(timestamp))

@@ -1,11 +1,30 @@
 """Small helpers for writing column expressions."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
+def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember the expression built for column names and constants.
+
+    Every step of an expression is a call into the JVM, which a streaming job would otherwise pay
+    again in each micro-batch.
+    """
+    remembered = lru_cache(typed=True)(build)
+
+    @wraps(build)
+    def choose(*args, **kwargs) -> Column:
+        takes_columns = any(isinstance(value, Column) for value in (*args, *kwargs.values()))
+        return (build if takes_columns else remembered)(*args, **kwargs)
+
+    return choose
+
+
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 

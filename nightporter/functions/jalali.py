@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nightporter.functions.clock import day_of, zero_padded
-from nightporter.functions.columns import ColumnOrName, as_column, quotient
+from nightporter.functions.columns import ColumnOrName, as_column, quotient, reusable
 
 _CYCLE_YEARS = 33
 _CYCLE_DAYS = 33 * 365 + 8
@@ -42,6 +42,7 @@ def new_year(year: Column) -> Column:
     return F.date_from_unix_date(unix_day.cast("int"))
 
 
+@reusable
 def to_jalali(day: ColumnOrName, separator: str = "/") -> Column:
     """A date or timestamp as zero-padded ``YYYY/MM/DD``, so that text order is date order."""
     elapsed = quotient(_cycle_position(day) % _CYCLE_DAYS, _CYCLE_YEARS)
@@ -62,6 +63,7 @@ def jalali_month(day: ColumnOrName) -> Column:
     return F.substring(to_jalali(day), 1, 7)
 
 
+@reusable
 def from_jalali(text: ColumnOrName) -> Column:
     """The Gregorian date of ``YYYY/MM/DD``; null for any other spelling or an impossible day."""
     text = as_column(text)

@@ -8,7 +8,7 @@ Spark's ``LIKE`` knows no brackets and always has an escape, so patterns become
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nightporter.functions.columns import ColumnOrName, as_column
+from nightporter.functions.columns import ColumnOrName, as_column, reusable
 
 _BRACKET = r"\[[^\]]*\]"
 
@@ -37,6 +37,7 @@ def _character_class(bracket: Column) -> Column:
     return F.concat(test, member, F.lit(")."))
 
 
+@reusable
 def is_broken(pattern: ColumnOrName) -> Column:
     """Whether the pattern has an unclosed or empty bracket, and so matches nothing."""
     return F.arrays_overlap(_tokens(pattern), F.lit(["[", "[]", "[^]"]))
@@ -46,6 +47,7 @@ def matches_everything(pattern: ColumnOrName) -> Column:
     return as_column(pattern).rlike(r"\A%+\z")
 
 
+@reusable
 def to_regex(pattern: ColumnOrName) -> Column:
     """A regular expression for the texts that the pattern covers whole; null if it is broken.
 

@@ -11,6 +11,7 @@ from nightporter.operators.sessions import SOURCE
 from nightporter.operators.volumes import distinct_name_sketches
 from nightporter.plans.detection import Detection
 from nightporter.sources.schemas import LOGIN_SOURCE
+from nightporter.sources.scratch import materialize
 from nightporter.sources.tables import Layout, Partitioning, Table
 
 _BY_LOGIN_DATE = Partitioning.by_day("day", "login_date")
@@ -101,7 +102,7 @@ class LoginSummary:
                 F.count_if(F.expr("last_delivery > login_date")).alias("late_logins"),
             )
         )
-        self.table.merge(parts, _add_deliveries)
+        self.table.merge(materialize(parts), _add_deliveries)
         done = self.table.spark.tvf.explode(F.lit(deliveries)).toDF("delivery")
         self.progress.append(done)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightporter.functions.clock import clock_text, second_of_day
+from nightporter.functions.clock import second_of_day, time_of
 from nightporter.operators.allow_list import attribute, entries, with_is_listed
 from nightporter.operators.attendance import shift_end, with_presence
 from nightporter.settings import DEFAULTS, END_OF_DAY, Settings
@@ -98,8 +98,8 @@ def with_alert_text(sessions: DataFrame) -> DataFrame:
     values = (
         F.col("client"),
         F.col("login"),
-        clock_text(second_of_day("start_ts")),
-        clock_text(second_of_day("finish_ts")),
+        time_of("start_ts"),
+        time_of("finish_ts"),
         F.col("login_attempts").cast("string"),
     )
     opening, *wording = map(F.lit, DESCRIPTION.split("{}"))

@@ -27,20 +27,33 @@ def with_is_listed(rows: DataFrame, known_admins: DataFrame) -> DataFrame:
     return skew_join(rows, listed, ["login"], "left").fillna({"is_listed": False})
 
 
-def _with_matching_entries(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """Left-join the entries that have the row's login and whose pattern covers its client."""
-    listed = listed.dropna(subset=["login", "client_pattern"])
-    crowded = listed.groupBy("login").count().where(F.col("count") > _FEW_ENTRIES)
-    if crowded.isEmpty():
-        listed = listed.withColumn("regex", to_regex("client_pattern"))
-        covers = F.expr("client RLIKE regex")
-        return skew_join(rows, listed, ["login"], "left", where=covers).drop("regex")
-    rows = materialize(rows)
+def _by_trying_each(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    listed = listed.withColumn("regex", to_regex("client_pattern"))
+    covers = F.expr("client RLIKE regex")
+    return skew_join(rows, listed, ["login"], "left", where=covers).drop("regex")
+
+
+def _by_lookup(rows: DataFrame, listed: DataFrame) -> DataFrame:
     covered = covered_clients(rows, listed, scope=["login"])
     matches = skew_join(covered, listed, ["login", "client_pattern"])
     return skew_join(rows, matches, ["login", "client"], "left")
 
 
+def _with_matching_entries(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Left-join the entries that have the row's login and whose pattern covers its client.
+
+    A row is tested against all entries of its login only if those are few.
+    """
+    listed = listed.where("login IS NOT NULL AND client_pattern IS NOT NULL")
+    crowded = listed.groupBy("login").count().where(F.col("count") > _FEW_ENTRIES)
+    if crowded.isEmpty():
+        return _by_trying_each(rows, listed)
+    sides, crowded = (materialize(rows), listed), materialize(crowded)
+    few = [skew_join(side, crowded, ["login"], "left_anti") for side in sides]
+    many = [skew_join(side, crowded, ["login"], "left_semi") for side in sides]
+    return _by_trying_each(*few).unionByName(_by_lookup(*many))
+
+
 def attribute(rows: DataFrame, known_admins: DataFrame) -> DataFrame:
     """Add ``personnel_id``: one row per matching entry, or a single one with null if none does."""
     return _with_matching_entries(rows, entries(known_admins)).drop("client_pattern")

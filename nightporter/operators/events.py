@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightporter.functions.clock import whole_seconds
-from nightporter.functions.columns import computed_once
+from nightporter.functions.columns import computed_once, reusable
 from nightporter.settings import DEFAULTS, Settings
 
 # Where the database server writes its audit, and its codes for the audited actions.
@@ -39,6 +39,7 @@ _CONNECTION = "CONNECTION_ID:"
 EVENT_COLUMNS = ("record_id", "logon_time", "login", "instance", "client")
 
 
+@reusable
 def is_audit_record(provider: str) -> Column:
     """Whether a log row is an audit record of the provider. Spark pushes this into the scan."""
     return (
@@ -109,6 +110,7 @@ def with_fields(records: DataFrame) -> DataFrame:
     return records.withColumns(fields).drop(*cuts)
 
 
+@reusable
 def is_event(action: str) -> Column:
     """Whether a row of :func:`with_fields` is a readable record of the action.
 

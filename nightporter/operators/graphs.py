@@ -1,7 +1,8 @@
 """Graph algorithms as repeated joins.
 
-Every pass is written to shared storage, which keeps the plans short and lets a lost executor cost
-one pass at most. Neighbours are only ever aggregated, never collected, so hubs need no special care.
+Where the number of passes depends on the data, each is written to shared storage, which keeps the
+plans short and lets a lost executor cost one pass at most. Neighbours are only ever aggregated,
+never collected, so a hub's links stay spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -24,19 +25,21 @@ def both_ways(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """One row per linked ``node``, with a ``label`` that is the same throughout its component.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of
-    whichever of itself and its neighbours hashes lowest, and nodes of one name fuse. That removes a
-    constant share of the nodes, so the passes are logarithmic in number even for a long chain.
+    Uses randomised contraction (after Bögeholz, Brand and Todor, 2020). Every node points at its
+    neighbour of lowest hash and takes that one's name or, if it hashes lower, the name it points at
+    in turn. Nodes of one name fuse. A star collapses at once and any graph loses a constant share
+    of its nodes, so the passes are logarithmic in number even for a long chain.
     """
 
-    def ranked(name: str, seed: int) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("name"))
+    def ranked(name: str) -> Column:
+        return F.expr(f"struct(xxhash64({len(namings)}, {name}) AS rank, {name} AS name)")
 
     links, namings = materialize(links), []
     while not namings or not links.isEmpty():
-        lowest = F.least(ranked("node", len(namings)), ranked("neighbour", len(namings)))
-        naming = both_ways(links).groupBy("node").agg(F.min(lowest)["name"].alias("label"))
-        naming = materialize(naming)
+        pointers = both_ways(links).groupBy("node").agg(F.min(ranked("neighbour"))["name"])
+        naming = skew_join(pointers.toDF("node", "first"), pointers.toDF("first", "second"), ["first"])
+        label = F.least(ranked("first"), ranked("second"))["name"]
+        naming = materialize(naming.select("node", label.alias("label")))
         namings.append(naming)
         renamed = skew_join(links, naming, ["node"]).selectExpr("neighbour node", "label near")
         renamed = skew_join(renamed, naming, ["node"]).where("near <> label")

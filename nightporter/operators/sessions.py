@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightporter.functions.clock import clock_text, midnight, second_of_day
+from nightporter.functions.clock import midnight, time_of
 from nightporter.functions.jalali import to_jalali
 from nightporter.functions.runs import covering_runs, first_covering_run
 from nightporter.operators.events import each_record_once
@@ -59,8 +59,8 @@ def with_local_times(rows: DataFrame) -> DataFrame:
     """Add a session's start and finish as the staff clock writes them."""
     return rows.withColumns(
         {
-            "start_time": clock_text(second_of_day("start_ts")),
-            "finish_time": clock_text(second_of_day("finish_ts")),
+            "start_time": time_of("start_ts"),
+            "finish_time": time_of("finish_ts"),
             "start_jalali": to_jalali("start_ts"),
             "finish_jalali": to_jalali("finish_ts"),
         }

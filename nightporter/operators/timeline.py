@@ -1,9 +1,9 @@
 """Ordered work per key, for keys that may hold a large share of all rows.
 
 A window partitioned by login would sort everything that a flooding login ever did in one task.
-Here a key's rows are cut into minutes. Each minute is worked on by itself, and only the rows at its
-edges meet those of the key's other minutes. No window holds more than one minute of one key, or two
-rows per minute of the calendar. The input is read once, and the results are exact.
+Here a key's rows are cut into slices of a few minutes. Each slice is worked on by itself, and only
+the rows at its edges meet those of the key's other slices. No window holds more than one slice of
+one key, or two rows per slice of the calendar. The input is read once, and the results are exact.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from nightporter.functions.clock import to_seconds
 from nightporter.functions.columns import ColumnOrName, as_column, quotient
 
+_SLICE_SECONDS = 300
+
 
 @dataclass(frozen=True)
 class Running:
@@ -46,19 +48,19 @@ class Timeline:
     ties: Sequence[str] = ()
     backwards: bool = False
 
-    def _window(self, rows: DataFrame, minute: Column) -> WindowSpec:
+    def _window(self, rows: DataFrame, part: Column) -> WindowSpec:
         # The remaining columns settle any ties, so that a retried task picks the same edge rows.
         rest = [name for name in rows.columns if name not in (*self.keys, self.time, *self.ties)]
         time = F.desc(self.time) if self.backwards else F.asc(self.time)
-        return Window.partitionBy(*self.keys, minute).orderBy(time, *self.ties, *rest)
+        return Window.partitionBy(*self.keys, part).orderBy(time, *self.ties, *rest)
 
     def _windows(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec, WindowSpec]:
-        """The rows with their minute, the window within it, and the one that gathers the edges."""
-        minute = F.col("_minute")
+        """The rows with their slice, the window within it, and the one that gathers the edges."""
+        own_slice = F.col("_slice")
         return (
-            rows.withColumn("_minute", quotient(to_seconds(self.time), 60)),
-            self._window(rows, minute),
-            self._window(rows, F.when(~F.col("_is_edge"), minute)),
+            rows.withColumn("_slice", quotient(to_seconds(self.time), _SLICE_SECONDS)),
+            self._window(rows, own_slice),
+            self._window(rows, F.when(~F.col("_is_edge"), own_slice)),
         )
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
@@ -69,7 +71,7 @@ class Timeline:
         return (
             rows.withColumns({"previous": F.lag(value).over(within), "_is_edge": is_edge})
             .withColumn("previous", F.coalesce("previous", F.lag(value).over(across)))
-            .drop("_minute", "_is_edge")
+            .drop("_slice", "_is_edge")
         )
 
     def with_running(
@@ -80,9 +82,9 @@ class Timeline:
         so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         frame = so_far if inclusive else within.rowsBetween(Window.unboundedPreceding, -1)
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-        whole_minute = Window.partitionBy(*self.keys, "_minute")
+        whole_slice = Window.partitionBy(*self.keys, "_slice")
 
-        # A minute's last row takes the minute's total out, and brings back that of all before it.
+        # A slice's last row takes the slice's total out, and brings back that of all before it.
         local = {"_is_edge": F.lead(F.lit(1)).over(within).isNull()}
         carried, combined = {}, {}
         for name, result in results.items():
@@ -90,9 +92,9 @@ class Timeline:
             local[name] = result.aggregate(result.value).over(frame)
             local[carry] = result.aggregate(result.value).over(so_far)
             carried[carry] = F.when(F.col("_is_edge"), result.aggregate(carry).over(earlier))
-            combined[name] = result.combine(F.col(name), F.max(carry).over(whole_minute))
+            combined[name] = result.combine(F.col(name), F.max(carry).over(whole_slice))
         rows = rows.withColumns(local).withColumns(carried).withColumns(combined)
-        return rows.drop("_minute", "_is_edge", *carried)
+        return rows.drop("_slice", "_is_edge", *carried)
 
 
 def as_of(

@@ -4,17 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution splits hot join keys and hot output partitions.
+# Adaptive execution splits hot join keys and hot output partitions. The next two settings make
+# planning cheaper, which counts for jobs that repeat the same plans every few minutes.
 _CLUSTER = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
 # On one machine inputs are a few files, which should still be spread over all cores.
 _SINGLE_MACHINE = {
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 

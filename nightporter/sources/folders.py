@@ -13,7 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._make_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._make_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._make_path(self.path)
         self._files = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -33,6 +33,13 @@ class Folder:
         paths = (match.getPath().toString() for match in matches)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def file_stamp(self) -> tuple[int, int] | None:
+        """The modification time and size of what is at the path, if that is a single file."""
+        matches = self._files.globStatus(self._location) or []
+        if len(matches) == 1 and matches[0].isFile():
+            return matches[0].getModificationTime(), matches[0].getLen()
+        return None
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:

@@ -9,8 +9,10 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nightporter.functions.clock import moment
+from nightporter.sources.folders import Folder
 from nightporter.sources.schemas import INPUT_SCHEMAS, Columns, check_schema, ddl, no_rows
 
 # Formats that carry no types are parsed with the declared ones and stop at the first misfit.
@@ -20,6 +22,9 @@ _TEXT_FORMAT_OPTIONS = {
 }
 _NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
+# Finding a file's schema takes a Spark job, which isn't repeated until the file changes.
+_file_schemas: dict[str | None, tuple[tuple[int, int] | None, StructType]] = {}
+
 
 @dataclass(frozen=True)
 class Source:
@@ -37,9 +42,16 @@ class Source:
         """The table with all its columns, after checking the declared ones."""
         reader = self._configured(spark.read)
         if self.format in _TEXT_FORMAT_OPTIONS:
-            reader = reader.schema(ddl(columns))
-        rows = reader.load(self.path)
-        check_schema(self.path or self.format, rows.schema, columns)
+            return reader.schema(ddl(columns)).load(self.path)
+        stamp = self.path and Folder(spark, self.path).file_stamp()
+        known_stamp, schema = _file_schemas.get(self.path, (None, None))
+        if stamp and stamp == known_stamp:
+            rows = reader.schema(schema).load(self.path)
+        else:
+            rows = reader.load(self.path)
+            schema = rows.schema
+            _file_schemas[self.path] = stamp, schema
+        check_schema(self.path or self.format, schema, columns)
         return rows
 
     def read_if_present(self, spark: SparkSession, columns: Columns) -> DataFrame:
@@ -61,7 +73,7 @@ class Inputs:
     """The input tables of a fleet.
 
     A table is ``<folder>/<name>.parquet`` unless it has a location of its own, given by keyword as
-    a Parquet path or a :class:`Source`. Nothing is cached: every read sees the table as it is then.
+    a Parquet path or a :class:`Source`. Every read sees the table as it is at that time.
     """
 
     def __init__(

@@ -111,10 +111,7 @@ class Table:
         rows = materialize(self._conformed(rows))
         stored = self.read(self.partitions_of(rows) if self.layout.partitioning else None)
         stored = stored.join(rows.select(lookup).distinct(), lookup, "left_semi")
-        if not stored.isEmpty():
-            rows = materialize(rows.exceptAll(self._conformed(stored)))
-        if self.layout.partitioning or not rows.isEmpty():
-            self.append(rows)
+        self.append(rows if stored.isEmpty() else rows.exceptAll(self._conformed(stored)))
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Make the rows the whole content of their partitions, and empty the others listed.
@@ -137,8 +134,10 @@ class Table:
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Replace the partitions that the changes belong in by ``combine(stored, changes)``."""
-        changes = materialize(changes)
+        """Replace the partitions that the changes belong in by ``combine(stored, changes)``.
+
+        The changes are read twice, so costly ones should be materialized first.
+        """
         touched = self.partitions_of(changes)
         if touched:
             self.replace(combine(self.read(touched), changes), touched)
