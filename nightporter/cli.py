@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from nightporter.jobs import alerting, ingest, summaries
 from nightporter.jobs.catch_up import CatchUp
@@ -65,6 +65,11 @@ def _catch_up(detection: Detection, args: Arguments) -> None:
     CatchUp(detection, args.events, args.progress).run(args.until or datetime.now())
 
 
+def _roster(detection: Detection, args: Arguments) -> None:
+    """Write the logins known not to be sysadmin under a new path."""
+    detection.named_roster().write.parquet(args.roster)
+
+
 def _archive(detection: Detection, args: Arguments) -> None:
     """Append every run's batch of possible sysadmin logins to a store."""
     archive_logons(detection, args.store)
@@ -95,7 +100,7 @@ def _catalog(detection: Detection, args: Arguments) -> None:
 
 def _summarize(detection: Detection, args: Arguments) -> None:
     """Merge the outstanding deliveries, by default up to yesterday's, into the login summary."""
-    last = args.day or date.fromordinal(date.today().toordinal() - 1)
+    last = args.day or date.today() - timedelta(days=1)
     summaries.LoginSummary(detection, args.summary, args.progress).run(last)
 
 
@@ -120,7 +125,7 @@ def _stream(detection: Detection, args: Arguments) -> None:
     if args.once:
         job.catch_up()
     else:
-        job.start().awaitTermination()
+        job.follow(None if args.patience is None else timedelta(seconds=args.patience))
 
 
 def _query(args: Arguments) -> None:
@@ -148,6 +153,8 @@ def _job_options() -> argparse.ArgumentParser:
     add("--table", action="append", default=[], metavar="NAME=PATH", help="an input kept elsewhere")
     add("--provider", default=DEFAULTS.provider)
     add("--service-logins", default=DEFAULTS.service_logins, metavar="LOGIN,...")
+    add("--domain", default=DEFAULTS.domain)
+    add("--port", type=int, default=DEFAULTS.port)
     add("--interval", type=int, default=DEFAULTS.schedule.interval_minutes, metavar="MINUTES")
     add("--lookback", type=int, default=DEFAULTS.schedule.lookback_minutes, metavar="MINUTES")
     for option in _OPTIONS:
@@ -173,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     job("daily", _daily, "alerts", day=date)
     job("analyze", _analyze, "alerts", now=time)
     job("catch-up", _catch_up, "events", "progress", until=datetime)
+    job("roster", _roster, "roster")
     job("archive", _archive, "store")
     job("purge", _purge, "store")
     job("ingest-log", _ingest_log, "logins", "quarantine")
@@ -184,6 +192,12 @@ def _parser() -> argparse.ArgumentParser:
     stream = job("stream", _stream, "folder")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    stream.add_argument(
+        "--patience",
+        type=int,
+        metavar="SECONDS",
+        help="if the feed is silent, finish a run this long after its time",
+    )
 
     query = commands.add_parser("query", help=_summary(_query))
     query.set_defaults(perform=_query)
@@ -199,6 +213,8 @@ def _detection(args: Arguments) -> Detection:
     settings = Settings(
         provider=args.provider,
         service_logins=args.service_logins,
+        domain=args.domain,
+        port=args.port,
         schedule=Schedule(args.interval, args.lookback),
         **{option: getattr(args, option) for option in _OPTIONS},
     )

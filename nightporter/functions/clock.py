@@ -7,7 +7,7 @@ start of year 1 instead, so they give the same answer in every zone and are neve
 
 from datetime import datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightporter.functions.columns import ColumnOrName, as_column, quotient, reusable
@@ -92,3 +92,9 @@ def clock_text(seconds_after_midnight: ColumnOrName) -> Column:
 def time_of(timestamp: ColumnOrName) -> Column:
     """The timestamp's clock time as ``HH:mm:ss``."""
     return clock_text(second_of_day(timestamp))
+
+
+def fetch_times(rows: DataFrame, *aggregates: Column) -> list[datetime | None]:
+    """Timestamps over all rows, fetched as text to keep this machine's time zone out of them."""
+    texts = rows.select(*[aggregate.cast("string") for aggregate in aggregates]).first()
+    return [text and datetime.fromisoformat(text) for text in texts]

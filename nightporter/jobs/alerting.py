@@ -44,7 +44,8 @@ def scheduled_run(
     batch = materialize(detection.with_batch_time(logins.select(*EVENT_COLUMNS, this_run)))
     if not batch.isEmpty():
         store.apply(batch)
-        found = detection.alerts_on(sessions(store.of_instances(batch), this_run))
+        stored = store.table.matching(batch, ["instance"])
+        found = detection.spanning(stored).alerts_on(sessions(stored, this_run))
         alerts.append_missing(found, lookup="run_time")
     return alerts.read([str(run_time.date())]).where(F.col("run_time") == moment(run_time))
 

@@ -3,10 +3,9 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightporter.functions.clock import moment
+from nightporter.functions.clock import fetch_times, moment
 from nightporter.functions.runs import first_covering_run, last_covering_run
 from nightporter.plans.detection import Detection
 from nightporter.sources.schemas import ALERT
@@ -26,12 +25,6 @@ class Runs:
     last: datetime
 
 
-def _times(rows: DataFrame, *aggregates: Column) -> list[datetime | None]:
-    """Timestamps over all rows, fetched as text to keep this machine's time zone out of them."""
-    texts = rows.select(*[aggregate.cast("string") for aggregate in aggregates]).first()
-    return [text and datetime.fromisoformat(text) for text in texts]
-
-
 class CatchUp:
     """Alerts are written first and progress second, so a stop repeats runs but never skips one."""
 
@@ -54,14 +47,14 @@ class CatchUp:
         While the log is still growing, pass the present as ``until`` to leave open runs for later.
         """
         schedule = self.detection.settings.schedule
-        first, last = _times(
+        first, last = fetch_times(
             self.detection.log(),
             first_covering_run(F.min("time_created"), schedule),
             last_covering_run(F.max("time_created"), schedule),
         )
         if first is None:
             return None
-        (finished,) = _times(self.progress.read(), F.max("last_run"))
+        (finished,) = fetch_times(self.progress.read(), F.max("last_run"))
         if finished:
             first = max(first, finished + schedule.interval)
         if until:

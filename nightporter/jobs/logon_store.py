@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightporter.operators.copies import repeated
 from nightporter.operators.joins import skew_join
 from nightporter.plans.detection import Detection
 from nightporter.sources.schemas import INPUT_SCHEMAS, LOGIN_EVENT
@@ -40,20 +41,17 @@ class LogonStore:
     def apply(self, batches: DataFrame) -> None:
         """Let each instance's newest batch replace its stored rows that are not newer still.
 
-        A new row's ``logon_id`` is the number of its audit record.
+        A new row's ``logon_id`` is the number of its audit record. If the batches have a column
+        ``copies``, each row is stored that many times.
         """
 
         def superseded_by(stored: DataFrame, new: DataFrame) -> DataFrame:
             kept = _with_newest_batch(stored, new).where("newest IS NULL OR batch_time > newest")
-            return kept.drop("newest").unionByName(newest_batches(new))
+            newest = newest_batches(new)
+            added = repeated(newest) if "copies" in new.columns else newest
+            return kept.drop("newest").unionByName(added.select(*stored.columns))
 
-        logons = batches.withColumnRenamed("record_id", "logon_id")
-        self.table.merge(logons.select(*LOGON_STORE.columns), superseded_by)
-
-    def of_instances(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the instances that occur in ``rows``."""
-        stored = self.table.read(self.table.partitions_of(rows))
-        return skew_join(stored, rows.select("instance").distinct(), ["instance"], "left_semi")
+        self.table.merge(batches.withColumnRenamed("record_id", "logon_id"), superseded_by)
 
     def purge(self) -> None:
         """Drop the old batches that have piled up, however old an instance's newest one is."""

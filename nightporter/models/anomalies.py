@@ -63,7 +63,7 @@ def score(sessions: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def anomaly_scores(detection: Detection, cutoff: date, baseline_path: str) -> DataFrame:
-    """Save the baseline of the sessions before ``cutoff`` under a new path, and score the others."""
+    """Save the baseline of the sessions before ``cutoff`` under a new path, and score the rest."""
     sessions = observed_sessions(detection)
     learn_baseline(sessions.where(is_before(cutoff))).write.parquet(baseline_path)
     baseline = detection.inputs.spark.read.parquet(baseline_path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nightporter.operators.behaviour import HOURS, hourly_counts
 from nightporter.sources.scratch import materialize
 
-_SEEDS = range(1, 6)
+_SEEDS = (1, 2, 3)
 
 
 def profiles(logins: DataFrame, least_logins: int = 20) -> DataFrame:
@@ -23,12 +23,9 @@ def profiles(logins: DataFrame, least_logins: int = 20) -> DataFrame:
 
 
 def _fit(points: DataFrame, groups: int) -> KMeansModel:
-    """k-means can end with an empty group, in which case another start is tried."""
-    for seed in _SEEDS:
-        model = KMeans(k=groups, seed=seed, maxIter=50, tol=1e-3).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == groups:
-            break
-    return model
+    """The best of several starts, since k-means can waste groups on outliers or leave one empty."""
+    models = (KMeans(k=groups, seed=seed, maxIter=50, tol=1e-3).fit(points) for seed in _SEEDS)
+    return min(models, key=lambda m: (m.summary.clusterSizes.count(0), m.summary.trainingCost))
 
 
 def cluster_logins(logins: DataFrame, groups_path: str, groups: int = 5) -> DataFrame:
@@ -49,7 +46,8 @@ def cluster_logins(logins: DataFrame, groups_path: str, groups: int = 5) -> Data
     means.write.parquet(groups_path)
     means = points.sparkSession.read.schema(means.schema).parquet(groups_path)
     squares = "zip_with(profile, mean_profile, (a, b) -> (a - b) * (a - b))"
-    return points.join(means, "cluster_id").selectExpr(
+    # The broadcast has one row per group, however many logins there are.
+    return points.join(F.broadcast(means), "cluster_id").selectExpr(
         "login",
         "logins",
         "cluster_id",

@@ -62,14 +62,15 @@ def train(labelled: DataFrame, model_path: str) -> None:
 
 def score(described: DataFrame, model_path: str) -> DataFrame:
     """Each session's key and its chance of being a threat; without a model all score alike."""
-    if not Folder(described.sparkSession, model_path).find("metadata"):
+    if not Folder(described.sparkSession, model_path).has("metadata"):
         return described.select(*DAILY_SESSION, F.lit(_UNINFORMED_SCORE).alias("score"))
     scored = LogisticRegressionModel.load(model_path).transform(_with_features(described))
-    return scored.select(*DAILY_SESSION, F.round(vector_to_array("probability")[1], 6).alias("score"))
+    chance = F.round(vector_to_array("probability")[1], 6)
+    return scored.select(*DAILY_SESSION, chance.alias("score"))
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row on labelled, scored sessions: their number, the threats and the area under the ROC."""
+    """The number of labelled, scored sessions, the threats among them and the area under ROC."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
     area = evaluator.evaluate(scored) if _has_both_classes(scored) else None
     return scored.agg(

@@ -137,7 +137,7 @@ def followup_events(
 
 
 def off_hours_by_person(verdicts: DataFrame) -> DataFrame:
-    """Per person and Jalali month, the flagged sessions and days, and the longest series of days."""
+    """Per person and Jalali month, the flagged sessions and days, and the longest streak."""
     counts = ["sessions", "off_hours_sessions", "absent_sessions"]
     totals = [F.sum(name).alias(name) for name in counts]
     month = ["personnel_id", "jalali_month"]

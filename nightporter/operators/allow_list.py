@@ -66,7 +66,8 @@ def _personal_entries(known_admins: DataFrame) -> DataFrame:
 def unexplained(rows: DataFrame, known_admins: DataFrame) -> DataFrame:
     """The rows to which no entry gives a person."""
     rules = _personal_entries(known_admins).select("login", "client_pattern").distinct()
-    return _with_matching_entries(rows, rules).where("client_pattern IS NULL").drop("client_pattern")
+    matched = _with_matching_entries(rows, rules)
+    return matched.where("client_pattern IS NULL").drop("client_pattern")
 
 
 def review_entries(sessions: DataFrame, known_admins: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightporter.functions.clock import day_of, from_seconds, to_seconds
+from nightporter.functions.clock import day_of, from_seconds, to_seconds, whole_seconds
 from nightporter.functions.columns import computed_once, quotient
 from nightporter.functions.jalali import jalali_year, new_year, to_jalali
 from nightporter.functions.names import provider_of
@@ -43,7 +43,7 @@ def classify_records(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
             "collected_at",
             "machine_name",
             "outcome",
-            *[F.when(is_login, F.col(name)).alias(name) for name in ("login", "instance", "client")],
+            *[F.when(is_login, F.col(name)).alias(name) for name in events.NAMED_FIELDS],
             F.when(F.col("outcome").isin(*UNREADABLE_OUTCOMES), F.col("message")).alias("message"),
         )
     )
@@ -80,35 +80,76 @@ def filter_funnel(log: DataFrame, roster: DataFrame, settings: Settings = DEFAUL
     )
 
 
-def message_fields(log: DataFrame) -> DataFrame:
-    """Per provider and message key: how often it occurs, repeats or is empty, and its values."""
-    lines = F.regexp_extract_all("message", F.lit(r"\n(\w++:[^\n]*+)"))
-    name = F.substring_index("line", ":", 1)
-    field = ["provider_name", "field_name"]
-    # The window finds its rows already together: they come from one message.
-    occurrence = F.row_number().over(Window.partitionBy("record_id", *field).orderBy("position"))
-    per_value = (
-        log.where((F.col("windows_event_id") == AUDIT_EVENT_ID) & F.col("message").isNotNull())
-        .select("record_id", "provider_name", "message")
-        .dropDuplicates(["record_id"])
-        .select("record_id", "provider_name", F.posexplode(lines).alias("position", "line"))
-        .withColumn("field_name", F.lower(name))
-        .withColumn("value", F.replace(F.substr("line", F.length(name) + 2), F.lit("\r")))
-        .withColumn("occurrence", occurrence)
-        .groupBy(*field, "value")
+def _key_counts(records: DataFrame) -> DataFrame:
+    """How often each key occurs, from the messages' outlines: few differ, and they are short.
+
+    An outline lists a message's keys, with a colon left on those whose value is empty.
+    """
+    outline = F.regexp_extract_all("message", F.lit(r"\n(\w++(?=:)(?::(?=\r*+(?:\n|\z)))?)"))
+    per_outline = (
+        records.select("record_id", "provider_name", F.array_join(outline, " ").alias("outline"))
+        .groupBy("provider_name", "outline")
+        .agg(F.count_distinct("record_id").alias("messages"), F.min("record_id").alias("example"))
+        .withColumn("key", F.explode(F.split("outline", " ")))
+        .where(F.col("key") != "")
+        .groupBy("provider_name", _field_name("key"), "example", "messages")
+        .agg(F.count("*").alias("lines"), F.count_if(F.col("key").endswith(":")).alias("empty"))
+    )
+    return per_outline.groupBy("provider_name", "field_name").agg(
+        F.expr("sum(messages) AS records"),
+        F.expr("sum(if(lines > 1, messages, 0)) AS repeated_records"),
+        F.expr("sum(empty * messages) AS empty_values"),
+    )
+
+
+def _value_counts(records: DataFrame) -> DataFrame:
+    """Each key's distinct values. Most lines recur, so only the distinct ones are taken apart."""
+    value = F.replace(F.substr("line", F.instr("line", ":") + 1), F.lit("\r"))
+    return (
+        records.select("provider_name", F.posexplode(F.split("message", "\n")).alias("n", "line"))
+        .where("n > 0 AND contains(line, ':')")
+        .drop("n")
+        .distinct()
+        .select("provider_name", computed_once(key=F.substring_index("line", ":", 1), value=value))
+        .where(F.col("key").rlike(r"\A\w+\z"))
+        .groupBy("provider_name", _field_name("key"))
         .agg(
-            F.count("*").alias("lines"),
-            F.count_if(F.col("occurrence") == 1).alias("firsts"),
-            F.count_if(F.col("occurrence") == 2).alias("seconds"),
+            F.count_distinct(F.nullif("value", F.lit(""))).alias("distinct_values"),
+            F.max(F.length("value")).alias("max_length"),
         )
     )
-    is_empty = F.col("value") == ""
-    return per_value.groupBy(*field).agg(
-        F.sum("firsts").alias("records"),
-        F.sum("seconds").alias("repeated_records"),
-        F.sum(F.when(is_empty, F.col("lines")).otherwise(0)).alias("empty_values"),
-        F.count_if(~is_empty).alias("distinct_values"),
-        F.max(F.length("value")).alias("max_length"),
+
+
+def _field_name(key: str) -> Column:
+    return F.lower(F.substring_index(key, ":", 1)).alias("field_name")
+
+
+def message_fields(log: DataFrame) -> DataFrame:
+    """Per provider and message key: how often it occurs, repeats or is empty, and its values.
+
+    The messages are read twice, which costs far less than shuffling them to drop re-sent ones.
+    """
+    records = log.where(F.col("windows_event_id") == AUDIT_EVENT_ID)
+    return _key_counts(records).join(_value_counts(records), ["provider_name", "field_name"])
+
+
+def ambiguous_logins(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The logins whose message gives a ``field`` that the detection reads several values.
+
+    ``claims`` lists these in order, the one that the detection takes among them.
+    A client can put line breaks into what it sends, and so name a login or host of its choice.
+    """
+    fields = [
+        F.struct(F.lit(field).alias("field"), events.all_values(field).alias("claims"))
+        for field in events.NAMED_FIELDS
+    ]
+    return (
+        events.with_fields(events.with_text(log, settings))
+        .where(events.is_audit_record(settings.provider) & events.is_event(LOGIN))
+        .withColumn("logon_time", whole_seconds("time_created"))
+        .select(*events.EVENT_COLUMNS, "machine_name", F.inline(F.array(*fields)))
+        .where(F.size("claims") > 1)
+        .distinct()
     )
 
 

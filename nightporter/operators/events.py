@@ -36,7 +36,8 @@ _INSTANCE = "SERVER_INSTANCE_NAME:"
 _HOST = "HOST_NAME:"
 _CONNECTION = "CONNECTION_ID:"
 
-EVENT_COLUMNS = ("record_id", "logon_time", "login", "instance", "client")
+NAMED_FIELDS = {"login": _PRINCIPAL, "instance": _INSTANCE, "client": _HOST}
+EVENT_COLUMNS = ("record_id", "logon_time", *NAMED_FIELDS)
 
 
 @reusable
@@ -110,6 +111,12 @@ def with_fields(records: DataFrame) -> DataFrame:
     return records.withColumns(fields).drop(*cuts)
 
 
+def all_values(field: str) -> Column:
+    """The distinct values that ``text`` gives for ``login``, ``instance`` or ``client``."""
+    values = F.regexp_extract_all("text", F.lit(rf"\n{NAMED_FIELDS[field]}([^\n]+)"))
+    return F.sort_array(F.array_distinct(values))
+
+
 @reusable
 def is_event(action: str) -> Column:
     """Whether a row of :func:`with_fields` is a readable record of the action.

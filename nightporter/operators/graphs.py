@@ -7,6 +7,7 @@ never collected, so a hub's links stay spread over many tasks.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from nightporter.operators.joins import skew_join
 from nightporter.sources.scratch import materialize
 
+_LEVELS_PER_PASS = 5
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link between ``node`` and ``neighbour``, once from either end."""
@@ -37,7 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, namings = materialize(links), []
     while not namings or not links.isEmpty():
         pointers = both_ways(links).groupBy("node").agg(F.min(ranked("neighbour"))["name"])
-        naming = skew_join(pointers.toDF("node", "first"), pointers.toDF("first", "second"), ["first"])
+        onward = pointers.toDF("first", "second")
+        naming = skew_join(pointers.toDF("node", "first"), onward, ["first"])
         label = F.least(ranked("first"), ranked("second"))["name"]
         naming = materialize(naming.select("node", label.alias("label")))
         namings.append(naming)
@@ -73,18 +77,21 @@ def distances(origins: DataFrame, edges: DataFrame, scope: Sequence[str]) -> Dat
     Edges lead from ``node`` to ``child`` within one scope; an origin reaches itself at depth 0.
     The search is breadth-first and expands each pair once, so cycles and parallel routes are free.
     """
-    pair = [*scope, "origin", "node"]
-    frontier = materialize(origins.withColumn("node", F.col("origin")).distinct())
-    reached, depth = frontier.withColumn("depth", F.lit(0)), 0
-    while not frontier.isEmpty():
-        depth += 1
-        children = skew_join(frontier, edges, [*scope, "node"])
-        children = children.selectExpr(*scope, "origin", "child node")
-        frontier = materialize(children.distinct().join(reached, pair, "left_anti"))
-        reached = reached.unionByName(frontier.withColumn("depth", F.lit(depth)))
-        if depth % 8 == 0:
-            reached = materialize(reached.hint("rebalance"))
-    return reached
+
+    def expand(reached: DataFrame, depth: int) -> DataFrame:
+        return (
+            skew_join(reached, edges, [*scope, "node"], "left", where=F.col("depth") == depth)
+            .selectExpr(*scope, "origin", "stack(2, node, depth, child, depth + 1) (node, steps)")
+            .where("node IS NOT NULL")
+            .groupBy(*scope, "origin", "node")
+            .agg(F.min("steps").alias("depth"))
+        )
+
+    reached = origins.selectExpr(*scope, "origin", "origin node", "0 depth").distinct()
+    for deepest in count(_LEVELS_PER_PASS, _LEVELS_PER_PASS):
+        reached = materialize(reduce(expand, range(deepest - _LEVELS_PER_PASS, deepest), reached))
+        if reached.where(F.col("depth") == deepest).isEmpty():
+            return reached
 
 
 def roots(links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A join for keys of which one may hold a large share of all rows."""
+"""Keeping work spread over the cluster when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -26,6 +26,14 @@ def skew_join(
     condition = F.expr(" AND ".join(equalities))
     if where is not None:
         condition &= where
-    return rows.join(lookup.withColumnsRenamed(dict(zip(keys, theirs))), condition, how).drop(
-        *theirs
-    )
+    lookup = lookup.withColumnsRenamed(dict(zip(keys, theirs)))
+    return rows.join(lookup, condition, how).drop(*theirs)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash the rows over all shuffle partitions, ahead of a step that multiplies them.
+
+    Adaptive execution would merge the partitions, since the rows are still few, unless their number
+    is stated.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

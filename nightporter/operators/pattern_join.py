@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightporter.functions.patterns import is_broken, literal_runs, to_regex
-from nightporter.operators.joins import skew_join
+from nightporter.operators.joins import skew_join, spread
 from nightporter.sources.scratch import materialize
 
 _LONGEST_FRAGMENT = 12
@@ -53,9 +53,10 @@ def covered_clients(
     """
     filed = materialize(_file_patterns(patterns, scope))
     lengths = [n for (n,) in filed.select(F.length("fragment")).distinct().collect()]
+    clients = spread(clients.select(*scope, "client").distinct(), *scope, "client")
 
     # Fragments travel with a hash of their client, which may be long. Equal hashes only add tests.
-    clients = clients.select(*scope, "client").distinct().withColumn("digest", F.xxhash64("client"))
+    clients = clients.withColumn("digest", F.xxhash64("client"))
     by_length = clients.withColumn("length", F.explode(F.lit(lengths or [0])))
     fragments = _with_fragments(by_length, "client", F.col("length"))
     fragments = fragments.select(*scope, "digest", "fragment")

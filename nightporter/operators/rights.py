@@ -52,7 +52,7 @@ def nested_members(
 
 
 def effective_rights(logins: DataFrame, principals: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``rights`` of each account that logged in, and the nearest grant that makes it sysadmin."""
+    """The ``rights`` of each account that logged in, and its nearest grant as sysadmin."""
     accounts = materialize(account_activity(logins).drop("last_login"))
     own = roster.logins(principals, ["is_sysadmin"]).selectExpr("*", "login group_name", "0 depth")
     inherited = skew_join(
@@ -199,3 +199,27 @@ def temporary_grants(
         .agg(F.count("*").alias("logins"), F.count_distinct("client").alias("clients"))
     )
     return skew_join(grants, use, span, "left").fillna(0, ["logins", "clients"]).drop("instance")
+
+
+def likely_grantors(
+    logins: DataFrame, stretches: DataFrame, within: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """Each grant of the sysadmin right with the last login to its instance shortly before.
+
+    The catalog doesn't say who made a change. ``is_own`` marks a grant whose holder was that login;
+    a grant without any was made over an old connection, or past the audit.
+    """
+    grants = stretches.where("valid_from IS NOT NULL").selectExpr(
+        *PRINCIPAL,
+        "valid_from granted_at",
+        "upper(principal_name) grantee",
+        "upper(server_name) instance",
+    )
+    last = F.max(F.struct("logon_time", "record_id", "login", "client")).alias("last")
+    per_second = logins.groupBy("instance", F.col("logon_time").alias("at")).agg(last)
+    is_recent = F.col("last.logon_time") >= F.col("granted_at") - duration(within)
+    return (
+        as_of(grants, per_second, ["instance"], "granted_at", {"last": running_max("last")})
+        .withColumn("last", F.when(is_recent, F.col("last")))
+        .selectExpr(*PRINCIPAL, "granted_at", "grantee", "last.*", "last.login <=> grantee is_own")
+    )

@@ -11,18 +11,18 @@ from nightporter.settings import Settings
 
 SOURCE = ("instance", "login", "client")
 DAILY_SESSION = ("batch_time", *SOURCE)
-SESSION_MEASURES = ("start_ts", "finish_ts", "login_attempts")
 
 
-def sessions(logins: DataFrame, *period: str | Column) -> DataFrame:
+def sessions(logins: DataFrame, *period: str | Column, copies: str | None = None) -> DataFrame:
     """One row per period and source, with its first and last login and its number of rows.
 
-    The aggregate is partial, so a source that floods the log shuffles one row per task.
+    ``copies`` names a column that says for how many rows each one stands. The aggregate is partial,
+    so a source that floods the log shuffles one row per task.
     """
     return logins.groupBy(*period, *SOURCE).agg(
         F.min("logon_time").alias("start_ts"),
         F.max("logon_time").alias("finish_ts"),
-        F.count("*").alias("login_attempts"),
+        (F.sum(copies) if copies else F.count("*")).alias("login_attempts"),
     )
 
 

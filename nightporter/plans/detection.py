@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import datetime, time
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightporter.functions.clock import duration, second_of_day
+from nightporter.functions.clock import duration, fetch_times, moment, second_of_day
+from nightporter.functions.jalali import to_jalali
+from nightporter.functions.names import canonical_name
 from nightporter.operators import alerts, attendance, catalog, events, rights, roster, sessions
 from nightporter.settings import DEFAULTS, END_OF_DAY, Settings
 from nightporter.sources.inputs import Inputs
@@ -36,6 +38,11 @@ class Detection:
     def between(self, start: datetime | None, end: datetime | None) -> Detection:
         return replace(self, start=start, end=end)
 
+    def spanning(self, logins: DataFrame) -> Detection:
+        """The detection over just the time of some logins, so that it reads less attendance."""
+        after_last = F.max("logon_time") + duration(timedelta(seconds=1))
+        return self.between(*fetch_times(logins, F.min("logon_time"), after_last))
+
     def log(self) -> DataFrame:
         return self.inputs.audit_log(self.start, self.end)
 
@@ -54,6 +61,11 @@ class Detection:
         read = self.inputs.read
         return roster.non_admin_roster(read("server_principals"), read("group_members"))
 
+    def named_roster(self) -> DataFrame:
+        """The roster with each instance's ``canonical_name`` under the fleet's domain and port."""
+        name = canonical_name("instance", self.settings.domain, self.settings.port)
+        return self.roster().withColumn("canonical_name", name)
+
     def without_services(self, rows: DataFrame) -> DataFrame:
         return rows.where(~events.is_service_login(self.settings.service_logins))
 
@@ -89,7 +101,12 @@ class Detection:
         return self.possible_admins(sessions.sessions(in_runs, "run_time"))
 
     def presence(self) -> DataFrame:
-        return attendance.presence(self.inputs.read("attendance"))
+        """Who was at work when. The dates are filtered in the scan."""
+        punches = self.inputs.read("attendance")
+        if self.start and self.end:
+            dates = (to_jalali(moment(bound)) for bound in (self.start, self.end))
+            punches = punches.where(F.col("jalali_date").between(*dates))
+        return attendance.presence(punches)
 
     def daily_verdicts(self) -> DataFrame:
         known_admins = self.inputs.read("known_admins")

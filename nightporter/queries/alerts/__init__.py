@@ -17,7 +17,7 @@ HARDENED = Settings(strip_carriage_returns=True, count_once=True, alert_on_absen
 
 
 def admin_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily report: unknown administrators, unknown clients and logins outside clocked hours."""
+    """The daily report: unknown administrators, unknown clients, logins outside clocked hours."""
     return alerting.daily_report(Detection.over(spark, data_dir), scratch_path(spark)).read()
 
 

@@ -3,7 +3,8 @@ WITH suspects AS (
     FROM worded__attributed__punctual_sessions s
     ANTI JOIN roster_periods r
         ON r.instance = s.instance AND r.login = s.login
-        AND run_time >= coalesce(valid_from, '-infinity') AND run_time < coalesce(valid_to, 'infinity')
+        AND run_time >= coalesce(valid_from, '-infinity')
+        AND run_time < coalesce(valid_to, 'infinity')
 ),
 known_presence AS (
     SELECT
@@ -21,7 +22,10 @@ raised AS (
     SELECT suspects.*
     FROM suspects JOIN known_presence USING (personnel_id, run_time)
     WHERE jalali_date BETWEEN start_jalali AND finish_jalali
-        AND (least(start_time, finish_time) < in_time OR greatest(start_time, finish_time) > out_time)
+        AND (
+            start_time NOT BETWEEN in_time AND out_time
+            OR finish_time NOT BETWEEN in_time AND out_time
+        )
 )
 SELECT run_time, event_source, module_name, event_timestamp, severity, description, is_sms
 FROM raised

@@ -11,7 +11,7 @@ from nightporter.sources.scratch import scratch_path
 
 
 def ingest_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's outcome, after writing the logins to a table and quarantining the unreadable."""
+    """Each record's outcome, after writing the logins and quarantining what can't be read."""
     detection = Detection.over(spark, data_dir)
     records = ingest.ingest_audit_log(detection, scratch_path(spark), scratch_path(spark))
     log_date = day_of("time_created").alias("log_date")
@@ -35,7 +35,7 @@ def audit_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which instances are watched, audited but never read, silent, or missing from the inventory."""
+    """Which instances are watched, audited but never read, silent, or not in the inventory."""
     inputs = Inputs(spark, data_dir)
     return audit_health.coverage(inputs.audit_log(), inputs.read("server_instances"))
 
@@ -45,3 +45,8 @@ def late_login_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     detection = Detection.over(spark, data_dir)
     logins = detection.distinct_candidates("collected_at")
     return audit_health.late_login_loss(logins, detection.settings.schedule)
+
+
+def ambiguous_login_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins whose message names several logins, instances or clients: a sign of forged lines."""
+    return audit_health.ambiguous_logins(Inputs(spark, data_dir).audit_log())

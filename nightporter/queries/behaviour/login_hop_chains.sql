@@ -6,7 +6,8 @@ WITH RECURSIVE parents AS (
     ORDER BY p.logon_time DESC, p.record_id DESC
 ),
 chains (record_id, root_record_id, origin_client, hops) AS (
-    SELECT record_id, record_id, client, 0 FROM distinct_candidates ANTI JOIN parents USING (record_id)
+    SELECT record_id, record_id, client, 0
+    FROM distinct_candidates ANTI JOIN parents USING (record_id)
     UNION ALL
     SELECT parents.record_id, root_record_id, origin_client, hops + 1
     FROM chains JOIN parents ON parent_record_id = chains.record_id

@@ -2,7 +2,8 @@ WITH RECURSIVE links AS (
     SELECT
         *,
         node_kind = 'client'
-            AND node_name IN (SELECT client FROM session_reviews WHERE is_threat = 1) AS is_confirmed
+            AND node_name IN (SELECT client FROM session_reviews WHERE is_threat = 1)
+            AS is_confirmed
     FROM shared_use_links
 ),
 scores (step, node_kind, node_name, is_confirmed, score) AS (

@@ -52,8 +52,7 @@ def non_admin_roster(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The logins known not to be sysadmin, per instance, which is also named by domain and port."""
-    name = canonical_name("instance", settings.domain, settings.port)
-    return Detection.over(spark, data_dir).roster().withColumn("canonical_name", name)
+    return Detection.over(spark, data_dir, settings).named_roster()
 
 
 def nested_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +105,13 @@ def temporary_sysadmin_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     return rights.temporary_grants(detection.distinct_logins(), stretches)
 
 
+def sysadmin_grantors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who probably granted each sysadmin right: the last possible sysadmin to log in before it."""
+    detection = Detection.over(spark, data_dir)
+    stretches = catalog.sysadmin_stretches(*_principals_and("principal_changes", detection.inputs))
+    return rights.likely_grantors(detection.candidates(), stretches)
+
+
 def roster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that catalog changes moved onto or off the roster, and their traffic."""
     detection = Detection.over(spark, data_dir)

@@ -1,5 +1,6 @@
 WITH catalog AS (
-    SELECT upper(server_name) AS instance, upper(principal_name) AS name, principal_type, is_sysadmin
+    SELECT
+        upper(server_name) AS instance, upper(principal_name) AS name, principal_type, is_sysadmin
     FROM server_principals
 ),
 grants AS (

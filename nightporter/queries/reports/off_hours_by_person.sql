@@ -9,7 +9,8 @@ flagged AS (
     WHERE verdict IN ('off_hours', 'absent')
 ),
 numbered AS (
-    SELECT *, rank() OVER (PARTITION BY personnel_id, jalali_month ORDER BY gregorian_date) AS number
+    SELECT
+        *, rank() OVER (PARTITION BY personnel_id, jalali_month ORDER BY gregorian_date) AS number
     FROM flagged
 ),
 streaks AS (

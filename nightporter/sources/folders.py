@@ -26,6 +26,9 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def has(self, pattern: str) -> bool:
+        return len(self._files.globStatus(self._entry(pattern)) or []) > 0
+
     def find(self, pattern: str) -> list[str]:
         """The paths, relative to this folder, that match a glob. A missing folder has none."""
         depth = pattern.count("/") + 1

@@ -6,12 +6,14 @@ A table has one writer at a time, except that any number of writers may append.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from nightporter.operators.copies import shortfall
+from nightporter.operators.joins import skew_join
 from nightporter.sources.folders import Folder, OwnFolder
 from nightporter.sources.schemas import Columns, ddl, no_rows
 from nightporter.sources.scratch import materialize
@@ -85,6 +87,14 @@ class Table:
             rows = rows.unionByName(staged.where(partitioning.value().isin(wanted)))
         return rows
 
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that share their partition and their keys with any of ``rows``.
+
+        When ``rows`` is small Spark broadcasts its keys, and the table is filtered as it is read.
+        """
+        stored = self.read(self.partitions_of(rows) if self._has_partitions() else None)
+        return skew_join(stored, rows.select(*keys).distinct(), keys, "left_semi")
+
     def append(self, rows: DataFrame) -> None:
         """Add the rows.
 
@@ -109,9 +119,8 @@ class Table:
             self.append(rows)
             return
         rows = materialize(self._conformed(rows))
-        stored = self.read(self.partitions_of(rows) if self.layout.partitioning else None)
-        stored = stored.join(rows.select(lookup).distinct(), lookup, "left_semi")
-        self.append(rows if stored.isEmpty() else rows.exceptAll(self._conformed(stored)))
+        stored = self.matching(rows, [lookup])
+        self.append(rows if stored.isEmpty() else shortfall(rows, stored))
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Make the rows the whole content of their partitions, and empty the others listed.
@@ -143,7 +152,10 @@ class Table:
             self.replace(combine(self.read(touched), changes), touched)
 
     def _is_written(self) -> bool:
-        return bool(self._folder.find("[^_.]*") or self._interrupted())
+        return self._folder.has("[^_.]*") or bool(self._interrupted())
+
+    def _has_partitions(self) -> bool:
+        return self.layout.partitioning is not None and self._is_written()
 
     def _published_partitions(self) -> list[str]:
         folders = self._folder.find(f"{self.layout.partitioning.name}=*")

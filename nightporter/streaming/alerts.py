@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightporter.functions.clock import duration
 from nightporter.jobs.alerting import RUN_ALERTS
 from nightporter.jobs.logon_store import LogonStore
 from nightporter.operators.events import parse_events
@@ -36,10 +37,14 @@ class _DetectionRuns(RunJob, ABC):
 
     def candidates(self, batch: DataFrame) -> DataFrame:
         """The rows that the finished runs count, by the roster as it is now."""
-        if not self.settings.count_once:
-            batch = batch.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        if self.settings.count_once:
+            batch = batch.withColumn("copies", F.lit(1))
         return self.detection.possible_admins(batch)
 
+    def alerts(self, batch: DataFrame, candidates: DataFrame) -> DataFrame:
+        run_sessions = sessions(candidates, "run_time", copies="copies")
+        return self.detection.spanning(batch).alerts_on(run_sessions)
+
 
 class LiveDetection(_DetectionRuns):
     """Appends every run's alerts to ``alerts``, and keeps each instance's batch in ``logons``."""
@@ -47,7 +52,7 @@ class LiveDetection(_DetectionRuns):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         candidates = materialize(self.detection.with_batch_time(self.candidates(batch)))
         self.logon_store().apply(candidates)
-        found = self.detection.alerts_on(sessions(candidates, "run_time"))
+        found = self.alerts(batch, candidates)
         self.table("alerts", RUN_ALERTS).append_missing(found, lookup="run_time")
 
     def logon_store(self) -> LogonStore:
@@ -66,17 +71,20 @@ class SmsThrottle(_DetectionRuns):
     quiet_period = timedelta(hours=1)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        found = self.detection.alerts_on(sessions(self.candidates(batch), "run_time"))
+        found = self.alerts(batch, self.candidates(batch))
         state = self.table("last_messages", SMS_STATE)
-        decided = materialize(throttle(found, state.read(), self.quiet_period))
+        decided = materialize(throttle(found, state.matching(batch, SOURCE), self.quiet_period))
         self.table("decisions", SMS_DECISIONS).append_missing(decided, lookup="run_time")
-        state.merge(decided.withColumnRenamed("run_time", "last_run"), _latest_state)
+        state.merge(decided.withColumnRenamed("run_time", "last_run"), self._latest_state)
+
+    def _latest_state(self, stored: DataFrame, decided: DataFrame) -> DataFrame:
+        """A source whose wait is over and that has nothing held back is forgotten."""
+        now = decided.select(F.min("last_run")).scalar()
+        is_quiet = F.col("last_message") + duration(self.quiet_period) > now
+        remembered = stored.where(is_quiet | (F.col("waiting") > 0))
+        latest = F.max(F.struct("last_run", "last_message", "waiting")).alias("latest")
+        states = remembered.unionByName(decided.select(*stored.columns))
+        return states.groupBy(*SOURCE).agg(latest).select(*SOURCE, "latest.*")
 
     def result(self) -> DataFrame:
         return self.table("decisions", SMS_DECISIONS).read()
-
-
-def _latest_state(stored: DataFrame, decided: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("last_run", "last_message", "waiting")).alias("latest")
-    states = stored.unionByName(decided.select(*stored.columns))
-    return states.groupBy(*SOURCE).agg(latest).select(*SOURCE, "latest.*")

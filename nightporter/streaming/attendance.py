@@ -41,7 +41,9 @@ UNBADGED_LOGINS = Layout(
 
 def _add_punches(stored: DataFrame, punches: DataFrame) -> DataFrame:
     """A row keeps its set of clock times, at most 1,440, so a punch can be added twice."""
-    known = stored.selectExpr(*WORKING_DAY, "explode(seconds) second", "last_recorded_at recorded_at")
+    known = stored.selectExpr(
+        *WORKING_DAY, "explode(seconds) second", "last_recorded_at recorded_at"
+    )
     return (
         known.unionByName(punches.drop("filing_day"))
         .groupBy(*WORKING_DAY)
@@ -103,7 +105,8 @@ class UnbadgedLogins(LiveJob):
         days = days_between(batch, time, time + reach)
         suspects = findings.read(days).unionByName(new.where("personnel_id IS NOT NULL")).distinct()
         recent = punches.read(days_between(batch, time - reach, time)).toDF("personnel_id", "at")
-        checked = as_of(suspects, recent, ["personnel_id"], "logon_time", {"punch": running_max("at")})
+        latest = {"punch": running_max("at")}
+        checked = as_of(suspects, recent, ["personnel_id"], "logon_time", latest)
         is_explained = F.col("punch") >= F.col("logon_time") - reach
         findings.replace(checked.where(~is_explained.eqNullSafe(True)), days)
 

@@ -62,7 +62,8 @@ class AdminConnections(LiveJob):
         table = self.table("connections", CONNECTIONS)
         stored = table.read(days_between(batch, time - reach, time))
         opened = self.detection.possible_admins(batch.where(F.col("action") == LOGIN))
-        opened = opened.drop("action").distinct().join(stored, "record_id", "left_anti")
+        resent = stored.join(batch.select("record_id").distinct(), "record_id", "left_semi")
+        opened = opened.drop("action").distinct().join(resent, "record_id", "left_anti")
 
         def named_in_batch(rows: DataFrame, how: str) -> DataFrame:
             return skew_join(rows, batch.select(*_CONNECTION).distinct(), _CONNECTION, how)

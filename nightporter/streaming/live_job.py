@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint, and micro-batches that may be repeated."""
 
 from abc import ABC, abstractmethod
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -56,11 +57,25 @@ class LiveJob(ABC):
         """Process all that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def follow(self, patience: timedelta | None = None) -> None:
+        """Run until stopped. ``patience`` is how long a record may take to reach the feed.
+
+        If it is given, this machine's clock moves the job on while the feed is silent.
+        """
+        query = self.start()
+        while not query.awaitTermination(self.settings.schedule.interval_minutes * 60):
+            if patience is not None and not query.status["isDataAvailable"]:
+                self.tick(datetime.now() - patience)
+
+    def tick(self, now: datetime) -> None:
+        """Declare that all records collected before ``now`` are in the feed, for jobs that wait."""
+
     def close(self) -> None:
-        """Declare that the feeds have ended. Only jobs that wait for more input need to know."""
+        """Declare that the feeds have ended."""
+        self.tick(datetime.max)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch moves to the job's own session: the stream's has adaptive execution switched off.
+        # The batch moves to the job's own session, as a stream's may lack adaptive execution.
         with temporary_results(self.inputs.spark):
             batch = materialize(batch, self.inputs.spark)
             if not batch.isEmpty():

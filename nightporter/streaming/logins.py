@@ -67,7 +67,7 @@ class NewClients(_LoginJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         table = self.table("first_sightings", FIRST_SIGHTINGS)
-        known = table.read(table.partitions_of(batch)).where(F.col("batch_id") < batch_id)
+        known = table.matching(batch, ["login"]).where(F.col("batch_id") < batch_id)
         first = F.min(F.struct("collected_at", "record_id", "logon_time", "instance"))
         new = (
             self.detection.possible_admins(batch)
@@ -97,10 +97,11 @@ class ActivitySessions(_LoginJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counted = self.table("counted", COUNTED_RECORDS)
-        earlier = counted.read(counted.partitions_of(batch)).where(F.col("batch_id") < batch_id)
+        earlier = counted.matching(batch, ["record_id"]).where(F.col("batch_id") < batch_id)
         new = self.detection.possible_admins(batch).distinct()
         new = materialize(new.join(earlier, "record_id", "left_anti"))
-        (first_day,) = new.select(day_of(F.min("logon_time") - duration(self.longest_pause))).first()
+        earliest_reach = F.min("logon_time") - duration(self.longest_pause)
+        (first_day,) = new.select(day_of(earliest_reach)).first()
         if first_day is None:
             return
         counted.append_missing(new.withColumn("batch_id", F.lit(batch_id)), lookup="record_id")

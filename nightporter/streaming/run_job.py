@@ -29,13 +29,8 @@ class RunJob(LiveJob, ABC):
     """
 
     def tick(self, now: datetime) -> None:
-        """Declare that everything collected before ``now`` is in the feed."""
         self._ticks().write_text(f"{uuid.uuid4().hex}.txt", now.isoformat())
 
-    def close(self) -> None:
-        """Declare that the feed has ended, which finishes the runs that are still open."""
-        self.tick(datetime.max)
-
     def finished_runs(self, log: DataFrame, events: DataFrame) -> DataFrame:
         """Each distinct event, with its ``copies``, for every finished ``run_time`` that saw it.
 

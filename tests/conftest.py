@@ -17,6 +17,11 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimizing compiler or checksummed state files.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     session = build_session(os.cpu_count(), options)
     session.sparkContext.setLogLevel("OFF")
@@ -30,7 +35,7 @@ def data_root():
 
 @pytest.fixture
 def fleet(spark, tmp_path):
-    """Writes the given rows as input tables, all others empty, and returns the detection on them."""
+    """Writes the given rows as input tables, all others empty, and returns their detection."""
 
     def build(**tables):
         return Detection.over(spark, write_fleet(tmp_path / "input", **tables))

@@ -129,7 +129,8 @@ def odd_fleet(seed, crowded=False):
     rng = random.Random(seed)
 
     def source():
-        return tuple(name.upper() for name in (rng.choice(SERVERS), _login(rng), rng.choice(CLIENTS)))
+        names = rng.choice(SERVERS), _login(rng), rng.choice(CLIENTS)
+        return tuple(name.upper() for name in names)
 
     def stored_logon(logon_id):
         instance, login, client = source()

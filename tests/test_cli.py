@@ -23,6 +23,7 @@ TABLES = {
         ("daily --day 2025-03-10 --alerts {out}", 1),
         ("analyze --now 12:00 --alerts {out}", 1),
         ("catch-up --until 2025-03-10T09:05 --events {out} --progress {other}", 1),
+        ("roster --domain x.example --port 50 --roster {out}", 1),
         ("archive --store {out}", 2),
         ("ingest-log --logins {out} --quarantine {other}", 1),
         ("ingest-attendance --punches {out} --quarantine {other}", 1),

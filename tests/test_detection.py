@@ -27,15 +27,18 @@ def test_only_proof_clears_a_login(fleet):
     principals |= {"staff": ("G", 0), "dbas": ("G", 1)}
     members = {"member": ("STAFF", "user     "), "blank": ("staff", None), None: ("staff", None)}
     members |= {"chief": ("staff", "admin    "), "dba": ("dbas", "user     ")}
-    logins = ["plain", "admin", "unsure", "role", "member", "blank", "chief", "dba", "corp\\SVC_sql"]
+    logins = "plain admin unsure role member blank chief dba corp\\SVC_sql".split()
     detection = fleet(
         audit_log=[record(at("09:00"), login=login) for login in logins]
         + [record(at("09:00"), login="plain", instance="db2")],
-        server_principals=[("Db1", n, name, *rest) for n, (name, rest) in enumerate(principals.items())],
-        group_members=[("db1", name, None, right, None, group) for name, (group, right) in members.items()],
+        server_principals=[("Db1", n, who, *principals[who]) for n, who in enumerate(principals)],
+        group_members=[
+            ("db1", name, None, right, None, group) for name, (group, right) in members.items()
+        ],
     )
     assert rows_of(detection.candidates(), "instance", "login") == bag(
-        [("DB1", login) for login in ("ADMIN", "UNSURE", "ROLE", "CHIEF", "DBA")] + [("DB2", "PLAIN")]
+        [("DB1", login) for login in ("ADMIN", "UNSURE", "ROLE", "CHIEF", "DBA")]
+        + [("DB2", "PLAIN")]
     )
 
 
@@ -52,7 +55,8 @@ def office(fleet):
     log = [record(at(clock), login=login) for login, clocks in logins.items() for clock in clocks]
     log += [record(at("12:00"), login="punctual", client="pc"), record(at("12:00"), login="nobody")]
     listed = [(login, number, "ws_") for number, login in enumerate(logins)]
-    shifts = {0: (480, 960), 1: (480, 960), 2: (480,), 3: (480, 480), 5: (1320, 1500), 6: (480, 960)}
+    full = (480, 960)
+    shifts = {0: full, 1: full, 2: (480,), 3: (480, 480), 5: (1320, 1500), 6: full}
     return fleet(
         audit_log=log,
         known_admins=[*listed, ("twice", 6, "%")],
@@ -78,7 +82,8 @@ def test_every_session_gets_one_verdict(fleet):
 def test_alerting_on_absence_only_adds_the_absent(fleet):
     detection = office(fleet)
     strict = replace(detection, settings=Settings(alert_on_absence=True))
-    usual, found = (rows_of(each.daily_alerts(), "login", "verdict") for each in (detection, strict))
+    usual = rows_of(detection.daily_alerts(), "login", "verdict")
+    found = rows_of(strict.daily_alerts(), "login", "verdict")
     assert found == usual + bag([("ABSENT", "absent")])
 
 
@@ -100,7 +105,8 @@ def test_line_endings_hide_a_known_name_unless_stripped(fleet):
     log = [record(at("09:00"), text=message().replace("\n", "\r\n"))]
     detection = fleet(audit_log=log, known_admins=[("ann", 1, "ws1")])
     assert detection.daily_alerts().count() == 1
-    assert replace(detection, settings=Settings(strip_carriage_returns=True)).daily_alerts().isEmpty()
+    stripping = replace(detection, settings=Settings(strip_carriage_returns=True))
+    assert stripping.daily_alerts().isEmpty()
 
 
 def test_provider_and_service_logins_are_settings(fleet):

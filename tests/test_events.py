@@ -10,7 +10,8 @@ from nightporter.operators.events import FAILED_LOGIN, LOGIN, parse_events
 from nightporter.sources.schemas import INPUT_SCHEMAS
 from tests.support import at, bag, frame, message, record, rows_of
 
-A, P, N, H = "x\naction_id:LGIS", "\nserver_principal_name:", "\nserver_instance_name:", "\nhost_name:"
+A = "x\naction_id:LGIS"
+P, N, H = "\nserver_principal_name:", "\nserver_instance_name:", "\nhost_name:"
 
 MESSAGES = {
     "plain": (f"{A}{P}ann{N}db{H}ws", ("ANN", "DB", "WS")),

@@ -32,7 +32,8 @@ def test_both_conversions_agree_with_counting_off_three_centuries(spark):
 
 def test_separator_is_a_parameter(spark):
     table = frame(spark, [(at("23:59:59", day=21),)], time="timestamp_ntz")
-    assert rows_of(table, to_jalali("time", "-"), time_of("time")) == bag([("1404-01-01", "23:59:59")])
+    found = rows_of(table, to_jalali("time", "-"), time_of("time"))
+    assert found == bag([("1404-01-01", "23:59:59")])
 
 
 def test_only_real_days_in_the_exact_spelling_are_read(spark):
@@ -57,8 +58,12 @@ def test_runs_agree_with_trying_every_run(spark, schedule):
         table,
         runs.first_covering_run("t", schedule),
         runs.last_covering_run("t", schedule),
-        runs.runs_that_see("t", "seen", schedule.interval_minutes, F.lit(schedule.lookback_minutes)),
-    ) == bag((each[0], each[-1], sum(run >= t + arrival for run in each)) for t, each in covering.items())
+        runs.runs_that_see(
+            "t", "seen", schedule.interval_minutes, F.lit(schedule.lookback_minutes)
+        ),
+    ) == bag(
+        (each[0], each[-1], sum(run >= t + arrival for run in each)) for t, each in covering.items()
+    )
 
 
 @pytest.mark.parametrize(("interval", "lookback"), [(7, 8), (0, 5), (4, 3)])
@@ -75,7 +80,8 @@ def test_canonical_names(spark):
 
 
 def test_connection_names_leave_out_what_is_missing_or_default(spark):
-    rows = [("a", "x.example", "node", "50,60"), ("b", "", "mssqlserver", ",60"), ("c", None, "n", None)]
+    rows = [("a", "x.example", "node", "50,60"), ("b", "", "mssqlserver", ",60")]
+    rows.append(("c", None, "n", None))
     machines = frame(spark, rows, m="string", d="string", i="string", p="string")
     assert rows_of(machines, connection_name("m", "d", "i", "p")) == bag(
         [("A.X.EXAMPLE\\NODE,50",), ("B",), ("C\\N",)]

@@ -77,7 +77,8 @@ def test_the_store_is_analyzed_as_of_a_clock_time(fleet, paths):
         known_admins=[("old", 1, "pc"), ("quiet", 1, "%")],
         attendance=[(1, "1403/12/20", 420, None)],
     )
-    assert rows_of(alerting.analyze_store(detection, paths[0]).read(), "description") == bag([(None,)])
+    alerts = alerting.analyze_store(detection, paths[0])
+    assert rows_of(alerts.read(), "description") == bag([(None,)])
     assert alerting.analyze_store(detection, paths[0], now=time(7, 30)).read().count() == 2
 
 
@@ -158,7 +159,8 @@ def test_a_late_change_neither_overwrites_nor_revives(spark, paths):
     with stopped_after_write(1):
         catalog.apply(newer)
     catalog.apply(newer)
-    catalog.apply(changes(*[(n, at("10:00"), "ALTER", "db1", n, "older", "U", 1) for n in (1, 2, 4)]))
+    older = [(number, at("10:00"), "ALTER", "db1", number, "older", "U", 1) for number in (1, 2, 4)]
+    catalog.apply(changes(*older))
     assert rows_of(catalog.read(), "principal_id", "principal_name", "is_sysadmin") == bag(
         [(2, "newer", None), (3, "start", 0), (4, "older", 1)]
     )

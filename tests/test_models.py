@@ -63,14 +63,15 @@ def test_distinct_estimates_are_close_at_every_grain(spark, folder, exact):
 
 def test_delay_quantiles_have_the_right_rank(spark, folder, exact):
     found = to_pandas(volumes.approx_delivery_delay(spark, folder)).set_index("machine_name")
-    log = exact("SELECT machine_name, epoch_us(collected_at - time_created) AS micros FROM audit_log")
+    log = exact("SELECT *, epoch_us(collected_at - time_created) AS micros FROM audit_log")
     assert len(found) == log.machine_name.nunique()
     for machine, micros in log.groupby("machine_name").micros:
         row = found.loc[machine]
         assert (row.records, row.over_minute) == (len(micros), (micros > 60e6).sum())
         for name, share in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
             estimate = round(row[name] * 1e6)
-            assert (micros < estimate).mean() - 0.002 <= share <= (micros <= estimate).mean() + 0.002
+            assert (micros < estimate).mean() <= share + 0.002
+            assert (micros <= estimate).mean() >= share - 0.002
 
 
 def test_triage_ranks_later_threats_first_and_reports_its_quality(spark, folder, exact, tmp_path):
@@ -128,7 +129,7 @@ def test_one_class_of_verdicts_gives_equal_scores(fleet, tmp_path):
 def test_clusters_are_tight_and_distances_exact(spark, folder, exact, tmp_path):
     logins = Detection.over(spark, folder).distinct_logins()
     found = to_pandas(cluster_logins(logins, f"{tmp_path}/groups")).set_index("login")
-    hours = exact("SELECT DISTINCT record_id, login, hour(logon_time) AS hour FROM parse_login_events")
+    hours = exact("SELECT DISTINCT *, hour(logon_time) AS hour FROM parse_login_events")
     counts = hours.groupby(["login", "hour"]).size().unstack(fill_value=0)
     assert dict(found.logins) == {login: n for login, n in counts.sum(axis=1).items() if n >= 20}
 
@@ -151,7 +152,8 @@ def test_equal_profiles_form_a_single_cluster(fleet, tmp_path):
 def test_the_forecast_beats_repeating_last_week(spark, folder):
     week = to_pandas(learned.login_volume_forecast(spark, folder))
     assert (week.forecast >= 0).all() and (week.groupby("instance").size() == 7).all()
-    assert ((week.forecast - week.actual) ** 2).sum() < ((week.last_week - week.actual) ** 2).sum() / 2
+    errors = week[["forecast", "last_week"]].sub(week.actual, axis=0).pow(2).sum()
+    assert errors.forecast < errors.last_week / 2
 
 
 def test_the_forecast_tells_steady_from_weekly_instances_and_ignores_the_future(fleet):

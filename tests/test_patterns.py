@@ -45,7 +45,8 @@ def samples():
 def test_regular_expressions_cover_the_same_texts(spark, samples):
     patterns, clients = samples
     table = frame(spark, [(pattern,) for pattern in patterns], pattern="string")
-    pairs = table.withColumn("regex", to_regex("pattern")).withColumn("client", F.explode(F.lit(clients)))
+    pairs = table.withColumn("regex", to_regex("pattern"))
+    pairs = pairs.withColumn("client", F.explode(F.lit(clients)))
     expected = bag((p, c) for p in patterns for c in clients if covers(p, c))
     assert len(expected) > 1000
     assert rows_of(pairs.where("client RLIKE regex"), "pattern", "client") == expected
@@ -57,7 +58,8 @@ def test_lookup_by_fragments_misses_no_match(spark, samples):
         frame(spark, [(client,) for client in [*clients, *clients, None]], client="string"),
         frame(spark, [(pattern,) for pattern in [*patterns, "%", None]], client_pattern="string"),
     )
-    assert rows_of(found) == bag({(c, p) for p in [*patterns, "%"] for c in clients if covers(p, c)})
+    expected = {(c, p) for p in [*patterns, "%"] for c in clients if covers(p, c)}
+    assert rows_of(found) == bag(expected)
 
 
 def test_many_wildcards_do_not_take_exponential_time(spark):

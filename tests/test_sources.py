@@ -83,6 +83,13 @@ def test_appending_again_adds_only_the_missing_copies(table, notes, tmp_path):
     assert data_files(tmp_path) == files
 
 
+def test_a_flood_of_equal_rows_is_topped_up_to_its_exact_number(spark, table, notes):
+    table.append(notes(*[(FIRST, "a")] * 3))
+    flood = spark.range(30_004).select(F.lit(FIRST).alias("written"), F.lit("a").alias("note"))
+    table.append_missing(flood, lookup="written")
+    assert table.read().count() == 30_004
+
+
 def test_replacing_empties_listed_partitions_and_spares_the_others(spark, table, notes, tmp_path):
     table.replace(notes((FIRST, "old"), (SECOND, "old"), (THIRD, "old")))
     spared = {name for name in data_files(tmp_path) if str(THIRD) in name}
@@ -92,7 +99,7 @@ def test_replacing_empties_listed_partitions_and_spares_the_others(spark, table,
     assert spared <= data_files(tmp_path)
 
 
-def test_a_replacement_that_lost_a_partition_midway_is_finished_later(spark, table, notes, tmp_path):
+def test_a_replacement_that_lost_a_partition_is_finished_later(spark, table, notes, tmp_path):
     table.replace(notes((FIRST, "a"), (SECOND, "b"), (THIRD, "c")))
     with stopped_after_write(1):
         table.replace(table.read([str(FIRST), str(SECOND)]).withColumn("note", F.upper("note")))

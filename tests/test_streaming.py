@@ -105,7 +105,8 @@ def test_the_live_detection_releases_finished_runs_and_follows_its_lists(feed, f
 
         fleet(known_admins=[("ann", 1, "%")], server_principals=[("db1", 1, "bob", "U", 0)])
         too_late = record(at("09:02"), login="lost", delay=200)
-        assert alerts_after(too_late, record(at("09:06")), record(at("09:06"), login="bob")) == first
+        now_known = [record(at("09:06"), login=login) for login in ("ann", "bob")]
+        assert alerts_after(too_late, *now_known) == first
 
         job.tick(at("10:00"))
         assert alerts_after() == [*first, (at("09:32"), "AHEAD")]
@@ -123,7 +124,9 @@ def test_counting_once_gives_a_late_record_to_the_first_run_that_sees_it(feed):
     job.close()
     job.catch_up()
     alerts = job.result().where("description LIKE '% for 1 times.'")
-    assert rows_of(alerts, "run_time", "login") == bag([(at("09:04"), "ANN"), (at("09:08"), "LATE")])
+    assert rows_of(alerts, "run_time", "login") == bag(
+        [(at("09:04"), "ANN"), (at("09:08"), "LATE")]
+    )
 
 
 def test_the_wait_for_the_next_message_outlasts_a_stop(feed):
@@ -134,7 +137,8 @@ def test_the_wait_for_the_next_message_outlasts_a_stop(feed):
     feed.deliver(record(at("10:01")), record(at("10:05")))
     job.close()
     job.catch_up()
-    decisions = {"09:04": (1, 0), "09:32": (0, 0), "10:00": (0, 0), "10:04": (1, 2), "10:08": (0, 0)}
+    decisions = {"09:04": (1, 0), "09:32": (0, 0), "10:00": (0, 0)}
+    decisions |= {"10:04": (1, 2), "10:08": (0, 0)}
     assert rows_of(job.result(), "run_time", "is_sms", "held_back") == bag(
         (at(clock), *decision) for clock, decision in decisions.items()
     )

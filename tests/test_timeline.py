@@ -16,7 +16,8 @@ from nightporter.operators.timeline import (
 )
 from tests.support import at, bag, frame, rows_of
 
-COLUMNS = {"key": "string", "at": "timestamp_ntz", "id": "int", "amount": "int"}
+TIME = "timestamp_ntz"
+COLUMNS = {"key": "string", "at": TIME, "id": "int", "amount": "int"}
 
 
 def sample(seed, size=400):
@@ -75,9 +76,9 @@ def test_facts_as_of_a_time_include_that_time(spark, backwards):
 
 def test_totals_between_include_both_ends(spark):
     rows, facts, span = sample(5), sample(6), timedelta(minutes=10)
-    tables = (frame(spark, each, **COLUMNS) for each in (rows, facts))
+    probes, known = (frame(spark, each, **COLUMNS) for each in (rows, facts))
     found = totals_between(
-        next(tables).drop("amount"), next(tables), ["key"], F.col("at"), F.col("at") + span, ["amount"]
+        probes.drop("amount"), known, ["key"], F.col("at"), F.col("at") + span, ["amount"]
     )
     expected = []
     for key, start, number, _ in rows:
@@ -99,8 +100,8 @@ def test_interval_join_finds_each_pair_once(spark):
         for key, time, number, _ in sample(9, size=120)
     ]
     found = interval_join(
-        frame(spark, moments, key="string", at="timestamp_ntz", id="int"),
-        frame(spark, periods, key="string", start="timestamp_ntz", end="timestamp_ntz", period="int"),
+        frame(spark, moments, key="string", at=TIME, id="int"),
+        frame(spark, periods, key="string", start=TIME, end=TIME, period="int"),
         ["key"],
         "at",
         "start",
