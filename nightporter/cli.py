@@ -5,6 +5,8 @@ import inspect
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
+from pyspark.sql import SparkSession
+
 from nightporter.jobs import alerting, ingest, summaries
 from nightporter.jobs.catch_up import CatchUp
 from nightporter.jobs.logon_store import LogonStore, archive_logons
@@ -134,7 +136,7 @@ def _query(args: Arguments) -> None:
         for name, query in sorted(all_queries().items()):
             print(f"{name:30} {_summary(query)}")
         return
-    result = all_queries()[args.name](build_session(args.local), args.data)
+    result = all_queries()[args.name](_session(args), args.data)
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -208,6 +210,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(args: Arguments) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(args.local)
+
+
 def _detection(args: Arguments) -> Detection:
     locations = dict(table.split("=", 1) for table in args.table)
     settings = Settings(
@@ -218,7 +224,7 @@ def _detection(args: Arguments) -> Detection:
         schedule=Schedule(args.interval, args.lookback),
         **{option: getattr(args, option) for option in _OPTIONS},
     )
-    return Detection(Inputs(build_session(args.local), args.data, **locations), settings)
+    return Detection(Inputs(_session(args), args.data, **locations), settings)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

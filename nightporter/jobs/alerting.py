@@ -33,6 +33,7 @@ def scheduled_run(
 
     Only instances with a login in this run are touched. Returns the run's alerts.
     """
+    detection.inputs.check("known_admins", "attendance")
     spark, settings = detection.inputs.spark, detection.settings
     store, alerts = LogonStore(spark, store_path), Table(spark, alerts_path, RUN_ALERTS)
     if settings.count_once:

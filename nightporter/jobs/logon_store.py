@@ -1,8 +1,11 @@
 """The central record of possible sysadmin logins, in one batch per detection run."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightporter.functions.clock import moment
 from nightporter.operators.copies import repeated
 from nightporter.operators.joins import skew_join
 from nightporter.plans.detection import Detection
@@ -63,3 +66,9 @@ def archive_logons(detection: Detection, path: str) -> Table:
     table = Table(detection.inputs.spark, path, LOGON_ARCHIVE)
     table.append_missing(detection.in_batches(detection.candidates()), lookup="record_id")
     return table
+
+
+def archived_batch(archive: Table, instance: str, batch_time: datetime) -> DataFrame:
+    """One instance's rows of one batch. Only that day's files are opened."""
+    day = archive.read([str(batch_time.date())])
+    return day.where((F.col("instance") == instance) & (F.col("batch_time") == moment(batch_time)))

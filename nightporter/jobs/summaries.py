@@ -78,17 +78,16 @@ class LoginSummary:
     def run(self, until: date = date.max) -> list[date]:
         """Merge the outstanding deliveries; ``until`` is the last one that is complete."""
         deliveries = [delivery for delivery in self.outstanding() if delivery <= until]
-        self.merge(deliveries)
+        if deliveries:
+            self._merge(deliveries)
         return deliveries
 
     def outstanding(self) -> list[date]:
+        """The deliveries in the log that are not recorded as done, oldest first."""
         delivered = self.detection.log().select(day_of("collected_at").alias("delivery")).distinct()
         return sorted(day for (day,) in delivered.subtract(self.progress.read()).collect())
 
-    def merge(self, deliveries: list[date]) -> None:
-        """Merge some deliveries and record them as done. They must come in date order."""
-        if not deliveries:
-            return
+    def _merge(self, deliveries: list[date]) -> None:
         delivery = day_of("collected_at")
         log = self.detection.log().where(delivery.isin(deliveries))
         parts = (

@@ -48,5 +48,6 @@ def interval_join(
         .withColumn("_length", F.explode("_lengths"))
         .withColumn("_block", quotient(to_seconds(at), F.col("_length")))
     )
-    joined = skew_join(probes, blocks, [*keys, "_length", "_block"])
+    # Both sides are many times larger than Spark estimates, so neither may be broadcast.
+    joined = skew_join(probes, blocks.hint("merge"), [*keys, "_length", "_block"])
     return joined.drop("_lengths", "_length", "_block")

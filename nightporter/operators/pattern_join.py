@@ -59,7 +59,9 @@ def covered_clients(
     clients = clients.withColumn("digest", F.xxhash64("client"))
     by_length = clients.withColumn("length", F.explode(F.lit(lengths or [0])))
     fragments = _with_fragments(by_length, "client", F.col("length"))
-    fragments = fragments.select(*scope, "digest", "fragment")
-    met = skew_join(fragments, filed, [*scope, "fragment"]).drop("fragment").distinct()
+    # Spark underestimates the fragments, so they are joined in ways that never broadcast them.
+    shelf = [*scope, "fragment"]
+    in_use = skew_join(fragments.select(*shelf, "digest"), filed, shelf, "left_semi")
+    met = skew_join(in_use, filed.hint("merge"), shelf).drop("fragment").distinct()
     matches = skew_join(met, clients, [*scope, "digest"], where=F.expr("client RLIKE regex"))
     return matches.select(*scope, "client", "client_pattern")

@@ -182,7 +182,10 @@ def with_rights_held(logins: DataFrame, history: DataFrame) -> DataFrame:
 def temporary_grants(
     logins: DataFrame, stretches: DataFrame, longest: timedelta = timedelta(hours=24)
 ) -> DataFrame:
-    """The stretches as sysadmin that ended within ``longest``, with the logins made meanwhile."""
+    """The stretches as sysadmin that ended within ``longest``, with the logins made meanwhile.
+
+    ``logins`` may hold re-sent records: it is cheaper to drop them among the few that match.
+    """
     grants = materialize(
         stretches.where(F.col("valid_to") - F.col("valid_from") <= duration(longest)).selectExpr(
             *PRINCIPAL,
@@ -196,7 +199,10 @@ def temporary_grants(
     use = (
         interval_join(logins, grants.select(*span).distinct(), ACCOUNT, "logon_time", *span[2:])
         .groupBy(*span)
-        .agg(F.count("*").alias("logins"), F.count_distinct("client").alias("clients"))
+        .agg(
+            F.count_distinct("record_id").alias("logins"),
+            F.count_distinct("client").alias("clients"),
+        )
     )
     return skew_join(grants, use, span, "left").fillna(0, ["logins", "clients"]).drop("instance")
 

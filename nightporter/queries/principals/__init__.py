@@ -102,7 +102,7 @@ def temporary_sysadmin_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sysadmin rights granted and taken away within a day, and the logins made meanwhile."""
     detection = Detection.over(spark, data_dir)
     stretches = catalog.sysadmin_stretches(*_principals_and("principal_changes", detection.inputs))
-    return rights.temporary_grants(detection.distinct_logins(), stretches)
+    return rights.temporary_grants(detection.logins(), stretches)
 
 
 def sysadmin_grantors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ def login_summary_upsert(spark: SparkSession, data_dir: str, instalments: int =
     detection = Detection.over(spark, data_dir)
     summary = LoginSummary(detection, scratch_path(spark), scratch_path(spark))
     deliveries = summary.outstanding()
-    for number in range(instalments):
-        start, end = (len(deliveries) * n // instalments for n in (number, number + 1))
-        summary.merge(deliveries[start:end])
+    step = max(len(deliveries) // instalments, 1)
+    for last in deliveries[step - 1 :: step][: instalments - 1]:
+        summary.run(until=last)
+    summary.run()
     return summary.table.read()
 
 

@@ -4,19 +4,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution splits hot join keys and hot output partitions. The next two settings make
-# planning cheaper, which counts for jobs that repeat the same plans every few minutes.
-_CLUSTER = {
+_EVERYWHERE = {
+    # Adaptive execution splits hot join keys and hot output partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Planning must be cheap for jobs that repeat the same plans every few minutes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
-# On one machine inputs are a few files, which should still be spread over all cores.
-_SINGLE_MACHINE = {
-    "spark.sql.files.openCostInBytes": str(512 * 1024),
+_ON_A_CLUSTER = {
+    # A backlog of open runs belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+_ON_ONE_MACHINE = {
+    # Small files and shuffles should still be spread over all cores.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
@@ -27,9 +34,8 @@ def build_session(
     local_cores: int | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session; without ``local_cores`` the master is left to ``spark-submit``."""
-    options = dict(_CLUSTER)
+    options = _EVERYWHERE | (_ON_ONE_MACHINE if local_cores else _ON_A_CLUSTER)
     if local_cores:
-        options |= _SINGLE_MACHINE
         options["spark.master"] = f"local[{local_cores}]"
         options["spark.sql.shuffle.partitions"] = str(local_cores)
     options |= overrides or {}

@@ -102,6 +102,11 @@ class Inputs:
         columns = INPUT_SCHEMAS[name]
         return self._source(name).read(self.spark, columns).selectExpr(*columns)
 
+    def check(self, *names: str) -> None:
+        """Fail now if one of the tables is missing or doesn't have its declared columns."""
+        for name in names:
+            self._source(name).read(self.spark, INPUT_SCHEMAS[name])
+
     def read_if_present(self, name: str) -> DataFrame:
         columns = INPUT_SCHEMAS[name]
         return self._source(name).read_if_present(self.spark, columns).selectExpr(*columns)

@@ -63,6 +63,8 @@ class Table:
         self.layout = layout
         self._folder = Folder(spark, path)
         self._staging = self._folder / "_staging"
+        if layout.partitioning and (self._folder.file_stamp() or self._folder.has("*.parquet")):
+            raise ValueError(f"{path} holds data that is not kept by {layout.partitioning.name}")
 
     def partitions(self) -> list[str]:
         """The partitions that the table has."""

@@ -7,10 +7,10 @@ import pytest
 
 from nightporter.jobs import alerting, ingest
 from nightporter.jobs.catch_up import CatchUp
-from nightporter.jobs.logon_store import LogonStore, archive_logons
+from nightporter.jobs.logon_store import LogonStore, archive_logons, archived_batch
 from nightporter.jobs.principal_catalog import PrincipalCatalog
 from nightporter.jobs.summaries import LoginSummary
-from nightporter.sources.schemas import INPUT_SCHEMAS
+from nightporter.sources.schemas import INPUT_SCHEMAS, SchemaMismatch
 from tests.stops import stopped_after_write
 from tests.support import at, bag, data_files, frame, message, record, rows_of, write_table
 
@@ -60,6 +60,14 @@ def test_a_run_without_logins_writes_and_purges_nothing(fleet, paths):
     assert files_of(paths) == before
 
 
+def test_a_run_with_a_wrong_input_fails_before_it_writes(fleet, paths, tmp_path):
+    detection = fleet(audit_log=[record(at("09:00"))])
+    inputs = detection.inputs.relocated(known_admins=f"{tmp_path}/input/attendance.parquet")
+    with pytest.raises(SchemaMismatch):
+        alerting.scheduled_run(replace(detection, inputs=inputs), at("09:04"), *paths)
+    assert files_of(paths) == [set(), set()]
+
+
 def test_reporting_a_day_again_replaces_only_that_day(fleet, paths):
     log = [record(at("09:00", day)) for day in (10, 11, 12)]
     alerting.daily_report(fleet(audit_log=log), paths[0])
@@ -96,6 +104,7 @@ def test_archiving_and_replaying_again_doubles_nothing(fleet, paths):
     assert rows_of(archive.read(), "batch_time", "instance") == bag(
         [(at("23:59", day=9), "A/B=%'"), (at("00:03"), "A/B=%'")] * 2
     )
+    assert archived_batch(archive, "A/B=%'", at("23:59", day=9)).count() == 2
     assert alerts.read().count() == 2
 
 

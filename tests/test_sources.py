@@ -112,6 +112,13 @@ def test_a_replacement_that_lost_a_partition_is_finished_later(spark, table, not
     assert rows_of(table.read()) == rows_of(plain) == expected + bag([(FIRST, "more")])
 
 
+def test_a_folder_with_another_layout_is_not_mistaken_for_an_empty_table(spark, tmp_path):
+    write_table(tmp_path / "rows.parquet", "known_admins", [("a", 1, "%")])
+    for path in (tmp_path, tmp_path / "rows.parquet"):
+        with pytest.raises(ValueError, match="not kept by day"):
+            Table(spark, str(path), NOTES)
+
+
 def test_intermediate_results_lie_in_the_configured_shared_folder(spark):
     with scratch.temporary_results(spark):
         (file,) = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()
