@@ -47,16 +47,17 @@ class CatchUp:
         While the log is still growing, pass the present as ``until`` to leave open runs for later.
         """
         schedule = self.detection.settings.schedule
+        (finished,) = fetch_times(self.progress.read(), F.max("last_run"))
+        next_run = finished and finished + schedule.interval
         first, last = fetch_times(
-            self.detection.log(),
+            self.detection.between(next_run and next_run - schedule.lookback, None).log(),
             first_covering_run(F.min("time_created"), schedule),
             last_covering_run(F.max("time_created"), schedule),
         )
         if first is None:
             return None
-        (finished,) = fetch_times(self.progress.read(), F.max("last_run"))
-        if finished:
-            first = max(first, finished + schedule.interval)
+        if next_run:
+            first = max(first, next_run)
         if until:
             last = min(last, schedule.last_run_until(until))
         return Runs(first, last) if first <= last else None

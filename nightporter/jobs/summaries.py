@@ -83,9 +83,16 @@ class LoginSummary:
         return deliveries
 
     def outstanding(self) -> list[date]:
-        """The deliveries in the log that are not recorded as done, oldest first."""
-        delivered = self.detection.log().select(day_of("collected_at").alias("delivery")).distinct()
-        return sorted(day for (day,) in delivered.subtract(self.progress.read()).collect())
+        """The deliveries in the log that are not recorded as done, oldest first.
+
+        One that turns up after a later one was merged is refused: it would pass for a repeat.
+        """
+        delivered = self.detection.log().select(day_of("collected_at")).distinct()
+        done = {day for (day,) in self.progress.read().distinct().collect()}
+        waiting = sorted({day for (day,) in delivered.collect()} - done)
+        if waiting and done and waiting[0] < max(done):
+            raise ValueError(f"the delivery of {waiting[0]} came after that of {max(done)}")
+        return waiting
 
     def _merge(self, deliveries: list[date]) -> None:
         delivery = day_of("collected_at")

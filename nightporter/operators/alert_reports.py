@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightporter.functions.clock import day_of, duration
+from nightporter.functions.clock import day_of, duration, to_seconds
+from nightporter.functions.columns import quotient
 from nightporter.functions.jalali import jalali_month, to_jalali
-from nightporter.functions.runs import covering_runs, first_covering_run
+from nightporter.functions.runs import covering_runs
 from nightporter.operators.alerts import ABSENT, EXPECTED, MODULE_NAME, OFF_HOURS
 from nightporter.operators.events import EVENT_COLUMNS
 from nightporter.operators.sessions import DAILY_SESSION, SOURCE
@@ -20,7 +21,7 @@ def traceable_run_sessions(logins: DataFrame, schedule: Schedule) -> DataFrame:
 
     With these two counts, a series of runs knows its distinct records without listing them.
     """
-    is_new = F.col("run_time") == first_covering_run("logon_time", schedule)
+    is_new = F.col("logon_time") >= F.col("run_time") - duration(schedule.interval)
     return (
         logins.groupBy(*EVENT_COLUMNS)
         .count()
@@ -42,11 +43,12 @@ def incidents(alerts: DataFrame, schedule: Schedule) -> DataFrame:
     The window sees one row per run at most, so the schedule bounds it, not the log.
     """
     session = ["start_ts", "finish_ts", "new_records", "carried_records"]
+    run_number = quotient(to_seconds("run_time"), schedule.interval_minutes * 60)
     position = F.row_number().over(Window.partitionBy(*SOURCE).orderBy("run_time"))
     return (
         alerts.groupBy(*SOURCE, "run_time", *session)
         .count()
-        .withColumn("series", F.col("run_time") - duration(schedule.interval) * position)
+        .withColumn("series", run_number - position)
         .groupBy(*SOURCE, "series")
         .agg(
             F.min("run_time").alias("first_run"),

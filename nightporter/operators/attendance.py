@@ -4,12 +4,13 @@ A punch doesn't say whether it is in or out, so a person counts as present from
 of a working day to the last. Dates are taken as written: each spelling is a day of its own.
 """
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightporter.functions.clock import clock_text, day_of, moment
+from nightporter.functions.columns import computed_once
 from nightporter.functions.jalali import from_jalali, to_jalali
 from nightporter.operators.joins import skew_join
 from nightporter.settings import MINUTES_PER_DAY
@@ -19,7 +20,6 @@ WORKING_DAY = ("personnel_id", "jalali_date")
 USABLE_STATUSES = ("ok", "wrapped")
 
 _PLAUSIBLE_YEARS = ("1300", "1499")
-_UNREADABLE_DAY = date.max
 
 
 def clock_punches(attendance: DataFrame) -> DataFrame:
@@ -69,9 +69,13 @@ def shift_end(now: Column) -> Column:
     return F.when(F.col("in_second") == F.col("out_second"), now).otherwise(F.col("out_second"))
 
 
+def _unreadable_day() -> Column:
+    return F.expr("DATE '9999-12-31'")
+
+
 def filing_day(jalali_date: str) -> Column:
     """The Gregorian day of a written date; all unreadable dates are filed under one day."""
-    return F.coalesce(from_jalali(jalali_date), F.lit(str(_UNREADABLE_DAY)).cast("date"))
+    return F.coalesce(from_jalali(jalali_date), _unreadable_day())
 
 
 def with_presence(
@@ -84,20 +88,23 @@ def with_presence(
     several days also asks for its person's unreadable dates.
     """
     first, last = day_of("start_ts"), day_of("finish_ts")
-    unreadable = F.lit(str(_UNREADABLE_DAY)).cast("date")
-    days = F.when(F.col("personnel_id").isNull() | (first == last), F.array(first)).otherwise(
-        F.array_append(F.sequence(first, last), unreadable)
-    )
-    in_range = (F.col("_day") != unreadable) | F.col("jalali_date").between(
-        to_jalali("start_ts"), to_jalali("finish_ts")
+    spans_days = F.col("personnel_id").isNotNull() & (first != last)
+    days = F.when(spans_days, F.array_append(F.sequence(first, last), _unreadable_day()))
+    asking = sessions.select(
+        "*",
+        computed_once(
+            _from=F.when(spans_days, to_jalali("start_ts")),
+            _to=F.when(spans_days, to_jalali("finish_ts")),
+        ),
     )
+    in_range = F.expr("_from IS NULL OR jalali_date BETWEEN _from AND _to")
     return skew_join(
-        sessions.withColumn("_day", F.explode(days)),
+        asking.withColumn("_day", F.explode(days.otherwise(F.array(first)))),
         presences.withColumn("_day", filing_day("jalali_date")),
         ["personnel_id", "_day"],
         "left",
         where=in_range if where is None else in_range & where,
-    ).drop("_day")
+    ).drop("_day", "_from", "_to")
 
 
 def with_punch_status(punches: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Keeping work spread over the cluster when one key holds a large share of all rows."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +18,14 @@ def skew_join(
 
     Spark broadcasts the lookup if it measures it as small. Otherwise adaptive execution spreads a
     hot key over many tasks, but only if both sides come straight from a shuffle and no later step
-    reuses it. A ``distinct`` before or a ``groupBy`` after, on the same keys, silently switches
-    that off. Joining on a hash of the keys as well gives the join a shuffle of its own.
+    reuses it. A ``distinct`` before, or a ``groupBy`` or another join after, on the same keys,
+    silently switches that off. Also joining on a hash of the keys, seeded by what is looked up,
+    gives the join a shuffle of its own.
     """
     theirs = [f"_lookup_{key}" for key in keys]
-    equalities = [f"{key} = {other}" for key, other in zip(keys, theirs)]
-    equalities.append(f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs)})")
-    condition = F.expr(" AND ".join(equalities))
+    seed = zlib.crc32(f"{how} {lookup.columns}".encode())
+    left, right = ([*names, f"xxhash64({seed}, {', '.join(names)})"] for names in (keys, theirs))
+    condition = F.expr(" AND ".join(f"{ours} = {other}" for ours, other in zip(left, right)))
     if where is not None:
         condition &= where
     lookup = lookup.withColumnsRenamed(dict(zip(keys, theirs)))

@@ -35,11 +35,11 @@ def _file_patterns(patterns: DataFrame, scope: Sequence[str]) -> DataFrame:
     fragments = _with_fragments(runs, "run", F.least(F.length("run"), F.lit(_LONGEST_FRAGMENT)))
     fragments = fragments.select(*scope, "client_pattern", "fragment")
     sharers = fragments.groupBy(*scope, "fragment").agg(F.count("*").alias("sharers"))
-    preference = F.struct(F.col("fragment") == "", "sharers", -F.length("fragment"), "fragment")
+    rank = F.struct(F.col("fragment") == "", "sharers", -F.length("fragment"), "fragment")
     return (
         skew_join(fragments, sharers, [*scope, "fragment"])
         .groupBy(*scope, "client_pattern")
-        .agg(F.min_by("fragment", preference).alias("fragment"))
+        .agg(F.min_by("fragment", rank).alias("fragment"))
         .withColumn("regex", to_regex("client_pattern"))
     )
 

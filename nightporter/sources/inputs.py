@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from nightporter.functions.clock import moment
@@ -22,36 +24,42 @@ _TEXT_FORMAT_OPTIONS = {
 }
 _NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
-# Finding a file's schema takes a Spark job, which isn't repeated until the file changes.
-_file_schemas: dict[str | None, tuple[tuple[int, int] | None, StructType]] = {}
+
+@lru_cache
+def _file_schema(spark: SparkSession, path: str, kind: str, stamp: tuple[int, int]) -> StructType:
+    """Finding a file's schema takes a Spark job, which isn't repeated until its stamp changes."""
+    return spark.read.load(path, kind).schema
 
 
 @dataclass(frozen=True)
 class Source:
-    """A table in any format that Spark reads: Parquet, ORC, CSV, JSON or, without a path, JDBC."""
+    """A table in any format that Spark reads, such as Parquet, ORC, CSV or JSON.
+
+    With the format ``table``, the path is a name in the session's catalog. ``jdbc`` takes no path.
+    """
 
     path: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def _configured(self, reader):
-        options = {**_TEXT_FORMAT_OPTIONS.get(self.format, {}), **self.options}
-        return reader.format(self.format).options(**options)
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, schema: StructType | str | None
+    ) -> DataFrame:
+        reader = reader.options(**{**_TEXT_FORMAT_OPTIONS.get(self.format, {}), **self.options})
+        if self.format == "table":
+            return reader.table(self.path)
+        return reader.load(self.path, self.format, schema)
+
+    def _known_schema(self, spark: SparkSession, columns: Columns) -> StructType | str | None:
+        if self.format in _TEXT_FORMAT_OPTIONS:
+            return ddl(columns)
+        stamp = self.format in ("parquet", "orc") and Folder(spark, self.path).file_stamp()
+        return _file_schema(spark, self.path, self.format, stamp) if stamp else None
 
     def read(self, spark: SparkSession, columns: Columns) -> DataFrame:
         """The table with all its columns, after checking the declared ones."""
-        reader = self._configured(spark.read)
-        if self.format in _TEXT_FORMAT_OPTIONS:
-            return reader.schema(ddl(columns)).load(self.path)
-        stamp = self.path and Folder(spark, self.path).file_stamp()
-        known_stamp, schema = _file_schemas.get(self.path, (None, None))
-        if stamp and stamp == known_stamp:
-            rows = reader.schema(schema).load(self.path)
-        else:
-            rows = reader.load(self.path)
-            schema = rows.schema
-            _file_schemas[self.path] = stamp, schema
-        check_schema(self.path or self.format, schema, columns)
+        rows = self._load(spark.read, self._known_schema(spark, columns))
+        check_schema(self.path or self.format, rows.schema, columns)
         return rows
 
     def read_if_present(self, spark: SparkSession, columns: Columns) -> DataFrame:
@@ -64,9 +72,9 @@ class Source:
             return no_rows(spark, columns)
 
     def stream(self, spark: SparkSession, columns: Columns) -> DataFrame:
-        """The files of a folder as they arrive."""
+        """The rows as they arrive; a path must be a folder."""
         self.read_if_present(spark, columns)
-        return self._configured(spark.readStream).schema(ddl(columns)).load(self.path)
+        return self._load(spark.readStream, ddl(columns))
 
 
 class Inputs:

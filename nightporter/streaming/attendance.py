@@ -10,6 +10,7 @@ from nightporter.operators import attendance
 from nightporter.operators.allow_list import attribute, entries
 from nightporter.operators.attendance import WORKING_DAY
 from nightporter.operators.events import EVENT_COLUMNS, parse_events
+from nightporter.operators.joins import skew_join
 from nightporter.operators.timeline import as_of, running_max
 from nightporter.sources.schemas import LOGIN_EVENT
 from nightporter.sources.tables import Layout, Partitioning, days_between
@@ -95,20 +96,24 @@ class UnbadgedLogins(LiveJob):
         # A repeated micro-batch stores its punches twice, which doesn't change the latest one.
         punches.append(batch.where("punch_ts IS NOT NULL").distinct())
 
-        logins = batch.where("record_id IS NOT NULL").select(*EVENT_COLUMNS)
-        listed = entries(self.inputs.read("known_admins")).distinct()
-        new = attribute(self.detection.possible_admins(logins), listed)
-
         # A stored finding can only be cleared by a new punch, a new login by any recent one.
         time, reach = F.coalesce("logon_time", "punch_ts"), duration(self.punch_lasts)
         findings = self.table("findings", UNBADGED_LOGINS)
         days = days_between(batch, time, time + reach)
-        suspects = findings.read(days).unionByName(new.where("personnel_id IS NOT NULL")).distinct()
+        suspects = findings.read(days).unionByName(self._attributed_logins(batch)).distinct()
         recent = punches.read(days_between(batch, time - reach, time)).toDF("personnel_id", "at")
         latest = {"punch": running_max("at")}
         checked = as_of(suspects, recent, ["personnel_id"], "logon_time", latest)
         is_explained = F.col("punch") >= F.col("logon_time") - reach
         findings.replace(checked.where(~is_explained.eqNullSafe(True)), days)
 
+    def _attributed_logins(self, batch: DataFrame) -> DataFrame:
+        """The batch's candidates with each of their persons; patterns are tried once per client."""
+        logins = batch.where("record_id IS NOT NULL").select(*EVENT_COLUMNS)
+        pairs = logins.select("login", "client").distinct()
+        people = attribute(pairs, entries(self.inputs.read("known_admins")).distinct())
+        people = people.where("personnel_id IS NOT NULL").distinct()
+        return self.detection.possible_admins(skew_join(logins, people, ["login", "client"]))
+
     def result(self) -> DataFrame:
         return self.table("findings", UNBADGED_LOGINS).read()

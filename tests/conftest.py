@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
+        # Generated code that doesn't compile should fail a test, not quietly run slowly.
+        "spark.sql.codegen.fallback": "false",
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs never repay the optimizing compiler or checksummed state files.
         "spark.driver.extraJavaOptions": (

@@ -189,3 +189,9 @@ def test_a_late_record_corrects_its_day_once_and_leaves_other_days_alone(fleet,
         [(at("09:00", day=9), 1, 0), (at("08:00"), 2, 1)]
     )
     assert unaffected and unaffected <= data_files(paths[0])
+
+
+def test_a_delivery_out_of_order_is_refused(fleet, paths):
+    LoginSummary(fleet(audit_log=[record(at("09:00", day=11))]), *paths).run()
+    with pytest.raises(ValueError, match="2025-03-10 came after"):
+        LoginSummary(fleet(audit_log=[record(at("09:00", day=10))]), *paths).run()

@@ -53,15 +53,25 @@ def test_rankings_are_cut_before_they_are_shuffled(large, data_root, plan_of):
     assert "row_number(), 6, Partial" in plan
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_key_with_a_third_of_all_rows_is_spread_over_tasks(large, how):
+def hot_rows_and_lookup(session):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key")
-    rows = large.range(120_000, numPartitions=12).select(key, F.xxhash64("id").alias("payload"))
-    lookup = large.range(10_000).groupBy((F.col("id") % 5000).alias("key")).count()
+    rows = session.range(120_000, numPartitions=12).select(key, F.xxhash64("id").alias("payload"))
+    return rows, session.range(10_000).groupBy((F.col("id") % 5000).alias("key")).count()
+
+
+def largest_share(joined):
+    tasks = joined.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
-    def largest_share(joined):
-        tasks = joined.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
-        return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_key_with_a_third_of_all_rows_is_spread_over_tasks(large, how):
+    rows, lookup = hot_rows_and_lookup(large)
     assert largest_share(rows.join(lookup, "key", how)) > 1 / 3
     assert largest_share(skew_join(rows, lookup, ["key"], how)) < 1 / 10
+
+
+def test_consecutive_joins_on_one_key_are_both_split(large):
+    rows, lookup = hot_rows_and_lookup(large)
+    joined = skew_join(skew_join(rows, lookup, ["key"], "left_semi"), lookup, ["key"], "left")
+    assert largest_share(joined) < 1 / 10

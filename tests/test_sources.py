@@ -46,6 +46,13 @@ def test_other_formats_read_back_the_same_rows(spark, tmp_path, file_format):
     assert rows_of(Inputs(spark, audit_log=Source(path, file_format)).audit_log()) == bag(rows)
 
 
+def test_a_catalog_table_is_read_by_name(spark):
+    listed = frame(spark, [("a", 1, "%", "extra")], **INPUT_SCHEMAS["known_admins"], note="string")
+    listed.createOrReplaceTempView("listed")
+    inputs = Inputs(spark, known_admins=Source("listed", "table"))
+    assert rows_of(inputs.read("known_admins")) == bag([("a", 1, "%")])
+
+
 def test_unknown_and_unplaced_tables_are_refused(spark):
     with pytest.raises(ValueError, match="audit_logs"):
         Inputs(spark, audit_logs="somewhere")
