@@ -79,8 +79,9 @@ def distances(origins: DataFrame, edges: DataFrame, scope: Sequence[str]) -> Dat
     """
 
     def expand(reached: DataFrame, depth: int) -> DataFrame:
+        from_frontier = edges.withColumn("depth", F.lit(depth))
         return (
-            skew_join(reached, edges, [*scope, "node"], "left", where=F.col("depth") == depth)
+            skew_join(reached, from_frontier, [*scope, "node", "depth"], "left")
             .selectExpr(*scope, "origin", "stack(2, node, depth, child, depth + 1) (node, steps)")
             .where("node IS NOT NULL")
             .groupBy(*scope, "origin", "node")

@@ -32,10 +32,14 @@ def skew_join(
     return rows.join(lookup, condition, how).drop(*theirs)
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash the rows over all shuffle partitions, ahead of a step that multiplies them.
 
     Adaptive execution would merge the partitions, since the rows are still few, unless their number
     is stated.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_width(rows), *keys)

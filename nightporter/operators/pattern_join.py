@@ -4,6 +4,8 @@ A client can only match a pattern if it contains all of the pattern's literal te
 is filed under one fragment of that text, the one that fewest other patterns share, and each client
 looks up its own fragments. Only the pairs that meet on a fragment are tested in full, and no match
 is missed. A pattern without literal text is filed under the empty fragment, which every client has.
+
+A long text has many fragments, so these travel with a digest of it rather than the text itself.
 """
 
 from collections.abc import Sequence
@@ -18,30 +20,27 @@ from nightporter.sources.scratch import materialize
 _LONGEST_FRAGMENT = 12
 
 
-def _with_fragments(rows: DataFrame, text: str, length: Column) -> DataFrame:
-    """One row per substring of the given length, as ``fragment``."""
-    last_start = F.when(length == 0, 1).otherwise(F.length(text) - length + 1)
-    return (
-        rows.where(F.length(text) >= length)
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("fragment", F.substring(text, F.col("_start"), length))
-    )
+def _substrings(text: str, length: int) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))")))
 
 
 def _file_patterns(patterns: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each usable pattern with its regular expression and its rarest, then longest, fragment."""
     usable = patterns.select(*scope, "client_pattern").where(~is_broken("client_pattern"))
-    runs = usable.distinct().withColumn("run", F.explode(literal_runs("client_pattern")))
-    fragments = _with_fragments(runs, "run", F.least(F.length("run"), F.lit(_LONGEST_FRAGMENT)))
-    fragments = fragments.select(*scope, "client_pattern", "fragment")
+    usable = usable.distinct().withColumn("digest", F.sha2("client_pattern", 256))
+    of_long_run = F.when(F.length("run") > _LONGEST_FRAGMENT, _substrings("run", _LONGEST_FRAGMENT))
+    fragments = usable.withColumn("run", F.explode(literal_runs("client_pattern"))).select(
+        *scope, "digest", F.explode(of_long_run.otherwise(F.array("run"))).alias("fragment")
+    )
     sharers = fragments.groupBy(*scope, "fragment").agg(F.count("*").alias("sharers"))
     rank = F.struct(F.col("fragment") == "", "sharers", -F.length("fragment"), "fragment")
-    return (
+    chosen = (
         skew_join(fragments, sharers, [*scope, "fragment"])
-        .groupBy(*scope, "client_pattern")
+        .groupBy(*scope, "digest")
         .agg(F.min_by("fragment", rank).alias("fragment"))
-        .withColumn("regex", to_regex("client_pattern"))
     )
+    filed = usable.join(chosen, [*scope, "digest"]).drop("digest")
+    return filed.withColumn("regex", to_regex("client_pattern"))
 
 
 def covered_clients(
@@ -52,16 +51,16 @@ def covered_clients(
     Only rows that are equal in the ``scope`` columns are paired. ``clients`` is read twice.
     """
     filed = materialize(_file_patterns(patterns, scope))
-    lengths = [n for (n,) in filed.select(F.length("fragment")).distinct().collect()]
+    lengths = [n for (n,) in filed.select(F.length("fragment")).distinct().collect()] or [0]
     clients = spread(clients.select(*scope, "client").distinct(), *scope, "client")
-
-    # Fragments travel with a hash of their client, which may be long. Equal hashes only add tests.
+    # Two clients with one digest are merely tested against each other's patterns as well.
     clients = clients.withColumn("digest", F.xxhash64("client"))
-    by_length = clients.withColumn("length", F.explode(F.lit(lengths or [0])))
-    fragments = _with_fragments(by_length, "client", F.col("length"))
+    all_fragments = F.concat(*[_substrings("client", length) for length in lengths])
+    fragments = clients.select(*scope, "digest", F.explode(all_fragments).alias("fragment"))
+
     # Spark underestimates the fragments, so they are joined in ways that never broadcast them.
     shelf = [*scope, "fragment"]
-    in_use = skew_join(fragments.select(*shelf, "digest"), filed, shelf, "left_semi")
+    in_use = skew_join(fragments, filed, shelf, "left_semi")
     met = skew_join(in_use, filed.hint("merge"), shelf).drop("fragment").distinct()
     matches = skew_join(met, clients, [*scope, "digest"], where=F.expr("client RLIKE regex"))
     return matches.select(*scope, "client", "client_pattern")

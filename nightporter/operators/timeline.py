@@ -1,7 +1,7 @@
 """Ordered work per key, for keys that may hold a large share of all rows.
 
 A window partitioned by login would sort everything that a flooding login ever did in one task.
-Here a key's rows are cut into slices of a few minutes. Each slice is worked on by itself, and only
+Here a key's rows are cut into short slices of time. Each slice is worked on by itself, and only
 the rows at its edges meet those of the key's other slices. No window holds more than one slice of
 one key, or two rows per slice of the calendar. The input is read once, and the results are exact.
 """
@@ -12,10 +12,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from nightporter.functions.clock import to_seconds
+from nightporter.functions.clock import SECONDS_PER_DAY, to_seconds
 from nightporter.functions.columns import ColumnOrName, as_column, quotient
+from nightporter.operators.joins import shuffle_width
 
-_SLICE_SECONDS = 300
+_LONGEST_SLICE_SECONDS = 300
+
+
+def _slice_seconds(rows: DataFrame) -> int:
+    """The wider the cluster, the shorter: one day of one key should be able to fill every task."""
+    return max(1, min(_LONGEST_SLICE_SECONDS, SECONDS_PER_DAY // shuffle_width(rows)))
 
 
 @dataclass(frozen=True)
@@ -58,7 +64,7 @@ class Timeline:
         """The rows with their slice, the window within it, and the one that gathers the edges."""
         own_slice = F.col("_slice")
         return (
-            rows.withColumn("_slice", quotient(to_seconds(self.time), _SLICE_SECONDS)),
+            rows.withColumn("_slice", quotient(to_seconds(self.time), _slice_seconds(rows))),
             self._window(rows, own_slice),
             self._window(rows, F.when(~F.col("_is_edge"), own_slice)),
         )

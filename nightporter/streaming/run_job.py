@@ -17,8 +17,8 @@ _WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 
 
 def _event_time(timestamp: str) -> Column:
-    """A wall-clock time as the zoned timestamp that watermarks require, without any shift."""
-    return F.timestamp_micros(micros_between(moment(datetime(1970, 1, 1)), timestamp))
+    """A wall-clock time in the form that watermarks require: zoned, and later than 1970."""
+    return F.timestamp_micros(micros_between(moment(datetime.min), timestamp))
 
 
 class RunJob(LiveJob, ABC):
@@ -34,27 +34,25 @@ class RunJob(LiveJob, ABC):
     def finished_runs(self, log: DataFrame, events: DataFrame) -> DataFrame:
         """Each distinct event, with its ``copies``, for every finished ``run_time`` that saw it.
 
-        Spark follows the slower of two watermarks, the latest run with an event and the feed's
-        clock. So a record from a machine whose clock runs ahead can't close a run early, and the
-        state never holds more than the runs that are open.
+        Events are grouped by their run's time, but only the feed's clock may close a run: a machine
+        whose clock runs ahead writes records for runs far in the future. Spark follows the slower
+        of two watermarks, so the clock has one of its own. It also feeds that of the runs, which
+        therefore never is the slower, not even after a restart. The state holds just the open runs.
         """
         spark = self.inputs.spark
         if spark.conf.get(_WATERMARK_POLICY).lower() != "min":
             raise ValueError(f"{_WATERMARK_POLICY} must be min, or records would be dropped")
         ticks = spark.readStream.text(self._ticks().path).selectExpr("CAST(value AS TIMESTAMP_NTZ)")
-        clock = (
-            log.select("collected_at")
-            .union(ticks)
-            .select(_event_time("collected_at").alias("event_time"))
-            .withWatermark("event_time", "1 millisecond")
-            # Drops every row, but only after the watermark has seen it.
-            .where("event_time IS NULL")
-        )
+        clock = log.select("collected_at").union(ticks)
+        clock = clock.select(_event_time("collected_at").alias("event_time"))
         return (
             assign_live_runs(events, self.settings)
             .select(_event_time("run_time").alias("event_time"), "run_time", *EVENT_COLUMNS)
-            .withWatermark("event_time", "0 seconds")
             .unionByName(clock, allowMissingColumns=True)
+            .withWatermark("event_time", "0 seconds")
+            .unionByName(clock.withWatermark("event_time", "1 millisecond"), True)
+            # Drops the clock's rows. Naming the event time keeps the filter above the watermarks.
+            .where("run_time IS NOT NULL OR event_time IS NULL")
             .groupBy("event_time", "run_time", *EVENT_COLUMNS)
             .agg(F.count("*").alias("copies"))
             .drop("event_time")

@@ -65,3 +65,12 @@ def test_lookup_by_fragments_misses_no_match(spark, samples):
 def test_many_wildcards_do_not_take_exponential_time(spark):
     table = frame(spark, [("A" * 30_000, "%A" * 40 + "%B")], client="string", pattern="string")
     assert rows_of(table, F.rlike("client", to_regex("pattern"))) == bag([(False,)])
+
+
+def test_very_long_clients_and_patterns_are_matched_whole(spark):
+    name = "".join(random.Random(4).choices("ABCDEFGH", k=30_000))
+    found = covered_clients(
+        frame(spark, [(name,), (f"{name}X",)], client="string"),
+        frame(spark, [(name,), (f"%{name[9:]}_",), ("Z%",)], client_pattern="string"),
+    )
+    assert rows_of(found) == bag([(name, name), (f"{name}X", f"%{name[9:]}_")])

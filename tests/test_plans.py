@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightporter import Detection
+from nightporter.functions.clock import SECONDS_PER_DAY, from_seconds
 from nightporter.operators.joins import skew_join
+from nightporter.operators.timeline import Timeline
 from nightporter.queries import reports
 
 
@@ -75,3 +77,10 @@ def test_consecutive_joins_on_one_key_are_both_split(large):
     rows, lookup = hot_rows_and_lookup(large)
     joined = skew_join(skew_join(rows, lookup, ["key"], "left_semi"), lookup, ["key"], "left")
     assert largest_share(joined) < 1 / 10
+
+
+def test_ordering_a_hot_key_is_spread_over_tasks(large):
+    rows, _ = hot_rows_and_lookup(large)
+    rows = rows.withColumn("at", from_seconds(F.pmod("payload", F.lit(SECONDS_PER_DAY))))
+    ordered = Timeline(["key"], "at").with_previous(rows, "payload")
+    assert largest_share(ordered.select("previous.payload")) < 1 / 10

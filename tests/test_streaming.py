@@ -118,6 +118,18 @@ def test_the_live_detection_releases_finished_runs_and_follows_its_lists(feed, f
     )
 
 
+def test_runs_held_over_a_restart_are_released_without_a_further_login(feed):
+    job = feed.job(LiveDetection)
+    feed.deliver(record(at("09:01")), record(at("09:30"), delay=-1700))
+    job.catch_up()
+    feed.deliver(record(at("09:05"), provider="other"))
+    job.catch_up()
+    assert rows_of(job.result(), "run_time") == bag([(at("09:04"),)])
+    job.close()
+    job.catch_up()
+    assert rows_of(job.result(), "run_time") == bag([(at("09:04"),), (at("09:32"),)])
+
+
 def test_counting_once_gives_a_late_record_to_the_first_run_that_sees_it(feed):
     job = feed.job(LiveDetection, Settings(count_once=True))
     feed.deliver(*[record(at("09:03:30"))] * 2, record(at("09:03:30"), login="late", delay=60))

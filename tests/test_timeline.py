@@ -20,6 +20,12 @@ TIME = "timestamp_ntz"
 COLUMNS = {"key": "string", "at": TIME, "id": "int", "amount": "int"}
 
 
+@pytest.fixture(autouse=True, params=[8, 2000, 100_000])
+def cluster_width(request, monkeypatch):
+    """Results must not depend on the length of the slices, which follows the cluster's width."""
+    monkeypatch.setattr("nightporter.operators.timeline.shuffle_width", lambda rows: request.param)
+
+
 def sample(seed, size=400):
     rng = random.Random(seed)
     return [
