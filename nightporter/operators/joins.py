@@ -21,17 +21,33 @@ def skew_join(
     reuses it. A ``distinct`` before, or a ``groupBy`` or another join after, on the same keys,
     silently switches that off. Also joining on a hash of the keys, seeded by what is looked up,
     gives the join a shuffle of its own.
+
+    Equal values of different types hash differently, so such keys are hashed in their common type.
     """
     theirs = [f"_lookup_{key}" for key in keys]
     seed = zlib.crc32(f"{how} {lookup.columns}".encode())
-    left, right = ([*names, f"xxhash64({seed}, {', '.join(names)})"] for names in (keys, theirs))
-    condition = F.expr(" AND ".join(f"{ours} = {other}" for ours, other in zip(left, right)))
+    types = _common_types(rows, lookup, keys)
+
+    def with_hash(names: Sequence[str]) -> list[str]:
+        values = ", ".join(f"CAST({name} AS {kind})" for name, kind in zip(names, types))
+        return [*names, f"xxhash64({seed}, {values})"]
+
+    pairs = zip(with_hash(keys), with_hash(theirs))
+    condition = F.expr(" AND ".join(f"{ours} = {other}" for ours, other in pairs))
     if where is not None:
         condition &= where
     lookup = lookup.withColumnsRenamed(dict(zip(keys, theirs)))
     return rows.join(lookup, condition, how).drop(*theirs)
 
 
+def _common_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
+    def types(rows: DataFrame) -> list[str]:
+        return [rows.schema[key].dataType.simpleString() for key in keys]
+
+    alike = types(left) == types(right)
+    return types(left if alike else left.select(*keys).union(right.select(*keys)))
+
+
 def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
