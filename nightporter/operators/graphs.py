@@ -25,30 +25,30 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(forward, backward)))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """One row per linked ``node``, with a ``label`` that is the same throughout its component.
+def contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Fuse neighbours: the ``label`` of every ``node``, and the links left between labels.
 
-    Uses randomised contraction (after Bögeholz, Brand and Todor, 2020). Every node points at its
-    neighbour of lowest hash and takes that one's name or, if it hashes lower, the name it points at
-    in turn. Nodes of one name fuse. A star collapses at once and any graph loses a constant share
-    of its nodes, so the passes are logarithmic in number even for a long chain.
+    This is one pass of randomised contraction (after Bögeholz, Brand and Todor, 2020). Every node
+    points at its neighbour of lowest hash and takes that one's name or, if it hashes lower, the
+    name it points at in turn. A star collapses at once and any graph loses a constant share of its
+    nodes.
     """
 
     def ranked(name: str) -> Column:
-        return F.expr(f"struct(xxhash64({len(namings)}, {name}) AS rank, {name} AS name)")
+        return F.expr(f"struct(xxhash64({seed}, {name}) AS rank, {name} AS name)")
+
+    pointers = both_ways(links).groupBy("node").agg(F.min(ranked("neighbour"))["name"])
+    naming = skew_join(pointers.toDF("node", "first"), pointers.toDF("first", "second"), ["first"])
+    label = F.least(ranked("first"), ranked("second"))["name"]
+    naming = materialize(naming.select("node", label.alias("label")))
+    renamed = skew_join(links, naming, ["node"]).selectExpr("neighbour node", "label near")
+    renamed = skew_join(renamed, naming, ["node"]).where("near <> label")
+    left = renamed.selectExpr("least(near, label) node", "greatest(near, label) neighbour")
+    return naming, materialize(left.distinct())
 
-    links, namings = materialize(links), []
-    while not namings or not links.isEmpty():
-        pointers = both_ways(links).groupBy("node").agg(F.min(ranked("neighbour"))["name"])
-        onward = pointers.toDF("first", "second")
-        naming = skew_join(pointers.toDF("node", "first"), onward, ["first"])
-        label = F.least(ranked("first"), ranked("second"))["name"]
-        naming = materialize(naming.select("node", label.alias("label")))
-        namings.append(naming)
-        renamed = skew_join(links, naming, ["node"]).selectExpr("neighbour node", "label near")
-        renamed = skew_join(renamed, naming, ["node"]).where("near <> label")
-        links = renamed.selectExpr("least(near, label) node", "greatest(near, label) neighbour")
-        links = materialize(links.distinct())
+
+def last_labels(namings: Sequence[DataFrame]) -> DataFrame:
+    """The ``label`` at which each ``node`` of the first naming arrives through the later ones."""
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         followed = skew_join(earlier, later.toDF("label", "final"), ["label"], "left")
@@ -57,6 +57,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return reduce(follow, reversed(namings))
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """One row per linked ``node``, with a ``label`` that is the same throughout its component.
+
+    The passes are logarithmic in number even for a long chain.
+    """
+    links, namings = materialize(links), []
+    while not namings or not links.isEmpty():
+        naming, links = contract(links, seed=len(namings))
+        namings.append(naming)
+    return last_labels(namings)
+
+
 def diffuse(links: DataFrame, bases: DataFrame, damping: float, steps: int) -> DataFrame:
     """Repeatedly blend each node's ``base`` with the mean ``score`` of its neighbours.
 
