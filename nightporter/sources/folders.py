@@ -50,14 +50,20 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        stream = self._files.create(self._entry(f"_{name}"), False)
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. The name must be free."""
+        draft = f"_{uuid.uuid4().hex}"
+        stream = self._files.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        self.move(f"_{name}", self, name)
+        if self.has(name):
+            raise FileExistsError(f"another job has written {self.path}/{name}")
+        self.move(draft, self, name)
+
+    def write_text(self, name: str, text: str) -> None:
+        self.write(name, text.encode())
 
     def move(self, name: str, target: Folder, new_name: str) -> None:
         destination = target._entry(new_name)
