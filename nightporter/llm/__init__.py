@@ -5,10 +5,3 @@ each of its rows, repeats included, and adds its results as columns. Other colum
 except that a result replaces a column of the same name. A null text counts as an empty one, and an
 empty table gives an empty result with the usual columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels inside its closure, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

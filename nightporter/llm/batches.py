@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nightporter.llm.shipping import shipped
+
 Columns = Mapping[str, Any]
 
 SLICE_BYTES = 2 << 20
@@ -47,7 +49,7 @@ def map_slices(
         for batch in slices(batches):
             yield pa.RecordBatch.from_pydict(function(batch), columns)
 
-    return rows.withColumn("text", text_or_empty()).mapInArrow(task, schema)
+    return shipped(rows).withColumn("text", text_or_empty()).mapInArrow(task, schema)
 
 
 def with_results(
@@ -66,7 +68,8 @@ def with_results(
         return pa.Table.from_batches(found, columns).to_struct_array().combine_chunks()
 
     # As a generator the call is never copied into a filter on its results.
-    return rows.drop(*columns.names).select("*", F.inline(F.array(results(text_or_empty()))))
+    others = shipped(rows).drop(*columns.names)
+    return others.select("*", F.inline(F.array(results(text_or_empty()))))
 
 
 def histogram(rows: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
@@ -99,7 +102,7 @@ def histogram(rows: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], size:
         yield from packed(sums)
 
     schema = "first long, counts binary"
-    partial = rows.select(text_or_empty()).mapInArrow(count, schema)
+    partial = shipped(rows).select(text_or_empty()).mapInArrow(count, schema)
     total = np.zeros(size, np.int64)
     for first, counts in partial.repartition("first").mapInArrow(add, schema).collect():
         total[first : first + _CELLS_PER_ROW] = unpacked(counts)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from nightporter.llm.shipping import shipped
 from nightporter.operators.graphs import contract, last_labels
 from nightporter.sources.scratch import materialize
 
@@ -37,5 +38,5 @@ def component_labels(links: DataFrame, links_per_task: int = 500_000) -> DataFra
     while links.count() > links_per_task:
         naming, links = contract(links, seed=len(namings))
         namings.append(naming)
-    remainder = links.repartition(1).mapInArrow(_label_remainder, "node long, label long")
+    remainder = shipped(links).repartition(1).mapInArrow(_label_remainder, "node long, label long")
     return last_labels([*namings, materialize(remainder)])

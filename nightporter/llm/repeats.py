@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightporter.llm.batches import arrow_schema, slices
+from nightporter.llm.shipping import shipped
 from nightporter.llm.spans import SPANS, merged, remove_bytes
 from nightporter.llm.suffix_runs import (
     SEED_BYTES,
@@ -256,7 +257,8 @@ def remove_repeats(
     variant = F.lit(0).cast("long") if unique_ids else F.xxhash64(data)
     keys = [doc, variant.alias("variant")]
 
-    found = _repeated_spans(documents.select(*keys, data.alias("text")), window, run_suffixes, fan_out)
+    texts = shipped(documents).select(*keys, data.alias("text"))
+    found = _repeated_spans(texts, window, run_suffixes, fan_out)
     keyed = documents.drop("spans", "kept").select(*keys, F.struct("*").alias("document"))
     joined = skew_join(keyed, materialize(found), ["doc", "variant"], "left")
     spans = F.coalesce("spans", F.array().cast(SPANS)).alias("spans")

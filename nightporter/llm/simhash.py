@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from nightporter.llm.arrays import places
 from nightporter.llm.batches import with_results
 from nightporter.llm.components import component_labels, unite
+from nightporter.llm.shipping import shipped
 from nightporter.operators.joins import skew_join
 from nightporter.sources.scratch import materialize
 
@@ -96,7 +97,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, bucket_size: int = 5
             break
     buckets = reduce(DataFrame.union, settled).groupBy("level", "mask", "key")
     members = buckets.agg(F.collect_list("fingerprint").alias("members")).select("members")
-    return members.mapInArrow(verify, "node long, neighbour long")
+    return shipped(members).mapInArrow(verify, "node long, neighbour long")
 
 
 def _fingerprinted(rows: DataFrame, shingle_words: int) -> DataFrame:
