@@ -7,9 +7,24 @@ toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightporter.llm.class_lm import ClassLanguageModel
 from nightporter.llm.decontamination import find_contamination
+from nightporter.llm.identifiers import KINDS
+from nightporter.llm.language_id import LanguageIdentifier
+from nightporter.llm.mixing import DomainClassifier, Mixture
+from nightporter.llm.quality import QualityRules
 from nightporter.llm.repeats import remove_repeats
+from nightporter.llm.sanitisation import Sanitiser
 from nightporter.llm.simhash import near_duplicate_groups
+from nightporter.llm.toxicity import ToxicityModel
+from nightporter.llm.warc import archive_pages, assemble_captures, metadata_field
+from nightporter.llm.warc_files import read_files
+from nightporter.operators.joins import skew_join
+from nightporter.sources.scratch import scratch_path
+
+TOXIC_FROM = 0.5
+# Good text gets the same share in every language, and poor text a fifth of one such share.
+DOMAIN_WEIGHTS = {"low_quality": 0.2}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +70,95 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "spans",
     )
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a class n-gram model of the folds other than 1."""
+    documents = _texts(spark, data_dir)
+    model = ClassLanguageModel.fit(documents.where(~in_fold(1)))
+    trained_on = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(documents).select(
+        "doc_id", in_fold(1), "n_tokens", "n_known", trained_on, "base_score", "score", "perplexity"
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learned from the folds other than 0."""
+    documents = read_table(spark, data_dir, "documents")
+    predicted = LanguageIdentifier.fit(documents.where(~in_fold(0))).predict(documents)
+    return predicted.select("doc_id", in_fold(0), "lang_pred", "score", "bits_per_byte")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's repetition counts, its distances from the nearest language, and the verdict."""
+    rules = QualityRules()
+    profiles = rules.profiles(read_table(spark, data_dir, "documents"))
+    return rules.judge(_texts(spark, data_dir), profiles).drop("text")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from the folder's labelled documents in the folds other than 0."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(0))
+    return ToxicityModel.fit(_texts(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and its offending sentences."""
+    scored = toxicity_model(spark, data_dir).score(_texts(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(0), "score", predicted, "offending")
+
+
+def domain_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
+    """Tells good text of each language from ``low_quality`` text, as the folder's labels do."""
+    documents = read_table(spark, data_dir, "documents")
+    verdicts = read_table(spark, data_dir, "labels").select("doc_id", "quality").dropna().distinct()
+    labelled = skew_join(documents.select("doc_id", "lang"), verdicts, ["doc_id"])
+    domain = F.when(F.col("quality") == 0, "low_quality").otherwise(F.col("lang"))
+    return DomainClassifier.fit(documents, labelled.select("doc_id", domain.alias("domain")))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to take each document, for a corpus of the same size in ``DOMAIN_WEIGHTS``."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    mixture = Mixture.fit(documents, domain_classifier(spark, data_dir), DOMAIN_WEIGHTS)
+    return mixture.rates(documents).drop("text")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, a digest of their places, and all its sanitised spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(names, ",")
+
+    sanitised = Sanitiser().sanitise(_texts(spark, data_dir))
+    return sanitised.select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(of_kind(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it is found again after writing all pages to WARC files."""
+
+    def page_id(metadata: str) -> Column:
+        return metadata_field(F.col(metadata), "page-id").cast("long")
+
+    files = archive_pages(read_table(spark, data_dir, "pages"), scratch_path(spark))
+    return assemble_captures(read_files(files, payloads=False)).select(
+        page_id("metadata").alias("page_id"),
+        F.col("payload.body_bytes").alias("payload_bytes"),
+        F.lower(F.hex("payload.body_sha256")).alias("payload_digest"),
+        "response.record_type",
+        F.when(F.col("response.record_type") == "revisit", page_id("payload.metadata")).alias(
+            "refers_to"
+        ),
+        "response.target_uri",
+        F.size("requests").alias("n_requests"),
+    )
