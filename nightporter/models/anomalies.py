@@ -3,6 +3,9 @@
 The baseline counts the past sessions per trait and value. A *habit* is a value that one login or
 client has: seeing it for the first time is surprising, and it quickly stops being so. A *pattern*
 is a value that sessions have throughout the fleet, and surprises by its information content.
+
+A count beyond all experience is more than just unseen. So a session also gains, without limit, for
+every doubling of its failures and instances, and of its logins over what is usual for that login.
 """
 
 from datetime import date
@@ -19,6 +22,8 @@ from nightporter.plans.detection import Detection
 _PATTERNS = ("failures", "instances")
 # A new habit is taken to be as surprising as a pattern that one session in twenty has.
 _NEW_HABIT = 3.0
+_PER_DOUBLING = 0.5
+_COUNTS = ("login_attempts", *_PATTERNS)
 
 
 def _traits(sessions: DataFrame) -> DataFrame:
@@ -35,12 +40,13 @@ def _traits(sessions: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("trait"), F.concat_ws("\n", *parts).alias("value"))
         for name, parts in traits.items()
     ]
-    return sessions.select(*DAILY_SESSION, "login_attempts", F.inline(F.array(*rows)))
+    return sessions.select(*DAILY_SESSION, *_COUNTS, F.inline(F.array(*rows)))
 
 
 def learn_baseline(sessions: DataFrame) -> DataFrame:
-    """How many sessions were ``seen`` with each trait and value."""
-    return _traits(sessions).groupBy("trait", "value").agg(F.count("*").alias("seen"))
+    """How many sessions were ``seen`` with each trait and value, and their mean logins: ``usual``."""
+    per_value = _traits(sessions).groupBy("trait", "value")
+    return per_value.agg(F.count("*").alias("seen"), F.avg("login_attempts").alias("usual"))
 
 
 def score(sessions: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -50,15 +56,19 @@ def score(sessions: DataFrame, baseline: DataFrame) -> DataFrame:
     surprise = F.when(
         trait.isin(*_PATTERNS), F.log((F.coalesce(all_sessions, F.lit(0)) + 1) / (seen + 1))
     ).otherwise(_NEW_HABIT / (seen + 1))
+    usual = F.coalesce(F.max(F.when(trait == "login", F.col("usual"))), F.lit(1))
+    excess = F.greatest(F.col("login_attempts") / usual, F.lit(1))
+    doublings = F.log2(excess * (F.col("failures") + 1) * F.col("instances"))
     return (
         skew_join(_traits(sessions), baseline, ["trait", "value"], "left")
         .fillna({"seen": 0})
         .withColumn("surprise", surprise)
-        .groupBy(*DAILY_SESSION, "login_attempts")
+        .groupBy(*DAILY_SESSION, *_COUNTS)
         .agg(
             F.bool_or((trait == "login_client") & (seen == 0)).alias("is_new_client"),
-            F.round(F.sum("surprise"), 6).alias("score"),
+            F.round(F.sum("surprise") + _PER_DOUBLING * doublings, 6).alias("score"),
         )
+        .drop(*_PATTERNS)
     )
 
 

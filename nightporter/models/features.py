@@ -58,9 +58,9 @@ def with_familiarity(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     return rows
 
 
-def magnitude(count: str, greatest: int = 4) -> Column:
+def magnitude(count: str) -> Column:
     """A count in doubling steps: 0, 1, 2 for two or three, 3 for four to seven, and so on."""
-    return F.least(F.ceil(F.log2(F.col(count) + 0.75)), F.lit(greatest))
+    return F.ceil(F.log2(F.col(count) + 0.75)).cast("int")
 
 
 def labels(reviews: DataFrame) -> DataFrame:

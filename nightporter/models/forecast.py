@@ -1,61 +1,76 @@
 """Forecasting each instance's daily logins, so that audit outages and floods stand out.
 
-The fleet's total on a weekday is the median of that weekday in the last weeks, which a single rush
-doesn't move. An instance gets its usual share of that total. Instances driven by automation don't
-follow the working week, so each one's own slope against the fleet is used as far as its history
-proves that it differs.
+All history counts, with weights that fade. The fleet's total on a weekday is the mean of that
+weekday, with the extremes pulled in so that a single rush or outage doesn't move it. An instance
+gets its usual share of that total. Instances driven by automation don't follow the working week, so
+each one's own slope against the fleet is used as far as its history proves that it differs.
 """
 
-from datetime import date
-from statistics import fmean, median
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightporter.functions.clock import day_of
 from nightporter.sources.scratch import materialize
 
+HALF_LIFE = timedelta(weeks=4)
 _WEEK = 7
 
 
-def _fleet_totals(daily: DataFrame, weeks: int) -> dict[int, int]:
-    """The fleet's logins on each of the last days, from the first of them that has any."""
-    recent = daily.where(F.col("day").between(-weeks * _WEEK, -1))
-    totals = dict(recent.groupBy("day").sum("logins").collect())
-    return {day: totals.get(day, 0) for day in range(min(totals, default=-1), 0)}
+def _fleet_history(daily: DataFrame, half_life: timedelta) -> pd.DataFrame:
+    """Each ``day`` since the first login, with the ``fleet`` total and a share of the ``weight``."""
+    totals = dict(daily.where("day < 0").groupBy("day").sum("logins").collect())
+    days = np.arange(min(totals, default=-1), 0)
+    weights = 0.5 ** (-days / (half_life / timedelta(days=1)))
+    fleet = [float(totals.get(day, 0)) for day in days]
+    return pd.DataFrame({"day": days, "fleet": fleet, "weight": weights / weights.sum()})
 
 
-def _instance_lines(daily: DataFrame, totals: dict[int, int]) -> DataFrame:
-    """Each instance's ``mean`` and its ``slope`` against the fleet's total."""
-    fleet = F.create_map(*[F.lit(value) for pair in totals.items() for value in pair])
-    grid = daily.where("day < 0").select("instance").distinct()
-    grid = grid.select("instance", F.explode(fleet).alias("day", "fleet"))
-    share = F.zeroifnull(F.try_divide(F.sum("logins"), F.sum("fleet")))
-    own_slope = F.try_divide(F.regr_sxy("logins", "fleet"), F.regr_sxx("logins", "fleet"))
-    unexplained = F.regr_syy("logins", "fleet") - own_slope * F.regr_sxy("logins", "fleet")
-    variance = F.try_divide(unexplained, F.regr_sxx("logins", "fleet") * (len(totals) - 2))
+def _typical_total(days: pd.DataFrame) -> float:
+    """The weighted mean, with the least and the greatest total counted as the next ones."""
+    inner = np.sort(days.fleet)[1:-1] if len(days) > 2 else days.fleet
+    return float(np.average(days.fleet.clip(inner.min(), inner.max()), weights=days.weight))
+
+
+def _instance_lines(daily: DataFrame, history: pd.DataFrame, average: float) -> DataFrame:
+    """Each instance's ``mean`` and its ``slope`` against the fleet's total, by weighted regression.
+
+    Days without logins add nothing to an instance's sums, so they need no rows.
+    """
+
+    def weighted(value: Column) -> Column:
+        return F.sum(F.col("weight") * value)
+
+    logins, mean = F.col("logins").cast("double"), weighted(F.col("logins"))
+    spread = F.lit(round(float(history.weight @ (history.fleet - average) ** 2), 9))
+    freedom = max(float(1 / (history.weight @ history.weight)) - 2, 0)
+    covariance = weighted(logins * (F.col("fleet") - average))
+    share, own_slope = F.try_divide(mean, F.lit(average)), F.try_divide(covariance, spread)
+    unexplained = F.greatest(weighted(logins**2) - mean**2 - own_slope * covariance, F.lit(0))
+    variance = F.try_divide(unexplained, spread * freedom)
     # A difference within two standard errors is ignored, a far greater one believed in full.
     belief = F.greatest(1 - F.try_divide(4 * variance, (own_slope - share) ** 2), F.lit(0))
-    slope = share + F.zeroifnull(belief * (own_slope - share))
-    return (
-        grid.join(daily, ["instance", "day"], "left")
-        .fillna({"logins": 0})
-        .groupBy("instance")
-        .agg(F.avg("logins").alias("mean"), slope.alias("slope"))
-    )
+    slope = F.zeroifnull(share) + F.zeroifnull(belief * (own_slope - share))
+    days = daily.sparkSession.createDataFrame(pa.table(history))
+    return daily.join(days, "day").groupBy("instance").agg(mean.alias("mean"), slope.alias("slope"))
+
 
+def forecast_week(logins: DataFrame, cutoff: date, half_life: timedelta = HALF_LIFE) -> DataFrame:
+    """Per instance known before ``cutoff`` and day of the week from then: forecast and outcome.
 
-def forecast_week(logins: DataFrame, cutoff: date, weeks: int = 8) -> DataFrame:
-    """Per instance known before ``cutoff`` and day of the week from then: forecast and outcome."""
+    A day's weight halves with every ``half_life`` of its age.
+    """
     day_number = F.datediff(day_of("logon_time"), F.lit(cutoff)).alias("day")
     daily = materialize(logins.groupBy("instance", day_number).agg(F.count("*").alias("logins")))
-    totals = _fleet_totals(daily, weeks)
-    average = fmean(totals.values())
-    swings = [
-        median([n for day, n in totals.items() if day % _WEEK == weekday] or [average]) - average
-        for weekday in range(_WEEK)
-    ]
-    week = _instance_lines(daily, totals).select(
+    history = _fleet_history(daily, half_life)
+    average = float(history.weight @ history.fleet)
+    typical = {weekday: _typical_total(days) for weekday, days in history.groupby(history.day % _WEEK)}
+    swings = [typical.get(weekday, average) - average for weekday in range(_WEEK)]
+    week = _instance_lines(daily, history, average).select(
         "*", F.posexplode(F.lit(swings)).alias("day", "swing")
     )
     week_before = daily.selectExpr("instance", f"day + {_WEEK} day", "logins last_week")
@@ -67,6 +82,6 @@ def forecast_week(logins: DataFrame, cutoff: date, weeks: int = 8) -> DataFrame:
             F.date_add(F.lit(cutoff), F.col("day")).alias("login_date"),
             F.zeroifnull("logins").alias("actual"),
             F.zeroifnull("last_week").alias("last_week"),
-            F.expr("greatest(mean + slope * swing, 0D) AS forecast"),
+            F.expr("round(greatest(mean + slope * swing, 0D), 6) AS forecast"),
         )
     )

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightporter.models.features import (
@@ -25,28 +25,34 @@ from nightporter.sources.scratch import materialize
 _UNINFORMED_SCORE = 0.5
 
 
+def _count_traits(count: str) -> Column:
+    """A count as one trait for each doubling step that it reaches, and a common one as often.
+
+    The first kind learns the shape of the effect; the second carries it on to counts never seen.
+    """
+    steps = F.array_repeat(F.lit(count), magnitude(count))
+    return F.concat(steps, F.transform(steps, lambda name, step: F.concat_ws(">", name, step)))
+
+
 def described_sessions(detection: Detection) -> DataFrame:
-    """Every daily session's key and its traits, all of them categories."""
+    """Every daily session's key and its list of ``traits``."""
     sessions = observed_sessions(detection)
     assessed = verdicts(sessions, detection.inputs.read("known_admins"), detection.presence())
-    counts = ("login_attempts", "failures", "login_days", "client_days", "pair_days")
-    traits = {
+    counts = ("login_attempts", "failures", "instances", "login_days", "client_days", "pair_days")
+    categories = {
         "verdict": F.col("verdict"),
         "hour": F.hour("start_ts"),
-        "instances": F.least("instances", F.lit(6)),
         # Naming conventions tell workstations, servers and unmanaged devices apart.
         "login_family": F.regexp_extract("login", r"\A\p{L}*", 0),
         "client_family": F.regexp_extract("client", r"\A\p{L}*", 0),
-        **{count: magnitude(count) for count in counts},
     }
-    categories = [value.cast("string").alias(name) for name, value in traits.items()]
-    return with_familiarity(assessed, sessions).select(*DAILY_SESSION, *categories)
+    named = F.array(*[F.concat_ws("=", F.lit(name), value) for name, value in categories.items()])
+    traits = F.concat(named, *map(_count_traits, counts)).alias("traits")
+    return with_familiarity(assessed, sessions).select(*DAILY_SESSION, traits)
 
 
 def _with_features(described: DataFrame) -> DataFrame:
-    traits = [name for name in described.columns if name not in (*DAILY_SESSION, "label")]
-    hasher = FeatureHasher(inputCols=traits, outputCol="features", numFeatures=2**12)
-    return hasher.transform(described)
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=2**14).transform(described)
 
 
 def _has_both_classes(labelled: DataFrame) -> bool:

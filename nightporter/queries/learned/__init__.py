@@ -1,11 +1,11 @@
 """Models learned from the log's history and applied to the days after it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightporter.models.anomalies import anomaly_scores
-from nightporter.models.forecast import forecast_week
+from nightporter.models.forecast import HALF_LIFE, forecast_week
 from nightporter.models.rhythms import cluster_logins
 from nightporter.models.triage import triage
 from nightporter.plans.detection import Detection
@@ -31,7 +31,7 @@ def login_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_volume_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = HISTORY_END
+    spark: SparkSession, data_dir: str, cutoff: date = HISTORY_END, half_life: timedelta = HALF_LIFE
 ) -> DataFrame:
     """Each instance's expected and actual daily logins in the week from the cutoff."""
-    return forecast_week(Detection.over(spark, data_dir).distinct_logins(), cutoff)
+    return forecast_week(Detection.over(spark, data_dir).distinct_logins(), cutoff, half_life)
