@@ -22,6 +22,12 @@ def _escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"\p{Punct}", r"\\$0")
 
 
+def _items(bracket: Column) -> Column:
+    """The single characters and the ranges in a bracket."""
+    body = F.regexp_extract(bracket, r"(?s)\[\^?(.*)\]", 1)
+    return F.regexp_extract_all(body, F.lit("(?s).-.|."), 0)
+
+
 def _character_class(bracket: Column) -> Column:
     """A bracket as a regular expression. A range that runs backwards holds no character."""
 
@@ -29,9 +35,7 @@ def _character_class(bracket: Column) -> Column:
         low, high = F.substring(item, 1, 1), F.substring(item, -1, 1)
         return F.when(low <= high, F.concat(_escaped(low), F.lit("-"), _escaped(high)))
 
-    body = F.regexp_extract(bracket, r"(?s)\[\^?(.*)\]", 1)
-    items = F.regexp_extract_all(body, F.lit("(?s).-.|."), 0)
-    ranges = F.array_join(F.transform(items, as_range), "")
+    ranges = F.array_join(F.transform(_items(bracket), as_range), "")
     member = F.when(ranges == "", "(?!)").otherwise(F.concat(F.lit("["), ranges, F.lit("]")))
     test = F.when(bracket.startswith("[^"), "(?!").otherwise("(?=")
     return F.concat(test, member, F.lit(")."))
@@ -67,6 +71,62 @@ def to_regex(pattern: ColumnOrName) -> Column:
     return F.when(~is_broken(pattern), F.concat(F.lit(r"(?s)\A(?>"), body, F.lit(r"\z)")))
 
 
-def literal_runs(pattern: ColumnOrName) -> Column:
-    """The pieces of plain text between the wildcards; every covered text contains them all."""
-    return F.split(pattern, rf"{_BRACKET}|[%_]")
+@reusable
+def choices(pattern: ColumnOrName) -> Column:
+    """For each place of the pattern, the characters that it allows.
+
+    That is null for ``%``, and empty where they are too many to list, as for ``_`` and ``[^A]``.
+    """
+
+    def members(item: Column) -> Column:
+        low, high = F.ascii(item), F.ascii(F.substring(item, -1, 1))
+        spelled = F.transform(F.sequence(low, high), lambda code: F.char(code))
+        return F.when(low == high, F.array(F.left(item, F.lit(1)))).when(high.between(low, 127), spelled)
+
+    def allowed(token: Column) -> Column:
+        unlisted = F.array().cast("array<string>")
+        listed = F.array_distinct(F.flatten(F.transform(_items(token), members)))
+        return (
+            F.when(token == "%", None)
+            .when((token == "_") | token.startswith("[^"), unlisted)
+            .when(token.startswith("["), F.coalesce(listed, unlisted))
+            .otherwise(F.array(token))
+        )
+
+    return F.transform(F.regexp_extract_all(pattern, F.lit(f"(?s){_BRACKET}|."), 0), allowed)
+
+
+@reusable
+def matcher(pattern: ColumnOrName) -> Column:
+    """The pattern prepared for :func:`covers`.
+
+    Spark compiles a regular expression from a column anew for every test. Most patterns need none:
+    they are plain text, or plain ``prefix%suffix`` or ``%infix%``. For the others, the plain text at
+    either end rules out most clients first.
+    """
+    pattern, plain = as_column(pattern), r"[^%_\[]*+"
+    tokens = _tokens(pattern)
+
+    def if_plain(token: Column) -> Column:
+        return F.when(~token.rlike(r"\A[%_\[]"), token).otherwise("")
+
+    is_simple = pattern.rlike(rf"\A(?:{plain}%*+{plain}|%++{plain}%++)\z")
+    return F.struct(
+        if_plain(F.get(tokens, 0)).alias("prefix"),
+        if_plain(F.try_element_at(tokens, F.lit(-1))).alias("suffix"),
+        F.regexp_extract(pattern, rf"\A%++({plain})", 1).alias("infix"),
+        F.when(is_simple, F.length(F.replace(pattern, F.lit("%")))).alias("least_length"),
+        pattern.contains("%").alias("may_be_longer"),
+        F.when(~is_simple, to_regex(pattern)).alias("regex"),
+    )
+
+
+@reusable
+def covers(prepared: ColumnOrName, text: ColumnOrName) -> Column:
+    """Whether the pattern of a :func:`matcher` covers the whole text; never true for a broken one."""
+    parts, text = as_column(prepared), as_column(text)
+    surplus = F.length(text) - parts["least_length"]
+    has_length = (surplus == 0) | (surplus > 0) & parts["may_be_longer"]
+    has_ends = text.startswith(parts["prefix"]) & text.endswith(parts["suffix"])
+    in_full = F.when(surplus.isNull(), F.rlike(text, parts["regex"])).otherwise(has_length)
+    return F.when(has_ends & text.contains(parts["infix"]), in_full).otherwise(False)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightporter.functions.patterns import is_broken, matches_everything, to_regex
+from nightporter.functions.patterns import covers, is_broken, matcher, matches_everything
 from nightporter.operators.joins import skew_join
 from nightporter.operators.pattern_join import covered_clients
 from nightporter.sources.scratch import materialize
@@ -28,9 +28,8 @@ def with_is_listed(rows: DataFrame, known_admins: DataFrame) -> DataFrame:
 
 
 def _by_trying_each(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    listed = listed.withColumn("regex", to_regex("client_pattern"))
-    covers = F.expr("client RLIKE regex")
-    return skew_join(rows, listed, ["login"], "left", where=covers).drop("regex")
+    listed = listed.withColumn("matcher", matcher("client_pattern"))
+    return skew_join(rows, listed, ["login"], "left", covers("matcher", "client")).drop("matcher")
 
 
 def _by_lookup(rows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -54,9 +53,10 @@ def _with_matching_entries(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return _by_trying_each(*few).unionByName(_by_lookup(*many))
 
 
-def attribute(rows: DataFrame, known_admins: DataFrame) -> DataFrame:
+def attribute(rows: DataFrame, known_admins: DataFrame, keep_pattern: bool = False) -> DataFrame:
     """Add ``personnel_id``: one row per matching entry, or a single one with null if none does."""
-    return _with_matching_entries(rows, entries(known_admins)).drop("client_pattern")
+    matched = _with_matching_entries(rows, entries(known_admins))
+    return matched if keep_pattern else matched.drop("client_pattern")
 
 
 def _personal_entries(known_admins: DataFrame) -> DataFrame:
@@ -95,26 +95,31 @@ def review_entries(sessions: DataFrame, known_admins: DataFrame) -> DataFrame:
     return reviewed.withColumn("status", status)
 
 
-def client_owners(sessions: DataFrame, known_admins: DataFrame) -> DataFrame:
-    """For each client of sessions that the list doesn't explain, whose patterns cover it.
+def with_owners(rows: DataFrame, known_admins: DataFrame) -> DataFrame:
+    """Add whose patterns cover ``client``, under any login. The rows are read several times.
 
-    ``owners`` counts those people, under any login; ``personnel_id`` is set if there is just one.
+    ``owners`` counts those people; ``personnel_id`` is set if there is just one.
     """
-    per_login = sessions.groupBy("login", "client").agg(F.count("*").alias("sessions"))
-    clients = materialize(
-        unexplained(per_login, known_admins)
-        .groupBy("client")
-        .agg(F.sum("sessions").alias("sessions"), F.count("*").alias("logins"))
-    )
     claims = _personal_entries(known_admins).where(~matches_everything("client_pattern"))
     claims = claims.drop("login").distinct()
     owners = (
-        skew_join(covered_clients(clients, claims), claims, ["client_pattern"])
+        skew_join(covered_clients(rows, claims), claims, ["client_pattern"])
         .groupBy("client")
         .agg(F.count_distinct("personnel_id").alias("owners"), F.min("personnel_id").alias("owner"))
     )
-    return clients.join(owners, "client", "left").select(
-        *clients.columns,
+    return skew_join(rows, owners, ["client"], "left").select(
+        *rows.columns,
         F.zeroifnull("owners").alias("owners"),
         F.when(F.col("owners") == 1, F.col("owner")).alias("personnel_id"),
     )
+
+
+def client_owners(sessions: DataFrame, known_admins: DataFrame) -> DataFrame:
+    """Each client of sessions that the list doesn't explain, :func:`with_owners`."""
+    per_login = sessions.groupBy("login", "client").agg(F.count("*").alias("sessions"))
+    clients = (
+        unexplained(per_login, known_admins)
+        .groupBy("client")
+        .agg(F.sum("sessions").alias("sessions"), F.count("*").alias("logins"))
+    )
+    return with_owners(materialize(clients), known_admins)

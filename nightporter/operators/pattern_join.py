@@ -1,9 +1,11 @@
 """Finding which of many patterns cover which of many clients, without trying every pair.
 
-A client can only match a pattern if it contains all of the pattern's literal text. So each pattern
-is filed under one fragment of that text, the one that fewest other patterns share, and each client
-looks up its own fragments. Only the pairs that meet on a fragment are tested in full, and no match
-is missed. A pattern without literal text is filed under the empty fragment, which every client has.
+A *stretch* of a pattern is a few consecutive places that each allow only a few characters: plain
+text and small bracketed sets. A client can only match if it contains one of the stretch's spellings.
+So each pattern is filed under the spellings of one stretch, the one that fewest other patterns
+share, and each client looks up its own fragments. A pattern without ``%`` is also filed by its
+length. Only the pairs that meet are tested in full, and no match is missed. Every pattern has the
+empty stretch, and every client the empty fragment.
 
 A long text has many fragments, so these travel with a digest of it rather than the text itself.
 """
@@ -13,34 +15,86 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightporter.functions.patterns import is_broken, literal_runs, to_regex
+from nightporter.functions.columns import computed_once
+from nightporter.functions.patterns import choices, covers, is_broken, matcher
 from nightporter.operators.joins import skew_join, spread
 from nightporter.sources.scratch import materialize
 
-_LONGEST_FRAGMENT = 12
+_LONGEST_STRETCH = 12
+_MOST_SPELLINGS = 128
+_ANY_LENGTH = -1
 
 
 def _substrings(text: str, length: int) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))")))
 
 
-def _file_patterns(patterns: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each usable pattern with its regular expression and its rarest, then longest, fragment."""
+def _spellings(places: Column) -> Column:
+    """The spellings of the longest stretch with which the places begin."""
+
+    def state(spellings: Column, goes_on: bool) -> Column:
+        return F.struct(spellings.alias("spellings"), F.lit(goes_on).alias("goes_on"))
+
+    def extend(so_far: Column, allowed: Column) -> Column:
+        known = so_far["spellings"]
+        fits = (F.array_size(known) * F.array_size(allowed)).between(1, _MOST_SPELLINGS)
+        longer = F.transform(known, lambda text: F.transform(allowed, lambda c: F.concat(text, c)))
+        extended = F.when(so_far["goes_on"] & fits, state(F.flatten(longer), True))
+        return extended.otherwise(state(known, False))
+
+    return F.aggregate(places, state(F.array(F.lit("")), True), extend)["spellings"]
+
+
+def _stretches(patterns: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """A ``fragment`` for each spelling of each ``stretch`` that doesn't lie within the one before."""
+
+    def from_place(_: Column, place: Column) -> Column:
+        return _spellings(F.slice("places", place + 1, _LONGEST_STRETCH))
+
+    def reaches_further(spellings: Column, place: Column) -> Column:
+        return (place == 0) | (F.length(spellings[0]) >= F.length(F.get("all", place - 1)[0]))
+
+    length = F.when(F.exists("places", F.isnull), _ANY_LENGTH).otherwise(F.size("places"))
+    stretches = F.concat(F.filter("all", reaches_further), F.lit([[""]]))
+    return (
+        patterns.select(*scope, "digest", computed_once(places=choices("client_pattern")))
+        .select(*scope, "digest", computed_once(length=length, all=F.transform("places", from_place)))
+        .select(*scope, "digest", "length", F.posexplode(stretches).alias("stretch", "spellings"))
+        .select(*scope, "digest", "length", "stretch", F.explode("spellings").alias("fragment"))
+    )
+
+
+def _shelves(patterns: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each pattern's ``digest`` with the fragments of its rarest, then longest, stretch."""
+    shelf, stretch = [*scope, "length", "fragment"], [*scope, "digest", "stretch"]
+    fragments = materialize(_stretches(spread(patterns, "digest"), scope))
+    sharers = fragments.groupBy(*shelf).agg(F.count("*").alias("sharers"))
+    rank = F.struct(F.col("fragment") == "", "sharers", -F.length("fragment"), "stretch")
+    ranked = skew_join(fragments, sharers, shelf).groupBy(*stretch).agg(F.max(rank).alias("rank"))
+    chosen = ranked.groupBy(*scope, "digest").agg(F.min("rank")["stretch"].alias("stretch"))
+    return materialize(fragments.join(chosen, stretch, "left_semi").drop("stretch"))
+
+
+def pairs_to_test(clients: DataFrame, patterns: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each distinct ``client`` with every ``client_pattern`` that it meets, and its ``matcher``."""
     usable = patterns.select(*scope, "client_pattern").where(~is_broken("client_pattern"))
     usable = usable.distinct().withColumn("digest", F.sha2("client_pattern", 256))
-    of_long_run = F.when(F.length("run") > _LONGEST_FRAGMENT, _substrings("run", _LONGEST_FRAGMENT))
-    fragments = usable.withColumn("run", F.explode(literal_runs("client_pattern"))).select(
-        *scope, "digest", F.explode(of_long_run.otherwise(F.array("run"))).alias("fragment")
-    )
-    sharers = fragments.groupBy(*scope, "fragment").agg(F.count("*").alias("sharers"))
-    rank = F.struct(F.col("fragment") == "", "sharers", -F.length("fragment"), "fragment")
-    chosen = (
-        skew_join(fragments, sharers, [*scope, "fragment"])
-        .groupBy(*scope, "digest")
-        .agg(F.min_by("fragment", rank).alias("fragment"))
-    )
-    filed = usable.join(chosen, [*scope, "digest"]).drop("digest")
-    return filed.withColumn("regex", to_regex("client_pattern"))
+    filed = _shelves(usable, scope)
+    sizes = [n for (n,) in filed.select(F.length("fragment")).distinct().collect()] or [0]
+
+    clients = spread(clients.select(*scope, "client").distinct(), *scope, "client")
+    # Two clients with one hash are merely tested against each other's patterns as well.
+    clients = clients.withColumn("client_hash", F.xxhash64("client"))
+    length = F.explode(F.array(F.length("client"), F.lit(_ANY_LENGTH))).alias("length")
+    fragment = F.explode(F.concat(*[_substrings("client", size) for size in sizes]))
+    fragments = clients.select("*", length).withColumn("fragment", fragment).drop("client")
+
+    # Spark underestimates the fragments, so they are joined in ways that never broadcast them.
+    shelf = [*scope, "length", "fragment"]
+    in_use = skew_join(fragments, filed, shelf, "left_semi")
+    met = skew_join(in_use, filed.hint("merge"), shelf).drop("length", "fragment").distinct()
+    matchers = usable.withColumn("matcher", matcher("client_pattern"))
+    return skew_join(skew_join(met, matchers, [*scope, "digest"]), clients, [*scope, "client_hash"])
 
 
 def covered_clients(
@@ -48,19 +102,7 @@ def covered_clients(
 ) -> DataFrame:
     """One row per distinct ``client`` and ``client_pattern`` that covers it.
 
-    Only rows that are equal in the ``scope`` columns are paired. ``clients`` is read twice.
+    Only rows that are equal in the ``scope`` columns are paired. Both tables are read twice.
     """
-    filed = materialize(_file_patterns(patterns, scope))
-    lengths = [n for (n,) in filed.select(F.length("fragment")).distinct().collect()] or [0]
-    clients = spread(clients.select(*scope, "client").distinct(), *scope, "client")
-    # Two clients with one digest are merely tested against each other's patterns as well.
-    clients = clients.withColumn("digest", F.xxhash64("client"))
-    all_fragments = F.concat(*[_substrings("client", length) for length in lengths])
-    fragments = clients.select(*scope, "digest", F.explode(all_fragments).alias("fragment"))
-
-    # Spark underestimates the fragments, so they are joined in ways that never broadcast them.
-    shelf = [*scope, "fragment"]
-    in_use = skew_join(fragments, filed, shelf, "left_semi")
-    met = skew_join(in_use, filed.hint("merge"), shelf).drop("fragment").distinct()
-    matches = skew_join(met, clients, [*scope, "digest"], where=F.expr("client RLIKE regex"))
+    matches = pairs_to_test(clients, patterns, scope).where(covers("matcher", "client"))
     return matches.select(*scope, "client", "client_pattern")

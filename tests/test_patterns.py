@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from nightporter.functions.patterns import to_regex
-from nightporter.operators.pattern_join import covered_clients
+from nightporter.functions import patterns as functions
+from nightporter.functions.patterns import matcher, to_regex
+from nightporter.operators.pattern_join import covered_clients, pairs_to_test
+from nightporter.sources.scratch import materialize
 from tests.support import bag, frame, rows_of
 
 
@@ -50,6 +52,10 @@ def test_regular_expressions_cover_the_same_texts(spark, samples):
     expected = bag((p, c) for p in patterns for c in clients if covers(p, c))
     assert len(expected) > 1000
     assert rows_of(pairs.where("client RLIKE regex"), "pattern", "client") == expected
+    prepared = materialize(table.withColumn("matcher", matcher("pattern")))
+    prepared = prepared.withColumn("client", F.explode(F.lit(clients)))
+    matching = prepared.where(functions.covers("matcher", "client"))
+    assert rows_of(matching, "pattern", "client") == expected
 
 
 def test_lookup_by_fragments_misses_no_match(spark, samples):
@@ -62,6 +68,15 @@ def test_lookup_by_fragments_misses_no_match(spark, samples):
     assert rows_of(found) == bag(expected)
 
 
+@pytest.mark.parametrize("size", [1000, 2000])
+def test_patterns_that_differ_only_in_brackets_or_length_meet_few_clients(spark, size):
+    names = [(f"PC-{n:04}",) for n in range(size)] + [("X" * n,) for n in range(8, 58)]
+    listed = [("PC-[{}a][{}][{}b][{}c-e]".format(*f"{n:04}"),) for n in range(size)]
+    listed += [("_" * n,) for n in range(8, 58)]
+    tables = frame(spark, names, client="string"), frame(spark, listed, client_pattern="string")
+    assert pairs_to_test(*tables).count() == size + 50
+
+
 def test_many_wildcards_do_not_take_exponential_time(spark):
     table = frame(spark, [("A" * 30_000, "%A" * 40 + "%B")], client="string", pattern="string")
     assert rows_of(table, F.rlike("client", to_regex("pattern"))) == bag([(False,)])
