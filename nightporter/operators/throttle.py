@@ -5,35 +5,70 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightporter.functions.clock import duration
+from nightporter.functions.clock import day_of, duration
 from nightporter.functions.columns import computed_once
 from nightporter.operators.sessions import SOURCE
 
 
+def _decided_runs(days: DataFrame, quiet: Column) -> DataFrame:
+    """Each of the ``runs`` of a source's days, with ``is_sms``.
+
+    Whether a run is texted depends on the decision before, but a day can only go a few ways: its
+    first message is one of its first runs, and decides the rest. So every day works out by itself
+    how each way ends, and just these outcomes are chained from day to day.
+    """
+
+    def is_due(last: Column, run: Column) -> Column:
+        return last.isNull() | (run >= last + quiet)
+
+    def messages(before: Column) -> Column:
+        def send_if_due(sent: Column, run: Column) -> Column:
+            due = is_due(F.element_at(sent, -1), run["run_time"])
+            return F.when(due, F.array_append(sent, run["run_time"])).otherwise(sent)
+
+        return F.aggregate("runs", F.array(before), send_if_due)
+
+    def can_open(_: Column, place: Column) -> Column:
+        first, previous = (F.get("runs", at)["run_time"] for at in (0, place - 1))
+        return (place == 0) | (previous < first + quiet)
+
+    def outcome(opener: Column) -> Column:
+        first = opener["run_time"]
+        return F.struct(first.alias("first"), F.element_at(messages(first), -1).alias("last"))
+
+    def next_day(lasts: Column, day: Column) -> Column:
+        last = F.element_at(lasts, -1)
+        way = F.get(F.filter(day["ways"], lambda way: is_due(last, way["first"])), 0)
+        return F.concat(lasts, F.array(F.coalesce(way["last"], last)))
+
+    ways = F.transform(F.filter("runs", can_open), outcome).alias("ways")
+    calendar = F.sort_array(F.collect_list(F.struct("day", ways))).alias("days")
+    chains = days.groupBy(*SOURCE, "last_message").agg(calendar)
+    before = F.aggregate("days", F.array("last_message"), next_day).alias("before")
+    openings = chains.select(*SOURCE, F.inline(F.arrays_zip(F.col("days.day").alias("day"), before)))
+    return (
+        days.join(openings.hint("merge"), [*SOURCE, "day"])
+        .select("*", computed_once(sent=F.array_compact(messages(F.col("before")))))
+        .select(*SOURCE, "last_message", "waiting", "sent", F.inline("runs"))
+        .withColumn("is_sms", F.array_contains("sent", F.col("run_time")).cast("int"))
+    )
+
+
 def throttle(alerts: DataFrame, state: DataFrame, quiet_period: timedelta) -> DataFrame:
     """Decide per source and run whether its ``alerts`` are texted: ``is_sms`` and ``held_back``.
 
     ``state`` has, per source, the ``last_run`` decided, the ``last_message`` sent and the alerts
     ``waiting`` since. Runs that it already covers are skipped, and every result row carries the
-    last two as they stand after it. Whether a run is texted depends on the decision before, so a
-    source's runs are folded in order. The schedule bounds that list, not the number of logins.
+    last two as they stand after it. Both inputs are read twice.
     """
-
-    def send_if_due(sent: Column, run: Column) -> Column:
-        previous = F.element_at(sent, -1)
-        is_due = previous.isNull() | (run["run_time"] >= previous + duration(quiet_period))
-        return F.when(is_due, F.concat(sent, F.array(run["run_time"]))).otherwise(sent)
-
-    per_source = (
+    days = (
         alerts.groupBy(*SOURCE, "run_time")
         .agg(F.count("*").alias("alerts"))
-        .groupBy(*SOURCE)
-        .agg(F.sort_array(F.collect_list(F.struct("run_time", "alerts"))).alias("runs"))
         .join(state, list(SOURCE), "left")
-        .withColumn("runs", F.expr("filter(runs, r -> last_run IS NULL OR r.run_time > last_run)"))
+        .where("last_run IS NULL OR run_time > last_run")
+        .groupBy(*SOURCE, "last_message", "waiting", day_of("run_time").alias("day"))
+        .agg(F.sort_array(F.collect_list(F.struct("run_time", "alerts"))).alias("runs"))
     )
-    sent = F.array_compact(F.aggregate("runs", F.array("last_message"), send_if_due))
-    decided = per_source.select("*", computed_once(sent=sent)).select("*", F.inline("runs"))
 
     # Alerts are numbered from the last message on; a message clears those up to its own.
     in_order = Window.partitionBy(*SOURCE).orderBy("run_time")
@@ -42,7 +77,7 @@ def throttle(alerts: DataFrame, state: DataFrame, quiet_period: timedelta) -> Da
     uncleared = total - F.coalesce(F.max(F.when(is_sms, total)).over(earlier), F.lit(0))
     last_message = F.max(F.when(is_sms, F.col("run_time"))).over(in_order)
     return (
-        decided.withColumn("is_sms", F.array_contains("sent", F.col("run_time")).cast("int"))
+        _decided_runs(days, duration(quiet_period))
         .withColumn("total", F.zeroifnull("waiting") + F.sum("alerts").over(in_order))
         .select(
             *SOURCE,
