@@ -86,10 +86,15 @@ def with_presence(
     The range becomes an equality: a session asks for each of its days, and gets a row of nulls for
     a day without attendance. A misspelt date can sort between two real ones, so a session of
     several days also asks for its person's unreadable dates.
+
+    Sessions without a person, often the majority, can't match. Each asks for an arbitrary day of its
+    own, so that they spread evenly instead of sharing a key.
     """
     first, last = day_of("start_ts"), day_of("finish_ts")
     spans_days = F.col("personnel_id").isNotNull() & (first != last)
     days = F.when(spans_days, F.array_append(F.sequence(first, last), _unreadable_day()))
+    any_day = F.date_from_unix_date(F.pmod(F.hash(*sessions.columns), 1_000_000))
+    days = days.when(F.col("personnel_id").isNull(), F.array(any_day))
     asking = sessions.select(
         "*",
         computed_once(
