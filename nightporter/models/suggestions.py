@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightporter.functions.clock import second_of_day
 from nightporter.models.features import labels
-from nightporter.operators.allow_list import entries, unexplained
+from nightporter.operators.alerts import entry_violations
+from nightporter.operators.allow_list import attribute, entries, with_owners
 from nightporter.operators.joins import skew_join
 from nightporter.operators.sessions import DAILY_SESSION
+from nightporter.plans.detection import Detection
+from nightporter.settings import END_OF_DAY
+from nightporter.sources.scratch import materialize
 
 _PAIR = ["login", "client"]
+_ENTRY = ["login", "client_pattern"]
 
 
 def _exact_pattern() -> Column:
@@ -21,16 +27,12 @@ def _series_pattern() -> Column:
     return F.regexp_replace(_exact_pattern(), r"[0-9]\z", "[0-9]")
 
 
-def suggest_entries(
-    sessions: DataFrame, known_admins: DataFrame, reviews: DataFrame, least_days: int = 2
-) -> DataFrame:
-    """New entries, each with the unexplained ``sessions`` that it would have spared.
+def _sole(person: str) -> Column:
+    return F.when(F.min(person) == F.max(person), F.min(person))
 
-    A client is trusted for a login if its sessions were found harmless on ``least_days`` days and
-    no review, even one overruled since, called the pair a threat. Two trusted clients of one
-    numbered series become a single pattern, unless that would cover a threat. ``personnel_id`` is
-    the login's person if the list names exactly one; otherwise somebody has to fill it in.
-    """
+
+def _trusted_clients(sessions: DataFrame, reviews: DataFrame, least_days: int) -> DataFrame:
+    """The trusted pairs of login and client, each with the ``client_pattern`` to propose for it."""
     is_harmless = F.col("label") == 0
     per_pair = (
         sessions.join(labels(reviews), list(DAILY_SESSION), "left")
@@ -49,21 +51,67 @@ def suggest_entries(
     series = Window.partitionBy("login", _series_pattern())
     is_series = (F.count_if(is_trusted).over(series) > 1) & (F.count("is_threat").over(series) == 0)
     pattern = F.when(is_series, _series_pattern()).otherwise(_exact_pattern())
-    proposals = (
-        unexplained(per_pair, known_admins)
-        .join(threats, _PAIR, "full")
-        .withColumn("client_pattern", pattern)
-        .where(is_trusted)
-        .groupBy("login", "client_pattern")
-        .agg(
-            F.count("*").alias("clients"),
-            F.sum("sessions").alias("sessions"),
-            F.sum("harmless_sessions").alias("harmless_sessions"),
-            F.max("last_seen").alias("last_seen"),
-        )
+    pairs = per_pair.join(threats, _PAIR, "full").withColumn("client_pattern", pattern)
+    return materialize(pairs.where(is_trusted))
+
+
+def _proposals(trusted: DataFrame, known_admins: DataFrame) -> DataFrame:
+    """One row per entry, with the login's only person or else the only owner of all its clients."""
+    proposals = with_owners(trusted, known_admins).groupBy(*_ENTRY).agg(
+        F.when(F.every(F.col("owners") == 1), _sole("personnel_id")).alias("of_clients"),
+        F.count("*").alias("clients"),
+        F.sum("sessions").alias("sessions"),
+        F.sum("harmless_sessions").alias("harmless_sessions"),
+        F.max("last_seen").alias("last_seen"),
     )
-    sole_person = F.when(F.min("personnel_id") == F.max("personnel_id"), F.min("personnel_id"))
-    people = entries(known_admins).groupBy("login").agg(sole_person.alias("personnel_id"))
+    people = entries(known_admins).groupBy("login").agg(_sole("personnel_id").alias("of_login"))
+    person = F.coalesce("of_login", "of_clients")
     return skew_join(proposals, people, ["login"], "left").select(
-        "login", "personnel_id", *proposals.columns[1:]
+        "login",
+        person.alias("personnel_id"),
+        "client_pattern",
+        person.isNull().alias("needs_person"),
+        *proposals.columns[3:],
+    )
+
+
+def _alerts_spared(sessions: DataFrame, proposals: DataFrame, presences: DataFrame) -> DataFrame:
+    """A new entry ends the alert on a session that no entry matched, and may raise its own."""
+    either_pattern = F.explode(F.array_distinct(F.array(_exact_pattern(), _series_pattern())))
+    covered = skew_join(
+        sessions.withColumn("client_pattern", either_pattern),
+        proposals.select(*_ENTRY, "personnel_id"),
+        _ENTRY,
+    )
+    ended = covered.where("NOT is_matched").selectExpr(*_ENTRY, "1 spared")
+    raised = entry_violations(covered, presences, second_of_day(END_OF_DAY))
+    changes = ended.union(raised.selectExpr(*_ENTRY, "-1 spared"))
+    return changes.groupBy(*_ENTRY).agg(F.sum("spared").alias("alerts_spared"))
+
+
+def suggest_entries(detection: Detection, least_days: int = 2) -> DataFrame:
+    """New entries, each with the number of daily ``alerts_spared`` had it been on the list.
+
+    A client is trusted for a login if no entry gives their ``sessions`` a person, these were found
+    harmless on ``least_days`` days, and no review, even one overruled since, called the pair a
+    threat. Two trusted clients of one numbered series become a single pattern, unless that would
+    cover a threat.
+
+    Only an entry with a person spares alerts, and one with a person is proposed only if it does.
+    Where the list doesn't tell who that is, the entry ``needs_person`` from an analyst first.
+    """
+    known_admins, reviews = map(detection.inputs.read, ("known_admins", "session_reviews"))
+    daily = detection.daily_sessions()
+    sessions = materialize(
+        attribute(daily, known_admins, keep_pattern=True)
+        .groupBy(*daily.columns)
+        .agg(
+            (F.count("client_pattern") > 0).alias("is_matched"),
+            (F.count("personnel_id") > 0).alias("is_explained"),
+        )
     )
+    trusted = _trusted_clients(sessions.where("NOT is_explained"), reviews, least_days)
+    proposals = materialize(_proposals(trusted, known_admins))
+    spared = _alerts_spared(sessions, proposals, detection.presence())
+    rated = skew_join(proposals, spared, _ENTRY, "left").fillna({"alerts_spared": 0})
+    return rated.where("needs_person OR alerts_spared > 0")

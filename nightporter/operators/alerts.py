@@ -37,14 +37,10 @@ def _is_within_shift(now: Column) -> Column:
     )
 
 
-def violations(
-    sessions: DataFrame,
-    known_admins: DataFrame,
-    presences: DataFrame,
-    now: Column,
-    is_known: Column | None = None,
+def entry_violations(
+    attributed: DataFrame, presences: DataFrame, now: Column, is_known: Column | None = None
 ) -> DataFrame:
-    """One row per reason to alert on a session, with ``personnel_id`` and ``verdict`` added.
+    """One row per reason to alert on a session and its ``personnel_id``, with ``verdict`` added.
 
     Every matching allow-list entry is checked on its own. Without a person the verdict is
     ``unknown_admin``. With one, each attendance date of the session on which its start or finish
@@ -55,9 +51,9 @@ def violations(
     is_unknown = F.col("personnel_id").isNull()
     verdict = F.when(is_unknown, UNKNOWN_ADMIN).otherwise(OFF_HOURS)
     return (
-        with_presence(attribute(sessions, known_admins), presences, is_known)
+        with_presence(attributed, presences, is_known)
         .where(is_unknown | ~_is_within_shift(now))
-        .select(*sessions.columns, "personnel_id", verdict.alias("verdict"))
+        .select(*attributed.columns, verdict.alias("verdict"))
     )
 
 
@@ -135,8 +131,8 @@ def raise_alerts(
         found = with_verdict(UNKNOWN_LOGIN, UNKNOWN_CLIENT, OFF_HOURS, *absence)
     elif settings.alert_on_absence:
         sessions = materialize(sessions)
-        found = violations(sessions, known_admins, presences, now, is_known)
+        found = entry_violations(attribute(sessions, known_admins), presences, now, is_known)
         found = found.unionByName(with_verdict(ABSENT))
     else:
-        found = violations(sessions, known_admins, presences, now, is_known)
+        found = entry_violations(attribute(sessions, known_admins), presences, now, is_known)
     return with_alert_text(found)

@@ -6,7 +6,6 @@ from nightporter.models.suggestions import suggest_entries
 from nightporter.operators import allow_list
 from nightporter.operators.sessions import with_local_times
 from nightporter.plans.detection import Detection
-from nightporter.sources.inputs import Inputs
 
 
 def _sessions_and_list(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -32,5 +31,4 @@ def client_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allow_list_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """New entries that would end repeated harmless alerts without covering a reviewed threat."""
-    reviews = Inputs(spark, data_dir).read("session_reviews")
-    return suggest_entries(*_sessions_and_list(spark, data_dir), reviews)
+    return suggest_entries(Detection.over(spark, data_dir))

@@ -31,9 +31,44 @@ people AS (
     FROM allow_list_entries e
     GROUP BY ALL
     HAVING count(DISTINCT e.personnel_id) = 1
+),
+proposals AS (
+    SELECT
+        login,
+        coalesce(
+            min(p.personnel_id),
+            if(max(owners) = 1 AND min(owners) = 1 AND count(DISTINCT o.personnel_id) = 1,
+                min(o.personnel_id), NULL)
+        ) AS person,
+        client_pattern, count(*) AS clients, sum(t.sessions)::BIGINT AS sessions,
+        sum(harmless_sessions)::BIGINT AS harmless_sessions, max(last_seen) AS last_seen,
+        min(client) AS first_client, min(if(client_pattern <> exact, stem, NULL)) AS series
+    FROM proposed t JOIN client_owners o USING (client) LEFT JOIN people p USING (login)
+    GROUP BY login, client_pattern
+),
+matched AS (
+    SELECT DISTINCT login, client, true AS is_matched
+    FROM logon_sessions JOIN allow_list_entries USING (login)
+    WHERE regexp_full_match(client, regex)
+),
+-- A session that no entry matched loses its alert, and the new entry may raise another.
+effects AS (
+    SELECT
+        login, client_pattern,
+        count(*) FILTER (is_matched IS NULL) - count(*) FILTER (
+            person IS NULL OR start_ts::TIME < in_time::TIME
+            OR (in_time <> out_time AND finish_ts::TIME > out_time::TIME)
+        ) AS alerts_spared
+    FROM logon_sessions
+    JOIN proposals USING (login)
+    LEFT JOIN matched USING (login, client)
+    JOIN jalali_days d ON gregorian_date = start_ts::DATE
+    LEFT JOIN attendance_presence a ON a.personnel_id = person AND a.jalali_date = d.jalali_date
+    WHERE client = first_client OR (client[:-2] = series AND client[-1] BETWEEN '0' AND '9')
+    GROUP BY ALL
 )
 SELECT
-    login, personnel_id, client_pattern, count(*) AS clients, sum(sessions)::BIGINT AS sessions,
-    sum(harmless_sessions)::BIGINT AS harmless_sessions, max(last_seen) AS last_seen
-FROM proposed LEFT JOIN people USING (login)
-GROUP BY ALL
+    login, person AS personnel_id, client_pattern, person IS NULL AS needs_person,
+    clients, sessions, harmless_sessions, last_seen, alerts_spared
+FROM proposals JOIN effects USING (login, client_pattern)
+WHERE person IS NULL OR alerts_spared > 0

@@ -1,5 +1,6 @@
 """Estimates against exact answers, and learned models against days they have not seen."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
@@ -120,6 +121,20 @@ def test_scores_ignore_later_reviews_and_later_days(fleet, tmp_path, model):
     assert before["PC22"] > before["WS1"]
 
 
+@pytest.mark.parametrize("model", [triage, anomaly_scores])
+def test_counts_beyond_all_experience_keep_raising_the_score(fleet, tmp_path, model):
+    log, reviews = small_history()
+    for day in range(15, 22):
+        log += [record(at("03:00", day), client=f"PC{day}", action=a) for a in ["LGIF", "LGIS"] * 3]
+    counts = {"USUAL": (1, 0), "EIGHT": (1, 8), "GUESSING": (1, 5000), "FLOODING": (5000, 0)}
+    for client, (logins, failures) in counts.items():
+        actions = ["LGIS"] * logins + ["LGIF"] * failures
+        log += [record(at("10:00", 24), client=client, action=action) for action in actions]
+    scores = model(fleet(audit_log=log, session_reviews=reviews), HISTORY_END, f"{tmp_path}/model")
+    score = dict(rows_of(scores, "client", "score").keys())
+    assert score["GUESSING"] > score["EIGHT"] > score["USUAL"] < score["FLOODING"]
+
+
 def test_one_class_of_verdicts_gives_equal_scores(fleet, tmp_path):
     log, reviews = small_history()
     scores = triage(fleet(audit_log=log, session_reviews=reviews[::2]), HISTORY_END, str(tmp_path))
@@ -168,6 +183,16 @@ def test_the_forecast_tells_steady_from_weekly_instances_and_ignores_the_future(
     )
 
 
+def test_history_older_than_eight_weeks_moves_the_forecast(fleet):
+    log = [record(at("09:00", 22) - timedelta(days=age)) for age in range(64, 144) for _ in range(10)]
+    logins = fleet(audit_log=log).distinct_logins()
+    fading, lasting = (
+        to_pandas(forecast_week(logins, HISTORY_END, timedelta(weeks=weeks))).forecast
+        for weeks in (4, 400)
+    )
+    assert 1 < fading.min() <= fading.max() < 5 < lasting.min()
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -196,8 +221,19 @@ def test_suggestions_never_cover_a_reviewed_threat(fleet):
             for number, (day, client, is_threat) in enumerate(verdicts)
         ],
     )
-    lists = map(detection.inputs.read, ("known_admins", "session_reviews"))
-    found = suggest_entries(detection.daily_sessions(), *lists)
+    found = suggest_entries(detection)
     assert rows_of(found, "personnel_id", "client_pattern", "sessions") == bag(
         [(7, "JUMP[0-9]", 4), (7, "KIOSK1", 2), (7, "KIOSK2", 2), (7, "50[%][_]", 2)]
     )
+
+
+def test_applied_suggestions_spare_the_reported_alerts_and_hide_no_threat(spark, folder, tmp_path):
+    before = Detection.over(spark, folder)
+    suggested, listed = suggest_entries(before), before.inputs.read("known_admins")
+    listed.union(suggested.select(listed.columns)).write.parquet(f"{tmp_path}/list")
+    after = replace(before, inputs=before.inputs.relocated(known_admins=f"{tmp_path}/list"))
+
+    old, new = (rows_of(each.daily_alerts(), "login", "client") for each in (before, after))
+    assert old.total() - new.total() == to_pandas(suggested).alerts_spared.sum() > 0
+    threats = rows_of(before.inputs.read("session_reviews").where("is_threat = 1"), "login", "client")
+    assert all(old[pair] == new[pair] for pair in threats)
