@@ -1,11 +1,18 @@
 """Who really holds sysadmin rights: through nested groups, and at any moment of the past."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightporter.functions.clock import duration, from_seconds, moment, to_seconds_up
+from nightporter.functions.clock import (
+    duration,
+    from_seconds,
+    moment,
+    seconds_between,
+    to_seconds_up,
+)
 from nightporter.operators import roster
 from nightporter.operators.allow_list import with_is_listed
 from nightporter.operators.catalog import PRINCIPAL
@@ -16,6 +23,8 @@ from nightporter.operators.roster import ACCOUNT, GROUP_KEY
 from nightporter.operators.timeline import as_of, running_max, running_sum
 from nightporter.sources.scratch import materialize
 
+_FEW_STEPS = 16
+
 
 def account_activity(logins: DataFrame) -> DataFrame:
     """``logins`` and ``last_login`` per instance and login."""
@@ -115,29 +124,45 @@ def roster_drift(logins: DataFrame, old_roster: DataFrame, new_roster: DataFrame
     return _with_activity(drifted, logins)
 
 
-def not_on_roster_at(rows: DataFrame, at: str, history: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows whose account the catalog, as it stood at their time ``at``, did not clear.
+def _steps(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """By how much the number of a key's open periods changes ``at`` each time when it does.
 
-    Every period that clears an account adds one at its start and takes one away at its end, so the
-    account is on the roster wherever the running sum is positive.
+    Where one period follows on another, the two steps cancel out.
     """
-    period = ["valid_from", "valid_to"]
-    cleared = materialize(roster.non_admins(history))
-    listed = roster.memberships(roster.unprivileged(members)).distinct()
-    through_groups = skew_join(listed, roster.groups(cleared, period).distinct(), GROUP_KEY)
-    periods = roster.logins(cleared, period).unionByName(through_groups.drop("group_name"))
     ends = F.array(
         F.struct(F.coalesce("valid_from", moment(datetime.min)).alias("at"), F.lit(1).alias("n")),
         F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("n")),
     )
-    steps = (
-        periods.select(*ACCOUNT, F.inline(ends))
-        .where(F.col("at").isNotNull())
-        .groupBy(*ACCOUNT, "at")
-        .agg(F.sum("n").alias("step"))
-    )
-    counted = as_of(rows, steps, ACCOUNT, at, {"clearances": running_sum("step")})
-    return counted.where("clearances = 0").drop("clearances")
+    steps = periods.select(*keys, F.inline(ends)).where(F.col("at").isNotNull())
+    return steps.groupBy(*keys, "at").agg(F.sum("n").alias("step")).where("step <> 0")
+
+
+def not_on_roster_at(rows: DataFrame, at: str, history: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose account the catalog, as it stood at their time ``at``, did not clear.
+
+    Every period that clears an account adds one at its start and takes one away at its end, so the
+    account is on the roster wherever the running sum is positive. A group's steps are copied to
+    those of its members that have rows, but only if the steps are few. A group that changes often
+    keeps one timeline, which the rows of its members look up.
+    """
+    rows, period = materialize(rows), ["valid_from", "valid_to"]
+    cleared, open_periods = materialize(roster.non_admins(history)), {"open": running_sum("step")}
+    listed = roster.memberships(roster.unprivileged(members))
+    listed = skew_join(listed, rows.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi").distinct()
+    group_steps = materialize(_steps(roster.groups(cleared, period), GROUP_KEY))
+    restless = group_steps.groupBy(*GROUP_KEY).count().where(F.col("count") > _FEW_STEPS)
+
+    inherited = skew_join(listed, skew_join(group_steps, restless, GROUP_KEY, "left_anti"), GROUP_KEY)
+    steps = _steps(roster.logins(cleared, period), ACCOUNT).unionByName(inherited.drop("group_name"))
+    steps = steps.groupBy(*ACCOUNT, "at").agg(F.sum("step").alias("step"))
+    suspects = as_of(rows, steps, ACCOUNT, at, open_periods).where("open = 0").drop("open")
+    if restless.isEmpty():
+        return suspects
+
+    in_restless = skew_join(listed, restless, GROUP_KEY, "left_semi")
+    moments = skew_join(rows.select(*ACCOUNT, at).distinct(), in_restless, ACCOUNT)
+    covered = as_of(moments, group_steps, GROUP_KEY, at, open_periods).where("open > 0")
+    return skew_join(suspects, covered.select(*ACCOUNT, at), [*ACCOUNT, at], "left_anti")
 
 
 def _rights_timeline(history: DataFrame) -> DataFrame:
@@ -207,13 +232,11 @@ def temporary_grants(
     return skew_join(grants, use, span, "left").fillna(0, ["logins", "clients"]).drop("instance")
 
 
-def likely_grantors(
-    logins: DataFrame, stretches: DataFrame, within: timedelta = timedelta(hours=1)
-) -> DataFrame:
-    """Each grant of the sysadmin right with the last login to its instance shortly before.
+def likely_grantors(logins: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Each grant of the sysadmin right with the last of the logins to its instance up to then.
 
-    The catalog doesn't say who made a change. ``is_own`` marks a grant whose holder was that login;
-    a grant without any was made over an old connection, or past the audit.
+    The catalog doesn't say who made a change. ``gap_seconds`` is how long before that login was; the
+    shorter, the likelier it is the one. ``is_own`` marks a grant whose holder was that login.
     """
     grants = stretches.where("valid_from IS NOT NULL").selectExpr(
         *PRINCIPAL,
@@ -221,11 +244,22 @@ def likely_grantors(
         "upper(principal_name) grantee",
         "upper(server_name) instance",
     )
-    last = F.max(F.struct("logon_time", "record_id", "login", "client")).alias("last")
-    per_second = logins.groupBy("instance", F.col("logon_time").alias("at")).agg(last)
-    is_recent = F.col("last.logon_time") >= F.col("granted_at") - duration(within)
-    return (
-        as_of(grants, per_second, ["instance"], "granted_at", {"last": running_max("last")})
-        .withColumn("last", F.when(is_recent, F.col("last")))
-        .selectExpr(*PRINCIPAL, "granted_at", "grantee", "last.*", "last.login <=> grantee is_own")
+    last = F.max(F.struct("time_created", "record_id", "logon_time", "login", "client"))
+    per_moment = logins.groupBy("instance", F.col("time_created").alias("at")).agg(last.alias("last"))
+    return as_of(grants, per_moment, ["instance"], "granted_at", {"last": running_max("last")}).select(
+        *PRINCIPAL,
+        "granted_at",
+        "grantee",
+        *[f"last.{name}" for name in ("logon_time", "record_id", "login", "client")],
+        seconds_between("last.time_created", "granted_at").alias("gap_seconds"),
+        F.expr("last.login <=> grantee is_own"),
     )
+
+
+def with_traced_author(grants: DataFrame, changes: DataFrame, authors: DataFrame) -> DataFrame:
+    """Add ``traced_to``: who made the change behind each grant, if the separate trace caught it."""
+    key = [*PRINCIPAL, "granted_at"]
+    deciding = changes.withColumnRenamed("changed_at", "granted_at").groupBy(*key)
+    deciding = deciding.agg(F.max("change_id").alias("change_id"))
+    names = authors.groupBy("change_id").agg(F.max(F.upper("changed_by")).alias("traced_to"))
+    return grants.join(deciding.join(names, "change_id").drop("change_id"), key, "left")

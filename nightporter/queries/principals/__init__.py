@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from nightporter.functions.names import canonical_name, connection_name
 from nightporter.jobs.principal_catalog import PrincipalCatalog, write_history
 from nightporter.operators import catalog, rights, roster
+from nightporter.operators.events import EVENT_COLUMNS
 from nightporter.operators.instalments import in_time_order
 from nightporter.plans.detection import Detection
 from nightporter.settings import DEFAULTS, Settings
@@ -106,10 +107,18 @@ def temporary_sysadmin_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sysadmin_grantors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who probably granted each sysadmin right: the last possible sysadmin to log in before it."""
+    """Who probably granted each sysadmin right: the last possible sysadmin to log in before it.
+
+    Who is a possible sysadmin goes by the catalog as it stood at the login, however long ago.
+    """
     detection = Detection.over(spark, data_dir)
-    stretches = catalog.sysadmin_stretches(*_principals_and("principal_changes", detection.inputs))
-    return rights.likely_grantors(detection.candidates(), stretches)
+    read = detection.inputs.read
+    principals, changes = _principals_and("principal_changes", detection.inputs)
+    logins = detection.without_services(detection.logins()).select(*EVENT_COLUMNS, "time_created")
+    history = catalog.history(principals, changes)
+    suspects = rights.not_on_roster_at(logins, "time_created", history, read("group_members"))
+    grants = rights.likely_grantors(suspects, catalog.sysadmin_stretches(principals, changes))
+    return rights.with_traced_author(grants, changes, read("change_authors"))
 
 
 def roster_drift(spark: SparkSession, data_dir: str) -> DataFrame:

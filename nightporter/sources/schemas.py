@@ -77,6 +77,7 @@ INPUT_SCHEMAS: dict[str, Columns] = {
         "client": "string",
         "is_threat": "int",
     },
+    "change_authors": {"change_id": "bigint", "changed_by": "string"},
 }
 
 # Groups of columns that recur in the output tables.
@@ -89,6 +90,17 @@ LOGIN_EVENT: Columns = {
 }
 LOGIN_SOURCE: Columns = {"instance": "string", "login": "string", "client": "string"}
 ALERT: Columns = INPUT_SCHEMAS["monitor_events"]
+RUN_DETAILS: Columns = {
+    "run_time": "timestamp_ntz",
+    "login": "string",
+    "client": "string",
+    "verdict": "string",
+}
+INGESTED_LOGIN: Columns = LOGIN_EVENT | {
+    "time_created": "timestamp_ntz",
+    "collected_at": "timestamp_ntz",
+    "machine_name": "string",
+}
 
 
 class SchemaMismatch(ValueError):

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from nightporter import Detection, build_session
+from nightporter.queries.index import all_queries
 from tests.support import write_fleet
 
 
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -43,3 +46,9 @@ def fleet(spark, tmp_path):
         return Detection.over(spark, write_fleet(tmp_path / "input", **tables))
 
     return build
+
+
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Runs a ready-made query on the given rows, with all other tables empty."""
+    return lambda name, **tables: all_queries()[name](spark, write_fleet(tmp_path, **tables))

@@ -173,4 +173,5 @@ def odd_fleet(seed, crowded=False):
             (n, date(2025, 3, rng.choice(list(DAYS))), *source(), rng.choice([0] * 14 + [1, None]))
             for n in range(1500)
         ],
+        "change_authors": [(n, rng.choice([*LOGINS, None])) for n in range(0, 400, 2)] * 2,
     }
