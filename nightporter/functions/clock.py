@@ -39,6 +39,11 @@ def to_seconds_up(timestamp: ColumnOrName) -> Column:
     return to_seconds(as_column(timestamp) + duration(timedelta(microseconds=999_999)))
 
 
+def second_number(value: datetime) -> int:
+    """What :func:`to_seconds` gives for that time."""
+    return (value - datetime.min) // timedelta(seconds=1)
+
+
 def from_seconds(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, moment(datetime.min))
 

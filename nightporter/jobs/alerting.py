@@ -1,17 +1,18 @@
 """The jobs that write alerts: one scheduled run, a replay of all runs, and the daily report."""
 
+from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nightporter.functions.clock import moment
 from nightporter.jobs.logon_store import LogonStore
+from nightporter.jobs.monitor import SCHEDULED, Monitor, Runs
 from nightporter.operators.events import EVENT_COLUMNS
 from nightporter.operators.sessions import sessions
 from nightporter.plans.detection import Detection
 from nightporter.settings import END_OF_DAY
-from nightporter.sources.schemas import ALERT
+from nightporter.sources.schemas import ALERT, RUN_DETAILS
 from nightporter.sources.scratch import materialize
 from nightporter.sources.tables import Layout, Partitioning, Table
 
@@ -19,23 +20,29 @@ SESSION_ALERTS = Layout(
     ALERT, Partitioning.by_day("alert_date", "event_timestamp"), sort_by=("event_source",)
 )
 RUN_ALERTS = Layout(
-    {"run_time": "timestamp_ntz", "login": "string", "client": "string", "verdict": "string"}
-    | ALERT,
-    Partitioning.by_day("run_date", "run_time"),
-    sort_by=("run_time",),
+    RUN_DETAILS | ALERT, Partitioning.by_day("run_date", "run_time"), sort_by=("run_time",)
 )
 
 
 def scheduled_run(
-    detection: Detection, run_time: datetime, store_path: str, alerts_path: str
+    detection: Detection, run_time: datetime, store_path: str, monitor: Monitor
 ) -> DataFrame:
     """Perform one run: store the logins of its lookback, purge older ones, and append its alerts.
 
-    Only instances with a login in this run are touched. Returns the run's alerts.
+    Only instances with a login in this run are touched, and nothing at all if the run is finished
+    already. Returns the run's alerts.
     """
+    if detection.settings.schedule.last_run_until(run_time) != run_time:
+        raise ValueError(f"the schedule has no run at {run_time}")
     detection.inputs.check("known_admins", "attendance")
-    spark, settings = detection.inputs.spark, detection.settings
-    store, alerts = LogonStore(spark, store_path), Table(spark, alerts_path, RUN_ALERTS)
+    if runs := monitor.unfinished(Runs(run_time, run_time)):
+        store = LogonStore(detection.inputs.spark, store_path)
+        monitor.report(_store_and_judge(detection, run_time, store), runs, SCHEDULED)
+    return monitor.alerts(Runs(run_time, run_time))
+
+
+def _store_and_judge(detection: Detection, run_time: datetime, store: LogonStore) -> DataFrame | None:
+    settings = detection.settings
     if settings.count_once:
         recent = detection.between(run_time - settings.schedule.interval, run_time)
         logins = recent.distinct_candidates()
@@ -43,24 +50,25 @@ def scheduled_run(
         logins = detection.between(run_time - settings.schedule.lookback, run_time).candidates()
     this_run = moment(run_time).alias("run_time")
     batch = materialize(detection.with_batch_time(logins.select(*EVENT_COLUMNS, this_run)))
-    if not batch.isEmpty():
-        store.apply(batch)
-        stored = store.table.matching(batch, ["instance"])
-        found = detection.spanning(stored).alerts_on(sessions(stored, this_run))
-        alerts.append_missing(found, lookup="run_time")
-    return alerts.read([str(run_time.date())]).where(F.col("run_time") == moment(run_time))
+    if batch.isEmpty():
+        return None
+    store.apply(batch)
+    stored = store.table.read(store.table.partitions_of(batch))
+    return detection.spanning(stored).alerts_on(sessions(stored, this_run))
 
 
-def replay_schedule(detection: Detection, alerts_path: str) -> Table:
+def replay_schedule(detection: Detection, alerts_path: str, format: str = "parquet") -> Table:
     """Write the alerts of every run that covers any of the log, in a single pass."""
-    alerts = Table(detection.inputs.spark, alerts_path, RUN_ALERTS)
+    alerts = Table(detection.inputs.spark, alerts_path, replace(RUN_ALERTS, format=format))
     alerts.append_missing(detection.run_alerts(), lookup="run_time")
     return alerts
 
 
-def daily_report(detection: Detection, alerts_path: str, day: date | None = None) -> Table:
+def daily_report(
+    detection: Detection, alerts_path: str, day: date | None = None, format: str = "parquet"
+) -> Table:
     """Write the daily alerts of one day, or of every day in the log, replacing earlier reports."""
-    alerts = Table(detection.inputs.spark, alerts_path, SESSION_ALERTS)
+    alerts = Table(detection.inputs.spark, alerts_path, replace(SESSION_ALERTS, format=format))
     reported = []
     if day:
         start = datetime.combine(day, time.min)
@@ -71,9 +79,11 @@ def daily_report(detection: Detection, alerts_path: str, day: date | None = None
     return alerts
 
 
-def analyze_store(detection: Detection, alerts_path: str, now: time = END_OF_DAY) -> Table:
+def analyze_store(
+    detection: Detection, alerts_path: str, now: time = END_OF_DAY, format: str = "parquet"
+) -> Table:
     """Append the alerts on whatever the input ``logon_records`` holds, if it exists at all."""
     logons = detection.inputs.read_if_present("logon_records")
-    alerts = Table(detection.inputs.spark, alerts_path, SESSION_ALERTS)
+    alerts = Table(detection.inputs.spark, alerts_path, replace(SESSION_ALERTS, format=format))
     alerts.append_missing(detection.alerts_on(sessions(logons), now), lookup="event_timestamp")
     return alerts

@@ -1,73 +1,50 @@
-"""Performing the runs that were missed, into the monitoring table that all modules share."""
+"""Performing the runs that were missed: before, between and after the finished ones."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from nightporter.functions.clock import fetch_times, moment
+from nightporter.functions.clock import fetch_times
 from nightporter.functions.runs import first_covering_run, last_covering_run
+from nightporter.jobs.monitor import CATCH_UP, Monitor, Runs
 from nightporter.plans.detection import Detection
-from nightporter.sources.schemas import ALERT
-from nightporter.sources.tables import Layout, Table
-
-# Our rows also carry their run, which other modules neither write nor need to read. It tells an
-# alert that a stopped attempt has already written from the identical alert of an overlapping run.
-MONITOR_EVENTS = Layout(ALERT | {"run_time": "timestamp_ntz"})
-FINISHED_RUNS = Layout({"first_run": "timestamp_ntz", "last_run": "timestamp_ntz"})
-
-
-@dataclass(frozen=True)
-class Runs:
-    """The scheduled runs from ``first`` to ``last``, both inclusive."""
-
-    first: datetime
-    last: datetime
 
 
 class CatchUp:
-    """Alerts are written first and progress second, so a stop repeats runs but never skips one."""
+    """All outstanding runs are performed in one pass over just the parts of the log they cover."""
 
-    def __init__(self, detection: Detection, events_path: str, progress_path: str) -> None:
+    def __init__(self, detection: Detection, monitor: Monitor) -> None:
         self.detection = detection
-        self.events = Table(detection.inputs.spark, events_path, MONITOR_EVENTS)
-        self.progress = Table(detection.inputs.spark, progress_path, FINISHED_RUNS)
+        self.monitor = monitor
 
-    def run(self, until: datetime | None = None) -> Runs | None:
+    def run(self, until: datetime | None = None) -> list[Runs]:
         """Perform the outstanding runs, and return which those were."""
-        runs = self.outstanding(until)
-        if runs:
+        if runs := self.outstanding(until):
             self.write_alerts(runs)
-            self.record(runs)
+            self.monitor.record()
         return runs
 
-    def outstanding(self, until: datetime | None = None) -> Runs | None:
-        """The runs after the last finished one that cover any of the log.
+    def outstanding(self, until: datetime | None = None) -> list[Runs]:
+        """The unfinished runs, from the first to the last of them that covers any of the log.
 
         While the log is still growing, pass the present as ``until`` to leave open runs for later.
         """
         schedule = self.detection.settings.schedule
-        (finished,) = fetch_times(self.progress.read(), F.max("last_run"))
-        next_run = finished and finished + schedule.interval
+        gaps = self.monitor.unfinished(Runs(last=schedule.last_run_until(until or datetime.max)))
         first, last = fetch_times(
-            self.detection.between(next_run and next_run - schedule.lookback, None).log(),
+            self._covered_by(gaps).log(),
             first_covering_run(F.min("time_created"), schedule),
             last_covering_run(F.max("time_created"), schedule),
         )
-        if first is None:
-            return None
-        if next_run:
-            first = max(first, next_run)
-        if until:
-            last = min(last, schedule.last_run_until(until))
-        return Runs(first, last) if first <= last else None
+        cut = [Runs(max(gap.first, first), min(gap.last, last)) for gap in gaps if first]
+        return [runs for runs in cut if runs.first <= runs.last]
 
-    def write_alerts(self, runs: Runs) -> None:
-        lookback = self.detection.settings.schedule.lookback
-        alerts = self.detection.between(runs.first - lookback, runs.last).run_alerts()
-        in_range = F.col("run_time").between(moment(runs.first), moment(runs.last))
-        self.events.append_missing(alerts.where(in_range), lookup="run_time")
+    def write_alerts(self, runs: Sequence[Runs]) -> None:
+        self.monitor.write_alerts(self._covered_by(runs).run_alerts(), runs, CATCH_UP)
 
-    def record(self, runs: Runs) -> None:
-        row = {"first_run": moment(runs.first), "last_run": moment(runs.last)}
-        self.progress.append(self.progress.spark.range(1, numPartitions=1).withColumns(row))
+    def _covered_by(self, runs: Sequence[Runs]) -> Detection:
+        lookback = self.detection.settings.schedule.lookback
+        return self.detection.during(
+            (None if first == datetime.min else first - lookback, last) for first, last in runs
+        )

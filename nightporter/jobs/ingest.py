@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightporter.functions.clock import whole_seconds
+from nightporter.functions.clock import to_seconds, whole_seconds
 from nightporter.operators.attendance import USABLE_STATUSES, validate_punches
 from nightporter.operators.audit_health import UNREADABLE_OUTCOMES, classify_records
 from nightporter.plans.detection import Detection
 from nightporter.sources.inputs import Inputs
-from nightporter.sources.schemas import LOGIN_EVENT
+from nightporter.sources.schemas import INGESTED_LOGIN
 from nightporter.sources.scratch import materialize
 from nightporter.sources.tables import Layout, Partitioning, Table
 
 LOGIN_EVENTS = Layout(
-    LOGIN_EVENT | {"collected_at": "timestamp_ntz", "machine_name": "string"},
+    INGESTED_LOGIN | {"log_second": "bigint"},
     Partitioning.by_day("log_date", "logon_time"),
-    sort_by=("instance", "login"),
+    sort_by=("log_second",),
 )
 UNREADABLE_RECORDS = Layout(
     {
@@ -50,9 +50,10 @@ def ingest_audit_log(detection: Detection, events_path: str, quarantine_path: st
     """
     spark, outcome = detection.inputs.spark, F.col("outcome")
     records = materialize(classify_records(detection.log(), detection.settings))
-    logins = records.where(outcome == "login")
-    logins = logins.withColumn("logon_time", whole_seconds("time_created"))
-    Table(spark, events_path, LOGIN_EVENTS).append_missing(logins, lookup="record_id")
+    logins = records.where(outcome == "login").withColumns(
+        {"logon_time": whole_seconds("time_created"), "log_second": to_seconds("time_created")}
+    )
+    Table(spark, events_path, LOGIN_EVENTS).append_missing(logins, "record_id", is_stored=True)
     unreadable = records.where(outcome.isin(*UNREADABLE_OUTCOMES))
     Table(spark, quarantine_path, UNREADABLE_RECORDS).append_missing(unreadable, lookup="record_id")
     return records

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightporter.functions.clock import moment
-from nightporter.operators.copies import repeated
 from nightporter.operators.joins import skew_join
 from nightporter.plans.detection import Detection
 from nightporter.sources.schemas import INPUT_SCHEMAS, LOGIN_EVENT
 from nightporter.sources.tables import Layout, Partitioning, Table
 
 LOGON_STORE = Layout(
-    INPUT_SCHEMAS["logon_records"],
-    Partitioning.by_hash("instance"),
-    sort_by=("instance", "batch_time"),
+    INPUT_SCHEMAS["logon_records"], Partitioning.by_name("instance"), sort_by=("batch_time",)
 )
 LOGON_ARCHIVE = Layout(
     {"batch_time": "timestamp_ntz", **LOGIN_EVENT},
@@ -36,7 +33,7 @@ def newest_batches(logons: DataFrame) -> DataFrame:
 
 
 class LogonStore:
-    """The current batch of every instance. An instance without new logins keeps what it has."""
+    """The current batch of every instance, in a folder that only its own logins rewrite."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, LOGON_STORE)
@@ -44,15 +41,12 @@ class LogonStore:
     def apply(self, batches: DataFrame) -> None:
         """Let each instance's newest batch replace its stored rows that are not newer still.
 
-        A new row's ``logon_id`` is the number of its audit record. If the batches have a column
-        ``copies``, each row is stored that many times.
+        A new row's ``logon_id`` is the number of its audit record.
         """
 
         def superseded_by(stored: DataFrame, new: DataFrame) -> DataFrame:
             kept = _with_newest_batch(stored, new).where("newest IS NULL OR batch_time > newest")
-            newest = newest_batches(new)
-            added = repeated(newest) if "copies" in new.columns else newest
-            return kept.drop("newest").unionByName(added.select(*stored.columns))
+            return kept.drop("newest").unionByName(newest_batches(new).select(*stored.columns))
 
         self.table.merge(batches.withColumnRenamed("record_id", "logon_id"), superseded_by)
 

@@ -5,16 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from nightporter.operators import catalog
 from nightporter.sources.inputs import Inputs
 from nightporter.sources.schemas import INPUT_SCHEMAS
-from nightporter.sources.tables import Layout, Partitioning, Table
+from nightporter.sources.scratch import materialize
+from nightporter.sources.tables import DEFAULT_BUCKETS, Layout, Partitioning, Table
 
-_BY_PRINCIPAL = Partitioning.by_hash(*catalog.PRINCIPAL)
-
-PRINCIPAL_VERSIONS = Layout(
-    INPUT_SCHEMAS["server_principals"]
-    | {"changed_at": "timestamp_ntz", "change_id": "bigint", "is_dropped": "boolean"},
-    _BY_PRINCIPAL,
-    sort_by=catalog.PRINCIPAL,
-)
+_VERSION = INPUT_SCHEMAS["server_principals"] | {
+    "changed_at": "timestamp_ntz",
+    "change_id": "bigint",
+    "is_dropped": "boolean",
+}
 PRINCIPAL_HISTORY = Layout(
     {
         "server_name": "string",
@@ -26,16 +24,21 @@ PRINCIPAL_HISTORY = Layout(
         "valid_from": "timestamp_ntz",
         "valid_to": "timestamp_ntz",
     },
-    _BY_PRINCIPAL,
+    Partitioning("is_current", "valid_to IS NULL"),
     sort_by=(*catalog.PRINCIPAL, "version_no"),
 )
 
 
 class PrincipalCatalog:
-    """Keeps each principal's newest version, so changes may come in any order and repeatedly."""
+    """Keeps each principal's newest version, so changes may come in any order and repeatedly.
+
+    A merge rewrites the buckets in which some principal really changes. Choose several times as
+    many ``buckets`` as a usual merge has changes; the number is fixed once the table is written.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, PRINCIPAL_VERSIONS)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        by_principal = Partitioning.by_hash(*catalog.PRINCIPAL, buckets=buckets)
+        self.table = Table(spark, path, Layout(_VERSION, by_principal, sort_by=catalog.PRINCIPAL))
 
     def load(self, principals: DataFrame) -> None:
         """Add a starting catalog. It yields to every change, even one merged before."""
@@ -49,7 +52,8 @@ class PrincipalCatalog:
         return catalog.existing_principals(self.table.read())
 
     def _merge(self, versions: DataFrame) -> None:
-        self.table.merge(versions, lambda old, new: catalog.newest_versions(old.unionByName(new)))
+        stored = materialize(self.table.matching(versions, catalog.PRINCIPAL))
+        self.table.update(stored, catalog.newest_versions(stored.unionByName(versions)))
 
 
 def write_history(inputs: Inputs, path: str) -> Table:

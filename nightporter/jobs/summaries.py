@@ -1,6 +1,6 @@
 """Long-term summaries of all logins, which remain after the raw log has been archived."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,8 +78,7 @@ class LoginSummary:
     def run(self, until: date = date.max) -> list[date]:
         """Merge the outstanding deliveries; ``until`` is the last one that is complete."""
         deliveries = [delivery for delivery in self.outstanding() if delivery <= until]
-        if deliveries:
-            self._merge(deliveries)
+        self.merge(deliveries)
         return deliveries
 
     def outstanding(self) -> list[date]:
@@ -87,16 +86,22 @@ class LoginSummary:
 
         One that turns up after a later one was merged is refused: it would pass for a repeat.
         """
-        delivered = self.detection.log().select(day_of("collected_at")).distinct()
-        done = {day for (day,) in self.progress.read().distinct().collect()}
-        waiting = sorted({day for (day,) in delivered.collect()} - done)
+        log, delivery = self.detection.inputs.delivered_log(), F.col("delivery")
+        if done := {day for (day,) in self.progress.read().distinct().collect()}:
+            first, last = min(done), max(done)
+            skipped = {first + timedelta(days) for days in range((last - first).days)} - done
+            log = log.where((delivery < first) | (delivery > last) | delivery.isin(skipped))
+        waiting = sorted(day for (day,) in log.select(delivery).distinct().collect())
         if waiting and done and waiting[0] < max(done):
             raise ValueError(f"the delivery of {waiting[0]} came after that of {max(done)}")
         return waiting
 
-    def _merge(self, deliveries: list[date]) -> None:
-        delivery = day_of("collected_at")
-        log = self.detection.log().where(delivery.isin(deliveries))
+    def merge(self, deliveries: list[date]) -> None:
+        """Merge the oldest of the outstanding deliveries, in one pass over just their records."""
+        if not deliveries:
+            return
+        between = F.col("delivery").between(min(deliveries), max(deliveries))
+        log, delivery = self.detection.inputs.delivered_log().where(between), day_of("collected_at")
         parts = (
             each_record_once(parse_events(log, self.detection.settings), "collected_at")
             .withColumns({"login_date": day_of("logon_time"), "last_delivery": delivery})

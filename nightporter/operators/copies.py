@@ -18,8 +18,12 @@ def repeated(rows: DataFrame) -> DataFrame:
     )
 
 
+def difference(wanted: DataFrame, present: DataFrame) -> DataFrame:
+    """Each row that the two don't hold equally often, with how many more ``copies`` are wanted."""
+    signed = wanted.selectExpr("*", "1 _sign").unionByName(present.selectExpr("*", "-1 _sign"))
+    return signed.groupBy(*wanted.columns).agg(F.sum("_sign").alias("copies")).where("copies <> 0")
+
+
 def shortfall(wanted: DataFrame, present: DataFrame) -> DataFrame:
     """Like ``wanted.exceptAll(present)``, which would build all copies of a row in one task."""
-    signed = wanted.selectExpr("*", "1 _sign").unionByName(present.selectExpr("*", "-1 _sign"))
-    counted = signed.groupBy(*wanted.columns).agg(F.sum("_sign").alias("copies"))
-    return repeated(counted.where("copies > 0"))
+    return repeated(difference(wanted, present).where("copies > 0"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime, time, timedelta
 
@@ -13,30 +14,39 @@ from nightporter.functions.jalali import to_jalali
 from nightporter.functions.names import canonical_name
 from nightporter.operators import alerts, attendance, catalog, events, rights, roster, sessions
 from nightporter.settings import DEFAULTS, END_OF_DAY, Settings
-from nightporter.sources.inputs import Inputs
+from nightporter.sources.inputs import Inputs, Source
+from nightporter.sources.periods import ALWAYS, Period, within
+from nightporter.sources.schemas import INGESTED_LOGIN
 
 
 @dataclass(frozen=True)
 class Detection:
-    """The detection over the records created from ``start``, inclusive, to ``end``, exclusive.
+    """The detection over the records created in any of the ``periods``.
 
     All instances are handled at once. The roster filters on columns by which sessions are grouped,
     so it is applied after the grouping: raw logins are pre-aggregated where they are read, and
     only sessions reach a join.
+
+    With ``ingested_logins``, the path of the table that the ingest job writes, successful logins are
+    read from there instead of being parsed again. That table holds a re-sent record only once.
     """
 
     inputs: Inputs
     settings: Settings = DEFAULTS
-    start: datetime | None = None
-    end: datetime | None = None
+    periods: tuple[Period, ...] = ALWAYS
+    ingested_logins: str | None = None
 
     @classmethod
     def over(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Detection:
         """The detection over a folder that holds every input table as ``<name>.parquet``."""
         return cls(Inputs(spark, folder), settings)
 
+    def during(self, periods: Iterable[Period]) -> Detection:
+        return replace(self, periods=tuple(periods))
+
     def between(self, start: datetime | None, end: datetime | None) -> Detection:
-        return replace(self, start=start, end=end)
+        """The detection over the records created from ``start``, inclusive, to ``end``."""
+        return self.during([(start, end)])
 
     def spanning(self, logins: DataFrame) -> Detection:
         """The detection over just the time of some logins, so that it reads less attendance."""
@@ -44,14 +54,17 @@ class Detection:
         return self.between(*fetch_times(logins, F.min("logon_time"), after_last))
 
     def log(self) -> DataFrame:
-        return self.inputs.audit_log(self.start, self.end)
+        return self.inputs.audit_log(self.periods)
 
     def audit_records(self) -> DataFrame:
         return self.log().where(events.is_audit_record(self.settings.provider))
 
     def logins(self) -> DataFrame:
         """Every successful login, re-sent records included."""
-        return events.parse_events(self.log(), self.settings)
+        if self.ingested_logins is None:
+            return events.parse_events(self.log(), self.settings)
+        stored = Source(self.ingested_logins).read(self.inputs.spark, INGESTED_LOGIN)
+        return within(stored, "time_created", self.periods).select(*INGESTED_LOGIN)
 
     def distinct_logins(self) -> DataFrame:
         return events.each_record_once(self.logins())
@@ -103,8 +116,9 @@ class Detection:
     def presence(self) -> DataFrame:
         """Who was at work when. The dates are filtered in the scan."""
         punches = self.inputs.read("attendance")
-        if self.start and self.end:
-            dates = (to_jalali(moment(bound)) for bound in (self.start, self.end))
+        bounds = [bound for period in self.periods for bound in period]
+        if bounds and all(bounds):
+            dates = (to_jalali(moment(bound)) for bound in (min(bounds), max(bounds)))
             punches = punches.where(F.col("jalali_date").between(*dates))
         return attendance.presence(punches)
 
@@ -123,12 +137,16 @@ class Detection:
         """The alerts of every scheduled run, with hindsight: late data counts as punctual."""
         return self.alerts_on(self.run_sessions())
 
+    def live_sessions(self, logins: DataFrame) -> DataFrame:
+        """The sessions of every run from just those of the logins that had arrived by its time."""
+        return sessions.sessions(sessions.assign_live_runs(logins, self.settings), "run_time")
+
     def run_alerts_as_known(self) -> DataFrame:
         """The alerts of every run from just the records, catalog and punches that it could see."""
         read, logins = self.inputs.read, self.without_services(self.logins())
         if self.settings.count_once:
             logins = events.each_record_once(logins, "collected_at")
-        seen = sessions.sessions(sessions.assign_live_runs(logins, self.settings), "run_time")
+        seen = self.live_sessions(logins)
         history = catalog.history(read("server_principals"), read("principal_changes"))
         return self._alerts(
             rights.not_on_roster_at(seen, "run_time", history, read("group_members")),

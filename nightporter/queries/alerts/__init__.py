@@ -1,6 +1,7 @@
 """The detection itself, as a daily report, as one run and as a replay of the whole schedule."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from nightporter.jobs import alerting
 from nightporter.jobs.catch_up import CatchUp
 from nightporter.jobs.logon_store import LogonStore
+from nightporter.jobs.monitor import Monitor
 from nightporter.operators.alerts import ALERT_COLUMNS, OFF_HOURS, UNKNOWN_ADMIN
 from nightporter.plans.detection import Detection
 from nightporter.settings import Settings
 from nightporter.sources.scratch import scratch_path
+from nightporter.streaming.alerts import LiveDetection
+from nightporter.streaming.replay import replay
 
 HARDENED = Settings(strip_carriage_returns=True, count_once=True, alert_on_absence=True)
 
@@ -49,8 +53,8 @@ def admin_login_alert_run(
     """The alerts of one scheduled run against a copy of the logon store."""
     detection, store_path = Detection.over(spark, data_dir), scratch_path(spark)
     LogonStore(spark, store_path).table.append(detection.inputs.read("logon_records"))
-    found = alerting.scheduled_run(detection, run_time, store_path, scratch_path(spark))
-    return found.select(*ALERT_COLUMNS)
+    monitor = Monitor(detection, scratch_path(spark), scratch_path(spark))
+    return alerting.scheduled_run(detection, run_time, store_path, monitor).select(*ALERT_COLUMNS)
 
 
 def admin_login_alerts_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +80,12 @@ def analyze_logon_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerting.analyze_store(Detection.over(spark, data_dir), scratch_path(spark)).read()
 
 
+def _copy_of_monitor(detection: Detection) -> Monitor:
+    events_path, progress_path = (scratch_path(detection.inputs.spark) for _ in range(2))
+    detection.inputs.read("monitor_events").write.parquet(events_path)
+    return Monitor(detection, events_path, progress_path)
+
+
 def resume_alert_runs(
     spark: SparkSession, data_dir: str, stopped_at: datetime = datetime(2025, 3, 15)
 ) -> DataFrame:
@@ -85,13 +95,31 @@ def resume_alert_runs(
     as done. A second, knowing only what was saved, performs all remaining runs.
     """
     detection = Detection.over(spark, data_dir)
-    paths = scratch_path(spark), scratch_path(spark)
-    first = CatchUp(detection, *paths)
-    first.events.append(detection.inputs.read("monitor_events").withColumn("run_time", F.lit(None)))
+    monitor = _copy_of_monitor(detection)
+    first = CatchUp(detection, monitor)
     first.run(until=stopped_at - timedelta(weeks=1))
     if unrecorded := first.outstanding(until=stopped_at):
         first.write_alerts(unrecorded)
+    CatchUp(detection, monitor).run()
+    return monitor.events.read().select(*ALERT_COLUMNS)
 
-    second = CatchUp(detection, *paths)
-    second.run()
-    return second.events.read().select(*ALERT_COLUMNS)
+
+def fill_missed_runs(
+    spark: SparkSession,
+    data_dir: str,
+    live_until: datetime = datetime(2025, 3, 15),
+    scheduled: tuple[datetime, ...] = (datetime(2025, 3, 21), datetime(2025, 3, 21, 0, 8)),
+) -> DataFrame:
+    """A copy of the shared monitoring table after live, scheduled and catch-up runs took turns.
+
+    The live job runs for a while. The scheduler then asks for its last run again and for a few
+    later ones, and a catch-up performs all that is left.
+    """
+    detection, store_path = Detection.over(spark, data_dir), scratch_path(spark)
+    monitor = _copy_of_monitor(detection)
+    live = partial(LiveDetection, monitor=monitor, first_run=datetime.min)
+    replay(live, detection, scratch_path(spark), deliveries=1, until=live_until)
+    for run_time in (live_until, *scheduled):
+        alerting.scheduled_run(detection, run_time, store_path, monitor)
+    CatchUp(detection, monitor).run()
+    return monitor.events.read().select("run_time", "done_by", *ALERT_COLUMNS)

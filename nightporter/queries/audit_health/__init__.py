@@ -2,14 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightporter.functions.clock import day_of
+from nightporter.functions.clock import day_of, midnight
 from nightporter.jobs import ingest
+from nightporter.jobs.landing import LandedLog
 from nightporter.operators import audit_health
+from nightporter.operators.instalments import in_time_order
 from nightporter.plans.detection import Detection
 from nightporter.sources.inputs import Inputs
 from nightporter.sources.scratch import scratch_path
 
 
+def land_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hour of a new landed log holds, after all deliveries came in two instalments."""
+    log = Inputs(spark, data_dir).audit_log().withColumn("delivered", midnight("collected_at"))
+    landed = LandedLog(spark, scratch_path(spark))
+    for deliveries in in_time_order(log, "delivered", 2):
+        landed.land(deliveries)
+    return landed.inventory()
+
+
 def ingest_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's outcome, after writing the logins and quarantining what can't be read."""
     detection = Detection.over(spark, data_dir)

@@ -1,5 +1,7 @@
 """How much traffic there is, from whom, and how late it arrives."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightporter.jobs.summaries import LoginSummary, write_name_sketches
@@ -14,10 +16,9 @@ def login_summary_upsert(spark: SparkSession, data_dir: str, instalments: int =
     detection = Detection.over(spark, data_dir)
     summary = LoginSummary(detection, scratch_path(spark), scratch_path(spark))
     deliveries = summary.outstanding()
-    step = max(len(deliveries) // instalments, 1)
-    for last in deliveries[step - 1 :: step][: instalments - 1]:
-        summary.run(until=last)
-    summary.run()
+    cuts = [len(deliveries) * number // instalments for number in range(instalments + 1)]
+    for start, end in pairwise(cuts):
+        summary.merge(deliveries[start:end])
     return summary.table.read()
 
 

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _path_class(spark: SparkSession):
+    return getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+
+
 class Folder:
     """A path on local disk, HDFS or an object store, reached with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._make_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self.name = self.path.rpartition("/")[2]
+        self._make_path = _path_class(spark)
         self._location = self._make_path(self.path)
         self._files = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -75,8 +82,10 @@ class Folder:
 class OwnFolder(Folder):
     """A new folder with a unique name. Only these can be removed, by the run that made them."""
 
-    def __init__(self, parent: Folder, prefix: str = "") -> None:
-        super().__init__(parent.spark, f"{parent.path}/{prefix}{uuid.uuid4().hex}")
+    def __init__(self, parent: Folder, prefix: str = "", name: str | None = None) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{prefix}{name or uuid.uuid4().hex}")
+        if parent.has(self.name):
+            raise FileExistsError(self.path)
         self.create()
 
     def remove(self) -> None:

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
 from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from nightporter.functions.clock import moment
+from nightporter.functions.clock import day_of
 from nightporter.sources.folders import Folder
+from nightporter.sources.formats import READ_OPTIONS
+from nightporter.sources.periods import ALWAYS, Period, reaches, within
 from nightporter.sources.schemas import INPUT_SCHEMAS, Columns, check_schema, ddl, no_rows
 
-# Formats that carry no types are parsed with the declared ones and stop at the first misfit.
-_TEXT_FORMAT_OPTIONS = {
-    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "multiLine": "true"},
-    "json": {"mode": "FAILFAST"},
-}
+# A backlog is worked off in micro-batches of this size, unless a source's options set a limit.
+_BYTES_PER_MICRO_BATCH = 8 << 30
 _NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -45,13 +42,13 @@ class Source:
     def _load(
         self, reader: DataFrameReader | DataStreamReader, schema: StructType | str | None
     ) -> DataFrame:
-        reader = reader.options(**{**_TEXT_FORMAT_OPTIONS.get(self.format, {}), **self.options})
+        reader = reader.options(**{**READ_OPTIONS.get(self.format, {}), **self.options})
         if self.format == "table":
             return reader.table(self.path)
         return reader.load(self.path, self.format, schema)
 
     def _known_schema(self, spark: SparkSession, columns: Columns) -> StructType | str | None:
-        if self.format in _TEXT_FORMAT_OPTIONS:
+        if self.format in READ_OPTIONS:
             return ddl(columns)
         stamp = self.format in ("parquet", "orc") and Folder(spark, self.path).file_stamp()
         return _file_schema(spark, self.path, self.format, stamp) if stamp else None
@@ -74,7 +71,24 @@ class Source:
     def stream(self, spark: SparkSession, columns: Columns) -> DataFrame:
         """The rows as they arrive; a path must be a folder."""
         self.read_if_present(spark, columns)
-        return self._load(spark.readStream, ddl(columns))
+        reader = spark.readStream
+        if not any(option.lower().endswith("pertrigger") for option in self.options):
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_MICRO_BATCH)
+        return self._load(reader, ddl(columns))
+
+    def read_hours(
+        self, spark: SparkSession, columns: Columns, periods: Sequence[Period]
+    ) -> DataFrame:
+        """Like :meth:`read`, but of ``log_hour=`` folders only those of the periods are listed."""
+        is_pruned = self.format == "parquet" and tuple(periods) != ALWAYS
+        if not (folders := is_pruned and Folder(spark, self.path).find("log_hour=*")):
+            return self.read(spark, columns)
+        paths = [f"{self.path}/{f}" for f in folders if reaches(periods, f.partition("=")[2])]
+        if not paths:
+            return no_rows(spark, columns)
+        rows = spark.read.options(**self.options).parquet(*paths)
+        check_schema(self.path, rows.schema, columns)
+        return rows
 
 
 class Inputs:
@@ -123,19 +137,19 @@ class Inputs:
         columns = INPUT_SCHEMAS[name]
         return self._source(name).stream(self.spark, columns).selectExpr(*columns)
 
-    def audit_log(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """The records created from ``start``, inclusive, to ``end``, exclusive.
+    def audit_log(self, periods: Sequence[Period] = ALWAYS) -> DataFrame:
+        """The records created in any of the periods.
 
-        If the log is stored in ``log_date=`` folders, by the date of ``time_created``, only the
-        folders of those days are read.
+        Of a landed log, or one in ``log_date=`` folders, only the files of those periods are read.
         """
         columns = INPUT_SCHEMAS["audit_log"]
+        log = self._source("audit_log").read_hours(self.spark, columns, periods)
+        return within(log, "time_created", periods).selectExpr(*columns)
+
+    def delivered_log(self) -> DataFrame:
+        """The log with ``delivery``, the date of ``collected_at``. A landed log is pruned on that."""
+        columns = INPUT_SCHEMAS["audit_log"]
         log = self._source("audit_log").read(self.spark, columns)
-        if start:
-            log = log.where(F.col("time_created") >= moment(start))
-        if end:
-            log = log.where(F.col("time_created") < moment(end))
-        if "log_date" in log.columns:
-            first, last = (start or datetime.min).date(), (end or datetime.max).date()
-            log = log.where(F.col("log_date").between(str(first), str(last)))
-        return log.selectExpr(*columns)
+        is_landed = {"log_hour", "delivery"} <= set(log.columns)
+        delivery = log["delivery"] if is_landed else day_of("collected_at")
+        return log.select(*columns, delivery.alias("delivery"))

@@ -1,24 +1,31 @@
-"""Output tables: plain partitioned Parquet folders whose writes are safe to repeat.
+"""Output tables: plain partitioned folders of files, whose writes are safe to repeat.
 
-A table has one writer at a time, except that any number of writers may append.
+A table has one writer at a time, except that any number of these writers may append.
 """
 
 from __future__ import annotations
 
-import json
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from nightporter.operators.copies import shortfall
+from nightporter.functions.clock import to_seconds
+from nightporter.functions.columns import quotient
+from nightporter.operators.copies import difference, shortfall
 from nightporter.operators.joins import skew_join
 from nightporter.sources.folders import Folder, OwnFolder
+from nightporter.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 from nightporter.sources.schemas import Columns, ddl, no_rows
 from nightporter.sources.scratch import materialize
 
-_PENDING, _PUBLISHED = "pending.json", "published.json"
+DEFAULT_BUCKETS = 128
+
+# Spark stages a replacement in such a folder, marks it complete, and then moves each partition in.
+_STAGE, _COMPLETE, _PUBLISHED = ".spark-staging-*", "_SUCCESS", "_PUBLISHED"
 
 
 @dataclass(frozen=True)
@@ -33,178 +40,204 @@ class Partitioning:
         return Partitioning(name, f"CAST({timestamp} AS DATE)")
 
     @staticmethod
-    def by_hash(*keys: str, buckets: int = 16) -> Partitioning:
-        return Partitioning("bucket", f"pmod(xxhash64({', '.join(keys)}), {buckets})")
+    def by_hour(name: str, timestamp: str) -> Partitioning:
+        """One folder for each ``hour_name``."""
+        return Partitioning(name, f"replace(left(CAST({timestamp} AS STRING), 13), ' ', '-')")
+
+    @staticmethod
+    def by_name(key: str) -> Partitioning:
+        """One folder for each value of a key that has only as many as the fleet has servers."""
+        return Partitioning(f"{key}_digest", f"left(sha2({key}, 256), 32)")
+
+    @staticmethod
+    def by_hash(*keys: str, buckets: int) -> Partitioning:
+        """The folders' name holds their number, so a table can't be opened with another one."""
+        bucket = f"pmod(xxhash64({', '.join(keys)}), {buckets})"
+        return Partitioning(f"bucket_of_{buckets}", bucket)
 
     def value(self) -> Column:
         return F.expr(f"CAST({self.expression} AS STRING)")
 
 
-def days_between(rows: DataFrame, start: Column, end: Column) -> list[str]:
-    """The daily partitions that the time from ``start`` to ``end`` of any row reaches into."""
-    days = F.explode(F.sequence(start.cast("date"), end.cast("date"))).alias("day")
-    return [day for (day,) in rows.select(days).selectExpr("STRING(day)").distinct().collect()]
+def hour_name(time: datetime) -> str:
+    """The date and clock hour, as in ``2025-03-21-08``. Names sort as their hours do."""
+    return time.isoformat("-", "hours")
+
+
+def hours_between(rows: DataFrame, start: Column, end: Column) -> list[str]:
+    """The hourly partitions that the time from ``start`` to ``end`` of any row reaches into."""
+    spans = rows.select(*[quotient(to_seconds(bound), 3600) for bound in (start, end)]).dropna()
+    hours = {hour for first, last in spans.distinct().collect() for hour in range(first, last + 1)}
+    return [hour_name(datetime.min + timedelta(hours=hour)) for hour in sorted(hours)]
+
+
+def days_of(hours: Iterable[str]) -> list[str]:
+    """The daily partitions that hold the hourly ones."""
+    return sorted({hour.rpartition("-")[0] for hour in hours})
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its folders and the order of the rows within a file."""
+    """A table's columns, its folders, the order of the rows within a file, and the file format."""
 
     columns: Columns
     partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
+    format: str = "parquet"
 
 
 class Table:
-    """A Parquet table that is created by its first write and reads as empty until then."""
+    """A table that is created by its first write and reads as empty until then."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark
         self.layout = layout
-        self._folder = Folder(spark, path)
-        self._staging = self._folder / "_staging"
-        if layout.partitioning and (self._folder.file_stamp() or self._folder.has("*.parquet")):
-            raise ValueError(f"{path} holds data that is not kept by {layout.partitioning.name}")
+        self.folder = Folder(spark, path)
+        if layout.partitioning and not self.folder.has(f"{layout.partitioning.name}=*"):
+            if self.folder.file_stamp() or self.folder.has("{*.parquet,part-*,*=*}"):
+                raise ValueError(f"{path} holds data that is not kept by {layout.partitioning.name}")
 
     def partitions(self) -> list[str]:
         """The partitions that the table has."""
-        return sorted(set(self._published_partitions()).union(*self._interrupted().values()))
+        return sorted(self._partition_paths())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that the rows belong in: at most one per calendar day or bucket."""
+        """The partitions that the rows belong in: at most one per hour, server or bucket."""
         values = rows.select(self.layout.partitioning.value()).distinct().collect()
         return sorted(value for (value,) in values)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. An interrupted replacement reads as finished."""
-        partitioning = self.layout.partitioning
-        if partitioning is None:
-            return self._scan([self._folder.path] if self._is_written() else [])
-        wanted = set(self.partitions() if partitions is None else partitions)
-        interrupted = self._interrupted()
-        intact = wanted.intersection(self._published_partitions()).difference(*interrupted.values())
-        rows = self._scan([self._partition_path(value) for value in sorted(intact)])
-        for stage in interrupted:
-            staged = self._scan([f"{stage.path}/rows"])
-            rows = rows.unionByName(staged.where(partitioning.value().isin(wanted)))
-        return rows
+        if self.layout.partitioning is None:
+            return self._scan([self.folder.path] if self._is_written() else [])
+        paths = self._partition_paths()
+        wanted = paths if partitions is None else paths.keys() & partitions
+        return self._scan([paths[value] for value in sorted(wanted)])
 
     def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that share their partition and their keys with any of ``rows``.
 
         When ``rows`` is small Spark broadcasts its keys, and the table is filtered as it is read.
         """
-        stored = self.read(self.partitions_of(rows) if self._has_partitions() else None)
+        can_prune = self.layout.partitioning and self._is_written()
+        stored = self.read(self.partitions_of(rows) if can_prune else None)
         return skew_join(stored, rows.select(*keys).distinct(), keys, "left_semi")
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows.
+        """Add the rows. Each task moves its own files in, so a stop may leave some of them.
 
-        They are written aside and then moved in. Spark's own append shares one temporary folder
-        among all writers, and would publish whatever a killed attempt left there.
+        The write has a temporary folder of its own. Spark's usual one is shared, and the first
+        writer to finish would clear it for all.
         """
         self._finish_interrupted()
-        stage = OwnFolder(self._staging)
-        written = stage / "rows"
-        self._writer(rows).parquet(written.path)
-        for name in written.find("*/part-*" if self.layout.partitioning else "part-*"):
-            written.move(name, self._folder, name)
-        stage.remove()
-
-    def append_missing(self, rows: DataFrame, lookup: str) -> None:
+        attempt = OwnFolder(self.folder / "_temporary", name=str(secrets.randbelow(2**31)))
+        committer = {
+            "mapreduce.job.application.attempt.id": attempt.name,
+            "mapreduce.fileoutputcommitter.algorithm.version": 2,
+            "mapreduce.fileoutputcommitter.cleanup.skipped": True,
+        }
+        self._writer(rows).options(**committer).save(self.folder.path, mode="append")
+        attempt.remove()
+
+    def append_missing(self, rows: DataFrame, lookup: str, is_stored: bool = False) -> None:
         """Add as many copies of each row as the table is short of.
 
         Repeating a write therefore changes nothing, and completes one that stopped halfway.
-        Only stored rows that share a value of the column ``lookup``, never null, are compared.
+        Only stored rows that share a value of the column ``lookup``, never null, are compared. The
+        rows are read several times, so they are materialized first unless that ``is_stored``.
         """
         if not self._is_written():
             self.append(rows)
             return
-        rows = materialize(self._conformed(rows))
+        rows = self._conformed(rows) if is_stored else materialize(self._conformed(rows))
         stored = self.matching(rows, [lookup])
         self.append(rows if stored.isEmpty() else shortfall(rows, stored))
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
-        """Make the rows the whole content of their partitions, and empty the others listed.
+        """Make the rows the whole content of their partitions, and then empty the others listed.
 
-        The rows may be computed from the ones they replace. They are staged in full before the
-        table is touched, so that the next write can finish a replacement that was interrupted.
+        The rows may be computed from the ones they replace. They are written once, in full, before
+        the table is touched, so the next write can finish a replacement that was interrupted.
         """
         self._finish_interrupted()
-        if not self._is_written():
-            self._overwrite_partitions(rows)
-            return
-        stage = OwnFolder(self._staging)
-        self._conformed(rows).write.parquet(f"{stage.path}/rows")
-        filled = self.partitions_of(self._scan([f"{stage.path}/rows"]))
-        emptied = set(partitions).intersection(self._published_partitions()).difference(filled)
-        stage.write_text(_PENDING, json.dumps({"filled": filled, "emptied": sorted(emptied)}))
-        self._publish(stage)
-        stage.remove()
+        listed = (f"{self.layout.partitioning.name}={value}/part-*" for value in partitions)
+        old_files = [name for pattern in listed for name in self.folder.find(pattern)[:1]]
+        self._overwrite_partitions(rows)
+        for survivor in filter(self.folder.has, old_files):
+            path = f"{self.folder.path}/{survivor.partition('/')[0]}"
+            self._formatted(self._scan([]).write).save(path, mode="overwrite")
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the partitions that the changes belong in by ``combine(stored, changes)``.
 
-        The changes are read twice, so costly ones should be materialized first.
+        That must leave a row in each. The changes are read twice, so costly ones should be
+        materialized first.
         """
-        touched = self.partitions_of(changes)
-        if touched:
-            self.replace(combine(self.read(touched), changes), touched)
+        if touched := self.partitions_of(changes):
+            self.replace(combine(self.read(touched), changes))
 
-    def _is_written(self) -> bool:
-        return self._folder.has("[^_.]*") or bool(self._interrupted())
+    def update(self, old: DataFrame, new: DataFrame) -> None:
+        """Turn some stored rows into others, rewriting only the partitions in which they differ.
 
-    def _has_partitions(self) -> bool:
-        return self.layout.partitioning is not None and self._is_written()
+        Neither side may repeat a row, and a new row must not be stored unless it is among the old.
+        """
+        changes = materialize(difference(self._conformed(new), self._conformed(old)))
+        gains = changes.groupBy(self.layout.partitioning.value()).agg(F.max("copies") > 0).collect()
+        if gains:
+            whole_row = F.struct(*self.layout.columns).alias("whole_row")
+            gone, added = (changes.where(f"copies {sign} 0").select(whole_row) for sign in "<>")
+            stored = self.read(value for value, _ in gains).select(whole_row)
+            rows = skew_join(stored, gone, ["whole_row"], "left_anti").union(added)
+            self.replace(rows.select("whole_row.*"), [value for value, gain in gains if not gain])
 
-    def _published_partitions(self) -> list[str]:
-        folders = self._folder.find(f"{self.layout.partitioning.name}=*")
-        return [folder.partition("=")[2] for folder in folders]
+    def _is_written(self) -> bool:
+        return self.folder.has("[^_.]*") or bool(self._interrupted())
+
+    def _partitions_in(self, folder: Folder) -> dict[str, str]:
+        names = folder.find(f"{self.layout.partitioning.name}=*")
+        return {name.partition("=")[2]: f"{folder.path}/{name}" for name in names}
 
-    def _partition_path(self, value: str) -> str:
-        return f"{self._folder.path}/{self.layout.partitioning.name}={value}"
+    def _partition_paths(self) -> dict[str, str]:
+        folders = [self.folder, *self._interrupted()]
+        return dict(entry for folder in folders for entry in self._partitions_in(folder).items())
 
-    def _interrupted(self) -> dict[Folder, list[str]]:
-        """The staged replacement that is not yet published, if any, with its partitions."""
-        interrupted = {}
-        for marker in self._staging.find(f"*/{_PENDING}"):
-            plan = json.loads(self._staging.read_text(marker))
-            interrupted[self._staging / marker.partition("/")[0]] = plan["filled"] + plan["emptied"]
-        return interrupted
+    def _interrupted(self) -> list[Folder]:
+        """The staged replacement that is complete but not yet wholly moved in, if there is one."""
+        markers = self.folder.find(f"{_STAGE}/{_COMPLETE}") if self.layout.partitioning else []
+        return [self.folder / marker.partition("/")[0] for marker in markers]
 
     def _finish_interrupted(self) -> None:
         for stage in self._interrupted():
-            self._publish(stage)
-
-    def _publish(self, stage: Folder) -> None:
-        self._overwrite_partitions(self._scan([f"{stage.path}/rows"]))
-        for value in json.loads(stage.read_text(_PENDING))["emptied"]:
-            self._scan([]).write.mode("overwrite").parquet(self._partition_path(value))
-        stage.move(_PENDING, stage, _PUBLISHED)
+            self._overwrite_partitions(self._scan(list(self._partitions_in(stage).values())))
+            stage.move(_COMPLETE, stage, _PUBLISHED)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         if self.layout.partitioning is None:
             raise ValueError("a table without partitions can only be appended to")
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder.path)
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.folder.path, mode="overwrite")
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, self.layout.columns)
-        return self.spark.read.schema(ddl(self.layout.columns)).parquet(*paths)
+        kind, schema = self.layout.format, ddl(self.layout.columns)
+        return self.spark.read.load(paths, kind, schema, **READ_OPTIONS.get(kind, {}))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         columns = self.layout.columns.items()
         return rows.selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in columns))
 
+    def _formatted(self, writer: DataFrameWriter) -> DataFrameWriter:
+        return writer.format(self.layout.format).options(**WRITE_OPTIONS.get(self.layout.format, {}))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing merges small partitions into one file and spreads large ones over many."""
         rows, partitioning = self._conformed(rows), self.layout.partitioning
         if partitioning is None:
-            return rows.hint("rebalance").write
-        return (
+            return self._formatted(rows.hint("rebalance").write)
+        return self._formatted(
             rows.withColumn(partitioning.name, partitioning.value())
             .hint("rebalance", partitioning.name)
             .sortWithinPartitions(partitioning.name, *self.layout.sort_by)

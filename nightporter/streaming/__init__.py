@@ -1,7 +1,7 @@
 """Jobs that follow the feeds as Structured Streaming queries.
 
-Jobs that report per detection run hold a run's records in Spark's state store until a watermark
-closes it. Jobs for which a record counts however late it comes can't use a watermark, and state
-without one never shrinks. They keep what they know in their output tables instead, of which a
-micro-batch reads only the partitions that it affects.
+Jobs that report per detection run put a run's records aside until the feed's clock has passed it.
+Jobs for which a record counts however late it comes can't use a watermark, and state without one
+never shrinks. They keep what they know in their output tables instead, of which a micro-batch
+rewrites only the hours in which a row changes.
 """

@@ -1,20 +1,21 @@
 """The detection as a continuous job, and the decision which alerts deserve a text message."""
 
 from abc import ABC
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightporter.functions.clock import duration
-from nightporter.jobs.alerting import RUN_ALERTS
 from nightporter.jobs.logon_store import LogonStore
+from nightporter.jobs.monitor import LIVE, Monitor, Runs
 from nightporter.operators.events import parse_events
 from nightporter.operators.sessions import SOURCE, sessions
 from nightporter.operators.throttle import throttle
+from nightporter.plans.detection import Detection
 from nightporter.sources.schemas import LOGIN_SOURCE
 from nightporter.sources.scratch import materialize
-from nightporter.sources.tables import Layout, Partitioning
+from nightporter.sources.tables import DEFAULT_BUCKETS, Layout, Partitioning
 from nightporter.streaming.run_job import RunJob
 
 SMS_DECISIONS = Layout(
@@ -25,41 +26,54 @@ SMS_DECISIONS = Layout(
 SMS_STATE = Layout(
     LOGIN_SOURCE
     | {"last_run": "timestamp_ntz", "last_message": "timestamp_ntz", "waiting": "bigint"},
-    Partitioning.by_hash(*SOURCE),
+    Partitioning.by_hash(*SOURCE, buckets=DEFAULT_BUCKETS),
 )
 
 
 class _DetectionRuns(RunJob, ABC):
-    def source(self) -> DataFrame:
-        log = self.inputs.stream("audit_log")
-        logins = self.detection.without_services(parse_events(log, self.settings))
-        return self.finished_runs(log, logins)
+    def events(self, log: DataFrame) -> DataFrame:
+        return self.detection.without_services(parse_events(log, self.settings))
 
-    def candidates(self, batch: DataFrame) -> DataFrame:
+    def candidates(self, events: DataFrame) -> DataFrame:
         """The rows that the finished runs count, by the roster as it is now."""
-        if self.settings.count_once:
-            batch = batch.withColumn("copies", F.lit(1))
-        return self.detection.possible_admins(batch)
+        candidates = self.detection.possible_admins(events)
+        return candidates.distinct() if self.settings.count_once else candidates
 
-    def alerts(self, batch: DataFrame, candidates: DataFrame) -> DataFrame:
-        run_sessions = sessions(candidates, "run_time", copies="copies")
-        return self.detection.spanning(batch).alerts_on(run_sessions)
+    def alerts(self, candidates: DataFrame, runs: Runs) -> DataFrame:
+        covered = self.detection.between(runs.first - self.settings.schedule.lookback, runs.last)
+        return covered.alerts_on(sessions(candidates, "run_time"))
 
 
 class LiveDetection(_DetectionRuns):
-    """Appends every run's alerts to ``alerts``, and keeps each instance's batch in ``logons``."""
+    """Reports every run to a monitor, and keeps each instance's last batch in ``logons``.
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = materialize(self.detection.with_batch_time(self.candidates(batch)))
-        self.logon_store().apply(candidates)
-        found = self.alerts(batch, candidates)
-        self.table("alerts", RUN_ALERTS).append_missing(found, lookup="run_time")
+    Without a ``monitor`` to share with scheduled and catch-up runs, the job has one of its own, with
+    the table ``alerts``. Runs that another job has finished are not reported again. The job answers
+    for the runs from ``first_run`` on, by default from the first that has a login in its feed.
+    """
+
+    def __init__(
+        self,
+        detection: Detection,
+        folder: str,
+        monitor: Monitor | None = None,
+        first_run: datetime | None = None,
+    ) -> None:
+        super().__init__(detection, folder)
+        self.monitor = monitor or Monitor(detection, f"{folder}/alerts", f"{folder}/progress")
+        self.first_run = first_run
+
+    def release(self, events: DataFrame, runs: Runs) -> None:
+        if unfinished := self.monitor.unfinished(Runs(self.first_run or runs.first, runs.last)):
+            candidates = materialize(self.detection.with_batch_time(self.candidates(events)))
+            self.logon_store().apply(candidates)
+            self.monitor.report(self.alerts(candidates, runs), unfinished, LIVE)
 
     def logon_store(self) -> LogonStore:
         return LogonStore(self.inputs.spark, f"{self.folder}/logons")
 
     def result(self) -> DataFrame:
-        return self.table("alerts", RUN_ALERTS).read()
+        return self.monitor.alerts().where(F.col("done_by") == LIVE).drop("done_by")
 
 
 class SmsThrottle(_DetectionRuns):
@@ -70,11 +84,11 @@ class SmsThrottle(_DetectionRuns):
 
     quiet_period = timedelta(hours=1)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        found = self.alerts(batch, self.candidates(batch))
+    def release(self, events: DataFrame, runs: Runs) -> None:
+        found = materialize(self.alerts(self.candidates(events), runs).select(*SOURCE, "run_time"))
         state = self.table("last_messages", SMS_STATE)
-        decided = materialize(throttle(found, state.matching(batch, SOURCE), self.quiet_period))
-        self.table("decisions", SMS_DECISIONS).append_missing(decided, lookup="run_time")
+        decided = materialize(throttle(found, state.matching(found, SOURCE), self.quiet_period))
+        self.table("decisions", SMS_DECISIONS).append_missing(decided, "run_time", is_stored=True)
         state.merge(decided.withColumnRenamed("run_time", "last_run"), self._latest_state)
 
     def _latest_state(self, stored: DataFrame, decided: DataFrame) -> DataFrame:

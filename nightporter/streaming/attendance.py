@@ -13,7 +13,7 @@ from nightporter.operators.events import EVENT_COLUMNS, parse_events
 from nightporter.operators.joins import skew_join
 from nightporter.operators.timeline import as_of, running_max
 from nightporter.sources.schemas import LOGIN_EVENT
-from nightporter.sources.tables import Layout, Partitioning, days_between
+from nightporter.sources.tables import Layout, Partitioning, days_of, hours_between
 from nightporter.streaming.live_job import LiveJob
 
 PRESENCE = Layout(
@@ -36,7 +36,7 @@ PUNCH_TIMES = Layout(
     Partitioning.by_day("punch_date", "punch_ts"),
 )
 UNBADGED_LOGINS = Layout(
-    LOGIN_EVENT | {"personnel_id": "bigint"}, Partitioning.by_day("login_date", "logon_time")
+    LOGIN_EVENT | {"personnel_id": "bigint"}, Partitioning.by_hour("login_hour", "logon_time")
 )
 
 
@@ -92,20 +92,21 @@ class UnbadgedLogins(LiveJob):
         return logins.select(*EVENT_COLUMNS).unionByName(punches, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        punches = self.table("punches", PUNCH_TIMES)
+        punches, new_punches = self.table("punches", PUNCH_TIMES), batch.where("punch_ts IS NOT NULL")
         # A repeated micro-batch stores its punches twice, which doesn't change the latest one.
-        punches.append(batch.where("punch_ts IS NOT NULL").distinct())
+        punches.append(new_punches.distinct())
 
         # A stored finding can only be cleared by a new punch, a new login by any recent one.
         time, reach = F.coalesce("logon_time", "punch_ts"), duration(self.punch_lasts)
         findings = self.table("findings", UNBADGED_LOGINS)
-        days = days_between(batch, time, time + reach)
-        suspects = findings.read(days).unionByName(self._attributed_logins(batch)).distinct()
-        recent = punches.read(days_between(batch, time - reach, time)).toDF("personnel_id", "at")
-        latest = {"punch": running_max("at")}
-        checked = as_of(suspects, recent, ["personnel_id"], "logon_time", latest)
+        until = F.coalesce("logon_time", F.col("punch_ts") + reach)
+        stored = findings.read(hours_between(batch, time, until))
+        suspects = stored.unionByName(self._attributed_logins(batch)).distinct()
+        recent = punches.read(days_of(hours_between(batch, time - reach, time)))
+        facts, latest = recent.toDF("personnel_id", "at"), {"punch": running_max("at")}
+        checked = as_of(suspects, facts, ["personnel_id"], "logon_time", latest)
         is_explained = F.col("punch") >= F.col("logon_time") - reach
-        findings.replace(checked.where(~is_explained.eqNullSafe(True)), days)
+        findings.update(stored, checked.where(~is_explained.eqNullSafe(True)))
 
     def _attributed_logins(self, batch: DataFrame) -> DataFrame:
         """The batch's candidates with each of their persons; patterns are tried once per client."""

@@ -10,7 +10,8 @@ from nightporter.operators.events import EVENT_COLUMNS, LOGIN, LOGOUT, parse_eve
 from nightporter.operators.joins import skew_join
 from nightporter.operators.timeline import as_of, running_min
 from nightporter.sources.schemas import LOGIN_EVENT
-from nightporter.sources.tables import Layout, Partitioning, days_between
+from nightporter.sources.scratch import materialize
+from nightporter.sources.tables import Layout, Partitioning, days_of, hours_between
 from nightporter.streaming.live_job import LiveJob
 
 _CONNECTION = ["instance", "connection_id"]
@@ -22,7 +23,7 @@ LOGOUTS = Layout(
 CONNECTIONS = Layout(
     LOGIN_EVENT
     | {"connection_id": "string", "logout_time": "timestamp_ntz", "duration_seconds": "bigint"},
-    Partitioning.by_day("login_date", "logon_time"),
+    Partitioning.by_hour("login_hour", "logon_time"),
     sort_by=("instance", "login"),
 )
 
@@ -59,21 +60,21 @@ class AdminConnections(LiveJob):
         # A repeated micro-batch stores its logouts twice, which doesn't change the earliest one.
         logouts.append(ended.selectExpr(*_CONNECTION, "logon_time logout_time").distinct())
 
-        table = self.table("connections", CONNECTIONS)
-        stored = table.read(days_between(batch, time - reach, time))
-        opened = self.detection.possible_admins(batch.where(F.col("action") == LOGIN))
-        resent = stored.join(batch.select("record_id").distinct(), "record_id", "left_semi")
-        opened = opened.drop("action").distinct().join(resent, "record_id", "left_anti")
-
-        def named_in_batch(rows: DataFrame, how: str) -> DataFrame:
-            return skew_join(rows, batch.select(*_CONNECTION).distinct(), _CONNECTION, how)
+        def named_in(rows: DataFrame, events: DataFrame) -> DataFrame:
+            return skew_join(rows, events.select(*_CONNECTION).distinct(), _CONNECTION, "left_semi")
 
+        # A stored connection can only be closed by a new logout, a new login by any later one.
+        table = self.table("connections", CONNECTIONS)
+        stored = materialize(named_in(table.read(hours_between(ended, time - reach, time)), ended))
+        logins = batch.where(F.col("action") == LOGIN).drop("action")
+        opened = self.detection.possible_admins(logins).distinct()
+        opened = opened.join(table.matching(logins, ["record_id"]), "record_id", "left_anti")
         updated = _closed_by(
-            named_in_batch(stored, "left_semi").unionByName(opened, allowMissingColumns=True),
-            named_in_batch(logouts.read(days_between(batch, time, time + reach)), "left_semi"),
+            stored.unionByName(opened, allowMissingColumns=True),
+            named_in(logouts.read(days_of(hours_between(batch, time, time + reach))), batch),
             self.longest_connection,
         )
-        table.replace(named_in_batch(stored, "left_anti").unionByName(updated))
+        table.update(stored, updated)
 
     def result(self) -> DataFrame:
         return self.table("connections", CONNECTIONS).read()

@@ -1,10 +1,10 @@
 """What all streaming jobs share: a folder, a checkpoint, and micro-batches that may be repeated."""
 
+import time
 from abc import ABC, abstractmethod
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from nightporter.plans.detection import Detection
 from nightporter.sources.scratch import materialize, temporary_results
@@ -14,12 +14,14 @@ from nightporter.sources.tables import Layout, Table
 class LiveJob(ABC):
     """A streaming query whose checkpoint and tables lie in one folder.
 
-    After a stop Spark offers the last micro-batch again, with the same rows and number. Every
-    :meth:`apply` is written so that this changes nothing, or completes what was half done. Static
-    tables are read inside :meth:`apply`, so changes to them take effect without a restart.
+    It polls its feeds, and works off what has arrived in micro-batches of bounded size. After a stop
+    Spark offers the last one again, with the same rows and number. Every :meth:`apply` is written so
+    that this changes nothing, or completes what was half done. Static tables are read afresh for
+    every poll, so changes to them take effect without a restart.
     """
 
     feeds: tuple[str, ...] = ("audit_log",)
+    output_mode = "append"
 
     def __init__(self, detection: Detection, folder: str) -> None:
         self.detection = detection
@@ -36,42 +38,40 @@ class LiveJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with a micro-batch that isn't empty."""
+        """Bring the tables up to date with a micro-batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has found so far."""
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the job. Without a trigger it polls once per run interval."""
-        interval = f"{self.settings.schedule.interval_minutes} minutes"
-        return (
+    def catch_up(self) -> None:
+        """Poll once: process all that has arrived, then stop."""
+        (
             self.source()
-            .writeStream.foreachBatch(self._on_batch)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger or {"processingTime": interval})
+            .trigger(availableNow=True)
             .start()
+            .awaitTermination()
         )
 
-    def catch_up(self) -> None:
-        """Process all that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
-
-    def follow(self, patience: timedelta | None = None) -> None:
-        """Run until stopped. ``patience`` is how long a record may take to reach the feed.
+    def follow(self, patience: timedelta | None = None, pause: timedelta = timedelta(minutes=1)):
+        """Poll until stopped. ``patience`` is how long a record may take to reach the feed.
 
         If it is given, this machine's clock moves the job on while the feed is silent.
         """
-        query = self.start()
-        while not query.awaitTermination(self.settings.schedule.interval_minutes * 60):
-            if patience is not None and not query.status["isDataAvailable"]:
+        while True:
+            if patience is not None:
                 self.tick(datetime.now() - patience)
+            self.catch_up()
+            time.sleep(pause.total_seconds())
 
     def tick(self, now: datetime) -> None:
-        """Declare that all records collected before ``now`` are in the feed, for jobs that wait."""
+        """Declare, for the next poll, that all records collected before ``now`` are in the feed."""
 
     def close(self) -> None:
-        """Declare that the feeds have ended."""
+        """Declare, for the next poll, that the feeds have ended."""
         self.tick(datetime.max)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -6,15 +6,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightporter.functions.clock import day_of, duration, to_seconds
+from nightporter.functions.clock import duration, fetch_times, to_seconds
 from nightporter.functions.columns import quotient
 from nightporter.operators.events import EVENT_COLUMNS, parse_events
 from nightporter.operators.joins import skew_join
 from nightporter.operators.sessions import SOURCE, sessions
 from nightporter.operators.timeline import Timeline, running_sum
+from nightporter.plans.detection import Detection
 from nightporter.sources.schemas import LOGIN_EVENT, LOGIN_SOURCE
 from nightporter.sources.scratch import materialize
-from nightporter.sources.tables import Layout, Partitioning
+from nightporter.sources.tables import DEFAULT_BUCKETS, Layout, Partitioning, hour_name
 from nightporter.streaming.live_job import LiveJob
 
 _COLLECTED_LOGIN = LOGIN_EVENT | {"collected_at": "timestamp_ntz"}
@@ -22,11 +23,7 @@ _BY_LOGIN_DATE = Partitioning.by_day("login_date", "logon_time")
 
 # ``batch_id`` is the micro-batch that wrote a row, by which a repeated one knows its own work.
 CANDIDATE_LOGINS = Layout(_COLLECTED_LOGIN, _BY_LOGIN_DATE, sort_by=("record_id",))
-FIRST_SIGHTINGS = Layout(
-    _COLLECTED_LOGIN | {"earlier_clients": "bigint", "batch_id": "bigint"},
-    Partitioning.by_hash("login"),
-    sort_by=("login", "client"),
-)
+_FIRST_SIGHTING = _COLLECTED_LOGIN | {"earlier_clients": "bigint", "batch_id": "bigint"}
 COUNTED_RECORDS = Layout(
     {"record_id": "bigint", "logon_time": "timestamp_ntz", "batch_id": "bigint"},
     _BY_LOGIN_DATE,
@@ -40,7 +37,7 @@ ACTIVITY_SESSIONS = Layout(
         "logins": "bigint",
         "batch_id": "bigint",
     },
-    Partitioning.by_day("finish_date", "finish_ts"),
+    Partitioning.by_hour("finish_hour", "finish_ts"),
     sort_by=SOURCE,
 )
 
@@ -63,28 +60,38 @@ class CandidateLogins(_LoginJob):
 
 
 class NewClients(_LoginJob):
-    """Appends to ``first_sightings`` the first record to arrive of every login and client."""
+    """Appends to ``first_sightings`` the first record to arrive of every login and client.
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.table("first_sightings", FIRST_SIGHTINGS)
-        known = table.matching(batch, ["login"]).where(F.col("batch_id") < batch_id)
+    Spark's state store holds one row per pair and lets only new pairs through. The table is read
+    just to count the earlier clients of their logins, from those logins' ``buckets``.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, detection: Detection, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        super().__init__(detection, folder)
+        by_login = Partitioning.by_hash("login", buckets=buckets)
+        self.sightings = self.table("first_sightings", Layout(_FIRST_SIGHTING, by_login, ("login",)))
+
+    def source(self) -> DataFrame:
+        # The current time is that of the micro-batch, and the same again if that is repeated.
+        logins = self.detection.possible_admins(super().source())
+        pairs = logins.withColumn("seen", F.current_timestamp()).groupBy("login", "client")
         first = F.min(F.struct("collected_at", "record_id", "logon_time", "instance"))
-        new = (
-            self.detection.possible_admins(batch)
-            .groupBy("login", "client")
-            .agg(first.alias("first"))
-            .select("login", "client", "first.*")
-            .join(known, ["login", "client"], "left_anti")
-        )
+        pairs = pairs.agg(first.alias("first"), (F.min("seen") == F.max("seen")).alias("is_new"))
+        return pairs.where("is_new").select("login", "client", "first.*")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        known = self.sightings.matching(batch, ["login"]).where(F.col("batch_id") < batch_id)
         by_arrival = Timeline(["login"], "collected_at", ties=["record_id"])
-        new = by_arrival.with_running(new, {"place": running_sum(F.lit(1))}, inclusive=False)
+        new = by_arrival.with_running(batch, {"place": running_sum(F.lit(1))}, inclusive=False)
         numbered = skew_join(new, known.groupBy("login").count(), ["login"], "left").withColumns(
             {"earlier_clients": F.expr("zeroifnull(count) + place"), "batch_id": F.lit(batch_id)}
         )
-        table.append_missing(numbered, lookup="record_id")
+        self.sightings.append_missing(numbered, lookup="record_id")
 
     def result(self) -> DataFrame:
-        return self.table("first_sightings", FIRST_SIGHTINGS).read().drop("batch_id")
+        return self.sightings.read().drop("batch_id")
 
 
 class ActivitySessions(_LoginJob):
@@ -100,28 +107,30 @@ class ActivitySessions(_LoginJob):
         earlier = counted.matching(batch, ["record_id"]).where(F.col("batch_id") < batch_id)
         new = self.detection.possible_admins(batch).distinct()
         new = materialize(new.join(earlier, "record_id", "left_anti"))
-        earliest_reach = F.min("logon_time") - duration(self.longest_pause)
-        (first_day,) = new.select(day_of(earliest_reach)).first()
-        if first_day is None:
+        (earliest_reach,) = fetch_times(new, F.min("logon_time") - duration(self.longest_pause))
+        if earliest_reach is None:
             return
-        counted.append_missing(new.withColumn("batch_id", F.lit(batch_id)), lookup="record_id")
+        own = new.withColumn("batch_id", F.lit(batch_id))
+        counted.append_missing(own, "record_id", is_stored=True)
 
         table = self.table("sessions", ACTIVITY_SESSIONS)
-        within_reach = [day for day in table.partitions() if day >= str(first_day)]
-        table.replace(self._fused(table.read(within_reach), new, batch_id), within_reach)
+        stored = table.read(h for h in table.partitions() if h >= hour_name(earliest_reach))
+        stored = materialize(skew_join(stored, new.select(*SOURCE).distinct(), SOURCE, "left_semi"))
+        table.update(stored, self._fused(stored, new, batch_id))
 
     def _fused(self, stored: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
         """The sessions that the stored ones and the new records form together.
 
         Records within one slot as long as the pause belong together anyway, so a source brings at
-        most one new piece per slot into the window, however many records it has.
+        most one new piece per slot into the window, however many records it has. A stored session
+        of this very micro-batch has counted all the pieces that it meets.
         """
         slot = quotient(to_seconds("logon_time"), int(self.longest_pause.total_seconds()))
         pieces = stored.unionByName(sessions(new, slot.alias("slot")), allowMissingColumns=True)
         in_order = Window.partitionBy(*SOURCE).orderBy("start_ts")
         reach = F.max("finish_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        is_in_already = F.max("batch_id") == batch_id
-        added = F.when(is_in_already, 0).otherwise(F.zeroifnull(F.sum("login_attempts")))
+        counted_already = F.max(F.when(F.col("batch_id") == batch_id, F.col("logins")))
+        logins = F.coalesce(counted_already, F.sum(F.coalesce("logins", "login_attempts")))
         return (
             pieces.withColumn("opens", F.col("start_ts") > reach + duration(self.longest_pause))
             .withColumn("session", F.count_if("opens").over(in_order))
@@ -129,9 +138,9 @@ class ActivitySessions(_LoginJob):
             .agg(
                 F.min("start_ts").alias("start_ts"),
                 F.max("finish_ts").alias("finish_ts"),
-                (F.zeroifnull(F.sum("logins")) + added).alias("logins"),
+                logins.alias("logins"),
+                F.max(F.coalesce("batch_id", F.lit(batch_id))).alias("batch_id"),
             )
-            .withColumn("batch_id", F.lit(batch_id))
         )
 
     def result(self) -> DataFrame:

@@ -1,8 +1,14 @@
 """Backtesting a streaming job: stored tables are fed to it in the order in which they arrived."""
 
+from collections.abc import Callable
 from dataclasses import replace
+from datetime import datetime, timedelta
 from typing import TypeVar
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nightporter.functions.clock import moment
 from nightporter.operators.instalments import in_time_order
 from nightporter.plans.detection import Detection
 from nightporter.streaming.live_job import LiveJob
@@ -12,16 +18,31 @@ Job = TypeVar("Job", bound=LiveJob)
 _ARRIVAL_TIME = {"audit_log": "collected_at", "attendance": "recorded_at"}
 
 
-def replay(job_type: type[Job], detection: Detection, folder: str, deliveries: int = 2) -> Job:
-    """Run a job, in a new folder, over all rows of its feeds; it restarts for every delivery."""
-    inputs = detection.inputs
-    inboxes = {name: f"{folder}/inbox/{name}" for name in job_type.feeds}
-    pieces = [in_time_order(inputs.read(name), _ARRIVAL_TIME[name], deliveries) for name in inboxes]
-    job = job_type(replace(detection, inputs=inputs.relocated(**inboxes)), folder)
-    for number, delivery in enumerate(zip(*pieces), start=1):
+def replay(
+    make_job: Callable[[Detection, str], Job],
+    detection: Detection,
+    folder: str,
+    deliveries: int = 2,
+    until: datetime | None = None,
+) -> Job:
+    """Run a job, in a new folder, over its feeds; it is started anew for every delivery.
+
+    The feeds end after their last row, unless the job is only to be followed ``until`` some time.
+    """
+
+    def arrivals(feed: str) -> list[DataFrame]:
+        rows, time = detection.inputs.read(feed), _ARRIVAL_TIME[feed]
+        if until:
+            rows = rows.where(F.isnull(time) | (F.col(time) <= moment(until)))
+        return in_time_order(rows, time, deliveries)
+
+    inboxes = {feed: f"{folder}/inbox/{feed}" for feed in make_job(detection, folder).feeds}
+    live = replace(detection, inputs=detection.inputs.relocated(**inboxes))
+    for number, delivery in enumerate(zip(*map(arrivals, inboxes)), start=1):
         for rows, inbox in zip(delivery, inboxes.values()):
             rows.write.mode("append").parquet(inbox)
+        job = make_job(live, folder)
         if number == deliveries:
-            job.close()
+            job.tick(until + timedelta.resolution if until else datetime.max)
         job.catch_up()
     return job

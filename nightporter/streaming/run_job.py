@@ -1,64 +1,134 @@
 """Holding records back until their detection run is over."""
 
-import uuid
-from abc import ABC
-from datetime import datetime
+from abc import abstractmethod
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightporter.functions.clock import micros_between, moment
+from nightporter.functions.clock import duration, fetch_times, moment
+from nightporter.functions.runs import first_covering_run
+from nightporter.jobs.monitor import Runs
 from nightporter.operators.events import EVENT_COLUMNS
 from nightporter.operators.sessions import assign_live_runs
 from nightporter.sources.folders import Folder
+from nightporter.sources.journal import Journal
+from nightporter.sources.schemas import LOGIN_EVENT, ddl
+from nightporter.sources.scratch import temporary_results
+from nightporter.sources.tables import Layout, Partitioning
 from nightporter.streaming.live_job import LiveJob
 
-_WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
+_RUN_EVENT = {"run_time": "timestamp_ntz", **LOGIN_EVENT}
+# A pending row is an event of a run, or else says which was the next run when a record arrived.
+_PENDING = _RUN_EVENT | {"next_run": "timestamp_ntz", "batch_id": "bigint", "poll": "bigint"}
+QUARANTINE = Layout(_RUN_EVENT, Partitioning.by_day("run_date", "run_time"))
 
 
-def _event_time(timestamp: str) -> Column:
-    """A wall-clock time in the form that watermarks require: zoned, and later than 1970."""
-    return F.timestamp_micros(micros_between(moment(datetime.min), timestamp))
+class FeedOutOfOrder(RuntimeError):
+    """Records that were collected in time for a run reached the feed after it was released."""
 
 
-class RunJob(LiveJob, ABC):
-    """A job whose micro-batches consist of whole, finished runs. The log must arrive in order.
+class RunJob(LiveJob):
+    """A job that reports whole, finished runs.
 
-    A run sees the records collected by its time, so it is over once any later record has arrived,
-    of whatever kind. If the feed falls silent altogether, :meth:`tick` moves the clock instead.
+    A run sees the records collected by its time, so it is over once a poll has brought any later
+    record, of whatever kind. If the feed falls silent altogether, :meth:`tick` moves the clock.
+    Polls must follow the order of ``collected_at``; within a poll the order doesn't matter.
+
+    Micro-batches only put their events aside, in files. All that is remembered besides is the last
+    run released. The clock is not remembered, so a wrong timestamp can end only the runs that are
+    open at that moment. What arrives for those afterwards goes to the table ``quarantine``, and the
+    poll raises :class:`FeedOutOfOrder` when it has done the rest of its work.
     """
 
-    def tick(self, now: datetime) -> None:
-        self._ticks().write_text(f"{uuid.uuid4().hex}.txt", now.isoformat())
+    _declared: datetime | None = None
 
-    def finished_runs(self, log: DataFrame, events: DataFrame) -> DataFrame:
-        """Each distinct event, with its ``copies``, for every finished ``run_time`` that saw it.
+    @abstractmethod
+    def events(self, log: DataFrame) -> DataFrame:
+        """The parsed events that the job reports on."""
 
-        Events are grouped by their run's time, but only the feed's clock may close a run: a machine
-        whose clock runs ahead writes records for runs far in the future. Spark follows the slower
-        of two watermarks, so the clock has one of its own. It also feeds that of the runs, which
-        therefore never is the slower, not even after a restart. The state holds just the open runs.
+    @abstractmethod
+    def release(self, events: DataFrame, runs: Runs) -> None:
+        """Report runs from all their events, one row per record and ``run_time``.
+
+        After a stop they are offered again, possibly together with later ones.
         """
-        spark = self.inputs.spark
-        if spark.conf.get(_WATERMARK_POLICY).lower() != "min":
-            raise ValueError(f"{_WATERMARK_POLICY} must be min, or records would be dropped")
-        ticks = spark.readStream.text(self._ticks().path).selectExpr("CAST(value AS TIMESTAMP_NTZ)")
-        clock = log.select("collected_at").union(ticks)
-        clock = clock.select(_event_time("collected_at").alias("event_time"))
-        return (
-            assign_live_runs(events, self.settings)
-            .select(_event_time("run_time").alias("event_time"), "run_time", *EVENT_COLUMNS)
-            .unionByName(clock, allowMissingColumns=True)
-            .withWatermark("event_time", "0 seconds")
-            .unionByName(clock.withWatermark("event_time", "1 millisecond"), True)
-            # Drops the clock's rows. Naming the event time keeps the filter above the watermarks.
-            .where("run_time IS NOT NULL OR event_time IS NULL")
-            .groupBy("event_time", "run_time", *EVENT_COLUMNS)
-            .agg(F.count("*").alias("copies"))
-            .drop("event_time")
+
+    def tick(self, now: datetime) -> None:
+        self._declared = now
+
+    def source(self) -> DataFrame:
+        log = self.inputs.stream("audit_log")
+        just_before = F.col("collected_at") - duration(timedelta.resolution)
+        clock = log.select(first_covering_run(just_before, self.settings.schedule).alias("next_run"))
+        in_runs = assign_live_runs(self.events(log), self.settings)
+        return in_runs.select("run_time", *EVENT_COLUMNS).unionByName(clock, True)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        journal = self._journal()
+        slot = batch_id - journal.last().get("next_batch", 0)
+        self._put_aside(batch.withColumn("batch_id", F.lit(batch_id)), journal.length, slot)
+
+    def catch_up(self) -> None:
+        super().catch_up()
+        with temporary_results(self.inputs.spark):
+            self._release_finished_runs()
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+
+    def _journal(self) -> Journal:
+        return Journal(Folder(self.inputs.spark, f"{self.folder}/polls"))
+
+    def _pending_folder(self, poll: int) -> Folder:
+        """Polls take turns at two folders and overwrite their slots, so these don't pile up."""
+        return Folder(self.inputs.spark, f"{self.folder}/pending/{poll % 2}")
+
+    def _put_aside(self, rows: DataFrame, poll: int, slot: int | str) -> None:
+        typed = [F.col(name).cast(kind) for name, kind in _PENDING.items()]
+        rows = rows.withColumn("poll", F.lit(poll)).select(*typed)
+        rows.write.parquet(f"{self._pending_folder(poll).path}/{slot}", mode="overwrite")
+
+    def _pending(self, poll: int) -> DataFrame:
+        (folder := self._pending_folder(poll)).create()
+        reader = self.inputs.spark.read.schema(ddl(_PENDING))
+        return reader.parquet(folder.path, recursiveFileLookup=True).where(F.col("poll") == poll)
+
+    def _last_run_over(self, next_run: datetime | None) -> datetime:
+        """By the feed's clock, which is never believed to be ahead of this machine's, or a tick."""
+        by_feed = min(next_run, datetime.now()) if next_run else datetime.min
+        now = max(by_feed, self._declared or datetime.min + timedelta.resolution)
+        return self.settings.schedule.last_run_until(now - timedelta.resolution)
+
+    def _release_finished_runs(self) -> None:
+        journal, run = self._journal(), F.col("run_time")
+        saved, pending = journal.last(), self._pending(journal.length)
+        next_run, last_batch = pending.selectExpr("string(max(next_run))", "max(batch_id)").first()
+        if next_run is None and self._declared is None:
+            return
+        over = self._last_run_over(next_run and datetime.fromisoformat(next_run))
+        released = datetime.fromisoformat(saved.get("released", str(datetime.min)))
+        is_behind, is_open = run <= moment(released), run > moment(over)
+        finished = F.when(~is_behind & ~is_open, run)
+        first, last, behind = fetch_times(
+            pending, F.min(finished), F.max(finished), F.min(F.when(is_behind, run))
         )
 
-    def _ticks(self) -> Folder:
-        folder = Folder(self.inputs.spark, f"{self.folder}/ticks")
-        folder.create()
-        return folder
+        # Runs without events count as released only before one with events, or on a tick's word.
+        if self._declared not in (None, datetime.max):
+            last = max(last or released, self._last_run_over(None))
+        if last and last > released:
+            after_last = released + self.settings.schedule.interval
+            runs = Runs((first or last) if released == datetime.min else after_last, last)
+            self.release(pending.where(finished.isNotNull()).select(*_RUN_EVENT), runs)
+        if behind:
+            self.table("quarantine", QUARANTINE).append_missing(pending.where(is_behind), "record_id")
+        self._put_aside(pending.where(is_open & ~is_behind), journal.length + 1, "held")
+        next_batch = max(saved.get("next_batch", 0), 0 if last_batch is None else last_batch + 1)
+        journal.add(released=last or released, next_batch=next_batch)
+        self._declared = None
+        if behind:
+            raise FeedOutOfOrder(
+                f"records of the run at {behind} arrived after the run at {released} was released;"
+                f" they are in {self.folder}/quarantine"
+            )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightporter.jobs.monitor import Runs
 from nightporter.operators.events import FAILED_LOGIN, parse_events
 from nightporter.sources.tables import Layout, Partitioning
 from nightporter.streaming.run_job import RunJob
@@ -24,12 +25,11 @@ class FailedLoginSprays(RunJob):
 
     least_logins = 10
 
-    def source(self) -> DataFrame:
-        log = self.inputs.stream("audit_log")
-        return self.finished_runs(log, parse_events(log, self.settings, [FAILED_LOGIN]))
+    def events(self, log: DataFrame) -> DataFrame:
+        return parse_events(log, self.settings, [FAILED_LOGIN])
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        per_client = batch.groupBy("run_time", "client").agg(
+    def release(self, events: DataFrame, runs: Runs) -> None:
+        per_client = events.distinct().groupBy("run_time", "client").agg(
             F.count("*").alias("failures"),
             F.count_distinct("login").alias("logins"),
             F.count_distinct("instance").alias("instances"),

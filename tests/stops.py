@@ -5,8 +5,11 @@ from itertools import count
 
 import pytest
 
+from nightporter.sources.journal import Journal
 from nightporter.sources.tables import Table
 
+_WRITES = ((Table, "append"), (Table, "_overwrite_partitions"), (Journal, "add"))
+
 
 class Stop(Exception):
     pass
@@ -14,19 +17,19 @@ class Stop(Exception):
 
 @contextmanager
 def stopped_after_write(number):
-    """Expect the block to be stopped once that many appends or overwrites have reached a table."""
+    """Expect the block to be stopped once that many writes have reached a table or a journal."""
     writes = count(1)
 
     def stopping(write):
-        def wrapper(table, rows):
-            write(table, rows)
+        def wrapper(*args, **kwargs):
+            write(*args, **kwargs)
             if next(writes) == number:
                 raise Stop("stopped on purpose")
 
         return wrapper
 
     with pytest.MonkeyPatch.context() as patch:
-        for method in ("append", "_overwrite_partitions"):
-            patch.setattr(Table, method, stopping(getattr(Table, method)))
+        for owner, method in _WRITES:
+            patch.setattr(owner, method, stopping(getattr(owner, method)))
         with pytest.raises(Exception, match="stopped on purpose"):
             yield

@@ -1,7 +1,9 @@
 """Building input tables and comparing results. All names and messages are made up for the tests."""
 
 import itertools
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -107,4 +109,18 @@ def specified(folder, name):
 def data_files(folder):
     """The files that a plain Parquet reader sees; every write gives its files new names."""
     paths = (path.relative_to(folder) for path in Path(folder).rglob("part-*"))
-    return {str(path) for path in paths if not str(path).startswith("_")}
+    return {str(path) for path in paths if not str(path).startswith(("_", "."))}
+
+
+@contextmanager
+def rows_scanned(spark):
+    """Fills a list with the number of rows that each stage of the block read from files."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield counts
+    context.setLocalProperty("spark.jobGroup.id", None)
+    inner, tracker = context._jsc.sc(), context.statusTracker()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    counts += [inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]

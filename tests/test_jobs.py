@@ -3,11 +3,13 @@
 from dataclasses import replace
 from datetime import date, time
 
+import pyarrow.parquet as pq
 import pytest
 
 from nightporter.jobs import alerting, ingest
 from nightporter.jobs.catch_up import CatchUp
 from nightporter.jobs.logon_store import LogonStore, archive_logons, archived_batch
+from nightporter.jobs.monitor import Monitor, Runs
 from nightporter.jobs.principal_catalog import PrincipalCatalog
 from nightporter.jobs.summaries import LoginSummary
 from nightporter.sources.schemas import INPUT_SCHEMAS, SchemaMismatch
@@ -30,33 +32,44 @@ def files_of(paths):
     return [data_files(path) for path in paths]
 
 
+def monitor_at(detection, path):
+    return Monitor(detection, path, f"{path}-progress")
+
+
+def run_at(detection, time, paths):
+    return alerting.scheduled_run(detection, time, paths[0], monitor_at(detection, paths[1]))
+
+
 def seeded_store(detection, path):
     store = LogonStore(detection.inputs.spark, path)
     store.table.append(detection.inputs.read("logon_records"))
     return store
 
 
-@pytest.mark.parametrize("writes", [1, 2])
+@pytest.mark.parametrize("writes", [1, 2, 3, 4])
 def test_a_run_replaces_its_instances_rows_and_alerts_once(fleet, paths, writes):
     log = [record(at(clock)) for clock in ("08:58:59", "08:59:00", "09:03:59.9", "09:04:00")]
     detection = fleet(audit_log=log, logon_records=STORED)
     store = seeded_store(detection, paths[0])
+    seeded = data_files(paths[0])
     with stopped_after_write(writes):
-        alerting.scheduled_run(detection, at("09:04"), *paths)
+        run_at(detection, at("09:04"), paths)
 
-    alerts = alerting.scheduled_run(detection, at("09:04"), *paths)
+    alerts = run_at(detection, at("09:04"), paths)
 
     assert rows_of(alerts, "login", "event_timestamp") == bag([("ANN", at("08:59"))])
     assert rows_of(store.table.read(), "login", "batch_time") == bag(
         [("ANN", at("08:59"))] * 2 + [("QUIET", at("07:55")), ("QUIET", at("07:59"))]
     )
+    (untouched,) = seeded & data_files(paths[0])
+    assert set(pq.read_table(f"{paths[0]}/{untouched}")["instance"].to_pylist()) == {"DB2"}
 
 
 def test_a_run_without_logins_writes_and_purges_nothing(fleet, paths):
     detection = fleet(audit_log=[record(at("08:00"))], logon_records=STORED)
     seeded_store(detection, paths[0])
     before = files_of(paths)
-    assert alerting.scheduled_run(detection, at("09:04"), *paths).isEmpty()
+    assert run_at(detection, at("09:04"), paths).isEmpty()
     assert files_of(paths) == before
 
 
@@ -64,7 +77,7 @@ def test_a_run_with_a_wrong_input_fails_before_it_writes(fleet, paths, tmp_path)
     detection = fleet(audit_log=[record(at("09:00"))])
     inputs = detection.inputs.relocated(known_admins=f"{tmp_path}/input/attendance.parquet")
     with pytest.raises(SchemaMismatch):
-        alerting.scheduled_run(replace(detection, inputs=inputs), at("09:04"), *paths)
+        run_at(replace(detection, inputs=inputs), at("09:04"), paths)
     assert files_of(paths) == [set(), set()]
 
 
@@ -108,22 +121,40 @@ def test_archiving_and_replaying_again_doubles_nothing(fleet, paths):
     assert alerts.read().count() == 2
 
 
-@pytest.mark.parametrize("writes", [1, 2])
+@pytest.mark.parametrize("writes", [1, 2, 3])
 def test_catching_up_keeps_identical_alerts_and_other_modules_rows(fleet, paths, writes):
     detection = fleet(audit_log=[record(at("09:03:30")), record(at("11:00"))])
     foreign = [("db1", "Backups", None, None, None, None)] * 2
     write_table(f"{paths[0]}/part-backups.parquet", "monitor_events", foreign)
     with stopped_after_write(writes):
-        CatchUp(detection, *paths).run(until=at("09:07"))
+        CatchUp(detection, Monitor(detection, *paths)).run(until=at("09:07"))
 
-    job = CatchUp(detection, *paths)
-    assert job.run().first == at("09:04" if writes == 1 else "09:08")
+    job = CatchUp(detection, Monitor(detection, *paths))
+    assert job.run() == [Runs(at("09:04" if writes == 1 else "09:08"), at("11:04"))]
 
-    assert rows_of(job.events.read(), "module_name", "event_timestamp") == bag(
+    assert rows_of(job.monitor.events.read(), "module_name", "event_timestamp") == bag(
         [("Backups", None), ("AdminLogins", at("09:03:30"))] * 2 + [("AdminLogins", at("11:00"))]
     )
     assert "part-backups.parquet" in data_files(paths[0])
-    assert job.run() is None
+    assert job.run() == []
+
+
+def test_a_catch_up_fills_in_around_scheduled_runs_and_nothing_is_reported_twice(fleet, paths):
+    detection = fleet(audit_log=[record(at(f"09:{minute:02}")) for minute in (1, 5, 9, 17)])
+    for clock in ("09:08", "09:16"):
+        run_at(detection, at(clock), paths)
+    monitor = monitor_at(detection, paths[1])
+    missed = [Runs(at(clock), at(clock)) for clock in ("09:04", "09:12", "09:20")]
+    assert CatchUp(detection, monitor).run() == missed
+
+    before = files_of(paths)
+    assert run_at(fleet(audit_log=[record(at("09:13"))]), at("09:16"), paths).isEmpty()
+    with pytest.raises(RuntimeError, match="another job"):
+        monitor.report(None, missed, "catch_up")
+    with pytest.raises(ValueError, match="no run at"):
+        run_at(detection, at("09:30"), paths)
+    assert files_of(paths) == before
+    assert rows_of(monitor.alerts(), "done_by") == bag([("scheduled",)] + [("catch_up",)] * 3)
 
 
 def test_ingesting_overlapping_loads_writes_each_record_once(spark, fleet, paths):
@@ -168,11 +199,15 @@ def test_a_late_change_neither_overwrites_nor_revives(spark, paths):
     with stopped_after_write(1):
         catalog.apply(newer)
     catalog.apply(newer)
+    before = data_files(paths[0])
     older = [(number, at("10:00"), "ALTER", "db1", number, "older", "U", 1) for number in (1, 2, 4)]
     catalog.apply(changes(*older))
     assert rows_of(catalog.read(), "principal_id", "principal_name", "is_sysadmin") == bag(
         [(2, "newer", None), (3, "start", 0), (4, "older", 1)]
     )
+    assert before < data_files(paths[0])
+    with pytest.raises(ValueError, match="not kept by bucket_of_7"):
+        PrincipalCatalog(spark, paths[0], buckets=7)
 
 
 def test_a_late_record_corrects_its_day_once_and_leaves_other_days_alone(fleet, paths):

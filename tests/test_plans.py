@@ -1,13 +1,21 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from nightporter import Detection
-from nightporter.functions.clock import SECONDS_PER_DAY, from_seconds
+from nightporter.functions.clock import SECONDS_PER_DAY, from_seconds, moment
+from nightporter.operators.attendance import with_presence
 from nightporter.operators.joins import skew_join
+from nightporter.operators.sessions import SOURCE
+from nightporter.operators.throttle import throttle
 from nightporter.operators.timeline import Timeline
 from nightporter.queries import reports
+from nightporter.sources.schemas import no_rows
+from nightporter.streaming.alerts import SMS_STATE
+from tests.support import at, bag, rows_of
 
 
 @pytest.fixture
@@ -84,3 +92,26 @@ def test_ordering_a_hot_key_is_spread_over_tasks(large):
     rows = rows.withColumn("at", from_seconds(F.pmod("payload", F.lit(SECONDS_PER_DAY))))
     ordered = Timeline(["key"], "at").with_previous(rows, "payload")
     assert largest_share(ordered.select("previous.payload")) < 1 / 10
+
+
+def test_keys_of_different_types_still_meet(large):
+    rows = large.range(5).selectExpr("CAST(id AS INT) key")
+    assert skew_join(rows, large.range(5).toDF("key"), ["key"]).count() == 5
+
+
+def test_sessions_without_a_person_do_not_share_a_task(large):
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    rows, _ = hot_rows_and_lookup(large)
+    times = dict.fromkeys(["start_ts", "finish_ts"], moment(at("09:00")))
+    sessions = rows.withColumns(times | {"personnel_id": F.nullif("key", F.lit(0))})
+    presences = large.range(9).selectExpr("id personnel_id", "'1403/12/20' jalali_date")
+    assert largest_share(with_presence(sessions, presences)) < 1 / 10
+
+
+def test_the_throttle_takes_two_years_of_one_sources_runs_in_its_stride(spark):
+    runs, source = 260_000, {name: F.lit("A") for name in SOURCE}
+    alerts = spark.range(runs).withColumns(source | {"run_time": from_seconds(F.col("id") * 240)})
+    decided = throttle(alerts, no_rows(spark, SMS_STATE.columns), timedelta(minutes=50))
+    assert rows_of(decided.groupBy("is_sms", "held_back").count()) == bag(
+        [(1, 0, 1), (1, 12, runs // 13 - 1), (0, 0, runs - runs // 13)]
+    )

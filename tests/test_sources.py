@@ -1,6 +1,6 @@
 """Reading inputs with their declared schemas, and writing tables that survive a stop."""
 
-import shutil
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from nightporter import Inputs, Source
 from nightporter.sources import scratch
+from nightporter.sources.folders import Folder
+from nightporter.sources.formats import WRITE_OPTIONS
+from nightporter.sources.journal import Journal
 from nightporter.sources.schemas import INPUT_SCHEMAS, SchemaMismatch
 from nightporter.sources.tables import Layout, Partitioning, Table
-from tests.stops import stopped_after_write
-from tests.support import at, bag, data_files, frame, record, rows_of, write_table
+from tests.support import at, bag, data_files, frame, record, rows_of, rows_scanned, write_table
 
 NOTES = Layout({"written": "date", "note": "string"}, Partitioning.by_day("day", "written"))
 FIRST, SECOND, THIRD = (date(2025, 3, day) for day in (1, 2, 3))
@@ -40,9 +42,12 @@ def test_a_table_that_changes_its_schema_is_refused(spark, tmp_path, columns, co
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
 def test_other_formats_read_back_the_same_rows(spark, tmp_path, file_format):
-    rows, path = [record(at("09:00:00.125"), login='corp\\"é,x')], str(tmp_path / "log")
+    chance, path = random.Random(0), str(tmp_path / "log")
+    texts = ["".join(chance.choices('a \t,"\'\\\r\n#é', k=n % 5)) for n in range(3000)]
+    rows = [record(at("09:00:00.123456"), text=text) for text in [*texts, None, "x" * 40_000]]
+    rows += [record(at("02:30", day=9), record_id=2**63 - 1, provider=text) for text in texts]
     log = frame(spark, rows, **INPUT_SCHEMAS["audit_log"])
-    log.write.format(file_format).option("header", True).save(path)
+    log.write.save(path, file_format, **WRITE_OPTIONS.get(file_format, {}))
     assert rows_of(Inputs(spark, audit_log=Source(path, file_format)).audit_log()) == bag(rows)
 
 
@@ -65,7 +70,7 @@ def test_a_bounded_read_opens_only_the_folders_of_its_days(spark, tmp_path):
     write_table(tmp_path / "log_date=2025-03-10" / "a.parquet", "audit_log", rows)
     (tmp_path / "log_date=2025-03-11").mkdir()
     (tmp_path / "log_date=2025-03-11" / "b.parquet").write_text("made up, and fails if it is read")
-    log = Inputs(spark, audit_log=str(tmp_path)).audit_log(at("09:00"), at("09:05"))
+    log = Inputs(spark, audit_log=str(tmp_path)).audit_log([(at("09:00"), at("09:05"))])
     assert rows_of(log) == bag(rows[1:3])
 
 
@@ -106,11 +111,18 @@ def test_replacing_empties_listed_partitions_and_spares_the_others(spark, table,
     assert spared <= data_files(tmp_path)
 
 
+def test_a_replacement_reads_and_writes_its_rows_once(spark, table, notes):
+    table.replace(notes(*[(FIRST, "a")] * 100, (SECOND, "b")))
+    with rows_scanned(spark) as scanned:
+        table.replace(table.read([str(FIRST)]).withColumn("note", F.upper("note")))
+    assert sum(scanned) == 100
+
+
 def test_a_replacement_that_lost_a_partition_is_finished_later(spark, table, notes, tmp_path):
-    table.replace(notes((FIRST, "a"), (SECOND, "b"), (THIRD, "c")))
-    with stopped_after_write(1):
-        table.replace(table.read([str(FIRST), str(SECOND)]).withColumn("note", F.upper("note")))
-    shutil.rmtree(tmp_path / f"day={SECOND}")
+    # What a kill leaves: one partition moved in, and the next one deleted but still staged.
+    table.replace(notes((FIRST, "A"), (THIRD, "c")))
+    staged = notes((SECOND, "B")).withColumn("day", F.col("written"))
+    staged.write.partitionBy("day").parquet(f"{tmp_path}/.spark-staging-killed")
     expected = bag([(FIRST, "A"), (SECOND, "B"), (THIRD, "c")])
     assert rows_of(table.read()) == expected
 
@@ -126,6 +138,16 @@ def test_a_folder_with_another_layout_is_not_mistaken_for_an_empty_table(spark,
             Table(spark, str(path), NOTES)
 
 
+def test_a_journal_finds_its_last_entry_and_refuses_to_overrule_a_newer_one(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for number in range(10):
+        stale, journal = Journal(folder), Journal(folder)
+        assert journal.last() == ({"number": number - 1} if number else {})
+        journal.add(number=number)
+    with pytest.raises(FileExistsError):
+        stale.add(number=0)
+
+
 def test_intermediate_results_lie_in_the_configured_shared_folder(spark):
     with scratch.temporary_results(spark):
         (file,) = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()

@@ -3,19 +3,22 @@
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from itertools import count
+from pathlib import Path
 
 import pytest
 
-from nightporter import Detection, Settings
+from nightporter import Detection, Settings, Source
+from nightporter.jobs.catch_up import CatchUp
 from nightporter.streaming.alerts import LiveDetection, SmsThrottle
 from nightporter.streaming.attendance import LivePresence, UnbadgedLogins
 from nightporter.streaming.connections import AdminConnections
 from nightporter.streaming.logins import ActivitySessions, CandidateLogins, NewClients
 from nightporter.streaming.replay import replay
+from nightporter.streaming.run_job import FeedOutOfOrder
 from nightporter.streaming.sprays import FailedLoginSprays
 from tests.odd_fleet import odd_fleet
 from tests.stops import stopped_after_write
-from tests.support import at, bag, record, rows_of, specified, write_fleet, write_table
+from tests.support import at, bag, data_files, record, rows_of, specified, write_fleet, write_table
 
 JOBS = {
     "stream_admin_login_alerts": LiveDetection,
@@ -31,13 +34,17 @@ JOBS = {
 
 
 def stuttering(job_type):
-    """The job as it runs if it is stopped just before committing each micro-batch."""
+    """The job as it runs if it is stopped just before committing each piece of work."""
 
     class Stuttering(job_type):
         def apply(self, batch, batch_id):
             super().apply(batch, batch_id)
             super().apply(batch, batch_id)
 
+        def release(self, events, runs):
+            super().release(events, runs)
+            super().release(events, runs)
+
     return Stuttering
 
 
@@ -66,10 +73,11 @@ class Feed:
     def __init__(self, fleet, folder):
         self.fleet, self.folder, self.numbers = fleet, folder, count()
 
-    def job(self, job_type, settings=Settings(), **tables):
-        inboxes = {name: self.folder / name for name in job_type.feeds}
-        for inbox in inboxes.values():
-            inbox.mkdir()
+    def job(self, job_type, settings=Settings(), options=(), **tables):
+        inboxes = {}
+        for name in job_type.feeds:
+            (self.folder / name).mkdir()
+            inboxes[name] = Source(f"{self.folder}/{name}", options=dict(options))
         detection = self.fleet(**tables)
         inputs = detection.inputs.relocated(**inboxes)
         return job_type(replace(detection, inputs=inputs, settings=settings), f"{self.folder}/job")
@@ -87,37 +95,94 @@ def feed(fleet, tmp_path):
 
 def test_the_live_detection_releases_finished_runs_and_follows_its_lists(feed, fleet):
     job = feed.job(LiveDetection)
-    query = job.start(processingTime="0 seconds")
 
     def alerts_after(*rows):
         if rows:
             feed.deliver(*rows)
-        query.processAllAvailable()
+        job.catch_up()
         return sorted(rows_of(job.result(), "run_time", "login").elements())
 
-    try:
-        ahead = record(at("09:30"), login="ahead", delay=-1700)
-        assert alerts_after(record(at("09:01")), ahead, record(at("09:04"), provider="other")) == []
+    ahead = record(at("09:30"), login="ahead", delay=-1700)
+    assert alerts_after(record(at("09:01")), ahead, record(at("09:04"), provider="other")) == []
 
-        first = [(at("09:04"), "ANN"), (at("09:04"), "JUST")]
-        just_in_time = record(at("09:02"), login="just", delay=120)
-        assert alerts_after(just_in_time, record(at("09:05"), provider="other")) == first
+    first = [(at("09:04"), "ANN"), (at("09:04"), "JUST")]
+    just_in_time = record(at("09:02"), login="just", delay=120)
+    assert alerts_after(just_in_time, record(at("09:05"), provider="other")) == first
 
-        fleet(known_admins=[("ann", 1, "%")], server_principals=[("db1", 1, "bob", "U", 0)])
-        too_late = record(at("09:02"), login="lost", delay=200)
-        now_known = [record(at("09:06"), login=login) for login in ("ann", "bob")]
-        assert alerts_after(too_late, *now_known) == first
+    fleet(known_admins=[("ann", 1, "%")], server_principals=[("db1", 1, "bob", "U", 0)])
+    too_late = record(at("09:02"), login="lost", delay=200)
+    now_known = [record(at("09:06"), login=login) for login in ("ann", "bob")]
+    assert alerts_after(too_late, *now_known) == first
 
-        job.tick(at("10:00"))
-        assert alerts_after() == [*first, (at("09:32"), "AHEAD")]
-        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 0
-    finally:
-        query.stop()
+    job.tick(at("10:00"))
+    assert alerts_after() == [*first, (at("09:32"), "AHEAD")]
+    assert not Path(job.folder, "checkpoint", "state").exists()
     assert rows_of(job.logon_store().table.read(), "batch_time", "login") == bag(
         [(at("09:27"), "AHEAD")]
     )
 
 
+def test_a_backlog_in_any_order_is_split_into_bounded_micro_batches(feed):
+    job = feed.job(LiveDetection, options={"maxBytesPerTrigger": "1"})
+    for clock in ("11:01", "09:01", "10:01"):
+        feed.deliver(record(at(clock)))
+    job.catch_up()
+    assert len(list(Path(job.folder, "checkpoint", "commits").glob("[0-9]"))) == 3
+    assert rows_of(job.result(), "run_time") == bag([(at("09:04"),), (at("10:04"),)])
+
+
+def test_a_timestamp_far_ahead_loses_no_alert_silently(spark, feed):
+    job = feed.job(LiveDetection)
+    feed.deliver(record(at("09:01")), record(at("09:01"), provider="other", delay=365 * 86_400))
+    job.catch_up()
+    feed.deliver(record(at("09:02"), login="cut_off"), record(at("09:30"), login="later"))
+    with pytest.raises(FeedOutOfOrder, match="09:04"):
+        job.catch_up()
+    feed.deliver(record(at("09:31"), login="later"), record(at("09:33"), provider="other"))
+    job.catch_up()
+    assert rows_of(job.result(), "login") == bag([("ANN",), ("LATER",)])
+    assert rows_of(spark.read.parquet(f"{job.folder}/quarantine"), "login") == bag([("CUT_OFF",)])
+
+
+@pytest.mark.parametrize(("writes", "done_by", "logins"), [(2, "catch_up", 2), (3, "live", 1)])
+def test_a_stopped_live_run_is_reported_once_if_a_catch_up_comes_next(feed, writes, done_by, logins):
+    job = feed.job(LiveDetection)
+    feed.deliver(record(at("09:01")), record(at("09:02"), delay=600))
+    with stopped_after_write(writes):
+        job.catch_up()
+    CatchUp(job.detection, job.monitor).run()
+    job.catch_up()
+    ((who, description),) = rows_of(job.monitor.alerts(), "done_by", "description").elements()
+    assert who == done_by and description.endswith(f"for {logins} times.")
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table"),
+    [(ActivitySessions, "sessions"), (AdminConnections, "connections"), (UnbadgedLogins, "findings")],
+)
+def test_a_very_late_record_counts_and_rewrites_only_its_own_hour(feed, job_type, table):
+    job = feed.job(job_type, known_admins=[("ann", 1, "%")])
+    times = [at("08:30"), at("09:10"), at("10:30"), at("09:00", day=11)]
+    feed.deliver(*[record(time, connection="c") for time in times])
+    job.catch_up()
+    before = data_files(f"{job.folder}/{table}")
+    feed.deliver(record(at("09:40"), connection="c", delay=40 * 3600))
+    job.catch_up()
+    (rewritten,) = before - data_files(f"{job.folder}/{table}")
+    assert "=2025-03-10-09/" in rewritten and job.result().count() == 5
+
+
+def test_known_clients_are_recognised_without_reading_the_history(feed):
+    job = feed.job(NewClients)
+    feed.deliver(record(at("09:00")))
+    job.catch_up()
+    for name in data_files(f"{job.folder}/first_sightings"):
+        Path(job.folder, "first_sightings", name).write_text("made up, and fails if it is read")
+    feed.deliver(record(at("10:00")), record(at("10:00"), login="bob"))
+    job.catch_up()
+    assert len(data_files(f"{job.folder}/first_sightings")) == 2
+
+
 def test_runs_held_over_a_restart_are_released_without_a_further_login(feed):
     job = feed.job(LiveDetection)
     feed.deliver(record(at("09:01")), record(at("09:30"), delay=-1700))
