@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightporter.operators import alert_reports
+from nightporter.jobs.evidence import write_evidence
+from nightporter.models.features import labels
+from nightporter.operators import alert_quality, alert_reports, alerts, events, sessions
 from nightporter.plans.detection import Detection
+from nightporter.sources.scratch import materialize, scratch_path
 
 
 def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +37,34 @@ def alert_followup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def off_hours_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per administrator and month, the sessions outside clocked hours or without attendance."""
     return alert_reports.off_hours_by_person(Detection.over(spark, data_dir).daily_verdicts())
+
+
+def alert_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instance, how soon a run could alert on a suspicious login, and how many none reports."""
+    detection = Detection.over(spark, data_dir)
+    logins = materialize(detection.distinct_candidates("collected_at"))
+
+    def first_alerts(in_runs: DataFrame) -> DataFrame:
+        found = detection.alerts_on(sessions.sessions(in_runs, "run_time"))
+        return alert_quality.first_alerts(in_runs, found)
+
+    return alert_quality.delays(
+        first_alerts(sessions.assign_runs(logins, detection.settings)),
+        first_alerts(sessions.assign_live_runs(logins, detection.settings)),
+    )
+
+
+def alert_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules raise false alarms, and which rule or filter lets confirmed threats pass."""
+    detection = Detection.over(spark, data_dir)
+    read, parsed = detection.inputs.read, materialize(sessions.daily_sessions(detection.logins()))
+    candidates = detection.possible_admins(parsed)
+    verdicts = alerts.verdicts(candidates, read("known_admins"), detection.presence())
+    is_service = events.is_service_login(detection.settings.service_logins)
+    return alert_quality.rule_quality(parsed, verdicts, labels(read("session_reviews")), is_service)
+
+
+def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each suspicious session's logins, the failures around them, and what their connections did."""
+    evidence = write_evidence(Detection.over(spark, data_dir), scratch_path(spark))
+    return evidence.read().drop("message")
