@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 
 from nightporter.jobs import alerting, ingest, summaries
 from nightporter.jobs.catch_up import CatchUp
+from nightporter.jobs.evidence import write_evidence
+from nightporter.jobs.landing import LandedLog
 from nightporter.jobs.logon_store import LogonStore, archive_logons
+from nightporter.jobs.monitor import Monitor
 from nightporter.jobs.principal_catalog import PrincipalCatalog, write_history
 from nightporter.models.anomalies import anomaly_scores
 from nightporter.models.rhythms import cluster_logins
@@ -18,7 +21,8 @@ from nightporter.plans.detection import Detection
 from nightporter.queries.index import all_queries
 from nightporter.session import build_session
 from nightporter.settings import DEFAULTS, END_OF_DAY, Schedule, Settings
-from nightporter.sources.inputs import Inputs
+from nightporter.sources.inputs import Inputs, Source
+from nightporter.sources.tables import DEFAULT_BUCKETS
 from nightporter.streaming.alerts import LiveDetection, SmsThrottle
 from nightporter.streaming.attendance import LivePresence, UnbadgedLogins
 from nightporter.streaming.connections import AdminConnections
@@ -39,32 +43,45 @@ _STREAMS = {
     "unbadged": UnbadgedLogins,
 }
 _OPTIONS = ("strip_carriage_returns", "count_once", "alert_on_absence")
+_FILE_FORMATS = ("parquet", "orc", "csv", "json")
 
 
 def _run(detection: Detection, args: Arguments) -> None:
     """Perform one scheduled run, by default the one that is due now."""
     run_time = args.at or detection.settings.schedule.last_run_until(datetime.now())
-    alerting.scheduled_run(detection, run_time, args.store, args.alerts)
+    monitor = Monitor(detection, args.events, args.progress)
+    alerting.scheduled_run(detection, run_time, args.store, monitor)
 
 
 def _replay(detection: Detection, args: Arguments) -> None:
     """Write the alerts of every scheduled run over the whole log."""
-    alerting.replay_schedule(detection, args.alerts)
+    alerting.replay_schedule(detection, args.alerts, args.alerts_format)
 
 
 def _daily(detection: Detection, args: Arguments) -> None:
     """Write or rewrite the daily report of one day, or of all."""
-    alerting.daily_report(detection, args.alerts, args.day)
+    alerting.daily_report(detection, args.alerts, args.day, args.alerts_format)
 
 
 def _analyze(detection: Detection, args: Arguments) -> None:
     """Append the alerts on whatever logon_records holds."""
-    alerting.analyze_store(detection, args.alerts, args.now or END_OF_DAY)
+    alerting.analyze_store(detection, args.alerts, args.now or END_OF_DAY, args.alerts_format)
 
 
 def _catch_up(detection: Detection, args: Arguments) -> None:
-    """Perform the outstanding runs into the shared monitoring table."""
-    CatchUp(detection, args.events, args.progress).run(args.until or datetime.now())
+    """Perform the runs that no other job has finished."""
+    monitor = Monitor(detection, args.events, args.progress)
+    CatchUp(detection, monitor).run(args.until or datetime.now())
+
+
+def _land(detection: Detection, args: Arguments) -> None:
+    """Add deliveries of the raw log to a table kept by date and hour."""
+    LandedLog(detection.inputs.spark, args.landed).land(detection.log())
+
+
+def _evidence(detection: Detection, args: Arguments) -> None:
+    """Write the raw records behind every suspicious daily session."""
+    write_evidence(detection, args.evidence)
 
 
 def _roster(detection: Detection, args: Arguments) -> None:
@@ -94,7 +111,7 @@ def _ingest_attendance(detection: Detection, args: Arguments) -> None:
 
 def _catalog(detection: Detection, args: Arguments) -> None:
     """Merge the changes of principals into the central catalog, and rebuild its history."""
-    catalog = PrincipalCatalog(detection.inputs.spark, args.catalog)
+    catalog = PrincipalCatalog(detection.inputs.spark, args.catalog, args.buckets)
     catalog.load(detection.inputs.read("server_principals"))
     catalog.apply(detection.inputs.read("principal_changes"))
     write_history(detection.inputs, args.history)
@@ -123,7 +140,12 @@ def _learn(detection: Detection, args: Arguments) -> None:
 
 def _stream(detection: Detection, args: Arguments) -> None:
     """Follow the feeds with a streaming job."""
-    job = _STREAMS[args.job](detection, args.folder)
+    if not (args.events or args.progress):
+        job = _STREAMS[args.job](detection, args.folder)
+    elif args.events and args.progress and args.job == "alerts":
+        job = LiveDetection(detection, args.folder, Monitor(detection, args.events, args.progress))
+    else:
+        raise SystemExit("--events and --progress go together, and only with the job alerts")
     if args.once:
         job.catch_up()
     else:
@@ -153,6 +175,9 @@ def _job_options() -> argparse.ArgumentParser:
     add("--local", type=int, metavar="CORES", help="run on this machine")
     add("--data", metavar="FOLDER", help="holds the input tables as NAME.parquet")
     add("--table", action="append", default=[], metavar="NAME=PATH", help="an input kept elsewhere")
+    add("--format", action="append", default=[], metavar="NAME=FORMAT", help="if not Parquet")
+    add("--option", action="append", default=[], metavar="NAME.KEY=VALUE", help="for its reader")
+    add("--ingested-logins", metavar="PATH", help="take the logins from what ingest-log wrote")
     add("--provider", default=DEFAULTS.provider)
     add("--service-logins", default=DEFAULTS.service_logins, metavar="LOGIN,...")
     add("--domain", default=DEFAULTS.domain)
@@ -173,26 +198,33 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(perform=lambda args: perform(_detection(args), args))
         for output in outputs:
             command.add_argument(f"--{output}", required=True, metavar="PATH")
+        if "alerts" in outputs:
+            command.add_argument("--alerts-format", choices=_FILE_FORMATS, default="parquet")
         for option, kind in times.items():
             command.add_argument(f"--{option}", type=kind.fromisoformat, metavar=kind.__name__)
         return command
 
-    job("run", _run, "store", "alerts", at=datetime)
+    job("run", _run, "store", "events", "progress", at=datetime)
     job("replay", _replay, "alerts")
     job("daily", _daily, "alerts", day=date)
     job("analyze", _analyze, "alerts", now=time)
     job("catch-up", _catch_up, "events", "progress", until=datetime)
+    job("land", _land, "landed")
+    job("evidence", _evidence, "evidence")
     job("roster", _roster, "roster")
     job("archive", _archive, "store")
     job("purge", _purge, "store")
     job("ingest-log", _ingest_log, "logins", "quarantine")
     job("ingest-attendance", _ingest_attendance, "punches", "quarantine")
-    job("catalog", _catalog, "catalog", "history")
+    catalog = job("catalog", _catalog, "catalog", "history")
+    catalog.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS)
     job("summarize", _summarize, "summary", "progress", day=date)
     job("sketch", _sketch, "sketches")
     job("learn", _learn, "models", day=date)
     stream = job("stream", _stream, "folder")
     stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--events", metavar="PATH", help="the shared monitoring table")
+    stream.add_argument("--progress", metavar="PATH", help="the shared record of finished runs")
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     stream.add_argument(
         "--patience",
@@ -214,8 +246,23 @@ def _session(args: Arguments) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(args.local)
 
 
+def _sources(args: Arguments) -> dict[str, Source]:
+    """The inputs with a place, format or option of their own. Files default to NAME.FORMAT."""
+    paths, formats, options = (
+        dict(pair.split("=", 1) for pair in pairs) for pairs in (args.table, args.format, args.option)
+    )
+
+    def source(name: str) -> Source:
+        kind, prefix = formats.get(name, "parquet"), f"{name}."
+        usual_path = f"{args.data}/{name}.{kind}" if kind in _FILE_FORMATS else None
+        own = {key.removeprefix(prefix): v for key, v in options.items() if key.startswith(prefix)}
+        return Source(paths.get(name, usual_path), kind, own)
+
+    names = {*paths, *formats, *(key.partition(".")[0] for key in options)}
+    return {name: source(name) for name in names}
+
+
 def _detection(args: Arguments) -> Detection:
-    locations = dict(table.split("=", 1) for table in args.table)
     settings = Settings(
         provider=args.provider,
         service_logins=args.service_logins,
@@ -224,7 +271,8 @@ def _detection(args: Arguments) -> Detection:
         schedule=Schedule(args.interval, args.lookback),
         **{option: getattr(args, option) for option in _OPTIONS},
     )
-    return Detection(Inputs(_session(args), args.data, **locations), settings)
+    inputs = Inputs(_session(args), args.data, **_sources(args))
+    return Detection(inputs, settings, ingested_logins=args.ingested_logins)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

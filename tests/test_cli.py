@@ -16,13 +16,15 @@ TABLES = {
 @pytest.mark.parametrize(
     ("command", "rows"),
     [
-        ("run --at 2025-03-10T09:04 --store {other} --alerts {out}", 1),
+        ("run --at 2025-03-10T09:04 --store {other} --events {out} --progress {other}2", 1),
         ("replay --alerts {out}", 2),
         ("replay --alerts {out} --count-once", 1),
         ("replay --alerts {out} --interval 2 --lookback 6", 3),
         ("daily --day 2025-03-10 --alerts {out}", 1),
         ("analyze --now 12:00 --alerts {out}", 1),
         ("catch-up --until 2025-03-10T09:05 --events {out} --progress {other}", 1),
+        ("land --landed {out}", 1),
+        ("evidence --evidence {out}", 1),
         ("roster --domain x.example --port 50 --roster {out}", 1),
         ("archive --store {out}", 2),
         ("ingest-log --logins {out} --quarantine {other}", 1),
@@ -47,6 +49,16 @@ def test_a_stream_reads_a_table_from_its_own_folder(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/job/logins"), "login") == bag([("ANN",)])
 
 
+def test_inputs_and_alerts_may_be_text_and_delivering_again_doubles_nothing(spark, tmp_path):
+    data = write_fleet(tmp_path / "input", **TABLES)
+    (tmp_path / "list.csv").write_text("login;personnel_id;client_pattern\nann;;%\nann;;ws1\n")
+    options = f"--data {data} --table known_admins={tmp_path}/list.csv --format known_admins=csv"
+    options += f" --option known_admins.sep=; --alerts {tmp_path}/out --alerts-format json"
+    for _ in range(2):
+        main(["daily", *options.split()])
+    assert spark.read.json(f"{tmp_path}/out").count() == 2
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["query"])
     assert "One login appearing from two different clients" in capsys.readouterr().out
