@@ -50,6 +50,18 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have the block's queries free their shuffle files as they end, not at garbage collection."""
+    option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(option, before)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, and read them back without their lineage.
 
