@@ -16,12 +16,14 @@ from nightporter.functions.clock import SECONDS_PER_DAY, to_seconds
 from nightporter.functions.columns import ColumnOrName, as_column, quotient
 from nightporter.operators.joins import shuffle_width
 
-_LONGEST_SLICE_SECONDS = 300
+# Lower this for a log in which one key's rows come in bursts of a few minutes.
+LONGEST_SLICE_OPTION = "spark.nightporter.timeline.longestSliceSeconds"
 
 
 def _slice_seconds(rows: DataFrame) -> int:
     """The wider the cluster, the shorter: one day of one key should be able to fill every task."""
-    return max(1, min(_LONGEST_SLICE_SECONDS, SECONDS_PER_DAY // shuffle_width(rows)))
+    longest = int(rows.sparkSession.conf.get(LONGEST_SLICE_OPTION, "300"))
+    return max(1, min(longest, SECONDS_PER_DAY // shuffle_width(rows)))
 
 
 @dataclass(frozen=True)

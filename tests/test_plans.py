@@ -11,7 +11,7 @@ from nightporter.operators.attendance import with_presence
 from nightporter.operators.joins import skew_join
 from nightporter.operators.sessions import SOURCE
 from nightporter.operators.throttle import throttle
-from nightporter.operators.timeline import Timeline
+from nightporter.operators.timeline import LONGEST_SLICE_OPTION, Timeline
 from nightporter.queries import reports
 from nightporter.sources.schemas import no_rows
 from nightporter.streaming.alerts import SMS_STATE
@@ -87,9 +87,11 @@ def test_consecutive_joins_on_one_key_are_both_split(large):
     assert largest_share(joined) < 1 / 10
 
 
-def test_ordering_a_hot_key_is_spread_over_tasks(large):
+@pytest.mark.parametrize(("burst", "longest_slice"), [(SECONDS_PER_DAY, 300), (240, 1)])
+def test_ordering_a_hot_key_is_spread_over_tasks(large, burst, longest_slice):
+    large.conf.set(LONGEST_SLICE_OPTION, longest_slice)
     rows, _ = hot_rows_and_lookup(large)
-    rows = rows.withColumn("at", from_seconds(F.pmod("payload", F.lit(SECONDS_PER_DAY))))
+    rows = rows.withColumn("at", from_seconds(F.pmod("payload", F.lit(burst))))
     ordered = Timeline(["key"], "at").with_previous(rows, "payload")
     assert largest_share(ordered.select("previous.payload")) < 1 / 10
 
