@@ -53,7 +53,7 @@ def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out documents until the domains have their weights, at the same total size."""
+    """Repeat and thin out documents until the domains have their weights, at equal size."""
     mixture = Mixture.fit(docs, queries.domain_classifier(spark, sf_dir), queries.DOMAIN_WEIGHTS)
     return mixture.sample(docs).drop("posterior", "copies")
 
