@@ -249,7 +249,8 @@ def _session(args: Arguments) -> SparkSession:
 def _sources(args: Arguments) -> dict[str, Source]:
     """The inputs with a place, format or option of their own. Files default to NAME.FORMAT."""
     paths, formats, options = (
-        dict(pair.split("=", 1) for pair in pairs) for pairs in (args.table, args.format, args.option)
+        dict(pair.split("=", 1) for pair in pairs)
+        for pairs in (args.table, args.format, args.option)
     )
 
     def source(name: str) -> Source:

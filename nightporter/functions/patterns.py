@@ -81,7 +81,8 @@ def choices(pattern: ColumnOrName) -> Column:
     def members(item: Column) -> Column:
         low, high = F.ascii(item), F.ascii(F.substring(item, -1, 1))
         spelled = F.transform(F.sequence(low, high), lambda code: F.char(code))
-        return F.when(low == high, F.array(F.left(item, F.lit(1)))).when(high.between(low, 127), spelled)
+        single = F.array(F.substring(item, 1, 1))
+        return F.when(low == high, single).when(high.between(low, 127), spelled)
 
     def allowed(token: Column) -> Column:
         unlisted = F.array().cast("array<string>")
@@ -101,8 +102,8 @@ def matcher(pattern: ColumnOrName) -> Column:
     """The pattern prepared for :func:`covers`.
 
     Spark compiles a regular expression from a column anew for every test. Most patterns need none:
-    they are plain text, or plain ``prefix%suffix`` or ``%infix%``. For the others, the plain text at
-    either end rules out most clients first.
+    they are plain text, or plain ``prefix%suffix`` or ``%infix%``. For the others, the plain text
+    at either end rules out most clients first.
     """
     pattern, plain = as_column(pattern), r"[^%_\[]*+"
     tokens = _tokens(pattern)
@@ -123,7 +124,7 @@ def matcher(pattern: ColumnOrName) -> Column:
 
 @reusable
 def covers(prepared: ColumnOrName, text: ColumnOrName) -> Column:
-    """Whether the pattern of a :func:`matcher` covers the whole text; never true for a broken one."""
+    """Whether the pattern of a :func:`matcher` covers the whole text; a broken one doesn't."""
     parts, text = as_column(prepared), as_column(text)
     surplus = F.length(text) - parts["least_length"]
     has_length = (surplus == 0) | (surplus > 0) & parts["may_be_longer"]

@@ -41,7 +41,9 @@ def scheduled_run(
     return monitor.alerts(Runs(run_time, run_time))
 
 
-def _store_and_judge(detection: Detection, run_time: datetime, store: LogonStore) -> DataFrame | None:
+def _store_and_judge(
+    detection: Detection, run_time: datetime, store: LogonStore
+) -> DataFrame | None:
     settings = detection.settings
     if settings.count_once:
         recent = detection.between(run_time - settings.schedule.interval, run_time)

@@ -1,9 +1,9 @@
 """The monitoring table that all modules share, and the record of the runs that are finished.
 
-Scheduled, live and catch-up runs all report here, and a run is reported once. They may see different
-records of the same run, so repeating a stopped write would not do. Instead the alerts are put aside
-first, their runs are *claimed*, and then the files move into the table. Whoever comes next finishes
-the move, and never has to read the shared table.
+Scheduled, live and catch-up runs all report here, and a run is reported once. They may see
+different records of the same run, so repeating a stopped write would not do. Instead the alerts are
+put aside first, their runs are *claimed*, and then the files move into the table. Whoever comes
+next finishes the move, and never has to read the shared table.
 """
 
 from collections.abc import Iterable, Sequence
@@ -61,7 +61,7 @@ class Monitor:
         return [gap for gap in [*gaps, Runs(first, among.last)] if gap.first <= gap.last]
 
     def report(self, alerts: DataFrame | None, runs: Sequence[Runs], done_by: str) -> None:
-        """Finish some unfinished runs, with those of the alerts whose ``run_time`` is among them."""
+        """Finish some unfinished runs, with the alerts whose ``run_time`` is among them."""
         self.write_alerts(alerts, runs, done_by)
         self.record()
 
@@ -73,7 +73,9 @@ class Monitor:
             raise RuntimeError("another job has finished some of these runs meanwhile")
         aside = OwnFolder(self._progress / "outbox")
         if alerts is not None:
-            own = alerts.withColumns({"done_by": F.lit(done_by), "run_second": to_seconds("run_time")})
+            own = alerts.withColumns(
+                {"done_by": F.lit(done_by), "run_second": to_seconds("run_time")}
+            )
             Table(self.events.spark, aside.path, MONITOR_EVENTS).append(own.where(_is_among(runs)))
         journal.add(runs=self._fused([*finished, *runs]), claimed_for=aside.name)
         self._publish(aside)

@@ -44,7 +44,7 @@ def _traits(sessions: DataFrame) -> DataFrame:
 
 
 def learn_baseline(sessions: DataFrame) -> DataFrame:
-    """How many sessions were ``seen`` with each trait and value, and their mean logins: ``usual``."""
+    """How many sessions were ``seen`` with each trait and value, and their ``usual`` logins."""
     per_value = _traits(sessions).groupBy("trait", "value")
     return per_value.agg(F.count("*").alias("seen"), F.avg("login_attempts").alias("usual"))
 

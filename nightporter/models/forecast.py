@@ -22,7 +22,7 @@ _WEEK = 7
 
 
 def _fleet_history(daily: DataFrame, half_life: timedelta) -> pd.DataFrame:
-    """Each ``day`` since the first login, with the ``fleet`` total and a share of the ``weight``."""
+    """Each ``day`` since the first login, with the ``fleet`` total and its ``weight``."""
     totals = dict(daily.where("day < 0").groupBy("day").sum("logins").collect())
     days = np.arange(min(totals, default=-1), 0)
     weights = 0.5 ** (-days / (half_life / timedelta(days=1)))
@@ -68,7 +68,9 @@ def forecast_week(logins: DataFrame, cutoff: date, half_life: timedelta = HALF_L
     daily = materialize(logins.groupBy("instance", day_number).agg(F.count("*").alias("logins")))
     history = _fleet_history(daily, half_life)
     average = float(history.weight @ history.fleet)
-    typical = {weekday: _typical_total(days) for weekday, days in history.groupby(history.day % _WEEK)}
+    typical = {
+        weekday: _typical_total(days) for weekday, days in history.groupby(history.day % _WEEK)
+    }
     swings = [typical.get(weekday, average) - average for weekday in range(_WEEK)]
     week = _instance_lines(daily, history, average).select(
         "*", F.posexplode(F.lit(swings)).alias("day", "swing")

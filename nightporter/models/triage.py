@@ -52,7 +52,8 @@ def described_sessions(detection: Detection) -> DataFrame:
 
 
 def _with_features(described: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="traits", outputCol="features", numFeatures=2**14).transform(described)
+    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=2**14)
+    return hasher.transform(described)
 
 
 def _has_both_classes(labelled: DataFrame) -> bool:

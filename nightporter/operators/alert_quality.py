@@ -59,13 +59,14 @@ def rule_quality(
     session without a verdict is counted under the filter that dropped it.
     """
     key = list(DAILY_SESSION)
-    dropped_by = F.when(F.isnull("is_parsed"), NOT_PARSED).when(is_service, SERVICE).otherwise(ROSTER)
+    dropped_by = F.when(F.isnull("is_parsed"), NOT_PARSED).when(is_service, SERVICE)
     outcomes = (
         verdicts.join(labels, key, "full")
         .join(parsed.select(*key, F.lit(True).alias("is_parsed")), key, "left")
-        .withColumn("outcome", F.coalesce("verdict", dropped_by))
+        .withColumn("outcome", F.coalesce("verdict", dropped_by.otherwise(ROSTER)))
     )
-    counted = outcomes.groupingSets([["instance", "outcome"], ["outcome"]], "instance", "outcome").agg(
+    grains = [["instance", "outcome"], ["outcome"]]
+    counted = outcomes.groupingSets(grains, *grains[0]).agg(
         F.when(F.grouping("instance") == 1, "total").otherwise("instance").alias("grain"),
         F.count("*").alias("sessions"),
         F.count_if(F.col("label") == 1).alias("threats"),

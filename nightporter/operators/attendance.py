@@ -87,8 +87,8 @@ def with_presence(
     a day without attendance. A misspelt date can sort between two real ones, so a session of
     several days also asks for its person's unreadable dates.
 
-    Sessions without a person, often the majority, can't match. Each asks for an arbitrary day of its
-    own, so that they spread evenly instead of sharing a key.
+    Sessions without a person, often the majority, can't match. Each asks for an arbitrary day of
+    its own, so that they spread evenly instead of sharing a key.
     """
     first, last = day_of("start_ts"), day_of("finish_ts")
     spans_days = F.col("personnel_id").isNotNull() & (first != last)

@@ -1,11 +1,11 @@
 """Finding which of many patterns cover which of many clients, without trying every pair.
 
 A *stretch* of a pattern is a few consecutive places that each allow only a few characters: plain
-text and small bracketed sets. A client can only match if it contains one of the stretch's spellings.
-So each pattern is filed under the spellings of one stretch, the one that fewest other patterns
-share, and each client looks up its own fragments. A pattern without ``%`` is also filed by its
-length. Only the pairs that meet are tested in full, and no match is missed. Every pattern has the
-empty stretch, and every client the empty fragment.
+text and small bracketed sets. A client can only match if it contains one of the stretch's
+spellings. So each pattern is filed under the spellings of one stretch, the one that fewest other
+patterns share, and each client looks up its own fragments. A pattern without ``%`` is also filed by
+its length. Only the pairs that meet are tested in full, and no match is missed. Every pattern has
+the empty stretch, and every client the empty fragment.
 
 A long text has many fragments, so these travel with a digest of it rather than the text itself.
 """
@@ -46,7 +46,7 @@ def _spellings(places: Column) -> Column:
 
 
 def _stretches(patterns: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """A ``fragment`` for each spelling of each ``stretch`` that doesn't lie within the one before."""
+    """A ``fragment`` for each spelling of each ``stretch`` that isn't part of the one before."""
 
     def from_place(_: Column, place: Column) -> Column:
         return _spellings(F.slice("places", place + 1, _LONGEST_STRETCH))
@@ -58,7 +58,9 @@ def _stretches(patterns: DataFrame, scope: Sequence[str]) -> DataFrame:
     stretches = F.concat(F.filter("all", reaches_further), F.lit([[""]]))
     return (
         patterns.select(*scope, "digest", computed_once(places=choices("client_pattern")))
-        .select(*scope, "digest", computed_once(length=length, all=F.transform("places", from_place)))
+        .select(
+            *scope, "digest", computed_once(length=length, all=F.transform("places", from_place))
+        )
         .select(*scope, "digest", "length", F.posexplode(stretches).alias("stretch", "spellings"))
         .select(*scope, "digest", "length", "stretch", F.explode("spellings").alias("fragment"))
     )

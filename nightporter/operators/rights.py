@@ -152,8 +152,9 @@ def not_on_roster_at(rows: DataFrame, at: str, history: DataFrame, members: Data
     group_steps = materialize(_steps(roster.groups(cleared, period), GROUP_KEY))
     restless = group_steps.groupBy(*GROUP_KEY).count().where(F.col("count") > _FEW_STEPS)
 
-    inherited = skew_join(listed, skew_join(group_steps, restless, GROUP_KEY, "left_anti"), GROUP_KEY)
-    steps = _steps(roster.logins(cleared, period), ACCOUNT).unionByName(inherited.drop("group_name"))
+    steady_steps = skew_join(group_steps, restless, GROUP_KEY, "left_anti")
+    inherited = skew_join(listed, steady_steps, GROUP_KEY).drop("group_name")
+    steps = _steps(roster.logins(cleared, period), ACCOUNT).unionByName(inherited)
     steps = steps.groupBy(*ACCOUNT, "at").agg(F.sum("step").alias("step"))
     suspects = as_of(rows, steps, ACCOUNT, at, open_periods).where("open = 0").drop("open")
     if restless.isEmpty():
@@ -235,8 +236,8 @@ def temporary_grants(
 def likely_grantors(logins: DataFrame, stretches: DataFrame) -> DataFrame:
     """Each grant of the sysadmin right with the last of the logins to its instance up to then.
 
-    The catalog doesn't say who made a change. ``gap_seconds`` is how long before that login was; the
-    shorter, the likelier it is the one. ``is_own`` marks a grant whose holder was that login.
+    The catalog doesn't say who made a change. ``gap_seconds`` is how long before that login was;
+    the shorter, the likelier it is the one. ``is_own`` marks a grant whose holder was that login.
     """
     grants = stretches.where("valid_from IS NOT NULL").selectExpr(
         *PRINCIPAL,
@@ -245,8 +246,8 @@ def likely_grantors(logins: DataFrame, stretches: DataFrame) -> DataFrame:
         "upper(server_name) instance",
     )
     last = F.max(F.struct("time_created", "record_id", "logon_time", "login", "client"))
-    per_moment = logins.groupBy("instance", F.col("time_created").alias("at")).agg(last.alias("last"))
-    return as_of(grants, per_moment, ["instance"], "granted_at", {"last": running_max("last")}).select(
+    facts = logins.groupBy("instance", F.col("time_created").alias("at")).agg(last.alias("last"))
+    return as_of(grants, facts, ["instance"], "granted_at", {"last": running_max("last")}).select(
         *PRINCIPAL,
         "granted_at",
         "grantee",

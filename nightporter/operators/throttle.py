@@ -45,7 +45,9 @@ def _decided_runs(days: DataFrame, quiet: Column) -> DataFrame:
     calendar = F.sort_array(F.collect_list(F.struct("day", ways))).alias("days")
     chains = days.groupBy(*SOURCE, "last_message").agg(calendar)
     before = F.aggregate("days", F.array("last_message"), next_day).alias("before")
-    openings = chains.select(*SOURCE, F.inline(F.arrays_zip(F.col("days.day").alias("day"), before)))
+    openings = chains.select(
+        *SOURCE, F.inline(F.arrays_zip(F.col("days.day").alias("day"), before))
+    )
     return (
         days.join(openings.hint("merge"), [*SOURCE, "day"])
         .select("*", computed_once(sent=F.array_compact(messages(F.col("before")))))

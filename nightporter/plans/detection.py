@@ -27,8 +27,8 @@ class Detection:
     so it is applied after the grouping: raw logins are pre-aggregated where they are read, and
     only sessions reach a join.
 
-    With ``ingested_logins``, the path of the table that the ingest job writes, successful logins are
-    read from there instead of being parsed again. That table holds a re-sent record only once.
+    With ``ingested_logins``, the path of the table that the ingest job writes, successful logins
+    are read from there instead of being parsed again. That table holds a re-sent record only once.
     """
 
     inputs: Inputs
@@ -137,16 +137,12 @@ class Detection:
         """The alerts of every scheduled run, with hindsight: late data counts as punctual."""
         return self.alerts_on(self.run_sessions())
 
-    def live_sessions(self, logins: DataFrame) -> DataFrame:
-        """The sessions of every run from just those of the logins that had arrived by its time."""
-        return sessions.sessions(sessions.assign_live_runs(logins, self.settings), "run_time")
-
     def run_alerts_as_known(self) -> DataFrame:
         """The alerts of every run from just the records, catalog and punches that it could see."""
         read, logins = self.inputs.read, self.without_services(self.logins())
         if self.settings.count_once:
             logins = events.each_record_once(logins, "collected_at")
-        seen = self.live_sessions(logins)
+        seen = sessions.sessions(sessions.assign_live_runs(logins, self.settings), "run_time")
         history = catalog.history(read("server_principals"), read("principal_changes"))
         return self._alerts(
             rights.not_on_roster_at(seen, "run_time", history, read("group_members")),

@@ -65,6 +65,6 @@ def alert_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each suspicious session's logins, the failures around them, and what their connections did."""
+    """Each suspicious session's logins, the failures near them, and what their connections did."""
     evidence = write_evidence(Detection.over(spark, data_dir), scratch_path(spark))
     return evidence.read().drop("message")

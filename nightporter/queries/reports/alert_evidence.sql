@@ -5,7 +5,8 @@ own_logins AS (
     WHERE logon_time BETWEEN start_ts AND finish_ts
 ),
 connected AS (
-    SELECT record_id, time_created, machine_name, arg_max(upper(line[15:]), line_no) AS connection_id
+    SELECT
+        record_id, time_created, machine_name, arg_max(upper(line[15:]), line_no) AS connection_id
     FROM watched_records JOIN lines_of__watched_records USING (record_id)
     WHERE line_no > 1 AND lower(line) GLOB 'connection_id:?*'
     GROUP BY ALL

@@ -12,7 +12,9 @@ outcomes AS (
             WHEN login IN ('CORP\SVC_SQL', 'CORP\SVC_AGENT') THEN 'service'
             ELSE 'roster'
         END AS outcome
-    FROM (FROM session_verdicts FULL JOIN session_labels USING (batch_time, instance, login, client))
+    FROM (
+        FROM session_verdicts FULL JOIN session_labels USING (batch_time, instance, login, client)
+    )
     LEFT JOIN parsed USING (batch_time, instance, login, client)
 ),
 counted AS (

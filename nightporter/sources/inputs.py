@@ -147,7 +147,7 @@ class Inputs:
         return within(log, "time_created", periods).selectExpr(*columns)
 
     def delivered_log(self) -> DataFrame:
-        """The log with ``delivery``, the date of ``collected_at``. A landed log is pruned on that."""
+        """The log with ``delivery``, the date of ``collected_at``, which prunes a landed log."""
         columns = INPUT_SCHEMAS["audit_log"]
         log = self._source("audit_log").read(self.spark, columns)
         is_landed = {"log_hour", "delivery"} <= set(log.columns)

@@ -28,8 +28,9 @@ def reaches(periods: Sequence[Period], hour: str) -> bool:
 def within(rows: DataFrame, time: str, periods: Sequence[Period]) -> DataFrame:
     """The rows whose timestamp ``time`` lies in any of the periods.
 
-    Spark skips no files on a timestamp without zone. So the periods are also stated for whichever of
-    ``log_date``, ``log_hour`` and ``log_second`` the table has, each derived from that timestamp.
+    Spark skips no files on a timestamp without zone. So the periods are also stated for whichever
+    of ``log_date``, ``log_hour`` and ``log_second`` the table has, each derived from that
+    timestamp.
     """
     if tuple(periods) == ALWAYS:
         return rows

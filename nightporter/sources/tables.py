@@ -93,9 +93,8 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.folder = Folder(spark, path)
-        if layout.partitioning and not self.folder.has(f"{layout.partitioning.name}=*"):
-            if self.folder.file_stamp() or self.folder.has("{*.parquet,part-*,*=*}"):
-                raise ValueError(f"{path} holds data that is not kept by {layout.partitioning.name}")
+        if layout.partitioning and self._has_other_layout():
+            raise ValueError(f"{path} holds data that is not kept by {layout.partitioning.name}")
 
     def partitions(self) -> list[str]:
         """The partitions that the table has."""
@@ -192,6 +191,11 @@ class Table:
             rows = skew_join(stored, gone, ["whole_row"], "left_anti").union(added)
             self.replace(rows.select("whole_row.*"), [value for value, gain in gains if not gain])
 
+    def _has_other_layout(self) -> bool:
+        if self.folder.file_stamp() or self.folder.has("{*.parquet,part-*}"):
+            return True
+        return self.folder.has("*=*") and not self.folder.has(f"{self.layout.partitioning.name}=*")
+
     def _is_written(self) -> bool:
         return self.folder.has("[^_.]*") or bool(self._interrupted())
 
@@ -230,7 +234,8 @@ class Table:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in columns))
 
     def _formatted(self, writer: DataFrameWriter) -> DataFrameWriter:
-        return writer.format(self.layout.format).options(**WRITE_OPTIONS.get(self.layout.format, {}))
+        kind = self.layout.format
+        return writer.format(kind).options(**WRITE_OPTIONS.get(kind, {}))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing merges small partitions into one file and spreads large ones over many."""

@@ -47,9 +47,10 @@ class _DetectionRuns(RunJob, ABC):
 class LiveDetection(_DetectionRuns):
     """Reports every run to a monitor, and keeps each instance's last batch in ``logons``.
 
-    Without a ``monitor`` to share with scheduled and catch-up runs, the job has one of its own, with
-    the table ``alerts``. Runs that another job has finished are not reported again. The job answers
-    for the runs from ``first_run`` on, by default from the first that has a login in its feed.
+    Without a ``monitor`` to share with scheduled and catch-up runs, the job has one of its own,
+    with the table ``alerts``. Runs that another job has finished are not reported again. The job
+    answers for the runs from ``first_run`` on, by default from the first that has a login in its
+    feed.
     """
 
     def __init__(

@@ -14,10 +14,10 @@ from nightporter.sources.tables import Layout, Table
 class LiveJob(ABC):
     """A streaming query whose checkpoint and tables lie in one folder.
 
-    It polls its feeds, and works off what has arrived in micro-batches of bounded size. After a stop
-    Spark offers the last one again, with the same rows and number. Every :meth:`apply` is written so
-    that this changes nothing, or completes what was half done. Static tables are read afresh for
-    every poll, so changes to them take effect without a restart.
+    It polls its feeds, and works off what has arrived in micro-batches of bounded size. After a
+    stop Spark offers the last one again, with the same rows and number. Every :meth:`apply` is
+    written so that this changes nothing, or completes what was half done. Static tables are read
+    afresh for every poll, so changes to them take effect without a restart.
     """
 
     feeds: tuple[str, ...] = ("audit_log",)

@@ -71,7 +71,9 @@ class NewClients(_LoginJob):
     def __init__(self, detection: Detection, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
         super().__init__(detection, folder)
         by_login = Partitioning.by_hash("login", buckets=buckets)
-        self.sightings = self.table("first_sightings", Layout(_FIRST_SIGHTING, by_login, ("login",)))
+        self.sightings = self.table(
+            "first_sightings", Layout(_FIRST_SIGHTING, by_login, ("login",))
+        )
 
     def source(self) -> DataFrame:
         # The current time is that of the micro-batch, and the same again if that is repeated.

@@ -60,7 +60,7 @@ class RunJob(LiveJob):
     def source(self) -> DataFrame:
         log = self.inputs.stream("audit_log")
         just_before = F.col("collected_at") - duration(timedelta.resolution)
-        clock = log.select(first_covering_run(just_before, self.settings.schedule).alias("next_run"))
+        clock = log.select(first_covering_run(just_before, self.settings.schedule)).toDF("next_run")
         in_runs = assign_live_runs(self.events(log), self.settings)
         return in_runs.select("run_time", *EVENT_COLUMNS).unionByName(clock, True)
 
@@ -122,7 +122,9 @@ class RunJob(LiveJob):
             runs = Runs((first or last) if released == datetime.min else after_last, last)
             self.release(pending.where(finished.isNotNull()).select(*_RUN_EVENT), runs)
         if behind:
-            self.table("quarantine", QUARANTINE).append_missing(pending.where(is_behind), "record_id")
+            self.table("quarantine", QUARANTINE).append_missing(
+                pending.where(is_behind), "record_id"
+            )
         self._put_aside(pending.where(is_open & ~is_behind), journal.length + 1, "held")
         next_batch = max(saved.get("next_batch", 0), 0 if last_batch is None else last_batch + 1)
         journal.add(released=last or released, next_batch=next_batch)

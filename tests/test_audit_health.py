@@ -55,7 +55,9 @@ def test_only_different_claims_make_a_message_ambiguous(ask):
     # Made-up forgeries: lines smuggled into a message.
     texts = [f"{message()}\nhost_name:{forged}" for forged in ("decoy", "WS1", "")]
     found = ask("ambiguous_login_messages", audit_log=[record(at("09:00"), text=t) for t in texts])
-    assert rows_of(found, "client", "field", "claims") == bag([("DECOY", "client", ["DECOY", "WS1"])])
+    assert rows_of(found, "client", "field", "claims") == bag(
+        [("DECOY", "client", ["DECOY", "WS1"])]
+    )
 
 
 NEWEST_TIED = [

@@ -7,11 +7,12 @@ from tests.support import at, bag, record, rows_of
 
 def test_a_switch_is_within_sixty_seconds_and_ties_go_by_record(ask):
     visits = [("09:00:00.9", "a"), ("09:00:00.1", "b"), ("09:01:00", "a"), ("09:02:01", "b")]
-    log = [record(at(clock), record_id=n, client=client) for n, (clock, client) in enumerate(visits, 1)]
+    log = [
+        record(at(clock), record_id=n, client=client) for n, (clock, client) in enumerate(visits, 1)
+    ]
     found = ask("client_switches", audit_log=log * 2)
-    assert rows_of(found, "record_id", "previous_record_id", "previous_client", "gap_seconds") == bag(
-        [(2, 1, "A", 0), (3, 2, "B", 60)]
-    )
+    columns = "record_id", "previous_record_id", "previous_client", "gap_seconds"
+    assert rows_of(found, *columns) == bag([(2, 1, "A", 0), (3, 2, "B", 60)])
 
 
 def test_a_sweep_needs_five_instances_in_one_batch(ask):
@@ -25,7 +26,11 @@ def test_a_sweep_needs_five_instances_in_one_batch(ask):
 def test_failures_count_from_ten_minutes_before_to_the_same_second(ask):
     clocks = ("08:49:59", "08:50", "08:55", "08:56", "09:00:00.9")
     log = [record(at(clock), action="LGIF") for clock in clocks]
-    log += [record(at("08:57"), action="LGIF", client="other"), record(at("09:00")), record(at("09:00:01"))]
+    log += [
+        record(at("08:57"), action="LGIF", client="other"),
+        record(at("09:00")),
+        record(at("09:00:01")),
+    ]
     found = ask("success_after_failures", audit_log=log * 2)
     assert rows_of(found, "logon_time", "failures", "same_client_failures", "first_failure") == bag(
         [(at("09:00"), 5, 4, at("08:50"))]
@@ -35,7 +40,9 @@ def test_failures_count_from_ten_minutes_before_to_the_same_second(ask):
 def test_a_spike_needs_twenty_logins_five_times_the_mean_and_a_week_of_log(ask):
     counts = {("a", 1): 28, ("a", 8): 20, ("b", 7): 29, ("b", 8): 20, ("c", 1): 9, ("c", 9): 20}
     counts["d", 9] = 19
-    log = [record(at("09:00", day), login=name) for (name, day), n in counts.items() for _ in range(n)]
+    log = [
+        record(at("09:00", day), login=name) for (name, day), n in counts.items() for _ in range(n)
+    ]
     assert rows_of(ask("login_volume_spikes", audit_log=log)) == bag(
         [("A", date(2025, 3, 8), 20, 28, 5.0), ("C", date(2025, 3, 9), 20, 0, None)]
     )
@@ -88,7 +95,9 @@ def test_suspicion_spreads_for_ten_rounds_from_any_threat_review(ask):
     found = ask(
         "threat_proximity",
         audit_log=[record(at("09:00")), record(at("09:00"), login="bob", client="pc")],
-        session_reviews=[(n, date(2025, 3, 1), "X", "Y", *review) for n, review in enumerate(reviews)],
+        session_reviews=[
+            (n, date(2025, 3, 1), "X", "Y", *review) for n, review in enumerate(reviews)
+        ],
     )
     assert rows_of(found.drop("node_kind")) == bag(
         [("WS1", True, client), ("ANN", False, login), ("BOB", False, 0.0), ("PC", False, 0.0)]
@@ -99,7 +108,11 @@ def test_a_heavy_source_has_one_row_in_two_thousand(ask):
     log = [record(at("09:00"), login="corp\\svc_sql")] * 5996 + [record(at("09:00"))] * 3
     found = ask("approx_heavy_logins", audit_log=[*log, record(at("09:00"), login="rare")])
     assert rows_of(found) == bag(
-        [("login", "CORP\\SVC_SQL", 5996, 6000), ("login", "ANN", 3, 6000), ("client", "WS1", 6000, 6000)]
+        [
+            ("login", "CORP\\SVC_SQL", 5996, 6000),
+            ("login", "ANN", 3, 6000),
+            ("client", "WS1", 6000, 6000),
+        ]
     )
 
 
@@ -125,7 +138,9 @@ def test_a_spray_needs_ten_logins_that_the_run_saw(ask):
 
 def test_live_presence_wraps_punches_and_counts_equal_ones_once(ask):
     punches = [(1, "1403/12/20", minute, at("09:00", day)) for minute, day in ((480, 10), (-1, 13))]
-    punches += [(2, "soon", 5, None), (2, "soon", 1445, None), (None, "soon", 5, None), (3, "x", None, None)]
+    punches += [
+        (2, "soon", 5, None), (2, "soon", 1445, None), (None, "soon", 5, None), (3, "x", None, None)
+    ]
     assert rows_of(ask("stream_attendance_presence", attendance=punches)) == bag(
         [
             (1, "1403/12/20", "08:00:00", "23:59:00", 2, False, at("09:00", 13)),

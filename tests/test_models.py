@@ -184,7 +184,9 @@ def test_the_forecast_tells_steady_from_weekly_instances_and_ignores_the_future(
 
 
 def test_history_older_than_eight_weeks_moves_the_forecast(fleet):
-    log = [record(at("09:00", 22) - timedelta(days=age)) for age in range(64, 144) for _ in range(10)]
+    log = [
+        record(at("09:00", 22) - timedelta(days=age)) for age in range(64, 144) for _ in range(10)
+    ]
     logins = fleet(audit_log=log).distinct_logins()
     fading, lasting = (
         to_pandas(forecast_week(logins, HISTORY_END, timedelta(weeks=weeks))).forecast
@@ -235,5 +237,7 @@ def test_applied_suggestions_spare_the_reported_alerts_and_hide_no_threat(spark,
 
     old, new = (rows_of(each.daily_alerts(), "login", "client") for each in (before, after))
     assert old.total() - new.total() == to_pandas(suggested).alerts_spared.sum() > 0
-    threats = rows_of(before.inputs.read("session_reviews").where("is_threat = 1"), "login", "client")
+    threats = rows_of(
+        before.inputs.read("session_reviews").where("is_threat = 1"), "login", "client"
+    )
     assert all(old[pair] == new[pair] for pair in threats)

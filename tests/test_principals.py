@@ -14,13 +14,22 @@ def change(number, time, principal_id, name, flag, kind="ALTER", principal_type=
 
 
 def test_nesting_takes_the_shortest_route_and_ignores_cycles(ask):
-    links = [("top", "mid"), ("mid", "top"), ("mid", "low"), ("top", "Low"), ("low", "ann"), ("low", None)]
+    links = [
+        ("top", "mid"),
+        ("mid", "top"),
+        ("mid", "low"),
+        ("top", "Low"),
+        ("low", "ann"),
+        ("low", None),
+    ]
     found = ask(
         "nested_group_members",
         server_principals=[("db1", 1, "top", "G", None), ("db1", 2, "empty", "G", 1)],
         group_members=[member(*link) for link in links * 2],
     )
-    assert rows_of(found.drop("instance", "group_name")) == bag([("MID", 1), ("LOW", 1), ("ANN", 2)])
+    assert rows_of(found.drop("instance", "group_name")) == bag(
+        [("MID", 1), ("LOW", 1), ("ANN", 2)]
+    )
 
 
 def test_the_nearest_then_first_sysadmin_grant_is_named(ask):
@@ -28,10 +37,12 @@ def test_the_nearest_then_first_sysadmin_grant_is_named(ask):
     links = [("a", "b"), ("b", "ann"), ("c", "ann"), ("unsure", "cy"), ("b", "own")]
     found = ask(
         "candidate_effective_rights",
-        audit_log=[record(at("09:00"), login=name) for name in ("ann", "bob", "cy", "di", "own")] * 2,
+        audit_log=[
+            record(at("09:00"), login=name) for name in ("ann", "bob", "cy", "di", "own")
+        ] * 2,
         server_principals=[("db1", n, name, "G", flag) for n, (name, flag) in enumerate(groups)]
         + [("db1", 8, "own", "S", 1), ("db1", 9, "di", "R", 1)],
-        group_members=[member(*link) for link in links] + [member("plain", "bob", privilege="admin")],
+        group_members=[member(*link) for link in [*links, ("plain", "bob", None, "admin")]],
     )
     assert rows_of(found.drop("instance")) == bag(
         [
@@ -48,8 +59,12 @@ def test_the_access_review_shows_the_masked_and_skips_nested_groups(ask):
     found = ask(
         "sysadmin_access_review",
         audit_log=[record(at("09:00"), login="bob")] * 2,
-        server_principals=[("db1", 1, "ann", "U", 1), ("db1", 2, "g", "G", 1), ("db1", 3, "bob", "U", 0)],
-        group_members=[member("g", "bob", None), member("g", "ann"), member("g", "inner", "group   ")],
+        server_principals=[
+            ("db1", 1, "ann", "U", 1), ("db1", 2, "g", "G", 1), ("db1", 3, "bob", "U", 0)
+        ],
+        group_members=[
+            member("g", "bob", None), member("g", "ann"), member("g", "inner", "group   ")
+        ],
         known_admins=[("Ann", None, None)],
     )
     assert rows_of(found.drop("instance")) == bag(
@@ -73,10 +88,14 @@ def test_history_skips_overruled_and_empty_changes_and_absence(ask):
 
 
 def test_a_login_at_the_second_of_a_change_sees_the_new_and_greatest_right(ask):
-    log = [record(at(clock)) for clock in ("08:59:59.9", "09:00")] + [record(at("10:00"), login="g")]
-    start = [("db1", n, "ann", "U", flag) for n, flag in enumerate([None, 0, 0])] + [("db1", 5, "g", "G", 1)]
+    log = [record(at(clock)) for clock in ("08:59:59.9", "09:00")]
+    log += [record(at("10:00"), login="g")]
+    start = [("db1", n, "ann", "U", flag) for n, flag in enumerate([None, 0, 0])]
+    start += [("db1", 5, "g", "G", 1)]
     changes = [change(1, at("09:00"), 2, "ANN", 1)]
-    found = ask("login_rights_as_of", audit_log=log * 2, server_principals=start, principal_changes=changes)
+    found = ask(
+        "login_rights_as_of", audit_log=log * 2, server_principals=start, principal_changes=changes
+    )
     assert rows_of(found, "logon_time", "principal_id", "is_sysadmin") == bag(
         [(at("08:59:59"), 1, 0), (at("09:00"), 2, 1), (at("10:00"), None, None)]
     )
@@ -131,7 +150,9 @@ def test_drift_leaves_out_undone_changes_and_members_cleared_otherwise(ask):
             change(4, at("09:00"), 3, "new", 0, "CREATE"),
         ],
     )
-    assert rows_of(found) == bag([("DB1", "ANN", "left", 1, at("09:00")), ("DB1", "NEW", "entered", 0, None)])
+    assert rows_of(found) == bag(
+        [("DB1", "ANN", "left", 1, at("09:00")), ("DB1", "NEW", "entered", 0, None)]
+    )
 
 
 def test_a_large_group_that_keeps_changing_is_not_multiplied_by_its_changes(ask):
@@ -142,7 +163,8 @@ def test_a_large_group_that_keeps_changing_is_not_multiplied_by_its_changes(ask)
         audit_log=[record(at("00:01") + n * step, login=f"user{n}") for n in range(size)],
         group_members=[member("g", f"user{n}") for n in range(size)],
         principal_changes=[
-            change(n, at("00:04") + n * step, 1, "g", n % 2, principal_type="G") for n in range(size)
+            change(n, at("00:04") + n * step, 1, "g", n % 2, principal_type="G")
+            for n in range(size)
         ],
     )
     assert rows_of(found, "run_time") == bag((at("00:04") + n * step,) for n in range(1, size, 2))

@@ -7,7 +7,9 @@ from tests.support import at, bag, record, rows_of
 
 def test_incidents_join_consecutive_runs_and_count_a_shared_record_once(ask):
     shared = record(at("09:03:30"))
-    found = ask("alert_incidents", audit_log=[shared, shared, record(at("09:05")), record(at("09:13"))])
+    found = ask(
+        "alert_incidents", audit_log=[shared, shared, record(at("09:05")), record(at("09:13"))]
+    )
     assert rows_of(found.drop("instance", "login", "client")) == bag(
         [
             (at("09:04"), at("09:08"), 2, 2, at("09:03:30"), at("09:05"), 2),
@@ -19,7 +21,9 @@ def test_incidents_join_consecutive_runs_and_count_a_shared_record_once(ask):
 def test_the_rollup_counts_distinct_names_at_every_grain(ask):
     found = ask(
         "alert_rollup",
-        audit_log=[record(at("09:00", 20)), record(at("09:00", 21)), record(at("07:00", 21), login="bob")],
+        audit_log=[
+            record(at("09:00", 20)), record(at("09:00", 21)), record(at("07:00", 21), login="bob")
+        ],
         known_admins=[("bob", 1, "%")],
         attendance=[(1, "1404/01/01", 480, None)],
     )
@@ -47,7 +51,9 @@ def test_top_sources_break_ties_by_name_and_share_with_the_hidden(ask):
 def test_followup_events_reach_half_an_hour_and_skip_our_own(ask):
     times = ("08:59:59.9", "09:00", "09:30", "09:30", "09:30:00.1")
     events = [("db1", None, at(time), "ERR", None, None) for time in times]
-    events += [("db1", module, at("09:10"), "err", None, 0) for module in ("AdminLogins", "adminlogins")]
+    events += [
+        ("db1", module, at("09:10"), "err", None, 0) for module in ("AdminLogins", "adminlogins")
+    ]
     events += [("db1 ", "x", at("09:10"), "ERR", None, 0), ("db1", "x", None, "ERR", None, 0)]
     log = [record(at("09:00")), record(at("09:00"), instance="db2")]
     found = ask("alert_followup_events", audit_log=log, monitor_events=events)
@@ -69,7 +75,9 @@ def test_a_streak_ends_at_an_expected_day_and_with_the_month(ask):
 def test_a_late_login_waits_for_the_second_run_or_is_missed(ask):
     delays = {"09:03:59.5": 0, "09:02": 120, "09:03": 61, "09:01": 181}
     log = [record(at(clock), delay=delay) for clock, delay in delays.items()]
-    found = ask("alert_delay", audit_log=[*log, *log, record(at("09:00"), delay=999, instance="db2")])
+    found = ask(
+        "alert_delay", audit_log=[*log, *log, record(at("09:00"), delay=999, instance="db2")]
+    )
     assert rows_of(found) == bag(
         [("DB1", 4, 1, 421 / 3, 120, 300, 300), ("DB2", 1, 1, None, None, None, None)]
     )
@@ -79,7 +87,9 @@ def test_every_reviewed_session_is_put_down_to_a_rule_or_a_filter(ask):
     reviews = [("ANN", 0), ("ANN", 1), ("ANN", None), ("BOB", 1), ("CORP\\SVC_SQL", 0), ("ann", 0)]
     found = ask(
         "alert_rule_quality",
-        audit_log=[record(at("09:00"), login=name) for name in ("ann", "bob", "cy", "corp\\svc_sql")],
+        audit_log=[
+            record(at("09:00"), login=name) for name in ("ann", "bob", "cy", "corp\\svc_sql")
+        ],
         server_principals=[("db1", 1, "bob", "U", 0)],
         known_admins=[("cy", 1, "%")],
         session_reviews=[
@@ -118,9 +128,9 @@ def test_each_allow_list_entry_gets_the_first_status_that_applies(ask):
     listed = [("ann", None, "%"), ("ANN", None, "%"), ("", 1, "a"), (None, None, None)]
     listed += [("ann", 1, pattern) for pattern in ("ws[", "[]", "%%", "ws1 ", "w_[0-3]")]
     log = [record(at("09:00")), record(at("10:00")), record(at("08:00", 11))]
-    found = ask("allow_list_review", audit_log=log, known_admins=listed).drop("login", "personnel_id")
+    found = ask("allow_list_review", audit_log=log, known_admins=listed)
     used = 2, at("08:00", 11)
-    assert rows_of(found) == bag(
+    assert rows_of(found.drop("login", "personnel_id")) == bag(
         [
             ("%", 2, *used, "incomplete"),
             ("A", 1, 0, None, "incomplete"),

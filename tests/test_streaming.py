@@ -145,7 +145,9 @@ def test_a_timestamp_far_ahead_loses_no_alert_silently(spark, feed):
 
 
 @pytest.mark.parametrize(("writes", "done_by", "logins"), [(2, "catch_up", 2), (3, "live", 1)])
-def test_a_stopped_live_run_is_reported_once_if_a_catch_up_comes_next(feed, writes, done_by, logins):
+def test_a_stopped_live_run_is_reported_once_if_a_catch_up_comes_next(
+    feed, writes, done_by, logins
+):
     job = feed.job(LiveDetection)
     feed.deliver(record(at("09:01")), record(at("09:02"), delay=600))
     with stopped_after_write(writes):
@@ -158,7 +160,11 @@ def test_a_stopped_live_run_is_reported_once_if_a_catch_up_comes_next(feed, writ
 
 @pytest.mark.parametrize(
     ("job_type", "table"),
-    [(ActivitySessions, "sessions"), (AdminConnections, "connections"), (UnbadgedLogins, "findings")],
+    [
+        (ActivitySessions, "sessions"),
+        (AdminConnections, "connections"),
+        (UnbadgedLogins, "findings"),
+    ],
 )
 def test_a_very_late_record_counts_and_rewrites_only_its_own_hour(feed, job_type, table):
     job = feed.job(job_type, known_admins=[("ann", 1, "%")])
