@@ -2,9 +2,10 @@
 
     P(word | history) = P(class of word | classes of history) * P(word | its class)
 
-Tokens are the words between ASCII blanks, with A-Z in lower case, and one end for each text. Classes
-come from exchange clustering of *units*: each frequent word is a unit, and the others, whose own
-neighbours are too few to go by, form units by their endings. Every word keeps its exact count.
+Tokens are the words between ASCII blanks, with A-Z in lower case, and one end for each text.
+Classes come from exchange clustering of *units*: each frequent word is a unit, and the others,
+whose own neighbours are too few to go by, form units by their endings. Every word keeps its exact
+count.
 
 The vocabulary grows with the corpus and stays a table. Only its most frequent words are sent to the
 tasks; the counts of the rest reach the texts through a join.
@@ -38,7 +39,9 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.concat_arrays([distinct, pa.array([END])]), ids, words.per_text + 1
 
 
-def _ngrams(values: np.ndarray, ids: np.ndarray, sizes: np.ndarray, base: int, n: int) -> np.ndarray:
+def _ngrams(
+    values: np.ndarray, ids: np.ndarray, sizes: np.ndarray, base: int, n: int
+) -> np.ndarray:
     """Each token's value and those before it as the digits of a number. Ends precede a text."""
     digits, place = values.astype(np.int64)[ids], places(sizes)
     earlier = (np.where(place < lag, values[-1], np.roll(digits, lag)) for lag in range(1, n))
@@ -121,10 +124,12 @@ class ClassTables:
     class_mass: np.ndarray
 
     def partial_scores(self, texts: pa.Array) -> dict:
-        """All of each text's score but the counts of its ``rare`` words, which the lexicon lacks."""
+        """Each text's score but for the counts of its ``rare`` words, which the lexicon lacks."""
         distinct, ids, sizes = _tokens(texts)
         rank, unit = self.lexicon.look_up(distinct)
-        ngram = _ngrams(self.class_of[unit], ids, sizes, len(self.class_mass), self.transitions.ndim)
+        ngram = _ngrams(
+            self.class_of[unit], ids, sizes, len(self.class_mass), self.transitions.ndim
+        )
         class_logs = np.log10(self.transitions / self.class_mass).ravel()[ngram]
         count_logs = np.log10(np.append(self.lexicon.counts + _PSEUDO_COUNT, 1)[rank])[ids]
         text, rare = owners(sizes), np.flatnonzero((rank == len(self.lexicon.words))[ids])

@@ -53,7 +53,8 @@ class _Windows:
         counts = np.where(words.per_text > 0, np.maximum(words.per_text - width + 1, 1), 0)
         item = owners(counts)
         positions = (words.firsts[item] + places(counts))[:, None] + np.arange(width)
-        rows = np.where(positions < words.firsts[item + 1, None], ids.take(positions, mode="clip"), -1)
+        is_within_item = positions < words.firsts[item + 1, None]
+        rows = np.where(is_within_item, ids.take(positions, mode="clip"), -1)
         windows, window = np.unique(rows, axis=0, return_inverse=True)
         window, item = _distinct_pairs(window.ravel(), item)
         bounds = np.searchsorted(window, np.arange(len(windows) + 1))
@@ -147,7 +148,7 @@ def find_contamination(
     return found.select("document.*", *results).withColumns(
         {
             "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))),
-            "n_hit": F.expr("aggregate(word_spans, 0L, (sum, span) -> sum + span.end - span.start)"),
+            "n_hit": F.expr("aggregate(word_spans, 0L, (n, span) -> n + span.end - span.start)"),
             "clean_text": replace_spans(F.col("text"), F.col("spans")),
         }
     )

@@ -15,7 +15,7 @@ def _class_bigrams(bigrams: np.ndarray, class_of: np.ndarray, classes: int) -> n
 
 
 def log_likelihood(bigrams: np.ndarray, class_of: np.ndarray) -> float:
-    """That of the counted text under a class bigram model, but for a term that classes don't alter."""
+    """That of the counted text under a class bigram model, up to a constant."""
     totals = _class_bigrams(bigrams, class_of, class_of.max() + 1)
     return _n_log_n(totals).sum() - sum(_n_log_n(totals.sum(axis)).sum() for axis in (0, 1))
 

@@ -65,8 +65,8 @@ def suffix_automaton(text: Sequence[int]) -> list[dict[int, int]]:
 class Parser:
     """A suffix automaton as a table that never gets stuck.
 
-    Where the automaton has no move on symbol ``s``, the table leads to row ``s``, which stands for a
-    new phrase that begins with it. The automaton's own states follow these rows.
+    Where the automaton has no move on symbol ``s``, the table leads to row ``s``, which stands for
+    a new phrase that begins with it. The automaton's own states follow these rows.
     """
 
     symbols: bytes
@@ -157,8 +157,8 @@ class LanguageIdentifier:
         """Add the language whose phrases take the fewest bits, of equals the first by name.
 
         ``lang_pred`` is that language, ``score`` its share of the probabilities that the bits stand
-        for, and ``bits_per_byte`` the estimated cross-entropy. A text without a letter gets ``und``,
-        0 and null, and so does every text if no language was learned.
+        for, and ``bits_per_byte`` the estimated cross-entropy. A text without a letter gets
+        ``und``, 0 and null, and so does every text if no language was learned.
         """
         schema = "lang_pred string, score double, bits_per_byte double"
         return with_results(documents, self._predict, schema)

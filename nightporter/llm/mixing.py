@@ -50,7 +50,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Softmax regression, with a column of ``weights`` and a ``bias`` for each of the ``domains``."""
+    """Softmax regression, with a column of ``weights`` and a ``bias`` for each domain."""
 
     domains: list[str]
     weights: np.ndarray
@@ -116,7 +116,7 @@ class Descent:
         return rates, ahead
 
     def totals(self, members: DataFrame, domains: int) -> np.ndarray:
-        """Tokens by domain: a row for each result of ``rates``, then one weighted by each domain."""
+        """Tokens by domain, weighted by each result of ``rates`` and then by each posterior."""
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((2 + domains, domains))
@@ -182,9 +182,9 @@ class Mixture:
     ) -> "Mixture":
         """Fit rates over all documents, for tokens in proportion to the domains' ``weights``.
 
-        A domain without a weight has 1. ``budget`` is the size of the mixture relative to the corpus,
-        and ``max_rate`` the most often that a document is repeated. With no domains or no tokens,
-        every rate is 1.
+        A domain without a weight has 1. ``budget`` is the size of the mixture relative to the
+        corpus, and ``max_rate`` the most often that a document is repeated. With no domains or no
+        tokens, every rate is 1.
         """
         domains = classifier.domains
         if not domains:

@@ -90,7 +90,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's repetition counts, its distances from the nearest language, and the verdict."""
+    """Each document's repetition counts, distances from the nearest language, and verdict."""
     rules = QualityRules()
     profiles = rules.profiles(read_table(spark, data_dir, "documents"))
     return rules.judge(_texts(spark, data_dir), profiles).drop("text")
@@ -126,7 +126,7 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's identifiers by kind, a digest of their places, and all its sanitised spans."""
+    """Each document's identifiers by kind, a digest of their places, and all its spans."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

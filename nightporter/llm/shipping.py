@@ -30,7 +30,7 @@ def _ship(spark: SparkSession) -> None:
         _add_sources(archive, resources.files(_PACKAGE), _PACKAGE)
     folder = OwnFolder(Folder(spark, shared_folder(spark)), prefix=f"{_PACKAGE}-")
     folder.remove_at_exit()
-    name = f"{folder.path.rpartition('/')[2]}.zip"
+    name = f"{folder.name}.zip"
     folder.write(name, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.path}/{name}")
 

@@ -109,11 +109,12 @@ def _fingerprinted(rows: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _leaders(rows: DataFrame, order: str, radius: int) -> DataFrame:
-    """For each ``fingerprint`` in a component of several rows, their least ``order``: ``leader``."""
+    """The ``leader``, the least ``order``, of each ``fingerprint`` in a group of several rows."""
     distinct = rows.groupBy("fingerprint").agg(F.min(order).alias("least"), F.count("*").alias("n"))
     distinct = materialize(distinct)
     labels = component_labels(fingerprint_links(distinct, radius)).toDF("fingerprint", "label")
-    shared = skew_join(distinct, labels, ["fingerprint"], "left").where("n > 1 OR label IS NOT NULL")
+    labelled = skew_join(distinct, labels, ["fingerprint"], "left")
+    shared = labelled.where("n > 1 OR label IS NOT NULL")
     shared = materialize(shared.withColumn("label", F.coalesce("label", "fingerprint")))
     leaders = shared.groupBy("label").agg(F.min("least").alias("leader"))
     return skew_join(shared, leaders, ["label"]).select("fingerprint", "leader")

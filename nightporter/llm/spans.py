@@ -21,11 +21,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def sweep(so_far: Column, power: Column) -> Column:
         step = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(
-            so_far, lambda value, i: F.when(i < step, value).otherwise(
-                combine(F.get(so_far, i - step), value)
-            )
-        )
+
+        def extended(value: Column, i: Column) -> Column:
+            return F.when(i < step, value).otherwise(combine(F.get(so_far, i - step), value))
+
+        return F.transform(so_far, extended)
 
     def sweeps(values: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))

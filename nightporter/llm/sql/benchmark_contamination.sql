@@ -2,7 +2,9 @@ WITH texts AS (
     SELECT
         * EXCLUDE (text),
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(
+                coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+            ),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
         ) AS words
     FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
@@ -27,7 +29,8 @@ SELECT
     any_value(len(words)) AS n_words,
     count(DISTINCT place) AS n_hit,
     count(DISTINCT hits.item_id) AS n_items,
-    sha256(coalesce(string_agg(DISTINCT hits.item_id, ',' ORDER BY hits.item_id), '')) AS items_sha256,
+    sha256(coalesce(string_agg(DISTINCT hits.item_id, ',' ORDER BY hits.item_id), ''))
+        AS items_sha256,
     count(place) > 0 AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id)
 WHERE doc_id IS NOT NULL

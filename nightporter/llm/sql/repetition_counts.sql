@@ -7,9 +7,11 @@ WITH split AS (
         len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols
     FROM documents
 ),
-numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+numbered AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+),
 triples AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS triple
+    SELECT doc_id, place, [word, lead(word) OVER own, lead(word, 2) OVER own] AS triple
     FROM numbered
     WINDOW own AS (PARTITION BY doc_id ORDER BY place)
 ),

@@ -4,7 +4,9 @@ WITH tokens AS (
         doc_id,
         crc32(doc_id::TEXT) % 5 = 1 AS held_out,
         unnest(regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(
+                coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+            ),
             '[^\x20\x09-\x0D]+'
         ) || ['']) AS token
     FROM documents

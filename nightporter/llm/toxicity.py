@@ -35,7 +35,7 @@ _SIEVE_BITS = 22
 
 
 def _features(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For whole words and each length of prefix: the words that have the feature, and its hashes."""
+    """For whole words and each length of prefix: the words that have one, and its hashes."""
     numbers, sizes = eight_bytes(words.data), words.ends - words.starts
     head = numbers[words.starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
     tail = numbers[np.maximum(words.ends - 8, 0)] * (sizes > 8)
@@ -122,7 +122,9 @@ def _bags(sample: DataFrame, cues: np.ndarray) -> pa.Table:
     return bags.sort_by([("text", "ascending"), ("label", "ascending")])
 
 
-def _fit_noisy_or(bags: pa.Table, cues: int, penalty: float, steps: int) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(
+    bags: pa.Table, cues: int, penalty: float, steps: int
+) -> tuple[np.ndarray, float]:
     """The cues' non-negative weights and the sentences' bias, by projected Adam.
 
     A sentence with log-odds z adds log(1 + e^z) to its document's hazard h, and the document is

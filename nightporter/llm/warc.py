@@ -20,7 +20,7 @@ _MAIN_TYPES = ("response", "revisit", "resource")
 
 
 def _lines(first: list[Column], fields: dict[str, Column | str]) -> Column:
-    """Lines that end in CR LF: the given ones, then ``name: value`` for each value that isn't null."""
+    """Lines that end in CR LF: the given ones, then ``name: value`` unless the value is null."""
     named = [F.concat(F.lit(f"{name}: "), F.lit(value)) for name, value in fields.items()]
     return F.concat_ws("\r\n", *first, *named, F.lit("")).cast("binary")
 
@@ -34,7 +34,9 @@ def _record(fields: dict[str, Column | str], *block: Column) -> Column:
 def _record_id(capture: str, role: str) -> Column:
     """A name-based UUID, so that a repeated task writes the same records."""
     digest = F.md5(F.concat(F.col(capture), F.lit(role)))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _transaction(date: str) -> Column:
@@ -81,7 +83,7 @@ def _transaction(date: str) -> Column:
 def archive_pages(
     pages: DataFrame, folder: str, captured_at: datetime | None = None, revisit_bytes: int = 100
 ) -> DataFrame:
-    """Write a transaction for each page (``page_id``, ``url``, ``html``); returns each file's ``path``.
+    """Write a transaction per page (``page_id``, ``url``, ``html``); gives each file's ``path``.
 
     The payload is the html in UTF-8, empty for null, and the metadata holds the page's id. Of equal
     payloads of ``revisit_bytes`` or more, the page with the least id, nulls last, gets the response
@@ -134,7 +136,7 @@ def _attach(companions: DataFrame, mains: DataFrame) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row for each capture among WARC ``RECORDS``.
 
-    - ``capture_id`` and ``response``: the id and the whole of a response, revisit or resource record;
+    - ``response`` and ``capture_id``: a response, revisit or resource record, and its id;
     - ``requests`` and ``metadata``: the records tied to it by concurrent-to links, sorted by id;
     - ``payload``: the ``body``, ``body_bytes`` and ``body_sha256`` of the record or, for a revisit,
       of the one it refers to, with that capture's ``metadata``; null if that is missing.

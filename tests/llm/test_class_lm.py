@@ -65,7 +65,8 @@ def test_scores_equal_brute_force_when_most_words_come_through_the_join(spark):
     model = ClassLanguageModel.fit(documents(spark, training), **options)
     counts = Counter(token for text in training for token in tokens(text))
     assert (model.train_tokens, model.distinct_tokens) == (counts.total(), len(counts))
-    assert model.tables.transitions.sum(axis=-1) == pytest.approx(1)
+    transitions = model.tables.transitions
+    assert transitions.sum(axis=-1) == pytest.approx(1)
     mass = Counter(dict.fromkeys(range(4), 0.5))
     for own, count in zip(classes(model, list(counts)), counts.values()):
         mass[own] += count + 0.5
@@ -75,7 +76,7 @@ def test_scores_equal_brute_force_when_most_words_come_through_the_join(spark):
         words = tokens(texts[doc_id])
         path = classes(model, [END, END, *words])
         chances = [
-            model.tables.transitions[tuple(path[i : i + 3])] * (counts[word] + 0.5) / mass[path[i + 2]]
+            transitions[tuple(path[i : i + 3])] * (counts[word] + 0.5) / mass[path[i + 2]]
             for i, word in enumerate(words)
         ]
         base = [(counts[word] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1)) for word in words]
@@ -90,5 +91,6 @@ def test_odd_rows_and_empty_tables(spark, model):
     assert Counter(row.n_tokens for row in scores) == Counter(len(tokens(r[1])) for r in odd_rows())
     assert all(row.n_known == row.n_tokens and -math.inf < row.score < 0 for row in scores)
     assert model.score(documents(spark, [])).collect() == []
-    untrained = ClassLanguageModel.fit(documents(spark, [])).score(documents(spark, ["a b"])).first()
-    assert (untrained.n_known, untrained.score) == (0, pytest.approx(0))
+    untrained = ClassLanguageModel.fit(documents(spark, []))
+    row = untrained.score(documents(spark, ["a b"])).first()
+    assert (row.n_known, row.score) == (0, pytest.approx(0))

@@ -1,11 +1,11 @@
 import random
-import re
 
 import numpy as np
 import pytest
 
 from nightporter.llm.decontamination import find_contamination
 from nightporter.llm.fm_index import FMIndex, suffix_array
+from tests.llm import plain
 from tests.llm.support import by_id, documents, odd_rows, prose, with_clashing_columns
 
 
@@ -13,15 +13,10 @@ def items(spark, rows):
     return spark.createDataFrame(rows, "item_id long, text string")
 
 
-def words_of(text):
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
-
-
 def brute_force(text, benchmark):
-    words, hit, found = words_of(text), set(), set()
+    words, hit, found = plain.words(text), set(), set()
     for item_id, item in benchmark:
-        item = words_of(item)
+        item = plain.words(item)
         width = min(10, len(item))
         windows = [item[i : i + width] for i in range(len(item) - width + 1)] if item else []
         for start in range(len(words)):
@@ -36,7 +31,9 @@ def test_the_index_finds_every_occurrence(size):
     text = np.random.default_rng(size).integers(1, 4, size)
     text[size // 2 :] = text[: size - size // 2]
     ended = [*text.tolist(), 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(size + 1), key=lambda i: ended[i:])
+    assert suffix_array(np.array(ended)).tolist() == sorted(
+        range(size + 1), key=lambda i: ended[i:]
+    )
     phrases = [text[i : i + 1 + i % 4].tolist() for i in range(0, size, 7)]
     padded = np.array([[*phrase, 0, 0, 0][:4] for phrase in phrases], int).reshape(-1, 4)
     assert sorted(zip(*FMIndex(text).occurrences(padded))) == [
@@ -60,7 +57,7 @@ def test_equals_brute_force_with_any_shards_and_blocks(spark, options):
     found = find_contamination(documents(spark, texts), items(spark, benchmark), **options)
     for row in found.collect():
         assert (row.n_words, row.n_hit, row.item_ids) == brute_force(row.text, benchmark)
-        assert len(words_of(row.clean_text)) == row.n_words - row.n_hit
+        assert len(plain.words(row.clean_text)) == row.n_words - row.n_hit
 
 
 def test_spans_are_merged_code_points_and_never_cross_texts(spark):

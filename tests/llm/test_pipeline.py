@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
-from tests.llm import test_decontamination, test_sanitisation, test_simhash
+from tests.llm import plain
 from tests.llm.support import CLASHING, documents, odd_rows, with_clashing_columns
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -31,7 +31,7 @@ def outcomes(spark, folder):
 
 
 def windows(text):
-    words = test_decontamination.words_of(text)
+    words = plain.words(text)
     return set(zip(*(words[skip:] for skip in range(10))))
 
 
@@ -42,14 +42,15 @@ def test_every_stages_decisions_show_in_the_result(outcomes, folder):
     mixed = outcomes["whole"].result()
     kept = mixed.query("copy == 1").merge(source, on="doc_id", suffixes=("", "_before"))
     assert kept.merge(labels).toxic.mean() < labels.toxic.mean()
-    groups = test_simhash.plain_components(list(map(test_simhash.plain_fingerprint, kept.text_before)))
+    groups = plain.components(list(map(plain.fingerprint, kept.text_before)))
     assert len(set(groups)) == len(kept) > 50
     assert not set.union(*map(windows, kept.text)) & set.union(*map(windows, benchmark.text))
-    assert not any(map(test_sanitisation.brute_force, kept.text))
-    is_personal = kept.text_before.map(test_sanitisation.brute_force).map(bool)
+    assert not any(map(plain.identifiers, kept.text))
+    is_personal = kept.text_before.map(plain.identifiers).map(bool)
     assert is_personal.any() and is_personal.equals(kept.text != kept.text_before)
     assert kept.n_chars.equals(kept.text.str.len())
-    assert mixed["copy"].max() > 1 and (mixed.lang == "en").mean() < 0.4 < (source.lang == "en").mean()
+    assert mixed["copy"].max() > 1
+    assert (mixed.lang == "en").mean() < 0.4 < (source.lang == "en").mean()
 
 
 @pytest.mark.parametrize("name", STAGES)

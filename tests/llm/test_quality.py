@@ -26,7 +26,8 @@ def brute_force(text):
     repeated = {i + j for i, triple in enumerate(triples) if counts[triple] > 1 for j in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text))
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    duplicates = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, duplicates, len(repeated), failed
 
 
 def test_the_distance_is_zero_for_equal_and_one_for_disjoint_histograms():
@@ -70,7 +71,8 @@ def test_prose_is_kept_and_each_histogram_catches_its_kind_of_junk(spark, profil
 def test_a_text_too_short_for_a_histogram_is_not_judged_by_it(spark, profiles):
     shouted = documents(spark, [prose("new", 60).upper()])
     assert not RULES.judge(shouted, profiles).first().kept
-    assert QualityRules(characters=Limit(0.2, min_length=5000)).judge(shouted, profiles).first().kept
+    guarded = QualityRules(characters=Limit(0.2, min_length=5000))
+    assert guarded.judge(shouted, profiles).first().kept
 
 
 def test_odd_rows_and_empty_tables(spark, profiles):

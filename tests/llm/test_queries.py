@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from nightporter.llm import queries
-from tests.llm import test_repeats, test_sanitisation, test_simhash
+from tests.llm import plain
 
 STATEMENTS = {
     queries.class_model_scores: "unigram_scores",
@@ -36,7 +36,9 @@ def folder(data_root):
 
 @pytest.fixture(scope="module")
 def corpus(folder):
-    documents, labels = (pd.read_parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    documents, labels = (
+        pd.read_parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels")
+    )
     return documents.merge(labels, how="left").sort_values("doc_id", ignore_index=True)
 
 
@@ -72,21 +74,25 @@ def test_the_columns_that_sql_can_state_are_equal(result, folder, query):
 
 
 def test_near_duplicate_groups_equal_brute_force(result, corpus):
-    found, values = result(queries.simhash_groups), list(map(test_simhash.plain_fingerprint, corpus.text))
+    found = result(queries.simhash_groups)
+    values = list(map(plain.fingerprint, corpus.text))
     assert list(found.fingerprint) == [f"{value:016x}" for value in values]
-    assert list(found.component_id) == list(corpus.doc_id[test_simhash.plain_components(values)])
+    assert list(found.component_id) == list(corpus.doc_id[plain.components(values)])
 
 
 def test_repeated_passages_equal_brute_force(result, corpus):
     found = result(queries.repeated_passages)
     assert list(zip(found.kept_sha256, found.n_bytes - found.n_removed, found.n_spans)) == [
-        (sha256(kept), len(kept), spans) for kept, spans in test_repeats.brute_force(corpus.text, 100)
+        (sha256(kept), len(kept), spans)
+        for kept, spans in plain.without_repeats(corpus.text, 100)
     ]
 
 
 def test_personal_data_equals_brute_force(result, corpus):
     for row, text in zip(result(queries.personal_data).itertuples(), corpus.text, strict=True):
-        spans = [f"{kind}:{start}:{end}" for start, end, kind in test_sanitisation.brute_force(text)]
+        spans = [
+            f"{kind}:{start}:{end}" for start, end, kind in plain.identifiers(text)
+        ]
         assert row.base_sha256 == sha256(",".join(spans).encode())
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(spans)
         assert set(spans) <= set(row.spans.split(",")) and bool(row.spans) == bool(spans)
@@ -100,7 +106,8 @@ def test_the_class_model_beats_the_unigram_model_on_held_out_documents(result):
 def test_held_out_languages_and_toxicity_are_right(result, corpus):
     languages, toxicity = result(queries.language_predictions), result(queries.toxicity_scores)
     assert (languages.lang_pred == corpus.lang)[languages.held_out].mean() > 0.98
-    assert (toxicity.predicted == corpus.toxic)[toxicity.held_out & corpus.toxic.notna()].mean() > 0.95
+    is_judged = toxicity.held_out & corpus.toxic.notna()
+    assert (toxicity.predicted == corpus.toxic)[is_judged].mean() > 0.95
 
 
 def test_the_distances_agree_with_the_quality_labels(result, corpus):

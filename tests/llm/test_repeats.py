@@ -5,23 +5,10 @@ import pytest
 
 from nightporter.llm.repeats import remove_repeats
 from nightporter.llm.suffix_runs import loser_tree_merge
+from tests.llm import plain
 from tests.llm.support import by_id, documents, odd_rows, prose, with_clashing_columns
 
 
-def brute_force(texts, window):
-    seen, results = set(), []
-    for text in texts:
-        data = (text or "").encode()
-        removed = bytearray(len(data))
-        for start in range(len(data) - window + 1):
-            if (string := data[start : start + window]) in seen:
-                removed[start : start + window] = b"\1" * window
-            seen.add(string)
-        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
-        results.append((kept, (b"\0" + removed).count(b"\0\1")))
-    return results
-
-
 def kept_and_spans(spark, texts, **options):
     rows = remove_repeats(documents(spark, texts).repartition(3), **options).orderBy("doc_id")
     return [(row.kept, len(row.spans)) for row in rows.collect()]
@@ -54,14 +41,14 @@ def patchwork(seed, alphabet, count):
 )
 def test_equals_brute_force_with_any_levels_and_crowded_seeds(spark, alphabet, options):
     texts = patchwork(alphabet, alphabet, 200)
-    expected = brute_force(texts, options.get("window", 100))
+    expected = plain.without_repeats(texts, options.get("window", 100))
     assert kept_and_spans(spark, texts, **options) == expected
 
 
 def test_a_passage_in_many_surroundings_stays_only_in_the_first(spark):
     passage = prose("shared", 30)
     texts = [f"{prose(i, 15)} {passage} {prose(-i - 1, 15)}" for i in range(600)]
-    assert kept_and_spans(spark, texts, run_suffixes=200) == brute_force(texts, 100)
+    assert kept_and_spans(spark, texts, run_suffixes=200) == plain.without_repeats(texts, 100)
 
 
 def test_a_hundred_bytes_are_a_repeat_and_ninety_nine_are_not(spark):
@@ -73,7 +60,7 @@ def test_a_hundred_bytes_are_a_repeat_and_ninety_nine_are_not(spark):
 def test_a_text_longer_than_an_excerpt_is_judged_whole(spark):
     text = prose("long", 30_000)
     texts = [text + text[60_000:70_000], text[65_400:65_700]]
-    assert kept_and_spans(spark, texts) == brute_force(texts, 100)
+    assert kept_and_spans(spark, texts) == plain.without_repeats(texts, 100)
 
 
 def test_odd_rows(spark):

@@ -1,10 +1,8 @@
 import random
-import re
 from itertools import combinations
 
 import numpy as np
 import pytest
-import xxhash
 
 from nightporter.llm.components import component_labels
 from nightporter.llm.simhash import (
@@ -13,27 +11,10 @@ from nightporter.llm.simhash import (
     fingerprint_links,
     near_duplicate_groups,
 )
+from tests.llm import plain
 from tests.llm.support import by_id, documents, odd_rows, prose, with_clashing_columns
 
 
-def plain_fingerprint(text):
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    shingles = [words[i : i + 3] for i in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-
-
-def plain_components(values, radius=3):
-    """For each value the index of the first one that it is connected with."""
-    labels = list(range(len(values)))
-    for i, j in combinations(range(len(values)), 2):
-        if labels[i] != labels[j] and ((values[i] ^ values[j]) % 2**64).bit_count() <= radius:
-            low, high = sorted((labels[i], labels[j]))
-            labels = [low if label == high else label for label in labels]
-    return labels
-
-
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
 def test_some_mask_avoids_any_bits_within_the_radius(radius):
     flips = [sum(1 << bit for bit in bits) for bits in combinations(range(64), radius)]
@@ -51,10 +32,10 @@ def test_groups_equal_brute_force(spark):
             words[chance.randrange(len(words))] = "edited"
             texts.append(" ".join(words))
     chance.shuffle(texts)
-    fingerprints = [plain_fingerprint(text) for text in texts]
+    fingerprints = [plain.fingerprint(text) for text in texts]
     found = near_duplicate_groups(documents(spark, texts)).orderBy("doc_id").collect()
     assert [row.fingerprint % 2**64 for row in found] == fingerprints
-    assert [row.component_id for row in found] == plain_components(fingerprints)
+    assert [row.component_id for row in found] == plain.components(fingerprints)
     assert len({row.component_id for row in found}) < len(set(fingerprints))
 
 
@@ -64,7 +45,7 @@ def test_split_buckets_and_a_contracted_graph_lose_no_link(spark):
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     labels = dict(component_labels(fingerprint_links(table, 3, bucket_size=8), 5).collect())
     named = [labels.get(value, value) for value in values]
-    assert [named.index(label) for label in named] == plain_components(values)
+    assert [named.index(label) for label in named] == plain.components(values)
 
 
 def test_odd_rows_keep_their_number(spark):
