@@ -17,32 +17,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightporter.functions.columns import computed_once
-from nightporter.llm.identifiers import digits, identifiers, in_order, matches
-from nightporter.llm.spans import let, merged, replace_spans, running, span
+from nightporter.llm.identifiers import digits, identifiers, in_order
+from nightporter.llm.spans import let, replace_spans, running, span
 from nightporter.operators.joins import skew_join, spread
 from nightporter.sources.scratch import materialize
 
-_TERM = r"[\p{L}\p{M}\p{N}]+"
+_LETTER = r"a-z\p{L}\p{M}\p{N}"
 _REMOVED = "[REDACTED]"
 _SPANS = "array<struct<start: long, end: long, kind: string, replacement: string>>"
 
 
-def _rewritten(text: Column, spans: Column) -> Column:
-    """The text with each of the sorted spans replaced. Of spans that overlap, the first speaks."""
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"[{_LETTER}]+"), 0)
 
-    def disjoint(spans: Column) -> Column:
-        def trim(reach: Column) -> Column:
-            def one(this: Column, i: Column) -> Column:
-                covered = F.coalesce(F.get(reach, i - 1), F.lit(0))
-                words = F.when(this["start"] >= covered, this["replacement"]).otherwise("")
-                return span(F.greatest(this["start"], covered), F.get(reach, i), replacement=words)
 
-            return F.transform(spans, one)
+def _placed(hits: Column) -> Column:
+    """The ``_SPANS`` in ``text`` of sorted hits, which have a term's ``number`` and ``size``."""
 
-        return let(running(spans["end"], F.greatest), trim)
+    def place(pieces: Column) -> Column:
+        def since_last_hit(hit: Column, i: Column) -> Column:
+            done = F.coalesce(F.get(hits, i - 1)["number"] + 1, F.lit(0))
+            return F.length(F.array_join(F.slice(pieces, done + 1, hit["number"] + 1 - done), ""))
 
-    replaced = replace_spans(text, let(spans, disjoint), lambda this: this["replacement"])
-    return F.when(F.size(spans) > 0, replaced).otherwise(text)
+        def as_span(hit: Column, end: Column) -> Column:
+            return span(end - hit["size"], end, kind=F.lit("term"), replacement=hit["replacement"])
+
+        ends = running(F.transform(hits, since_last_hit), lambda before, step: before + step)
+        return F.zip_with(hits, ends, as_span)
+
+    up_to_each_terms_end = F.lit(rf"\G[^{_LETTER}]*+[{_LETTER}]+")
+    return let(F.regexp_extract_all("text", up_to_each_terms_end, 0), place)
 
 
 def _masked(finding: Column) -> Column:
@@ -50,14 +54,32 @@ def _masked(finding: Column) -> Column:
     return span(finding["start"], finding["end"], kind=finding["kind"], replacement=mask)
 
 
-def _context() -> Column:
-    """The text with blanks over the identifiers ``found``, so that places stay as they are."""
+def _without_masked_terms(spans: Column) -> Column:
+    """Of the sorted spans, all but the terms that lie within an identifier."""
+
+    def visible(reach: Column) -> Column:
+        def shows(this: Column, i: Column) -> Column:
+            return (this["kind"] != "term") | (i == 0) | (this["end"] > F.get(reach, i - 1))
+
+        return F.filter(spans, shows)
+
+    return let(running(spans["end"], F.greatest), visible)
 
-    def blanks(hidden: Column) -> Column:
-        return F.repeat(F.lit(" "), (hidden["end"] - hidden["start"]).cast("int"))
 
-    blanked = replace_spans(F.col("text"), merged(F.col("found")), blanks)
-    return F.when(F.size("found") > 0, blanked).otherwise(F.col("text")).alias("context")
+def _rewritten(text: Column, spans: Column) -> Column:
+    """The text with each of the sorted spans replaced. Of spans that overlap, the first speaks."""
+
+    def disjoint(reach: Column) -> Column:
+        def trimmed(this: Column, i: Column) -> Column:
+            covered = F.coalesce(F.get(reach, i - 1), F.lit(0))
+            words = F.when(this["start"] >= covered, this["replacement"]).otherwise("")
+            return span(F.greatest(this["start"], covered), F.get(reach, i), replacement=words)
+
+        return F.transform(spans, trimmed)
+
+    pieces = let(running(spans["end"], F.greatest), disjoint)
+    replaced = replace_spans(text, pieces, lambda this: this["replacement"])
+    return F.when(F.size(spans) > 0, replaced).otherwise(text)
 
 
 def _entity(finding: Column) -> Column:
@@ -73,40 +95,33 @@ class Sanitiser:
 
     ``names`` are protected besides the identifiers that have a pattern. A term is revealing from a
     disclosure of ``threshold`` on, if ``min_support`` different texts hold it with the entity. Its
-    generalisation is its first ``stem_length`` characters. Revealing terms are replaced in the texts
-    that hold an identifier and, with ``everywhere``, in all others too.
+    generalisation is its first ``stem_length`` characters. Revealing terms are replaced in the
+    texts that hold an identifier and, with ``everywhere``, in all others too.
     """
 
     names: Sequence[str] = ()
     threshold: float = 0.9
-    min_support: int = 3
+    min_support: int = 2
     stem_length: int = 3
     everywhere: bool = False
 
-    def _stem(self, term: Column) -> Column:
-        return F.concat(F.substring(term, 1, self.stem_length), F.lit("*"))
-
-    def _terms_and_stems(self, text: Column) -> Column:
-        def with_stems(terms: Column) -> Column:
-            return F.array_union(terms, F.transform(terms, lambda term: self._stem(term)))
-
-        words = F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0))
-        return let(F.transform(words, lambda word: F.lower(word)), with_stems)
+    def _stem(self) -> Column:
+        return F.concat(F.substring("term", 1, self.stem_length), F.lit("*"))
 
     def _screened(self, documents: DataFrame) -> DataFrame:
-        """Each text with its ``digest`` and the identifiers ``found`` in it."""
+        """Add each text's ``digest`` and the identifiers ``found`` in it."""
         found = computed_once(found=identifiers(F.col("text"), self.names))
-        return documents.select("*", F.xxhash64("text").alias("digest"), found)
+        return documents.select("*", found, F.xxhash64("text").alias("digest"))
 
     def _holders(self, documents: DataFrame) -> DataFrame:
-        """The distinct texts with identifiers: ``digest``, ``context``, ``entities``, ``copies``."""
+        """The distinct texts with identifiers: ``digest``, ``text``, ``entities``, ``copies``."""
         holding = self._screened(documents.select("text")).where(F.size("found") > 0)
         entities = F.array_distinct(F.transform("found", _entity)).alias("entities")
-        distinct = holding.select("digest", _context(), entities)
-        return materialize(distinct.groupBy(distinct.columns).agg(F.count("*").alias("copies")))
+        distinct = holding.select("digest", "text", entities).groupBy("digest", "text", "entities")
+        return materialize(distinct.agg(F.count("*").alias("copies")))
 
     def _mentions(self, holders: DataFrame) -> DataFrame:
-        """The ``digest`` of each text with a well-supported ``entity``, which ``n_entity`` rows hold.
+        """The ``digest`` of each text with a well-supported ``entity``, held by ``n_entity`` rows.
 
         Entities with the same texts disclose alike, so one stands for all. That keeps a much-copied
         directory from pairing each of its entities with each of its terms.
@@ -124,11 +139,13 @@ class Sanitiser:
 
     def _revealing(self, documents: DataFrame, holders: DataFrame) -> DataFrame:
         size, mentions = max(1, documents.count()), self._mentions(holders)
-        term = F.explode(self._terms_and_stems(F.col("context"))).alias("term")
-        contexts = self._screened(documents.select("text")).select(_context())
-        frequencies = contexts.select(term).groupBy("term").agg(F.count("*").alias("n_term"))
-        near = spread(skew_join(holders, mentions.select("digest"), ["digest"], "left_semi"), "digest")
-        near = materialize(near.select("digest", "copies", term))
+        term = F.explode(F.array_distinct(_terms(F.lower("text")))).alias("term")
+        with_stem = F.explode(F.array("term", self._stem()))
+        frequencies = documents.select(term).groupBy("term").count().withColumn("term", with_stem)
+        frequencies = frequencies.groupBy("term").agg(F.sum("count").alias("n_term"))
+        near = skew_join(holders, mentions.select("digest"), ["digest"], "left_semi")
+        near = spread(near, "digest").select("digest", "copies", term).withColumn("term", with_stem)
+        near = materialize(near.groupBy("digest", "term").agg(F.sum("copies").alias("copies")))
 
         # A term occurs with any one entity at most as often as with all of them. Where even that
         # would disclose too little of the rarest entity possible, no pair needs to be formed.
@@ -140,55 +157,59 @@ class Sanitiser:
 
         pairs = skew_join(near, suspects.select("term", "n_term"), ["term"])
         pairs = skew_join(pairs, mentions, ["digest"]).where(F.col("n_entity") < size)
-        pairs = pairs.groupBy("term", "n_term", "entity", "n_entity").agg(*together).where(supported)
+        pairs = pairs.groupBy("term", "n_term", "entity", "n_entity").agg(*together)
         disclosure = 1 - F.log(F.col("n_both") / F.col("n_term")) / F.log(F.col("n_entity") / size)
         strongest = F.max(F.struct(disclosure.alias("disclosure"), "entity")).alias("strongest")
-        terms = pairs.groupBy("term").agg(strongest).select("term", "strongest.*")
+        terms = pairs.where(supported).groupBy("term").agg(strongest).select("term", "strongest.*")
         return materialize(terms.where(F.col("disclosure") >= self.threshold))
 
     def revealing_terms(self, documents: DataFrame) -> DataFrame:
         """Each revealing ``term`` or stem, its greatest ``disclosure``, and the ``entity`` of that.
 
-        Terms are runs of letters and digits outside identifiers, in lower case. Probabilities count
-        all rows, copies included. An entity that every row holds has nothing to disclose.
+        Terms are runs of letters and digits, in lower case. Probabilities count all rows, copies
+        included, and a stem has the occurrences of all its terms. An entity that every row holds
+        has nothing to disclose.
         """
         return self._revealing(documents, self._holders(documents))
 
-    def _term_spans(self, contexts: DataFrame, revealing: DataFrame) -> DataFrame:
-        """The ``revealing`` spans of each ``digest`` that has any."""
+    def _hits(self, texts: DataFrame, revealing: DataFrame) -> DataFrame:
+        """For each ``digest`` with revealing terms, their sorted ``hits``."""
         is_stem = F.col("term").endswith("*")
-        stems = revealing.where(is_stem).select(F.col("term").alias("stem"), F.lit(1).alias("tells"))
-        terms = revealing.where(~is_stem).select("term", self._stem(F.col("term")).alias("stem"))
-        vague = F.col("tells").isNull() & (F.length("term") > self.stem_length)
-        replacement = F.when(vague, F.col("stem")).otherwise(_REMOVED).alias("replacement")
+        stems = revealing.where(is_stem).selectExpr("term stem", "true tells")
+        terms = revealing.where(~is_stem).select("term", self._stem().alias("stem"))
+        is_vague = F.col("tells").isNull() & (F.length("term") > self.stem_length)
+        replacement = F.when(is_vague, F.col("stem")).otherwise(_REMOVED).alias("replacement")
         terms = skew_join(terms, stems, ["stem"], "left").select("term", replacement)
 
-        words = contexts.select("digest", F.inline(matches(F.col("context"), _TERM, "term")))
-        words = words.select("digest", "start", "end", F.lower("value").alias("term"))
-        hits = skew_join(words, materialize(terms), ["term"])
-        spans = F.collect_list(F.struct("start", "end", F.lit("term").alias("kind"), "replacement"))
-        return materialize(hits.groupBy("digest").agg(spans.alias("revealing")))
+        numbered = F.posexplode(_terms(F.col("text"))).alias("number", "word")
+        words = spread(texts, "digest").select("digest", numbered)
+        words = words.selectExpr("digest", "number", "length(word) size", "lower(word) term")
+        hits = F.sort_array(F.collect_list(F.struct("number", "size", "replacement"))).alias("hits")
+        found = skew_join(words, materialize(terms), ["term"])
+        return materialize(found.groupBy("digest").agg(hits))
 
     def sanitise(self, documents: DataFrame) -> DataFrame:
         """Add ``spans``, all that is replaced in each text, and the ``sanitised`` text.
 
         A span has its ``start`` and ``end`` in code points, the ``kind`` of its identifier or else
-        ``term``, and its ``replacement``. Spans are sorted by start, then by kind. Identifiers become
-        their kind, as in ``[EMAIL]``. A text without spans stays as it is, a null one null.
+        ``term``, and its ``replacement``. Spans are sorted by start, then by kind. Identifiers
+        become their kind, as in ``[EMAIL]``. A text without spans stays as it is, a null one null.
         """
-        holders = self._holders(documents)
-        contexts = holders.select("digest", "context")
+        texts = holders = self._holders(documents)
         if self.everywhere:
-            contexts = self._screened(documents.select("text")).select("digest", _context()).distinct()
-        revealing = self._term_spans(contexts, self._revealing(documents, holders))
+            texts = documents.select(F.xxhash64("text").alias("digest"), "text").distinct()
+        hits = self._hits(texts, self._revealing(documents, holders))
 
         packed = documents.drop("spans", "sanitised").select(F.struct("*").alias("document"))
-        rows = self._screened(packed.select("document", "document.text")).drop("text")
-        concerned = (F.size("found") > 0) | F.lit(self.everywhere)
-        # Only the texts that can have revealing spans are shuffled to meet them.
-        joined = skew_join(rows.where(concerned), revealing, ["digest"], "left")
-        rows = joined.unionByName(rows.where(~concerned), allowMissingColumns=True)
-        terms = F.coalesce("revealing", F.array().cast(_SPANS))
-        spans = computed_once(spans=in_order(F.concat(F.transform("found", _masked), terms)))
-        rows = rows.select("document.*", spans)
-        return rows.withColumn("sanitised", _rewritten(F.col("text"), F.col("spans")))
+        rows = self._screened(packed.select("document", "document.text"))
+        # Only the texts that can have hits are shuffled to meet them.
+        is_concerned = (F.size("found") > 0) | F.lit(self.everywhere)
+        concerned = skew_join(rows.where(is_concerned).drop("text"), hits, ["digest"], "left")
+        nothing = F.array().cast(_SPANS)
+        terms = F.when(F.col("hits").isNotNull(), _placed(F.col("hits"))).otherwise(nothing)
+        spans = let(in_order(F.concat(F.transform("found", _masked), terms)), _without_masked_terms)
+        concerned = concerned.select("*", "document.text")
+        changed = concerned.select("document.*", computed_once(spans=spans))
+        unchanged = rows.where(~is_concerned).select("document.*", nothing.alias("spans"))
+        sanitised = _rewritten(F.col("text"), F.col("spans"))
+        return changed.union(unchanged).withColumn("sanitised", sanitised)

@@ -9,35 +9,10 @@ from pyspark.sql import functions as F
 
 from nightporter.llm.identifiers import identifiers
 from nightporter.llm.sanitisation import Sanitiser
+from tests.llm import plain
 from tests.llm.support import by_id, documents, odd_rows, prose, with_clashing_columns
 
 
-def digits(value):
-    return [int(sign) for sign in value if sign.isdigit()]
-
-
-def luhn(value):
-    return sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(digits(value)[::-1])) % 10 == 0
-
-
-PLAIN = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and luhn(value)),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
-}
-
-
-def brute_force(text):
-    found = [
-        (match.start(), match.end(), kind)
-        for kind, (pattern, is_valid) in PLAIN.items()
-        for match in re.finditer(pattern, text or "")
-        if is_valid(match[0])
-    ]
-    return sorted(found, key=lambda finding: finding[0])
-
-
 def found_in(spark, texts):
     rows = documents(spark, texts).orderBy("doc_id").select(identifiers(F.col("text"))).collect()
     return [[finding[:3] for finding in row[0]] for row in rows]
@@ -45,11 +20,11 @@ def found_in(spark, texts):
 
 def test_identifiers_equal_brute_force(spark):
     chance = random.Random(0)
-    parts = "a @ . . .. - + +1 ( 0 00 7 25 255 256 0255 4242 424242424242 1.2.3 b.c x@y.z é \U0001f600"
-    parts = [*parts.split(), " "]
+    parts = "a @ . . .. - + +1 ( 0 00 7 25 255 256 0255 4242 424242424242 1.2.3 b.c x@y.z é"
+    parts = [*parts.split(), "\U0001f600", " "]
     texts = ["".join(chance.choices(parts, k=chance.randrange(50))) for _ in range(1500)]
-    expected = list(map(brute_force, texts))
-    assert {kind for findings in expected for *_, kind in findings} == set(PLAIN)
+    expected = list(map(plain.identifiers, texts))
+    assert {kind for findings in expected for *_, kind in findings} == set(plain._IDENTIFIERS)
     assert found_in(spark, texts) == expected
 
 
@@ -69,7 +44,7 @@ def corpus(spark):
 
 def test_disclosure_is_the_share_of_the_entitys_information(corpus):
     found = by_id(Sanitiser().revealing_terms(corpus), "term")
-    assert set(found) == {"zanzibar", "zan*", "cardiologist"}
+    assert set(found) == {"zanzibar", "zan*", "cardiologist", "ann", "ann*"}
     assert (found["zanzibar"].disclosure, found["zanzibar"].entity) == (1, "email:ann@x.example")
     expected = math.log(12 / 13 / (12 / 200)) / -math.log(12 / 200)
     assert found["cardiologist"].disclosure == pytest.approx(expected)
@@ -89,7 +64,9 @@ def test_revealing_terms_are_generalised_or_removed_without_python(corpus):
 def test_named_entities_are_protected_also_in_texts_that_only_hint_at_them(corpus):
     found = by_id(Sanitiser(names=["ZANZIBAR", "came.x", "word"], everywhere=True).sanitise(corpus))
     assert found[0].sanitised.endswith("[NAME] car*, [EMAIL] often.")
-    assert (found[12].sanitised, found[13].sanitised) == ("The car* came.", "Unique words of [EMAIL]")
+    assert (found[12].sanitised, found[13].sanitised) == (
+        "The car* came.", "Unique words of [EMAIL]"
+    )
 
 
 def test_overlaps_odd_rows_and_empty_tables(spark):
