@@ -23,6 +23,7 @@ from nightporter.operators.joins import skew_join, spread
 from nightporter.sources.scratch import materialize
 
 _LETTER = r"a-z\p{L}\p{M}\p{N}"
+_CUT_WORDS = rf"\A[{_LETTER}]+|(?<![{_LETTER}])[{_LETTER}]++\z"
 _REMOVED = "[REDACTED]"
 _SPANS = "array<struct<start: long, end: long, kind: string, replacement: string>>"
 
@@ -31,6 +32,10 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[{_LETTER}]+"), 0)
 
 
+def _each_term() -> Column:
+    return F.explode(F.array_distinct(_terms(F.lower("text")))).alias("term")
+
+
 def _placed(hits: Column) -> Column:
     """The ``_SPANS`` in ``text`` of sorted hits, which have a term's ``number`` and ``size``."""
 
@@ -94,73 +99,103 @@ class Sanitiser:
     """What is protected, and how much a term may disclose.
 
     ``names`` are protected besides the identifiers that have a pattern. A term is revealing from a
-    disclosure of ``threshold`` on, if ``min_support`` different texts hold it with the entity. Its
-    generalisation is its first ``stem_length`` characters. Revealing terms are replaced in the
-    texts that hold an identifier and, with ``everywhere``, in all others too.
+    disclosure of ``threshold`` on. Any rare word would reach that by chance, so it must also share
+    ``min_support`` different texts with the entity or stand within ``reach`` characters of it, as a
+    name does. Its generalisation is its first ``stem_length`` characters. Revealing terms are
+    replaced in the texts that hold an identifier and, with ``everywhere``, in all others too.
     """
 
     names: Sequence[str] = ()
     threshold: float = 0.9
     min_support: int = 2
+    reach: int = 40
     stem_length: int = 3
     everywhere: bool = False
 
     def _stem(self) -> Column:
         return F.concat(F.substring("term", 1, self.stem_length), F.lit("*"))
 
+    def _with_stems(self, rows: DataFrame) -> DataFrame:
+        """Each row once with its ``term``, and once with that term's stem in its place."""
+        return rows.withColumn("term", F.explode(F.array("term", self._stem())))
+
     def _screened(self, documents: DataFrame) -> DataFrame:
         """Add each text's ``digest`` and the identifiers ``found`` in it."""
         found = computed_once(found=identifiers(F.col("text"), self.names))
         return documents.select("*", found, F.xxhash64("text").alias("digest"))
 
+    def _mentioned(self, characters: Column) -> Column:
+        """Each ``entity`` found, with the terms ``beside`` it. Blanks pad the text's characters."""
+
+        def mention(finding: Column) -> Column:
+            length = finding["end"] - finding["start"] + 2 * self.reach + 2
+            around = F.slice(characters, finding["start"].cast("int") + 1, length.cast("int"))
+            whole_words = F.regexp_replace(F.array_join(around, ""), _CUT_WORDS, "")
+            beside = _terms(F.lower(whole_words))
+            return F.struct(_entity(finding).alias("entity"), beside.alias("beside"))
+
+        return F.transform("found", mention)
+
     def _holders(self, documents: DataFrame) -> DataFrame:
-        """The distinct texts with identifiers: ``digest``, ``text``, ``entities``, ``copies``."""
+        """The distinct texts with identifiers: ``digest``, ``text``, ``copies``, ``mentioned``."""
         holding = self._screened(documents.select("text")).where(F.size("found") > 0)
-        entities = F.array_distinct(F.transform("found", _entity)).alias("entities")
-        distinct = holding.select("digest", "text", entities).groupBy("digest", "text", "entities")
-        return materialize(distinct.agg(F.count("*").alias("copies")))
+        distinct = holding.groupBy("digest", "text", "found").agg(F.count("*").alias("copies"))
+        padding = F.lit(" " * (self.reach + 1))
+        mentioned = let(F.split(F.concat(padding, "text", padding), ""), self._mentioned)
+        return materialize(distinct.withColumn("mentioned", mentioned).drop("found"))
 
-    def _mentions(self, holders: DataFrame) -> DataFrame:
-        """The ``digest`` of each text with a well-supported ``entity``, held by ``n_entity`` rows.
+    def _in_same_texts(
+        self, holders: DataFrame, mentions: DataFrame, frequencies: DataFrame, size: int
+    ) -> DataFrame:
+        """``n_both`` for every well-supported pair of term and entity that may disclose enough.
 
         Entities with the same texts disclose alike, so one stands for all. That keeps a much-copied
         directory from pairing each of its entities with each of its terms.
         """
-        named = holders.select("digest", "copies", F.explode("entities").alias("entity"))
-        entities = named.groupBy("entity").agg(
-            F.count("*").alias("texts"),
-            F.bit_xor("digest").alias("signature"),
-            F.sum("copies").alias("n_entity"),
-        )
-        supported = entities.where(F.col("texts") >= self.min_support)
-        leading = supported.groupBy("signature", "n_entity").agg(F.min("entity").alias("entity"))
-        mentions = skew_join(named, leading, ["entity"])
-        return materialize(mentions.select("digest", "entity", "n_entity"))
-
-    def _revealing(self, documents: DataFrame, holders: DataFrame) -> DataFrame:
-        size, mentions = max(1, documents.count()), self._mentions(holders)
-        term = F.explode(F.array_distinct(_terms(F.lower("text")))).alias("term")
-        with_stem = F.explode(F.array("term", self._stem()))
-        frequencies = documents.select(term).groupBy("term").count().withColumn("term", with_stem)
-        frequencies = frequencies.groupBy("term").agg(F.sum("count").alias("n_term"))
-        near = skew_join(holders, mentions.select("digest"), ["digest"], "left_semi")
-        near = spread(near, "digest").select("digest", "copies", term).withColumn("term", with_stem)
-        near = materialize(near.groupBy("digest", "term").agg(F.sum("copies").alias("copies")))
+        alike = mentions.where(F.col("texts") >= self.min_support).groupBy("digest", "signature")
+        leading = materialize(alike.agg(F.min("entity").alias("entity")).drop("signature"))
+        texts = spread(skew_join(holders, leading, ["digest"], "left_semi"), "digest")
+        terms = self._with_stems(texts.select("digest", "copies", _each_term()))
+        terms = materialize(terms.groupBy("digest", "term").agg(F.sum("copies").alias("copies")))
 
         # A term occurs with any one entity at most as often as with all of them. Where even that
         # would disclose too little of the rarest entity possible, no pair needs to be formed.
         together = [F.count("*").alias("support"), F.sum("copies").alias("n_both")]
         supported = F.col("support") >= self.min_support
         least_confidence = min(1, self.min_support / size) ** (1 - self.threshold) * (1 - 1e-9)
-        suspects = near.groupBy("term").agg(*together).where(supported).join(frequencies, "term")
+        suspects = terms.groupBy("term").agg(*together).where(supported).join(frequencies, "term")
         suspects = suspects.where(F.col("n_both") >= F.col("n_term") * least_confidence)
+        pairs = skew_join(skew_join(terms, suspects, ["term"], "left_semi"), leading, ["digest"])
+        return pairs.groupBy("term", "entity").agg(*together).where(supported).drop("support")
+
+    def _side_by_side(self, holders: DataFrame) -> DataFrame:
+        """``n_both`` for every pair of term and entity, counting where they are within reach."""
+        mentions = holders.select("digest", "copies", F.inline("mentioned"))
+        pairs = mentions.withColumn("term", F.explode("beside")).drop("beside").distinct()
+        per_pair = self._with_stems(pairs).groupBy("term", "entity")
+        return per_pair.agg(F.sum("copies").alias("n_both"))
+
+    def _revealing(self, documents: DataFrame, holders: DataFrame) -> DataFrame:
+        size = max(1, documents.count())
+        counts = self._with_stems(documents.select(_each_term()).groupBy("term").count())
+        frequencies = materialize(counts.groupBy("term").agg(F.sum("count").alias("n_term")))
+        entity = F.explode(F.array_distinct("mentioned.entity")).alias("entity")
+        named = holders.select("digest", "copies", entity)
+        entities = materialize(
+            named.groupBy("entity").agg(
+                F.count("*").alias("texts"),
+                F.bit_xor("digest").alias("signature"),
+                F.sum("copies").alias("n_entity"),
+            )
+        )
+        mentions = skew_join(named, entities, ["entity"])
+        pairs = self._in_same_texts(holders, mentions, frequencies, size)
+        pairs = skew_join(pairs.union(self._side_by_side(holders)), frequencies, ["term"])
+        pairs = skew_join(pairs, entities.where(F.col("n_entity") < size), ["entity"])
 
-        pairs = skew_join(near, suspects.select("term", "n_term"), ["term"])
-        pairs = skew_join(pairs, mentions, ["digest"]).where(F.col("n_entity") < size)
-        pairs = pairs.groupBy("term", "n_term", "entity", "n_entity").agg(*together)
         disclosure = 1 - F.log(F.col("n_both") / F.col("n_term")) / F.log(F.col("n_entity") / size)
         strongest = F.max(F.struct(disclosure.alias("disclosure"), "entity")).alias("strongest")
-        terms = pairs.where(supported).groupBy("term").agg(strongest).select("term", "strongest.*")
+        terms = pairs.groupBy("term").agg(strongest).select("term", "strongest.*")
         return materialize(terms.where(F.col("disclosure") >= self.threshold))
 
     def revealing_terms(self, documents: DataFrame) -> DataFrame:

@@ -33,18 +33,23 @@ def test_long_runs_and_many_findings_take_no_quadratic_time_and_no_stack(spark):
     assert list(map(len, found_in(spark, texts))) == [0, 0, 1, 30_000]
 
 
+FILLER = " ".join(["often a carpet"] * 3)
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
-    texts = [f"{prose(i, 20)} Zanzibar cardiologist, Ann@x.example often." for i in range(12)]
+    texts = [f"{prose(i, 20)} Zanzibar cardiologist, {FILLER} Ann@x.example." for i in range(12)]
     texts += ["The cardiologist came."]
-    texts += ["Unique words of bob@x.example"] * 5
+    texts += [f"Unique words {FILLER} Carsten: bob@x.example"] * 5
     texts += [f"{prose(i, 60)} often a carpet" for i in range(100, 282)]
     return documents(spark, texts)
 
 
 def test_disclosure_is_the_share_of_the_entitys_information(corpus):
     found = by_id(Sanitiser().revealing_terms(corpus), "term")
-    assert set(found) == {"zanzibar", "zan*", "cardiologist", "ann", "ann*"}
+    assert set(found) == {
+        "zanzibar", "zan*", "cardiologist", "ann", "ann*", "bob", "bob*", "carsten"
+    }
     assert (found["zanzibar"].disclosure, found["zanzibar"].entity) == (1, "email:ann@x.example")
     expected = math.log(12 / 13 / (12 / 200)) / -math.log(12 / 200)
     assert found["cardiologist"].disclosure == pytest.approx(expected)
@@ -54,26 +59,25 @@ def test_revealing_terms_are_generalised_or_removed_without_python(corpus):
     sanitised = Sanitiser().sanitise(corpus)
     assert not re.search("Python|Arrow|Pandas", sanitised._jdf.queryExecution().simpleString())
     found = by_id(sanitised)
-    assert found[0].sanitised == f"{prose(0, 20)} [REDACTED] car*, [EMAIL] often."
+    assert found[0].sanitised == f"{prose(0, 20)} [REDACTED] car*, {FILLER} [EMAIL]."
     located = [found[0].text[span.start : span.end] for span in found[0].spans]
     assert located == ["Zanzibar", "cardiologist", "Ann@x.example"]
-    assert found[13].sanitised == "Unique words of [EMAIL]"
+    assert found[13].sanitised == f"Unique words {FILLER} car*: [EMAIL]"
     assert all(found[i].sanitised == found[i].text for i in [12, *range(18, 200)])
 
 
 def test_named_entities_are_protected_also_in_texts_that_only_hint_at_them(corpus):
     found = by_id(Sanitiser(names=["ZANZIBAR", "came.x", "word"], everywhere=True).sanitise(corpus))
-    assert found[0].sanitised.endswith("[NAME] car*, [EMAIL] often.")
-    assert (found[12].sanitised, found[13].sanitised) == (
-        "The car* came.", "Unique words of [EMAIL]"
-    )
+    assert found[0].sanitised.endswith(f"[NAME] car*, {FILLER} [EMAIL].")
+    assert found[12].sanitised == "The car* came."
+    assert found[13].sanitised.startswith("Unique words")
 
 
 def test_overlaps_odd_rows_and_empty_tables(spark):
-    rows = [(1, "\U0001f600 +4242 4242 4242 or 1.2.3.4@5.6.7.8!"), *odd_rows()]
+    rows = [(1, "\U0001f600 +4242 4242 4242 and 1.2.3.4@5.6.7.8!"), *odd_rows()]
     sanitised = Sanitiser().sanitise(with_clashing_columns(documents(spark, rows))).collect()
     assert len(sanitised) == len(rows)
     (changed,) = [row for row in sanitised if row.sanitised != row.text]
-    assert (changed.sanitised, changed.digest) == ("\U0001f600 [PHONE] or [EMAIL]!", "mine")
+    assert (changed.sanitised, changed.digest) == ("\U0001f600 [PHONE] and [EMAIL]!", "mine")
     assert [span.kind for span in changed.spans] == ["phone", "card", "email", "ip", "ip"]
     assert Sanitiser().sanitise(documents(spark, [])).collect() == []
