@@ -1,6 +1,6 @@
 """Running numpy code over the texts of a DataFrame, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
 
@@ -54,22 +54,26 @@ def map_slices(
 
 def with_results(
     rows: DataFrame,
-    function: Callable[[pa.Array], Columns],
+    function: Callable[..., Columns],
     schema: str,
     slice_bytes: int = SLICE_BYTES,
+    inputs: Sequence[Column] = (),
 ) -> DataFrame:
-    """Add the columns that the function computes from the texts. Only these leave the JVM."""
-    columns = arrow_schema(schema)
+    """Add the columns that the function computes from the texts and any further ``inputs``.
+
+    Only these leave the JVM.
+    """
+    columns, names = arrow_schema(schema), ["text", *map(str, range(len(inputs)))]
 
     @F.arrow_udf(StructType.fromDDL(schema))
-    def results(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts})], slice_bytes)
-        found = [pa.RecordBatch.from_pydict(function(part["text"]), columns) for part in parts]
+    def results(*given: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch(list(given), names)], slice_bytes)
+        found = [pa.RecordBatch.from_pydict(function(*part.columns), columns) for part in parts]
         return pa.Table.from_batches(found, columns).to_struct_array().combine_chunks()
 
     # As a generator the call is never copied into a filter on its results.
     others = shipped(rows).drop(*columns.names)
-    return others.select("*", F.inline(F.array(results(text_or_empty()))))
+    return others.select("*", F.inline(F.array(results(text_or_empty(), *inputs))))
 
 
 def histogram(rows: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:

@@ -1,26 +1,26 @@
 """Mixing a corpus to target weights when documents belong to domains only with some probability.
 
 A classifier gives every document a posterior over the domains. Sampling it at some rate then adds
-``rate * tokens * posterior`` expected tokens to each domain. Projected gradient descent finds
-non-negative rates, one for each document, whose totals come closest to the targets.
+``rate * tokens * posterior`` expected tokens to each domain, and ``rate * tokens`` to its source.
+Projected gradient descent finds non-negative rates, one for each document, whose totals come
+closest to the targets of all these groups at once.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightporter.llm.arrays import NON_BLANK, Words, lists, owners, utf8
+from nightporter.llm.arrays import NON_BLANK, Words, index_in, lists, owners, utf8
 from nightporter.llm.batches import with_results
 from nightporter.llm.sampling import SampleBound, labelled_sample
 from nightporter.llm.shipping import shipped
 from nightporter.sources.scratch import materialize
 
 _FEATURE_BITS = 10
-_MEMBERSHIP = "n_tokens long, posterior array<double>"
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -89,17 +89,15 @@ class DomainClassifier:
         scaled = weights[:-1] / spread
         return cls(domains.tolist(), scaled, weights[-1] - centre @ scaled)
 
-    def membership(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of tokens, which are its words, and its posterior over the domains."""
-        posterior = _softmax(_features(texts) @ self.weights + self.bias)
-        return Words.of(texts, NON_BLANK).per_text, posterior
+    def posterior(self, texts: pa.Array) -> np.ndarray:
+        return _softmax(_features(texts) @ self.weights + self.bias)
 
 
 @dataclass(frozen=True)
 class Descent:
     """Accelerated projected gradient descent on all documents' rates, starting from 1.
 
-    A step moves a rate by the product of its document's posterior with one small vector. These
+    A step moves a rate by the product of its document's membership with one small vector. These
     ``pulls`` are all that is stored: a task replays them to get the rates of its documents, so no
     step writes or shuffles rates, and a lost executor loses nothing.
     """
@@ -107,108 +105,140 @@ class Descent:
     max_rate: float
     pulls: tuple[np.ndarray, ...] = ()
 
-    def rates(self, posterior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def rates(self, membership: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rates after all steps, and the point ahead of them where the next slope is taken."""
-        rates = ahead = np.ones(len(posterior))
+        rates = ahead = np.ones(len(membership))
         for step, pull in enumerate(self.pulls):
-            rates, last = (ahead - posterior @ pull).clip(0, self.max_rate), rates
+            rates, last = (ahead - membership @ pull).clip(0, self.max_rate), rates
             ahead = rates + step / (step + 3) * (rates - last)
         return rates, ahead
 
-    def totals(self, members: DataFrame, domains: int) -> np.ndarray:
-        """Tokens by domain, weighted by each result of ``rates`` and then by each posterior."""
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((2 + domains, domains))
-            for batch in batches:
-                posterior = _matrix(batch["posterior"], domains)
-                factors = np.vstack([*self.rates(posterior), posterior.T])
-                sums += factors * batch["n_tokens"].to_numpy() @ posterior
-            yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+def _totals(members: DataFrame, factors: Callable, shape: tuple[int, int]) -> np.ndarray:
+    """The tokens of each group, once for each row of ``factors(membership)`` to weigh them by."""
 
-        cells = shipped(members).mapInArrow(add_up, "cell long, value double")
-        totals = np.zeros((2 + domains, domains))
-        for cell, value in cells.groupBy("cell").sum("value").collect():
-            totals.flat[cell] = value
-        return totals
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            membership = _matrix(batch["membership"], shape[1])
+            sums += np.vstack(factors(membership)) * batch["n_tokens"].to_numpy() @ membership
+        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+
+    cells, totals = shipped(members).mapInArrow(add_up, "cell long, value double"), np.zeros(shape)
+    for cell, value in cells.groupBy("cell").sum("value").collect():
+        totals.flat[cell] = value
+    return totals
 
 
 def fit_rates(
     members: DataFrame,
-    shares: np.ndarray,
-    budget: float = 1.0,
+    targets: np.ndarray,
     max_rate: float = 8.0,
-    tolerance: float = 1e-3,
+    tolerance: float = 2e-3,
     max_steps: int = 60,
-) -> tuple[Descent, np.ndarray, np.ndarray]:
-    """The descent for rows of ``n_tokens`` and ``posterior``, its totals, and their targets.
+) -> tuple[Descent, np.ndarray]:
+    """The descent for rows of ``n_tokens`` and ``membership``, and the totals that it reaches.
 
-    The targets are ``shares`` of ``budget`` times the corpus's tokens. Misses are squared in the
-    metric of the posteriors' second moments, which makes 1 the ideal step size however unequal or
-    confusable the domains are. The descent ends when no total misses its target by ``tolerance``
-    of the budget or, for targets out of reach, when the totals have all but stopped moving.
+    Misses are squared in the metric of the memberships' second moments, which makes 1 the ideal
+    step size however unequal or confusable the groups are. The descent ends when no total is off by
+    ``tolerance`` of the greatest target or, for targets out of reach, when none moves any more.
     """
-    descent = Descent(max_rate)
-    totals, ahead, *moments = descent.totals(members, len(shares))
-    targets, metric = shares * budget * totals.sum(), np.linalg.pinv(moments, 1e-9, hermitian=True)
-    slack = tolerance * targets.sum()
-    for _ in range(max_steps):
-        if np.abs(totals - targets).max() <= slack:
-            break
-        descent = replace(descent, pulls=(*descent.pulls, metric @ (ahead - targets)))
-        last, (totals, ahead, *_) = totals, descent.totals(members, len(shares))
-        if np.abs(totals - last).max() <= slack / 20:
-            break
-    return descent, totals, targets
+    groups, descent, slack = len(targets), Descent(max_rate), tolerance * targets.max(initial=0)
+    if not slack:
+        return descent, targets
+    metric = np.linalg.pinv(_totals(members, np.transpose, (groups, groups)), 1e-9, hermitian=True)
+    last = np.inf
+    while True:
+        totals, ahead = _totals(members, descent.rates, (2, groups))
+        miss, movement = np.abs(totals - targets).max(), np.abs(totals - last).max()
+        if miss <= slack or movement <= slack / 20 or len(descent.pulls) == max_steps:
+            return descent, totals
+        last, descent = totals, replace(descent, pulls=(*descent.pulls, metric @ (ahead - targets)))
+
+
+def _source() -> Column:
+    return F.col("source").cast("string")
+
+
+def _largest_sources(documents: DataFrame, limit: int) -> list[str | None]:
+    """The sources with the most rows, followed by None if any row has another one or none."""
+    counts = documents.groupBy(_source()).count().orderBy(F.desc("count"), "source")
+    found = [source for source, _ in counts.take(limit + 1)]
+    named = [source for source in found[:limit] if source is not None]
+    return named if named == found else [*named, None]
+
+
+def _shares(groups: Sequence[str | None], weights: Mapping[str | None, float]) -> np.ndarray:
+    wanted = np.array([weights.get(group, 1.0) for group in groups])
+    if groups and (wanted.min() < 0 or wanted.sum() == 0):
+        raise ValueError("weights must not be negative, nor all zero")
+    return wanted / wanted.sum()
 
 
 @dataclass(frozen=True)
-class Mixture:
-    """Fitted sampling rates, with the ``expected`` tokens and the ``targets`` of each domain."""
+class Groups:
+    """The classifier's domains, and then the ``sources``; the last of these takes any others."""
 
     classifier: DomainClassifier
+    sources: list[str | None]
+
+    def membership(self, texts: pa.Array, source: pa.Array) -> dict:
+        """Each document's number of tokens, which are its words, and its part in each group."""
+        own = index_in(source, pa.array(self.sources, pa.string()), missing=len(self.sources) - 1)
+        of_source = own[:, None] == np.arange(len(self.sources))
+        return {
+            "n_tokens": Words.of(texts, NON_BLANK).per_text,
+            "membership": _rows(np.hstack([self.classifier.posterior(texts), of_source])),
+        }
+
+
+@dataclass(frozen=True)
+class Mixture:
+    """Fitted sampling rates, with the ``expected`` tokens and the ``targets`` of the ``groups``."""
+
+    groups: Groups
     descent: Descent
-    expected: dict[str, float]
-    targets: dict[str, float]
+    expected: np.ndarray
+    targets: np.ndarray
 
     @classmethod
     def fit(
         cls,
         documents: DataFrame,
         classifier: DomainClassifier,
-        weights: Mapping[str, float],
+        domain_weights: Mapping[str, float],
+        source_weights: Mapping[str | None, float] | None = None,
         budget: float = 1.0,
         max_rate: float = 8.0,
+        max_sources: int = 200,
     ) -> "Mixture":
-        """Fit rates over all documents, for tokens in proportion to the domains' ``weights``.
+        """Fit rates over all documents, for tokens in proportion to the weights.
 
-        A domain without a weight has 1. ``budget`` is the size of the mixture relative to the
-        corpus, and ``max_rate`` the most often that a document is repeated. With no domains or no
-        tokens, every rate is 1.
+        A domain or ``source`` without a weight has 1. The sources beyond the ``max_sources``
+        largest count as one, None, together with the null source. Without ``source_weights``
+        sources have no targets. ``budget`` is the size of the mixture relative to the corpus, and
+        ``max_rate`` the most often that a document is repeated. With no groups or no tokens, every
+        rate is 1.
         """
-        domains = classifier.domains
-        if not domains:
-            return cls(classifier, Descent(max_rate), {}, {})
-        wanted = np.array([weights.get(domain, 1.0) for domain in domains])
-        if wanted.min() < 0 or wanted.sum() == 0:
-            raise ValueError("weights must not be negative, nor all zero")
-
-        def classify(texts: pa.Array) -> dict:
-            tokens, posterior = classifier.membership(texts)
-            return {"n_tokens": tokens, "posterior": _rows(posterior)}
-
-        members = with_results(documents.select("text"), classify, _MEMBERSHIP).drop("text")
-        descent, *totals = fit_rates(materialize(members), wanted / wanted.sum(), budget, max_rate)
-        return cls(classifier, descent, *(dict(zip(domains, each.tolist())) for each in totals))
-
-    def _rate(self, texts: pa.Array) -> dict:
-        tokens, posterior = self.classifier.membership(texts)
+        sources = [] if source_weights is None else _largest_sources(documents, max_sources)
+        groups = Groups(classifier, sources)
+        shares = [_shares(classifier.domains, domain_weights), _shares(sources, source_weights)]
+        schema = "n_tokens long, membership array<double>"
+        members = with_results(documents, groups.membership, schema, inputs=[_source()])
+        members = materialize(members.select("n_tokens", "membership"))
+        targets = np.hstack(shares) * budget * (members.agg(F.sum("n_tokens")).first()[0] or 0)
+        return cls(groups, *fit_rates(members, targets, max_rate), targets)
+
+    def _rate(self, texts: pa.Array, source: pa.Array) -> dict:
+        domains, found = self.groups.classifier.domains, self.groups.membership(texts, source)
+        membership = _matrix(found["membership"], len(self.targets))
+        posterior = membership[:, : len(domains)]
         likeliest = np.column_stack([posterior, np.zeros(len(texts))]).argmax(axis=1)
         return {
-            "n_tokens": tokens,
+            "n_tokens": found["n_tokens"],
             "posterior": _rows(posterior),
-            "domain": pa.array([*self.classifier.domains, None], pa.string()).take(likeliest),
-            "rate": self.descent.rates(posterior)[0],
+            "domain": pa.array([*domains, None], pa.string()).take(likeliest),
+            "rate": self.descent.rates(membership)[0],
         }
 
     def rates(self, documents: DataFrame, seed: int = 0) -> DataFrame:
@@ -217,7 +247,8 @@ class Mixture:
         ``copies`` is the rate rounded up or down by a hash of ``doc_id`` and text, so that it is
         right on average and the same in every run. Of equally likely domains the first is named.
         """
-        rated = with_results(documents, self._rate, f"{_MEMBERSHIP}, domain string, rate double")
+        schema = "n_tokens long, posterior array<double>, domain string, rate double"
+        rated = with_results(documents, self._rate, schema, inputs=[_source()])
         draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), 2**40) / 2**40
         return rated.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 

@@ -118,11 +118,16 @@ def domain_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
     return DomainClassifier.fit(documents, labelled.select("doc_id", domain.alias("domain")))
 
 
+def balanced_mixture(documents: DataFrame, data_dir: str) -> Mixture:
+    """Rates for a corpus of the same size, with ``DOMAIN_WEIGHTS`` and all sources alike."""
+    classifier = domain_classifier(documents.sparkSession, data_dir)
+    return Mixture.fit(documents, classifier, DOMAIN_WEIGHTS, source_weights={})
+
+
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to take each document, for a corpus of the same size in ``DOMAIN_WEIGHTS``."""
+    """Each document's domain posterior, and how often to take it for a balanced corpus."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    mixture = Mixture.fit(documents, domain_classifier(spark, data_dir), DOMAIN_WEIGHTS)
-    return mixture.rates(documents).drop("text")
+    return balanced_mixture(documents, data_dir).rates(documents).drop("text")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

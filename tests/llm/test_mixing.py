@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nightporter.llm.mixing import DomainClassifier, Mixture, fit_rates
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
@@ -18,43 +19,54 @@ def classifier(corpus):
 
 def members(spark, tokens, posterior):
     rows = list(zip(tokens.tolist(), posterior.tolist()))
-    return spark.createDataFrame(rows, "n_tokens long, posterior array<double>")
+    return spark.createDataFrame(rows, "n_tokens long, membership array<double>")
 
 
 def test_soft_members_reach_their_targets_with_rates_that_are_not_negative(spark):
     random = np.random.default_rng(0)
     tokens, posterior = random.integers(1, 500, 400), random.dirichlet([0.9, 0.4, 0.2], 400)
-    shares = np.array([0.25, 0.35, 0.4])
-    descent, *_ = fit_rates(members(spark, tokens, posterior), shares, budget=0.5)
+    targets = np.array([0.25, 0.35, 0.4]) * tokens.sum() / 2
+    descent, _ = fit_rates(members(spark, tokens, posterior), targets)
     rates, _ = descent.rates(posterior)
     assert rates.min() == 0
-    assert rates * tokens @ posterior == pytest.approx(shares * tokens.sum() / 2, rel=0.005)
+    assert rates * tokens @ posterior == pytest.approx(targets, rel=0.005)
 
 
 def test_targets_out_of_reach_get_the_closest_totals(spark):
     table = members(spark, np.array([990, 10]), np.eye(2))
-    _, totals, targets = fit_rates(table, np.array([0.5, 0.5]), max_rate=4)
-    assert (totals, targets) == (pytest.approx([500, 40]), pytest.approx([500, 500]))
+    _, totals = fit_rates(table, np.array([500, 500]), max_rate=4)
+    assert totals == pytest.approx([500, 40])
 
 
-def test_the_sample_has_the_weights_in_domains_that_the_classifier_never_saw(corpus, classifier):
+def test_the_sample_has_the_weights_also_by_the_true_domains(corpus, classifier):
     mixture = Mixture.fit(corpus, classifier, {"de": 2})
-    assert mixture.targets == pytest.approx({"de": 30_000, "en": 15_000, "fi": 15_000})
+    assert mixture.targets == pytest.approx([30_000, 15_000, 15_000])
     assert mixture.expected == pytest.approx(mixture.targets, rel=0.005)
     sample = mixture.sample(corpus)
     assert sample.where("domain <> lang").isEmpty()
     tokens = dict(sample.groupBy("lang").sum("n_tokens").collect())
-    assert tokens == pytest.approx(mixture.targets, rel=0.1)
+    assert tokens == pytest.approx({"de": 30_000, "en": 15_000, "fi": 15_000}, rel=0.1)
     again = mixture.sample(corpus.repartition(4))
     assert sample.select("doc_id", "copy").exceptAll(again.select("doc_id", "copy")).isEmpty()
 
 
+def test_sources_and_domains_reach_their_weights_together(corpus, classifier):
+    source = "elt(doc_id DIV 100 + 1, 'a', 'a', 'a', 'a', 'a', 'a', 'b', 'b', 'c', NULL)"
+    table = corpus.withColumn("source", F.expr(source))
+    rated = Mixture.fit(table, classifier, {}, {"b": 2}, max_sources=2).rates(table)
+    tokens = rated.groupingSets([["source"], ["lang"]], "source", "lang")
+    tokens = tokens.agg(F.expr("sum(rate * n_tokens) n")).selectExpr("ifnull(source, lang)", "n")
+    expected = {"a": 15_000, "b": 30_000, "c": 7500, None: 7500}
+    expected |= dict.fromkeys(classifier.domains, 20_000)
+    assert dict(tokens.collect()) == pytest.approx(expected, rel=0.02)
+
+
 def test_odd_rows_and_empty_tables(spark, classifier):
     table, empty = with_clashing_columns(documents(spark, odd_rows())), documents(spark, [])
-    rated = Mixture.fit(table, classifier, {}).rates(table).collect()
+    rated = Mixture.fit(table, classifier, {}, {}).rates(table).collect()
     assert len(rated) == len(odd_rows())
     assert all(0 <= row.rate <= 8 and abs(row.copies - row.rate) < 1 for row in rated)
-    assert Mixture.fit(empty, classifier, {}).sample(empty).collect() == []
+    assert Mixture.fit(empty, classifier, {}, {}).sample(empty).collect() == []
     untrained = DomainClassifier.fit(table, empty.selectExpr("doc_id", "lang domain"))
     unmixed = Mixture.fit(table, untrained, {}).sample(table).collect()
     assert [(row.domain, row.rate) for row in unmixed] == [(None, 1.0)] * len(odd_rows())
