@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from nightporter.llm import queries
 from nightporter.llm.decontamination import find_contamination
-from nightporter.llm.mixing import Mixture
 from nightporter.llm.sanitisation import Sanitiser
 from nightporter.llm.simhash import drop_near_duplicates
 from nightporter.sources.scratch import materialize
@@ -53,9 +52,8 @@ def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out documents until the domains have their weights, at equal size."""
-    mixture = Mixture.fit(docs, queries.domain_classifier(spark, sf_dir), queries.DOMAIN_WEIGHTS)
-    return mixture.sample(docs).drop("posterior", "copies")
+    """Repeat and thin out documents until domains and sources have their weights."""
+    return queries.balanced_mixture(docs, sf_dir).sample(docs).drop("posterior", "copies")
 
 
 STAGES = [
