@@ -45,7 +45,7 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarr
     """A class for each unit, found by moving one at a time to where the likelihood gains most.
 
     The most frequent units start in classes of their own and all others in the last. No move lowers
-    the likelihood; the search ends after ``sweeps`` rounds or one without a move.
+    the likelihood; the search ends after ``sweeps`` over all units or one without a move.
     """
     frequency = bigrams.sum(axis=1) + bigrams.sum(axis=0)
     by_frequency = np.argsort(-frequency, kind="stable")

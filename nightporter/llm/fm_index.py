@@ -8,7 +8,7 @@ from nightporter.llm.arrays import owners, places
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The suffixes' starts in sorted order. Only the last symbol may be 0, and it must be.
 
-    Prefix doubling, in which each round sorts only the suffixes that are still tied.
+    Prefix doubling, in which each pass sorts only the suffixes that are still tied.
     """
     size, bits = len(symbols), max(1, int(symbols.max()).bit_length())
     depth = min(63 // bits, size)

@@ -110,8 +110,8 @@ def archive_pages(
 def _attach(companions: DataFrame, mains: DataFrame) -> DataFrame:
     """Add the ``capture_id`` that the fewest links lead to, of equals the least; else null.
 
-    A link counts whichever of its two records names the other. Each round attaches the records that
-    are one link away from those of the round before, so one round is enough for most archives.
+    A link counts whichever of its two records names the other. Each pass attaches the records that
+    are one link away from those of the pass before, so one pass is enough for most archives.
     """
 
     def link_ends(rows: DataFrame, naming: bool, *kept: str | Column) -> DataFrame:
@@ -119,7 +119,7 @@ def _attach(companions: DataFrame, mains: DataFrame) -> DataFrame:
         ids = F.posexplode(F.array_prepend("concurrent_to", F.col("record_id"))).alias("at", "id")
         return rows.select(*kept, ids).withColumn("way", (F.col("at") > 0) == naming).drop("at")
 
-    reached, waiting, rounds = mains.withColumn("capture_id", F.col("record_id")), companions, []
+    reached, waiting, attached = mains.withColumn("capture_id", F.col("record_id")), companions, []
     while True:
         offers = link_ends(reached, True, "capture_id").groupBy("id", "way")
         offers = offers.agg(F.min("capture_id").alias("capture_id"))
@@ -129,8 +129,8 @@ def _attach(companions: DataFrame, mains: DataFrame) -> DataFrame:
         reached = settled.where("capture_id IS NOT NULL")
         waiting = settled.where("capture_id IS NULL").drop("capture_id")
         if waiting.isEmpty() or reached.isEmpty():
-            return reduce(DataFrame.unionByName, rounds, settled)
-        rounds.append(reached)
+            return reduce(DataFrame.unionByName, attached, settled)
+        attached.append(reached)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
