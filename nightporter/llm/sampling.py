@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightporter.operators.joins import skew_join
@@ -18,6 +20,13 @@ class SampleBound:
     labels: int = 64
 
 
+def _lowest(listed: DataFrame, bound: SampleBound, available: int) -> pa.Table:
+    """The rows with the lowest digests that are within the bound, with their ``weight``."""
+    first = listed.orderBy("digest").limit(bound.texts).toArrow()
+    fitting = first.filter(np.cumsum(first["bytes"], dtype=np.int64) <= bound.bytes)
+    return fitting.append_column("weight", [np.full(len(fitting), available) / len(fitting)])
+
+
 def labelled_sample(
     documents: DataFrame, label: str, bound: SampleBound, labels: DataFrame | None = None
 ) -> DataFrame:
@@ -40,17 +49,8 @@ def labelled_sample(
     counts = listed.groupBy("label").count().take(bound.labels + 1)
     if len(counts) > bound.labels:
         raise ValueError(f"{label} has more than {bound.labels} values")
-    lookup = F.create_map(*[F.lit(value) for row in counts for value in row])
-    available = lookup[F.col("label")] if counts else F.lit(1)
-
-    # Only the lowest hashes, about twice as many as needed, meet in one task to be ranked.
-    likely = F.col("digest") / 2.0**64 + 0.5 < (2 * bound.texts + 64) / available
-    in_order = Window.partitionBy("label").orderBy("digest")
-    fits = (F.row_number().over(in_order) <= bound.texts) & (
-        F.sum("bytes").over(in_order) <= bound.bytes
-    )
-    chosen = listed.where(likely).withColumn("fits", fits).where("fits")
-    weight = available / F.count("*").over(Window.partitionBy("label"))
-    chosen = chosen.select("digest", "label", weight.alias("weight"))
+    parts = [_lowest(listed.where(F.col("label") == value), bound, n) for value, n in counts]
+    chosen = pa.concat_tables(parts or [_lowest(listed, bound, 0)])
+    chosen = documents.sparkSession.createDataFrame(chosen)
     texts = documents.select(digest, "text").join(F.broadcast(chosen), "digest")
     return materialize(texts.select("label", "text", "weight").distinct())
