@@ -24,7 +24,9 @@ _ON_A_CLUSTER = {
 _ON_ONE_MACHINE = {
     # Small files and shuffles should still be spread over all cores.
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+    # Parquet has checksums of its own. A second file for each would double the cost of small ones.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # Listing a few hundred local folders takes less time than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
     "spark.sql.ui.explainMode": "simple",
