@@ -11,16 +11,18 @@ from nightporter.functions.runs import first_covering_run
 from nightporter.jobs.monitor import Runs
 from nightporter.operators.events import EVENT_COLUMNS
 from nightporter.operators.sessions import assign_live_runs
-from nightporter.sources.folders import Folder
+from nightporter.plans.detection import Detection
+from nightporter.sources.folders import Folder, OwnFolder
 from nightporter.sources.journal import Journal
-from nightporter.sources.schemas import LOGIN_EVENT, ddl
+from nightporter.sources.schemas import LOGIN_EVENT, ddl, no_rows
 from nightporter.sources.scratch import temporary_results
 from nightporter.sources.tables import Layout, Partitioning
 from nightporter.streaming.live_job import LiveJob
 
 _RUN_EVENT = {"run_time": "timestamp_ntz", **LOGIN_EVENT}
 # A pending row is an event of a run, or else says which was the next run when a record arrived.
-_PENDING = _RUN_EVENT | {"next_run": "timestamp_ntz", "batch_id": "bigint", "poll": "bigint"}
+_PENDING = _RUN_EVENT | {"next_run": "timestamp_ntz"}
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 QUARANTINE = Layout(_RUN_EVENT, Partitioning.by_day("run_date", "run_time"))
 
 
@@ -41,7 +43,11 @@ class RunJob(LiveJob):
     poll raises :class:`FeedOutOfOrder` when it has done the rest of its work.
     """
 
-    _declared: datetime | None = None
+    def __init__(self, detection: Detection, folder: str) -> None:
+        super().__init__(detection, folder)
+        self._pending_folder = Folder(self.inputs.spark, f"{folder}/pending")
+        self._written: list[OwnFolder] = []
+        self._declared: datetime | None = None
 
     @abstractmethod
     def events(self, log: DataFrame) -> DataFrame:
@@ -65,9 +71,7 @@ class RunJob(LiveJob):
         return in_runs.select("run_time", *EVENT_COLUMNS).unionByName(clock, True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        journal = self._journal()
-        slot = batch_id - journal.last().get("next_batch", 0)
-        self._put_aside(batch.withColumn("batch_id", F.lit(batch_id)), journal.length, slot)
+        self._put_aside(batch, f"poll{self._journal().length}-batch{batch_id}")
 
     def catch_up(self) -> None:
         super().catch_up()
@@ -80,19 +84,26 @@ class RunJob(LiveJob):
     def _journal(self) -> Journal:
         return Journal(Folder(self.inputs.spark, f"{self.folder}/polls"))
 
-    def _pending_folder(self, poll: int) -> Folder:
-        """Polls take turns at two folders and overwrite their slots, so these don't pile up."""
-        return Folder(self.inputs.spark, f"{self.folder}/pending/{poll % 2}")
-
-    def _put_aside(self, rows: DataFrame, poll: int, slot: int | str) -> None:
-        typed = [F.col(name).cast(kind) for name, kind in _PENDING.items()]
-        rows = rows.withColumn("poll", F.lit(poll)).select(*typed)
-        rows.write.parquet(f"{self._pending_folder(poll).path}/{slot}", mode="overwrite")
-
-    def _pending(self, poll: int) -> DataFrame:
-        (folder := self._pending_folder(poll)).create()
-        reader = self.inputs.spark.read.schema(ddl(_PENDING))
-        return reader.parquet(folder.path, recursiveFileLookup=True).where(F.col("poll") == poll)
+    def _put_aside(self, rows: DataFrame, purpose: str) -> OwnFolder:
+        self._written.append(folder := OwnFolder(self._pending_folder, prefix=f"{purpose}-"))
+        rows.write.option(_MARK_SUCCESS, True).parquet(folder.path, mode="append")
+        return folder
+
+    def _pending(self, journal: Journal) -> DataFrame:
+        """What the last poll held back, and one complete attempt at each micro-batch since."""
+        markers = self._pending_folder.find(f"poll{journal.length}-*/_SUCCESS")
+        attempts = {marker.rpartition("-")[0]: marker.partition("/")[0] for marker in markers}
+        names = filter(None, [journal.last().get("held"), *attempts.values()])
+        if paths := [f"{self._pending_folder.path}/{name}" for name in names]:
+            return self.inputs.spark.read.schema(ddl(_PENDING)).parquet(*paths)
+        return no_rows(self.inputs.spark, _PENDING)
+
+    def _end_poll(self, journal: Journal, released: datetime, still_open: DataFrame) -> None:
+        journal.add(released=released, held=self._put_aside(still_open, "held").name)
+        *used_up, held = self._written
+        self._written, self._declared = [held], None
+        for folder in used_up:
+            folder.remove()
 
     def _last_run_over(self, next_run: datetime | None) -> datetime:
         """By the feed's clock, which is never believed to be ahead of this machine's, or a tick."""
@@ -102,12 +113,12 @@ class RunJob(LiveJob):
 
     def _release_finished_runs(self) -> None:
         journal, run = self._journal(), F.col("run_time")
-        saved, pending = journal.last(), self._pending(journal.length)
-        next_run, last_batch = pending.selectExpr("string(max(next_run))", "max(batch_id)").first()
+        pending = self._pending(journal)
+        (next_run,) = fetch_times(pending, F.max("next_run"))
         if next_run is None and self._declared is None:
             return
-        over = self._last_run_over(next_run and datetime.fromisoformat(next_run))
-        released = datetime.fromisoformat(saved.get("released", str(datetime.min)))
+        over = self._last_run_over(next_run)
+        released = datetime.fromisoformat(journal.last().get("released", str(datetime.min)))
         is_behind, is_open = run <= moment(released), run > moment(over)
         finished = F.when(~is_behind & ~is_open, run)
         first, last, behind = fetch_times(
@@ -122,13 +133,9 @@ class RunJob(LiveJob):
             runs = Runs((first or last) if released == datetime.min else after_last, last)
             self.release(pending.where(finished.isNotNull()).select(*_RUN_EVENT), runs)
         if behind:
-            self.table("quarantine", QUARANTINE).append_missing(
-                pending.where(is_behind), "record_id"
-            )
-        self._put_aside(pending.where(is_open & ~is_behind), journal.length + 1, "held")
-        next_batch = max(saved.get("next_batch", 0), 0 if last_batch is None else last_batch + 1)
-        journal.add(released=last or released, next_batch=next_batch)
-        self._declared = None
+            quarantine = self.table("quarantine", QUARANTINE)
+            quarantine.append_missing(pending.where(is_behind), lookup="record_id")
+        self._end_poll(journal, last or released, pending.where(is_open & ~is_behind))
         if behind:
             raise FeedOutOfOrder(
                 f"records of the run at {behind} arrived after the run at {released} was released;"

@@ -117,6 +117,7 @@ def test_the_live_detection_releases_finished_runs_and_follows_its_lists(feed, f
     job.tick(at("10:00"))
     assert alerts_after() == [*first, (at("09:32"), "AHEAD")]
     assert not Path(job.folder, "checkpoint", "state").exists()
+    assert job.inputs.spark.read.parquet(f"{job.folder}/pending/*").isEmpty()
     assert rows_of(job.logon_store().table.read(), "batch_time", "login") == bag(
         [(at("09:27"), "AHEAD")]
     )
