@@ -37,16 +37,21 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
         _, firsts = np.unique((np.cumsum(sizes) - sizes) // limit, return_index=True)
         for first, end in pairwise([*firsts.tolist(), len(batch)]):
             yield batch.slice(first, end - first)
+    # A worker outlives its task, and would sit idle on all that it once needed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows, any number of them, that the function makes of each slice of the table."""
     columns = arrow_schema(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, slice_bytes):
             yield pa.RecordBatch.from_pydict(function(batch), columns)
 
     return shipped(rows).withColumn("text", text_or_empty()).mapInArrow(task, schema)

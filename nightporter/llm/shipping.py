@@ -1,4 +1,4 @@
-"""Making this library importable on executors that don't have it installed."""
+"""Preparing a session's executors to run this library's Python code, which they need not have."""
 
 import io
 import zipfile
@@ -14,6 +14,8 @@ from nightporter.sources.scratch import shared_folder
 
 _PACKAGE = __package__.partition(".")[0]
 _one_at_a_time = Lock()
+# A batch is held several times outside the heap, in the JVM and in Python. The default is 64 MB.
+_BATCH_OPTION, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, path: str) -> None:
@@ -26,6 +28,8 @@ def _add_sources(archive: zipfile.ZipFile, folder: Traversable, path: str) -> No
 
 @cache
 def _ship(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_OPTION, None) is None:
+        spark.conf.set(_BATCH_OPTION, _BATCH_SIZE)
     with zipfile.ZipFile(content := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as archive:
         _add_sources(archive, resources.files(_PACKAGE), _PACKAGE)
     folder = OwnFolder(Folder(spark, shared_folder(spark)), prefix=f"{_PACKAGE}-")
@@ -36,7 +40,7 @@ def _ship(spark: SparkSession) -> None:
 
 
 def shipped(rows: DataFrame) -> DataFrame:
-    """The rows, once their session's executors can run the library's Python code on them."""
+    """The rows, once their session has the library and, unless it sets a size, small batches."""
     with _one_at_a_time:
         _ship(rows.sparkSession)
     return rows

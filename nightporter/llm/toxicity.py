@@ -95,7 +95,9 @@ def _choose_cues(sample: DataFrame, limit: int, min_evidence: float) -> np.ndarr
     prior = sample.agg(F.avg(F.col("label").cast("int"))).first()[0]
     if prior in (None, 0, 1):
         return np.empty(0, np.uint64)
-    counted = map_slices(sample, count, "feature long, toxic long, all long").groupBy("feature")
+    # Counting takes some sixty times the size of the texts.
+    schema = "feature long, toxic long, all long"
+    counted = map_slices(sample, count, schema, slice_bytes=1 << 19).groupBy("feature")
     counted = counted.agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
     toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
     evidence = toxic * F.log(toxic / F.col("all") / prior)
