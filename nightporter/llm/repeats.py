@@ -34,7 +34,7 @@ from nightporter.llm.suffix_runs import (
     sort_run,
 )
 from nightporter.operators.joins import shuffle_width, skew_join
-from nightporter.sources.scratch import materialize
+from nightporter.sources.scratch import materialize, shuffles_released
 
 # A shuffled row holds either a front-coded run or a span that is already known to be a repeat.
 _ROWS = "bucket int, entries binary, tails binary, doc long, variant long, start long, end long"
@@ -199,7 +199,8 @@ class _MergeSort:
 
 def _crowded_seeds(texts: DataFrame, sort: _MergeSort, limit: int = 10_000) -> np.ndarray:
     """The seeds estimated to fill half a bucket or more. They affect balance, never the result."""
-    probed = texts.sample(_PROBED_SHARE, seed=0).mapInArrow(sort.surroundings, "seed long, key long")
+    some = texts.sample(_PROBED_SHARE, seed=0)
+    probed = some.mapInArrow(sort.surroundings, "seed long, key long")
     counts = probed.distinct().groupBy("seed").count()
     crowded = counts.where(F.col("count") > sort.run_suffixes * _PROBED_SHARE / 2)
     seeds = [row.seed for row in crowded.orderBy(F.desc("count")).take(limit)]
@@ -247,6 +248,8 @@ def remove_repeats(
 
     A task holds about ``run_suffixes`` suffixes. A run is split at most ``fan_out`` ways, so that
     its parts stay worth coding; a corpus that needs more buckets is exchanged in several levels.
+    The documents are read four times, and a retried task must meet them in the same order, so they
+    should come straight from files.
     """
     if not SEED_BYTES < window <= 4096:
         raise ValueError(f"window must be from {SEED_BYTES + 1} to 4096 bytes")
@@ -258,8 +261,9 @@ def remove_repeats(
     keys = [doc, variant.alias("variant")]
 
     texts = shipped(documents).select(*keys, data.alias("text"))
-    found = _repeated_spans(texts, window, run_suffixes, fan_out)
+    with shuffles_released(documents.sparkSession):
+        found = materialize(_repeated_spans(texts, window, run_suffixes, fan_out))
     keyed = documents.drop("spans", "kept").select(*keys, F.struct("*").alias("document"))
-    joined = skew_join(keyed, materialize(found), ["doc", "variant"], "left")
+    joined = skew_join(keyed, found, ["doc", "variant"], "left")
     spans = F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
     return joined.select("document.*", spans).withColumn("kept", remove_bytes(data, F.col("spans")))
