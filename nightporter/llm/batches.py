@@ -1,5 +1,6 @@
 """Running numpy code over the texts of a DataFrame, a bounded number of bytes at a time."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nightporter.llm.shipping import shipped
+from nightporter.operators.joins import shuffle_width
 
 Columns = Mapping[str, Any]
 
@@ -84,12 +86,15 @@ def with_results(
 def histogram(rows: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
     """How often each of ``size`` cells is named, over all texts.
 
-    Every task counts into one dense array and sends it off in compressed stretches, which are added
-    up by stretch. Neither memory nor the result grows with the corpus.
+    Every task counts into one dense array and sends it off in compressed stripes. These are added
+    up in two levels, so that no task meets those of all others. Neither memory nor the result grows
+    with the corpus.
     """
+    # Stripes are interleaved, which spreads the busy cells over all of them.
+    stride = math.ceil(size / _CELLS_PER_ROW)
 
-    def packed(stretches: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        if filled := {first: counts for first, counts in stretches.items() if counts.any()}:
+    def packed(stripes: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if filled := {first: counts for first, counts in stripes.items() if counts.any()}:
             counts = [zstandard.compress(counts.tobytes(), 1) for counts in filled.values()]
             yield pa.record_batch({"first": list(filled), "counts": counts})
 
@@ -100,8 +105,7 @@ def histogram(rows: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], size:
         counts = np.zeros(size, np.int64)
         for batch in slices(batches):
             np.add.at(counts, cells_of(batch["text"]), 1)
-        firsts = range(0, size, _CELLS_PER_ROW)
-        yield from packed({first: counts[first : first + _CELLS_PER_ROW] for first in firsts})
+        yield from packed({first: counts[first::stride] for first in range(stride)})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
@@ -112,7 +116,10 @@ def histogram(rows: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], size:
 
     schema = "first long, counts binary"
     partial = shipped(rows).select(text_or_empty()).mapInArrow(count, schema)
+    lane = F.pmod(F.hash("counts"), math.isqrt(shuffle_width(rows)))
+    for keys in (["first", lane], ["first"]):
+        partial = partial.repartition(*keys).mapInArrow(add, schema)
     total = np.zeros(size, np.int64)
-    for first, counts in partial.repartition("first").mapInArrow(add, schema).collect():
-        total[first : first + _CELLS_PER_ROW] = unpacked(counts)
+    for first, counts in partial.collect():
+        total[first::stride] = unpacked(counts)
     return total
