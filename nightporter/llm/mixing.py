@@ -4,23 +4,29 @@ A classifier gives every document a posterior over the domains. Sampling it at s
 ``rate * tokens * posterior`` expected tokens to each domain, and ``rate * tokens`` to its source.
 Projected gradient descent finds non-negative rates, one for each document, whose totals come
 closest to the targets of all these groups at once.
+
+Domains are the few labels of the classifier. Sources may be as many as the hosts of a crawl, so all
+that is known about them stays in a table.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightporter.llm.arrays import NON_BLANK, Words, index_in, lists, owners, utf8
+from nightporter.llm.arrays import NON_BLANK, Words, lists, owners, structs, utf8
 from nightporter.llm.batches import with_results
 from nightporter.llm.sampling import SampleBound, labelled_sample
 from nightporter.llm.shipping import shipped
+from nightporter.operators.joins import skew_join
 from nightporter.sources.scratch import materialize
 
 _FEATURE_BITS = 10
+_BAD_WEIGHTS = "weights must not be negative, nor all zero"
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -92,114 +98,195 @@ class DomainClassifier:
     def posterior(self, texts: pa.Array) -> np.ndarray:
         return _softmax(_features(texts) @ self.weights + self.bias)
 
+    def measure(self, texts: pa.Array) -> dict:
+        """Each text's ``posterior`` and its ``n_tokens``, which are its words."""
+        return {
+            "n_tokens": Words.of(texts, NON_BLANK).per_text,
+            "posterior": _rows(self.posterior(texts)),
+        }
+
 
 @dataclass(frozen=True)
 class Descent:
     """Accelerated projected gradient descent on all documents' rates, starting from 1.
 
-    A step moves a rate by the product of its document's membership with one small vector. These
-    ``pulls`` are all that is stored: a task replays them to get the rates of its documents, so no
-    step writes or shuffles rates, and a lost executor loses nothing.
+    A step moves a rate by the product of its document's posterior with one of the ``pulls``, plus
+    one number for its source. Only these are stored: a task replays them to get the rates of its
+    documents, so no step writes rates, and a lost executor loses nothing.
     """
 
+    domains: int
     max_rate: float
     pulls: tuple[np.ndarray, ...] = ()
 
-    def rates(self, membership: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rates after all steps, and the point ahead of them where the next slope is taken."""
-        rates = ahead = np.ones(len(membership))
-        for step, pull in enumerate(self.pulls):
-            rates, last = (ahead - membership @ pull).clip(0, self.max_rate), rates
+    def replay(self, posterior: pa.Array, source_pulls: pa.Array) -> pa.Array:
+        """The ``rate`` after all steps, and the point ``ahead`` where the next slope is taken.
+
+        A row whose ``source_pulls`` are null stays at 1.
+        """
+        moving = np.asarray(source_pulls.is_valid())
+        parts = _matrix(posterior, self.domains)[moving]
+        shifts = _matrix(source_pulls.drop_null(), len(self.pulls)).T
+        rates = ahead = np.ones(len(parts))
+        for step, (pull, shift) in enumerate(zip(self.pulls, shifts)):
+            rates, last = (ahead - parts @ pull - shift).clip(0, self.max_rate), rates
             ahead = rates + step / (step + 3) * (rates - last)
-        return rates, ahead
+        found = np.ones((2, len(moving)))
+        found[:, moving] = rates, ahead
+        return structs(rate=found[0], ahead=found[1])
 
 
-def _totals(members: DataFrame, factors: Callable, shape: tuple[int, int]) -> np.ndarray:
-    """The tokens of each group, once for each row of ``factors(membership)`` to weigh them by."""
+@dataclass(frozen=True)
+class FittedRates:
+    """A finished ``descent``, with the domains' ``expected`` tokens and their ``targets``.
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            membership = _matrix(batch["membership"], shape[1])
-            sums += np.vstack(factors(membership)) * batch["n_tokens"].to_numpy() @ membership
-        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+    ``sources`` has each ``source`` with its ``pulls``, its ``expected`` tokens and its ``target``.
+    """
 
-    cells, totals = shipped(members).mapInArrow(add_up, "cell long, value double"), np.zeros(shape)
-    for cell, value in cells.groupBy("cell").sum("value").collect():
-        totals.flat[cell] = value
-    return totals
+    descent: Descent
+    sources: DataFrame
+    expected: np.ndarray
+    targets: np.ndarray
 
 
-def fit_rates(
-    members: DataFrame,
-    targets: np.ndarray,
-    max_rate: float = 8.0,
-    tolerance: float = 2e-3,
-    max_steps: int = 60,
-) -> tuple[Descent, np.ndarray]:
-    """The descent for rows of ``n_tokens`` and ``membership``, and the totals that it reaches.
+def _by_domain(factor: str, domains: int) -> Column:
+    """The sum of the rows' ``posterior``, each times the ``factor``, an SQL expression."""
+    sums = ", ".join(f"sum(({factor}) * posterior[{domain}])" for domain in range(domains))
+    return F.expr(f"CAST(array({sums}) AS array<double>)")
 
-    Misses are squared in the metric of the memberships' second moments, which makes 1 the ideal
-    step size however unequal or confusable the groups are. The descent ends when no total is off by
-    ``tolerance`` of the greatest target or, for targets out of reach, when none moves any more.
+
+def _with_pulls(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    return skew_join(rows, sources.select("source", "pulls"), ["source"], "left")
+
+
+def _sources(members: DataFrame, domains: int, weights: Mapping[str, float]) -> DataFrame:
+    """Each ``source`` with tokens: its ``n_tokens``, their mean ``posterior``, its ``weight``."""
+    given = F.create_map(*map(F.lit, chain(*weights.items()))).cast("map<string, double>")
+    sums = members.groupBy("source").agg(
+        F.sum("n_tokens").alias("n_tokens"), _by_domain("n_tokens", domains).alias("parts")
+    )
+    return materialize(
+        sums.where("n_tokens > 0").select(
+            "source",
+            "n_tokens",
+            F.expr("transform(parts, part -> part / n_tokens) posterior"),
+            F.coalesce(F.try_element_at(given, "source"), F.lit(1.0)).alias("weight"),
+        )
+    )
+
+
+def _metric(members: DataFrame, sources: DataFrame, domains: int) -> np.ndarray:
+    """The inverse of how posteriors scatter within sources, in the directions in which they do.
+
+    Sources don't overlap, so this is all that is left to invert of the second moments of domains
+    and sources together (their Schur complement).
     """
-    groups, descent, slack = len(targets), Descent(max_rate), tolerance * targets.max(initial=0)
-    if not slack:
-        return descent, targets
-    metric = np.linalg.pinv(_totals(members, np.transpose, (groups, groups)), 1e-9, hermitian=True)
-    last = np.inf
-    while True:
-        totals, ahead = _totals(members, descent.rates, (2, groups))
-        miss, movement = np.abs(totals - targets).max(), np.abs(totals - last).max()
-        if miss <= slack or movement <= slack / 20 or len(descent.pulls) == max_steps:
-            return descent, totals
-        last, descent = totals, replace(descent, pulls=(*descent.pulls, metric @ (ahead - targets)))
 
+    def moments(rows: DataFrame) -> np.ndarray:
+        parts = rows.select("*", F.posexplode("posterior").alias("domain", "part"))
+        sums = parts.groupBy("domain").agg(_by_domain("n_tokens * part", domains))
+        return np.reshape([row for _, row in sorted(sums.collect())], (domains, domains))
 
-def _source() -> Column:
-    return F.col("source").cast("string")
+    overall = moments(members)
+    sizes, directions = np.linalg.eigh(overall - moments(sources))
+    real = sizes > 1e-9 * overall.sum()
+    return directions[:, real] / sizes[real] @ directions[:, real].T
 
 
-def _largest_sources(documents: DataFrame, limit: int) -> list[str | None]:
-    """The sources with the most rows, followed by None if any row has another one or none."""
-    counts = documents.groupBy(_source()).count().orderBy(F.desc("count"), "source")
-    found = [source for source, _ in counts.take(limit + 1)]
-    named = [source for source in found[:limit] if source is not None]
-    return named if named == found else [*named, None]
+def _measured(members: DataFrame, sources: DataFrame, descent: Descent) -> DataFrame:
+    """Add each source's tokens ``now`` and ``ahead``, in all and by domain."""
 
+    @F.arrow_udf("rate double, ahead double")
+    def replay(posterior: pa.Array, pulls: pa.Array) -> pa.Array:
+        return descent.replay(posterior, pulls)
 
-def _shares(groups: Sequence[str | None], weights: Mapping[str | None, float]) -> np.ndarray:
-    wanted = np.array([weights.get(group, 1.0) for group in groups])
-    if groups and (wanted.min() < 0 or wanted.sum() == 0):
-        raise ValueError("weights must not be negative, nor all zero")
-    return wanted / wanted.sum()
+    rated = _with_pulls(shipped(members), sources).withColumn("at", replay("posterior", "pulls"))
+    totals = rated.groupBy("source").agg(
+        F.expr("sum(at.rate * n_tokens) now"),
+        F.expr("sum(at.ahead * n_tokens) ahead"),
+        _by_domain("at.rate * n_tokens", descent.domains).alias("parts_now"),
+        _by_domain("at.ahead * n_tokens", descent.domains).alias("parts_ahead"),
+    )
+    return materialize(sources.join(totals, "source"))
 
 
-@dataclass(frozen=True)
-class Groups:
-    """The classifier's domains, and then the ``sources``; the last of these takes any others."""
+def _overall(measured: DataFrame, domains: int) -> list[np.ndarray]:
+    """The sums over all sources that decide on a step.
 
-    classifier: DomainClassifier
-    sources: list[str | None]
+    These are the domains' tokens now, and ahead if each source were scaled to its target; then how
+    far the sources are from their targets, and how far they have just moved.
+    """
 
-    def membership(self, texts: pa.Array, source: pa.Array) -> dict:
-        """Each document's number of tokens, which are its words, and its part in each group."""
-        own = index_in(source, pa.array(self.sources, pa.string()), missing=len(self.sources) - 1)
-        of_source = own[:, None] == np.arange(len(self.sources))
-        return {
-            "n_tokens": Words.of(texts, NON_BLANK).per_text,
-            "membership": _rows(np.hstack([self.classifier.posterior(texts), of_source])),
-        }
+    def summed(term: str) -> Column:
+        return F.array(*[F.expr(f"sum({term.format(i=i)})") for i in range(domains)])
+
+    sums = measured.agg(
+        summed("parts_now[{i}]"),
+        summed("parts_ahead[{i}] - (ahead - target) * posterior[{i}]"),
+        F.expr("sum(abs(now - target))"),
+        F.expr("sum(abs(now - expected))"),
+    )
+    return list(map(np.array, sums.first()))
+
+
+def fit_rates(
+    members: DataFrame,
+    shares: np.ndarray,
+    source_weights: Mapping[str, float],
+    budget: float = 1.0,
+    max_rate: float = 8.0,
+    tolerance: float = 1e-3,
+    max_steps: int = 60,
+) -> FittedRates:
+    """Fit rows of ``source``, ``n_tokens`` and ``posterior`` to the domains' ``shares``.
+
+    Misses are squared in the metric of the memberships' second moments, which makes 1 the ideal
+    step size however unequal or confusable the groups are. The descent ends when neither the
+    domains nor the sources are off by ``tolerance`` of all tokens or, for targets out of reach,
+    when they hardly move any more.
+    """
+    domains, descent = len(shares), Descent(len(shares), max_rate)
+    sources = _sources(members, domains, source_weights)
+    tokens, weight = sources.agg(F.sum("n_tokens"), F.sum("weight")).first()
+    if weight == 0 or min(source_weights.values(), default=0) < 0:
+        raise ValueError(_BAD_WEIGHTS)
+    wanted = budget * (tokens or 0)
+    targets, slack, last = shares * wanted, tolerance * wanted, np.inf
+    start = {"pulls": F.array().cast("array<double>"), "expected": F.lit(float("inf"))}
+    sources = sources.withColumns(start | {"target": F.col("weight") * wanted / F.lit(weight)})
+    if not tokens:
+        return FittedRates(descent, sources, targets, targets)
+
+    metric = _metric(members, sources, domains)
+    while True:
+        measured = _measured(members, sources, descent)
+        totals, ahead, miss, movement = _overall(measured, domains)
+        miss = max(miss, np.abs(totals - targets).sum())
+        movement = max(movement, np.abs(totals - last).sum())
+        measured = measured.withColumn("expected", F.col("now"))
+        if miss <= slack or movement <= slack / 20 or len(descent.pulls) == max_steps:
+            return FittedRates(descent, measured.select(sources.columns), totals, targets)
+        pull = metric @ (ahead - targets)
+        on_average = sum(F.col("posterior")[i] * value for i, value in enumerate(pull.tolist()))
+        pulls = F.array_append("pulls", F.expr("(ahead - target) / n_tokens") - on_average)
+        sources = measured.withColumn("pulls", pulls).select(sources.columns)
+        last, descent = totals, replace(descent, pulls=(*descent.pulls, pull))
+
+
+def _shares(domains: Sequence[str], weights: Mapping[str, float]) -> np.ndarray:
+    wanted = np.array([weights.get(domain, 1.0) for domain in domains])
+    if domains and (wanted.min() < 0 or wanted.sum() == 0):
+        raise ValueError(_BAD_WEIGHTS)
+    return wanted / wanted.sum()
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted sampling rates, with the ``expected`` tokens and the ``targets`` of the ``groups``."""
+    """Sampling rates, ``fitted`` to the classifier's domains and the values of ``source``."""
 
-    groups: Groups
-    descent: Descent
-    expected: np.ndarray
-    targets: np.ndarray
+    classifier: DomainClassifier
+    source: Column
+    fitted: FittedRates
 
     @classmethod
     def fit(
@@ -207,50 +294,52 @@ class Mixture:
         documents: DataFrame,
         classifier: DomainClassifier,
         domain_weights: Mapping[str, float],
-        source_weights: Mapping[str | None, float] | None = None,
+        source_weights: Mapping[str, float] | None = None,
         budget: float = 1.0,
         max_rate: float = 8.0,
-        max_sources: int = 200,
     ) -> "Mixture":
         """Fit rates over all documents, for tokens in proportion to the weights.
 
-        A domain or ``source`` without a weight has 1. The sources beyond the ``max_sources``
-        largest count as one, None, together with the null source. Without ``source_weights``
-        sources have no targets. ``budget`` is the size of the mixture relative to the corpus, and
-        ``max_rate`` the most often that a document is repeated. With no groups or no tokens, every
-        rate is 1.
+        A domain or ``source`` without a weight has 1, and a null source counts as the empty name.
+        Every source with tokens has a target of its own, however many there are; without
+        ``source_weights`` all count as one. ``budget`` is the size of the mixture relative to the
+        corpus, and ``max_rate`` the most often that a document is repeated.
         """
-        sources = [] if source_weights is None else _largest_sources(documents, max_sources)
-        groups = Groups(classifier, sources)
-        shares = [_shares(classifier.domains, domain_weights), _shares(sources, source_weights)]
-        schema = "n_tokens long, membership array<double>"
-        members = with_results(documents, groups.membership, schema, inputs=[_source()])
-        members = materialize(members.select("n_tokens", "membership"))
-        targets = np.hstack(shares) * budget * (members.agg(F.sum("n_tokens")).first()[0] or 0)
-        return cls(groups, *fit_rates(members, targets, max_rate), targets)
-
-    def _rate(self, texts: pa.Array, source: pa.Array) -> dict:
-        domains, found = self.groups.classifier.domains, self.groups.membership(texts, source)
-        membership = _matrix(found["membership"], len(self.targets))
-        posterior = membership[:, : len(domains)]
-        likeliest = np.column_stack([posterior, np.zeros(len(texts))]).argmax(axis=1)
-        return {
-            "n_tokens": found["n_tokens"],
-            "posterior": _rows(posterior),
-            "domain": pa.array([*domains, None], pa.string()).take(likeliest),
-            "rate": self.descent.rates(membership)[0],
-        }
+        named = F.coalesce(F.col("source").cast("string"), F.lit(""))
+        source = (F.lit("") if source_weights is None else named).alias("source")
+        shares = _shares(classifier.domains, domain_weights)
+        schema = "n_tokens long, posterior array<double>"
+        members = with_results(documents.select(source, "text"), classifier.measure, schema)
+        members = materialize(members.drop("text"))
+        fitted = fit_rates(members, shares, source_weights or {}, budget, max_rate)
+        return cls(classifier, source, fitted)
 
     def rates(self, documents: DataFrame, seed: int = 0) -> DataFrame:
         """Add ``n_tokens``, ``posterior``, the likeliest ``domain``, ``rate`` and ``copies``.
 
         ``copies`` is the rate rounded up or down by a hash of ``doc_id`` and text, so that it is
         right on average and the same in every run. Of equally likely domains the first is named.
+        The documents of a source that had no tokens in the fit have rate 1.
         """
+        classifier, descent = self.classifier, self.fitted.descent
+
+        def rate(texts: pa.Array, pulls: pa.Array) -> dict:
+            found = classifier.measure(texts)
+            posterior = _matrix(found["posterior"], descent.domains)
+            likeliest = np.column_stack([posterior, np.zeros(len(texts))]).argmax(axis=1)
+            return found | {
+                "domain": pa.array([*classifier.domains, None], pa.string()).take(likeliest),
+                "rate": descent.replay(found["posterior"], pulls).field("rate"),
+            }
+
+        results = ["n_tokens", "posterior", "domain", "rate"]
+        packed = documents.drop(*results).select(F.struct("*").alias("document"), self.source)
+        pulled = _with_pulls(packed, self.fitted.sources).select("*", "document.text")
         schema = "n_tokens long, posterior array<double>, domain string, rate double"
-        rated = with_results(documents, self._rate, schema, inputs=[_source()])
+        rated = with_results(pulled, rate, schema, inputs=[F.col("pulls")])
         draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), 2**40) / 2**40
-        return rated.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
+        copies = F.floor(F.col("rate") + draw).cast("int")
+        return rated.select("document.*", *results).withColumn("copies", copies)
 
     def sample(self, documents: DataFrame, seed: int = 0) -> DataFrame:
         """The mixture itself: each row of ``rates`` once for each ``copy``, numbered from 1."""

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,30 +19,31 @@ def classifier(corpus):
 
 
 def members(spark, tokens, posterior):
-    rows = list(zip(tokens.tolist(), posterior.tolist()))
-    return spark.createDataFrame(rows, "n_tokens long, membership array<double>")
+    rows = [("web", *row) for row in zip(tokens.tolist(), posterior.tolist())]
+    return spark.createDataFrame(rows, "source string, n_tokens long, posterior array<double>")
 
 
 def test_soft_members_reach_their_targets_with_rates_that_are_not_negative(spark):
     random = np.random.default_rng(0)
     tokens, posterior = random.integers(1, 500, 400), random.dirichlet([0.9, 0.4, 0.2], 400)
     targets = np.array([0.25, 0.35, 0.4]) * tokens.sum() / 2
-    descent, _ = fit_rates(members(spark, tokens, posterior), targets)
-    rates, _ = descent.rates(posterior)
+    fitted = fit_rates(members(spark, tokens, posterior), targets / targets.sum(), {}, budget=0.5)
+    pulls = pa.array([fitted.sources.first().pulls] * len(tokens))
+    rates = fitted.descent.replay(pa.array(posterior.tolist()), pulls).field("rate").to_numpy()
     assert rates.min() == 0
     assert rates * tokens @ posterior == pytest.approx(targets, rel=0.005)
 
 
 def test_targets_out_of_reach_get_the_closest_totals(spark):
     table = members(spark, np.array([990, 10]), np.eye(2))
-    _, totals = fit_rates(table, np.array([500, 500]), max_rate=4)
-    assert totals == pytest.approx([500, 40])
+    fitted = fit_rates(table, np.array([0.5, 0.5]), {}, max_rate=4)
+    assert fitted.expected == pytest.approx([500, 40])
 
 
 def test_the_sample_has_the_weights_also_by_the_true_domains(corpus, classifier):
     mixture = Mixture.fit(corpus, classifier, {"de": 2})
-    assert mixture.targets == pytest.approx([30_000, 15_000, 15_000])
-    assert mixture.expected == pytest.approx(mixture.targets, rel=0.005)
+    assert mixture.fitted.targets == pytest.approx([30_000, 15_000, 15_000])
+    assert mixture.fitted.expected == pytest.approx(mixture.fitted.targets, rel=0.005)
     sample = mixture.sample(corpus)
     assert sample.where("domain <> lang").isEmpty()
     tokens = dict(sample.groupBy("lang").sum("n_tokens").collect())
@@ -53,14 +55,39 @@ def test_the_sample_has_the_weights_also_by_the_true_domains(corpus, classifier)
 def test_sources_and_domains_reach_their_weights_together(corpus, classifier):
     source = "elt(doc_id DIV 100 + 1, 'a', 'a', 'a', 'a', 'a', 'a', 'b', 'b', 'c', NULL)"
     table = corpus.withColumn("source", F.expr(source))
-    rated = Mixture.fit(table, classifier, {}, {"b": 2}, max_sources=2).rates(table)
+    rated = Mixture.fit(table, classifier, {}, {"b": 2}).rates(table)
     tokens = rated.groupingSets([["source"], ["lang"]], "source", "lang")
     tokens = tokens.agg(F.expr("sum(rate * n_tokens) n")).selectExpr("ifnull(source, lang)", "n")
-    expected = {"a": 15_000, "b": 30_000, "c": 7500, None: 7500}
+    expected = {"a": 12_000, "b": 24_000, "c": 12_000, None: 12_000}
     expected |= dict.fromkeys(classifier.domains, 20_000)
     assert dict(tokens.collect()) == pytest.approx(expected, rel=0.02)
 
 
+def test_each_of_thousands_of_sources_reaches_its_own_weight(spark):
+    """One source holds a third of the rows; the smallest ones have weights of their own."""
+    table = spark.range(18_000).selectExpr(
+        "if(id < 6000, 'hot', string(id DIV 4)) source",
+        "10 + id % 7 n_tokens",
+        "if(id % 4 = 0, array(0.1D, 0.9D), array(0.8D, 0.2D)) posterior",
+    )
+    given = {"4499": 2, "1500": 0.5}
+    fitted = fit_rates(table, np.array([0.5, 0.5]), given)
+    weights = dict.fromkeys(["hot", *map(str, range(1500, 4500))], 1) | given
+    unit = fitted.targets.sum() / sum(weights.values())
+    reached = dict(fitted.sources.select("source", F.col("expected") / unit).collect())
+    assert fitted.expected == pytest.approx(fitted.targets, rel=0.005)
+    assert reached.pop("hot") == pytest.approx(weights.pop("hot"), abs=0.001 * len(weights))
+    assert reached == pytest.approx(weights, rel=0.02)
+
+
+def test_a_source_that_had_no_tokens_gets_no_share_and_is_left_as_it_is(corpus, classifier):
+    blank = corpus.withColumns({"source": F.lit("blank"), "text": F.lit("")})
+    mixture = Mixture.fit(corpus.union(blank), classifier, {}, {})
+    assert mixture.fitted.sources.select("source", "target").collect() == [("web", 60_000)]
+    others = blank.union(corpus.withColumn("source", F.lit("new")))
+    assert mixture.rates(others).where("rate <> 1").isEmpty()
+
+
 def test_odd_rows_and_empty_tables(spark, classifier):
     table, empty = with_clashing_columns(documents(spark, odd_rows())), documents(spark, [])
     rated = Mixture.fit(table, classifier, {}, {}).rates(table).collect()
@@ -72,3 +99,6 @@ def test_odd_rows_and_empty_tables(spark, classifier):
     assert [(row.domain, row.rate) for row in unmixed] == [(None, 1.0)] * len(odd_rows())
     with pytest.raises(ValueError, match="negative"):
         Mixture.fit(table, classifier, {"en": -1})
+    for source_weights in ({"web": 0}, {"other": -1}):
+        with pytest.raises(ValueError, match="negative, nor all zero"):
+            Mixture.fit(table, classifier, {}, source_weights)
