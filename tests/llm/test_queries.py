@@ -115,7 +115,9 @@ def test_the_distances_agree_with_the_quality_labels(result, corpus):
     assert (found.kept == corpus.quality)[~found.base_failed & corpus.quality.notna()].mean() > 0.98
 
 
-def test_the_rates_give_each_domain_its_share(result):
+def test_the_rates_give_each_domain_and_each_source_its_share(result):
     found = result(queries.mixing_rates)
     shares = (found.rate * found.n_tokens) @ np.stack(found.posterior) / found.n_tokens.sum()
     assert shares == pytest.approx(np.array([1, 1, 1, 1, 0.2]) / 4.2, abs=0.002)
+    shares = (found.rate * found.n_tokens).groupby(found.source).sum() / found.n_tokens.sum()
+    assert shares.to_numpy() == pytest.approx(1 / len(shares), abs=0.001)
