@@ -80,6 +80,21 @@ def _transaction(date: str) -> Column:
     return F.array(request, response, metadata)
 
 
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, a mark that differs between rows with one ``page_id`` and is else null.
+
+    The marks are written down, so that a repeated task finds the same ones.
+    """
+    keyed = rows.withColumn("key", F.xxhash64("page_id"))
+    shared = materialize(keyed.groupBy("key").count().where("count > 1").select("key"))
+    if shared.isEmpty():
+        return rows.withColumn("copy", F.lit(None).cast("string"))
+    mark = F.concat(F.lit("#"), F.monotonically_increasing_id())
+    copies = materialize(skew_join(keyed, shared, ["key"], "left_semi").withColumn("copy", mark))
+    single = skew_join(keyed, shared, ["key"], "left_anti")
+    return single.unionByName(copies, allowMissingColumns=True).drop("key")
+
+
 def archive_pages(
     pages: DataFrame, folder: str, captured_at: datetime | None = None, revisit_bytes: int = 100
 ) -> DataFrame:
@@ -88,15 +103,15 @@ def archive_pages(
     The payload is the html in UTF-8, empty for null, and the metadata holds the page's id. Of equal
     payloads of ``revisit_bytes`` or more, the page with the least id, nulls last, gets the response
     and the others revisit it. A null url is written as ``about:blank``; blanks and control
-    characters in one become ``%20``. Rows that are equal in all three columns get the same record
-    ids, which makes them one capture. Other columns are ignored.
+    characters in one become ``%20``. A repeated row is a capture of its own, with record ids of its
+    own; of rows that tie for the least id, just one gets the response. Other columns are ignored.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     uri = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20\x7F]", "%20")
     rows = pages.select("page_id", uri.alias("uri"), payload.alias("payload"))
-    rows = rows.withColumn("digest", F.sha2("payload", 256))
-    rows = rows.withColumn("capture", F.md5(F.concat_ws(" ", "digest", "uri", "page_id")))
+    rows = _told_apart(rows).withColumn("digest", F.sha2("payload", 256))
+    rows = rows.withColumn("capture", F.md5(F.concat_ws(" ", "digest", "uri", "page_id", "copy")))
 
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "capture"))["capture"]
     large = rows.where(F.length("payload") >= revisit_bytes)

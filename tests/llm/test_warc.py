@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def record(kind, name, *fields, block=b""):
 def test_pages_come_back_whole_with_equal_payloads_as_revisits(spark, tmp_path):
     rows = [(i, f"https://a.example/{i}?q", TRICKY) for i in range(200, 6, -1)]
     rows += [(1, None, None), (2, "x\r\nWARC-Type: no", ""), (None, "http://b.example", TRICKY)]
-    rows += [(3, "u", "s" * 99), (4, "u", "s" * 99), *[(5, "u", "L" * 3_000_000)] * 2]
+    rows += [(3, "u", "s" * 99), (4, "u", "s" * 99), (5, "u", "L" * 3_000_000)]
     table = with_clashing_columns(pages(spark, rows)).repartition(3)
     captures = assemble_captures(read_files(archive_pages(table, f"file:{tmp_path}/an archive")))
     found = by_id(
@@ -41,7 +42,7 @@ def test_pages_come_back_whole_with_equal_payloads_as_revisits(spark, tmp_path):
         ),
         "page",
     )
-    assert captures.count() == len(found) == len(rows) - 1
+    assert captures.count() == len(found) == len(rows)
     for page_id, _, html in rows:
         capture, payload = found[page_id], (html or "").encode()
         assert capture.payload[:3] == (payload, len(payload), hashlib.sha256(payload).digest())
@@ -52,6 +53,23 @@ def test_pages_come_back_whole_with_equal_payloads_as_revisits(spark, tmp_path):
     assert found[2].response.target_uri == "x%20%20WARC-Type:%20no"
 
 
+def test_every_repeated_row_is_a_capture_with_record_ids_of_its_own(spark, tmp_path):
+    rows = [(1, "u", "L" * 3_000_000)] * 2 + [(2, "u", "small")] * 3 + [(None, None, TRICKY)] * 2
+    rows += [(3, "u", TRICKY)]
+    records = read_files(archive_pages(pages(spark, rows), str(tmp_path)), payloads=False)
+    assert records.select("record_id").distinct().count() == 3 * len(rows)
+    captures = assemble_captures(records).select(
+        metadata_field(F.col("metadata"), "page-id"), "response.record_type", "payload.body_bytes"
+    )
+    assert Counter(map(tuple, captures.collect())) == {
+        ("1", "response", 3_000_000): 1,
+        ("1", "revisit", 3_000_000): 1,
+        ("2", "response", 5): 3,
+        ("3", "response", len(TRICKY.encode())): 1,
+        (None, "revisit", len(TRICKY.encode())): 2,
+    }
+
+
 def test_records_are_joined_across_files_whichever_way_they_link(spark, tmp_path):
     link = "WARC-Concurrent-To: {}".format
     plain = [
