@@ -3,14 +3,16 @@
     P(word | history) = P(class of word | classes of history) * P(word | its class)
 
 Tokens are the words between ASCII blanks, with A-Z in lower case, and one end for each text.
-Classes come from exchange clustering of *units*: each frequent word is a unit, and the others,
-whose own neighbours are too few to go by, form units by their endings. Every word keeps its exact
-count.
+Classes come from exchange clustering, which places every word by its own neighbours. It starts from
+a coarse clustering of *units*: each frequent word is a unit, and the others form units by their
+endings. Only a word that training never saw is classed by its ending in the end.
 
 The vocabulary grows with the corpus and stays a table. Only its most frequent words are sent to the
-tasks; the counts of the rest reach the texts through a join.
+tasks; the counts and classes of the rest reach the texts through a join.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,16 +21,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightporter.llm.arrays import NON_BLANK, Words, index_in, lists, owners, places
+from nightporter.llm.arrays import NON_BLANK, Words, index_in, lists, owners, places, structs, utf8
 from nightporter.llm.batches import histogram, map_slices, with_results
 from nightporter.llm.exchange import exchange_classes
+from nightporter.llm.word_classes import CELL_COUNTS, Hubs, cell_counts, place_words, summed_cells
 from nightporter.operators.joins import skew_join
-from nightporter.sources.scratch import materialize
+from nightporter.sources.scratch import materialize, shuffles_released
 
 END = ""
 _ENDING_LENGTH = 3
 # Added to the count of every word, and of one unknown word for each class.
 _PSEUDO_COUNT = 0.5
+_PATH = ["n_tokens", "path", "fixes"]
+_TOKENS_AT_ONCE = 1 << 18
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -39,12 +44,10 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.concat_arrays([distinct, pa.array([END])]), ids, words.per_text + 1
 
 
-def _ngrams(
-    values: np.ndarray, ids: np.ndarray, sizes: np.ndarray, base: int, n: int
-) -> np.ndarray:
+def _ngrams(values: np.ndarray, end: int, sizes: np.ndarray, base: int, n: int) -> np.ndarray:
     """Each token's value and those before it as the digits of a number. Ends precede a text."""
-    digits, place = values.astype(np.int64)[ids], places(sizes)
-    earlier = (np.where(place < lag, values[-1], np.roll(digits, lag)) for lag in range(1, n))
+    digits, place = values.astype(np.int64), places(sizes)
+    earlier = (np.where(place < lag, end, np.roll(digits, lag)) for lag in range(1, n))
     return digits + sum(digit * base**lag for lag, digit in enumerate(earlier, 1))
 
 
@@ -57,6 +60,10 @@ def _count_words(documents: DataFrame) -> DataFrame:
     return materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
 
+def _most_frequent(counted: DataFrame, limit: int) -> pa.Table:
+    return counted.orderBy(F.desc("count"), "word").limit(limit).toArrow()
+
+
 def _smoothed(counts: np.ndarray) -> np.ndarray:
     """The last class's probability after the others, with the next shorter history as its prior."""
     classes = counts.shape[-1]
@@ -75,17 +82,14 @@ class Lexicon:
     endings: pa.Array
 
     @classmethod
-    def of(cls, vocabulary: DataFrame, size: int, own_units: int, endings: int) -> "Lexicon":
-        def most_frequent(counted: DataFrame, limit: int) -> pa.Table:
-            return counted.orderBy(F.desc("count"), "word").limit(limit).toArrow()
-
-        head = most_frequent(vocabulary, max(size, own_units))
+    def of(cls, vocabulary: DataFrame, own_units: int, endings: int) -> "Lexicon":
+        head = _most_frequent(vocabulary, own_units)
         by_ending = vocabulary.groupBy(F.right("word", F.lit(_ENDING_LENGTH)).alias("word")).count()
         return cls(
             head["word"].combine_chunks(),
             head["count"].to_numpy(),
-            min(own_units, len(head)),
-            most_frequent(by_ending, endings)["word"].combine_chunks(),
+            len(head),
+            _most_frequent(by_ending, endings)["word"].combine_chunks(),
         )
 
     @property
@@ -99,54 +103,111 @@ class Lexicon:
         shared = self.own_units + index_in(endings, self.endings, missing=len(self.endings))
         return rank, np.where(rank < self.own_units, rank, shared)
 
-    def count_ngrams(self, documents: DataFrame, of_unit: np.ndarray, n: int) -> np.ndarray:
-        """An ``n``-dimensional table of counts over all texts, with units replaced by numbers."""
-        base = int(of_unit.max()) + 1
+    def count_bigrams(self, documents: DataFrame) -> np.ndarray:
+        """How often each unit is followed by each, over all texts."""
 
         def cells(texts: pa.Array) -> np.ndarray:
             distinct, ids, sizes = _tokens(texts)
-            return _ngrams(of_unit[self.look_up(distinct)[1]], ids, sizes, base, n)
+            unit = self.look_up(distinct)[1]
+            return _ngrams(unit[ids], unit[-1], sizes, self.units, 2)
 
-        return histogram(documents, cells, base**n).reshape([base] * n)
+        return histogram(documents, cells, self.units**2).reshape(self.units, self.units)
 
 
 @dataclass(frozen=True)
 class ClassTables:
-    """The part of the model that has a fixed size.
+    """What the tasks know of the ``classes``, which has a fixed size.
 
-    ``class_of`` is by unit. ``transitions`` holds the probabilities of classes after histories, and
-    ``class_mass`` what a word's smoothed count is divided by to give its probability in its class.
+    ``class_of`` has those of the lexicon's words, and ``unseen_class`` that of a new word by unit.
     """
 
     lexicon: Lexicon
+    classes: int
     class_of: np.ndarray
-    transitions: np.ndarray
-    class_mass: np.ndarray
+    unseen_class: np.ndarray
 
-    def partial_scores(self, texts: pa.Array) -> dict:
-        """Each text's score but for the counts of its ``rare`` words, which the lexicon lacks."""
+    def _outline(self, texts: pa.Array) -> dict:
+        """Each text's ``path`` of classes, as if the ``rare`` words beyond the lexicon were new."""
         distinct, ids, sizes = _tokens(texts)
         rank, unit = self.lexicon.look_up(distinct)
-        ngram = _ngrams(
-            self.class_of[unit], ids, sizes, len(self.class_mass), self.transitions.ndim
-        )
-        class_logs = np.log10(self.transitions / self.class_mass).ravel()[ngram]
+        is_rare = rank == len(self.lexicon.words)
+        class_of = np.where(is_rare, self.unseen_class[unit], np.append(self.class_of, 0)[rank])
+        path = class_of.astype(np.min_scalar_type(self.classes))[ids]
         count_logs = np.log10(np.append(self.lexicon.counts + _PSEUDO_COUNT, 1)[rank])[ids]
-        text, rare = owners(sizes), np.flatnonzero((rank == len(self.lexicon.words))[ids])
+        text, rare = owners(sizes), np.flatnonzero(is_rare[ids])
+        located = structs(place=places(sizes)[rare], word=distinct.take(ids[rare]))
         return {
             "n_tokens": sizes,
-            "class_logs": np.bincount(text, class_logs),
+            "path": [own.tobytes() for own in np.split(path, np.cumsum(sizes)[:-1])],
             "count_logs": np.bincount(text, count_logs),
-            "rare": lists(text[rare], distinct.take(ids[rare]), len(texts)),
+            "rare": lists(text[rare], located, len(texts)),
         }
 
+    def paths(self, documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+        """Replace each text by its ``path``, the ``fixes`` to that, and sums over its words."""
+        schema = "n_tokens long, path binary, count_logs double"
+        schema += ", rare array<struct<place: long, word: string>>"
+        rows = with_results(documents, self._outline, schema)
+        rows = materialize(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
+
+        rare = skew_join(rows.select("row", F.inline("rare")), vocabulary, ["word"], "left")
+        sums = rare.groupBy("row").agg(
+            F.sum(F.log10(F.coalesce("count", F.lit(0)) + _PSEUDO_COUNT)).alias("rare_logs"),
+            F.count_if(F.col("count").isNull()).alias("n_unknown"),
+            F.collect_list(F.col("place") * self.classes + F.col("word_class")).alias("fixes"),
+        )
+        rows = rows.drop("rare").join(sums, "row", "left")
+        return rows.fillna(0, ["rare_logs", "n_unknown"])
+
+    def ngrams(self, batch: pa.RecordBatch, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few rows of ``paths`` at a time, their sizes and their n-grams of classes."""
+        part = np.cumsum(batch["n_tokens"].to_numpy()) // _TOKENS_AT_ONCE
+        _, firsts, lengths = np.unique(part, return_index=True, return_counts=True)
+        for rows in map(batch.slice, firsts.tolist(), lengths.tolist()):
+            sizes = rows["n_tokens"].to_numpy()
+            path = utf8(rows["path"])[0].copy().view(np.min_scalar_type(self.classes))
+            place, own = np.divmod(rows["fixes"].flatten().to_numpy(), self.classes)
+            text = owners(rows["fixes"].value_lengths().fill_null(0).to_numpy())
+            path[(np.cumsum(sizes) - sizes)[text] + place] = own
+            yield sizes, _ngrams(path, int(path[-1]), sizes, self.classes, n)
+
+    def count_ngrams(self, paths: DataFrame, n: int) -> np.ndarray:
+        """An ``n``-dimensional table of how often classes follow each other."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(self.classes**n, np.int64)
+            for batch in batches:
+                for _, ngrams in self.ngrams(batch, n):
+                    np.add.at(counts, ngrams, 1)
+            yield pa.record_batch(cell_counts(counts))
+
+        cells = paths.select(*_PATH).mapInArrow(count, CELL_COUNTS)
+        return summed_cells(cells, *[self.classes] * n)
+
+
+def _members(vocabulary: DataFrame, lexicon: Lexicon, classes: int) -> np.ndarray:
+    """How many distinct words of each unit each class has."""
+
+    def count(batch: pa.RecordBatch) -> dict:
+        unit = lexicon.look_up(batch["text"])[1].astype(np.int64)
+        return cell_counts(np.bincount(unit * classes + batch["word_class"].to_numpy()))
+
+    words = vocabulary.select(F.col("word").alias("text"), "word_class")
+    return summed_cells(map_slices(words, count, CELL_COUNTS), lexicon.units, classes)
+
 
 @dataclass(frozen=True)
 class ClassLanguageModel:
-    """The ``vocabulary`` has a ``word`` and a ``count`` for each of ``distinct_tokens``."""
+    """The ``vocabulary`` has ``word``, ``count`` and ``word_class`` for all ``distinct_tokens``.
+
+    ``transitions`` holds the probabilities of classes after histories, and ``class_mass`` what a
+    word's smoothed count is divided by to give its probability in its class.
+    """
 
     vocabulary: DataFrame
     tables: ClassTables
+    transitions: np.ndarray
+    class_mass: np.ndarray
     train_tokens: int
     distinct_tokens: int
 
@@ -160,24 +221,46 @@ class ClassLanguageModel:
         ending_units: int = 1024,
         lexicon_words: int = 200_000,
         sweeps: int = 6,
+        block_tokens: int = 500_000,
     ) -> "ClassLanguageModel":
-        """Learn from all texts, in three passes: words, bigrams of units, n-grams of classes.
+        """Learn from all texts: words, bigrams of units, bigrams of words, n-grams of classes.
 
-        Clustering holds one count for each pair of units, and scoring ``classes ** order``
-        probabilities. ``lexicon_words`` trades memory for shuffle and has no effect on scores.
+        The start of the clustering holds one count for each pair of units, and scoring
+        ``classes ** order`` probabilities. ``lexicon_words`` trades memory for shuffle and has no
+        effect on scores. A task clusters the words of about ``block_tokens`` tokens at a time.
         """
-        vocabulary = _count_words(documents)
-        lexicon = Lexicon.of(vocabulary, lexicon_words, word_units, ending_units)
-        bigrams = lexicon.count_ngrams(documents, np.arange(lexicon.units), 2)
-        _, class_of = np.unique(exchange_classes(bigrams, classes, sweeps), return_inverse=True)
-        ngrams = lexicon.count_ngrams(documents, class_of, order)
-
-        words = vocabulary.select(F.col("word").alias("text"))
-        members = histogram(words, lambda some: class_of[lexicon.look_up(some)[1]], len(ngrams))
+        with shuffles_released(documents.sparkSession):
+            counted = _count_words(documents)
+            units = Lexicon.of(counted, word_units, ending_units)
+            bigrams, own = units.count_bigrams(documents), units.own_units
+            start = exchange_classes(bigrams, classes, sweeps)
+            vocabulary = place_words(
+                documents,
+                lambda texts: _tokens(texts)[:2],
+                lambda words: start[units.look_up(words)[1]],
+                Hubs(units.words, units.counts, bigrams[:own, :own]),
+                classes,
+                sweeps,
+                blocks=max(1, math.ceil(bigrams[own:].sum() / block_tokens)),
+            )
+
+            # Classes without words are dropped. A new word joins most words of its ending.
+            members = _members(vocabulary, units, classes)
+            used = np.flatnonzero(members.any(axis=0)).tolist() or [0]
+            members = members[:, used]
+            renumbered = F.array_position(F.lit(used), F.col("word_class")) - 1
+            vocabulary = vocabulary.withColumn("word_class", renumbered)
+            alike = np.where(members.any(axis=1, keepdims=True), members, members.sum(axis=0))
+            head = _most_frequent(vocabulary, max(lexicon_words, word_units))
+            words, counts = head["word"].combine_chunks(), head["count"].to_numpy()
+            lexicon = Lexicon(words, counts, own, units.endings)
+            tables = ClassTables(lexicon, len(used), head["word_class"].to_numpy(), alike.argmax(1))
+            ngrams = tables.count_ngrams(tables.paths(documents.select("text"), vocabulary), order)
+
         tokens = ngrams.reshape(-1, len(ngrams)).sum(axis=0)
-        mass = tokens + _PSEUDO_COUNT * (members + 1)
-        tables = ClassTables(lexicon, class_of, _smoothed(ngrams), mass)
-        return cls(vocabulary, tables, int(tokens.sum()), int(members.sum()))
+        mass = tokens + _PSEUDO_COUNT * (members.sum(axis=0) + 1)
+        sizes = int(tokens.sum()), int(members.sum())
+        return cls(vocabulary, tables, _smoothed(ngrams), mass, *sizes)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """For each row its ``doc_id`` and how likely its text is. Other columns are ignored.
@@ -187,17 +270,17 @@ class ClassLanguageModel:
         log10 probability under a smoothed unigram model, for comparison. A null or empty text is
         one end token. Null and repeated ids are scored row by row.
         """
-        schema = "n_tokens long, class_logs double, count_logs double, rare array<string>"
-        rows = with_results(documents.select("doc_id", "text"), self.tables.partial_scores, schema)
-        rows = materialize(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
+        tables, order = self.tables, self.transitions.ndim
+        logs = np.log10(self.transitions / self.class_mass).ravel()
 
-        rare = rows.select("row", F.explode("rare").alias("word"))
-        rare = skew_join(rare, self.vocabulary, ["word"], "left").fillna({"count": 0})
-        sums = rare.groupBy("row").agg(
-            F.sum(F.log10(F.col("count") + _PSEUDO_COUNT)).alias("rare_logs"),
-            F.count_if(F.col("count") == 0).alias("n_unknown"),
-        )
-        rows = rows.join(sums, "row", "left").fillna(0, ["rare_logs", "n_unknown"])
+        @F.arrow_udf("double")
+        def class_logs(n_tokens: pa.Array, path: pa.Array, fixes: pa.Array) -> pa.Array:
+            parts = tables.ngrams(pa.record_batch([n_tokens, path, fixes], _PATH), order)
+            sums = [np.bincount(owners(sizes), logs[ngrams]) for sizes, ngrams in parts]
+            return pa.array(np.concatenate([[], *sums]))
+
+        rows = tables.paths(documents.select("doc_id", "text"), self.vocabulary)
+        rows = rows.withColumn("class_logs", class_logs(*_PATH))
 
         tokens, count_logs = F.col("n_tokens"), F.col("count_logs") + F.col("rare_logs")
         unigram_mass = self.train_tokens + _PSEUDO_COUNT * (self.distinct_tokens + 1)

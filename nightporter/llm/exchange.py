@@ -41,6 +41,50 @@ def _gains(totals: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: f
     )
 
 
+def best_classes(
+    totals: np.ndarray, old: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """For each of many words, the class where the likelihood gains most if no other word moves.
+
+    ``totals`` counts the words in their ``old`` classes. ``after`` and ``before`` have a row for
+    each word with its other neighbours by class, and ``doubled`` is how often it follows itself.
+    """
+
+    def growth(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
+        return _n_log_n(counts + more) - _n_log_n(counts)
+
+    def joining(cells: np.ndarray, more: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """The growth of each class's cell; that of a word's own class has its count already."""
+        amounts, which = np.unique(more, return_inverse=True)
+        grown = growth(cells, amounts[:, None])[which]
+        grown[np.arange(len(own)), own] = growth(cells[own] - more, more)
+        return grown
+
+    def overlap(cells: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return growth(cells + first, second) - growth(cells, second)
+
+    gains, words = np.zeros(after.shape), np.arange(len(old))
+    for table, near, far in ((totals, after, before), (totals.T, before, after)):
+        gains -= joining(table.sum(axis=1), near.sum(axis=1) + doubled, old)
+        for cells, counts, is_near in zip(table.T, near.T, np.ascontiguousarray((near > 0).T)):
+            word = np.flatnonzero(is_near)
+            gains[word] += joining(cells, counts[word], old[word])
+        # The cell between the new and the old class loses bigrams as well as gaining some.
+        word, new = np.nonzero((near[words, old] > 0)[:, None] & (far > 0))
+        own = old[word]
+        both = overlap(table[new, own], -far[word, new], near[word, own])
+        gains[word, new] += np.where(new == own, 0, both)
+
+    # Within a class, both sides and the word's repetitions all fall into one cell.
+    word, new = np.nonzero((after > 0) & (before > 0) | (doubled > 0)[:, None])
+    sign, within = np.where(new == old[word], -1, 1), totals[new, new]
+    first, second = sign * after[word, new], sign * before[word, new]
+    repeats = growth(within + first + second, sign * doubled[word])
+    gains[word, new] += sign * (overlap(within, first, second) + repeats)
+    rounding = max(1e-6, 1e-15 * _n_log_n(totals.sum()))
+    return np.where(gains.max(axis=1) > gains[words, old] + rounding, gains.argmax(axis=1), old)
+
+
 def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarray:
     """A class for each unit, found by moving one at a time to where the likelihood gains most.
 
@@ -49,7 +93,16 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarr
     """
     frequency = bigrams.sum(axis=1) + bigrams.sum(axis=0)
     by_frequency = np.argsort(-frequency, kind="stable")
-    class_of = np.minimum(np.argsort(by_frequency), classes - 1)
+    start = np.minimum(np.argsort(by_frequency), classes - 1)
+    seen = by_frequency[: np.count_nonzero(frequency)]
+    return improve_classes(bigrams, start, seen, classes, sweeps)
+
+
+def improve_classes(
+    bigrams: np.ndarray, start: np.ndarray, units: np.ndarray, classes: int, sweeps: int
+) -> np.ndarray:
+    """The classes after moving the given ``units`` in turn, while all others stay."""
+    class_of = start.copy()
     totals = _class_bigrams(bigrams, class_of, classes)
 
     def move(unit: int) -> bool:
@@ -71,6 +124,6 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarr
         return class_of[unit] != old
 
     for _ in range(sweeps):
-        if not sum(map(move, by_frequency[: np.count_nonzero(frequency)])):
+        if not sum(map(move, units)):
             break
     return class_of

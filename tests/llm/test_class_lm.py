@@ -1,13 +1,14 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from nightporter.llm.class_lm import END, ClassLanguageModel
-from nightporter.llm.exchange import exchange_classes, log_likelihood
+from nightporter.llm.exchange import best_classes, exchange_classes, log_likelihood
 from tests.llm.support import by_id, documents, odd_rows, with_clashing_columns
 
 # A made-up grammar in which these kinds of word follow each other in turn.
@@ -27,7 +28,9 @@ def tokens(text):
 
 
 def classes(model, words):
-    return model.tables.class_of[model.tables.lexicon.look_up(pa.array(words))[1]].tolist()
+    seen = dict(model.vocabulary.select("word", "word_class").collect())
+    by_ending = model.tables.unseen_class[model.tables.lexicon.look_up(pa.array(words))[1]]
+    return list(map(seen.get, words, by_ending.tolist()))
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +54,34 @@ def test_the_kinds_of_word_are_found(model):
     assert len(set.union(*found)) == 4
 
 
+def test_the_best_classes_of_many_words_equal_brute_force():
+    chance = np.random.default_rng(1)
+    bigrams, old = chance.poisson(0.5, (40, 40)) ** 2, chance.integers(4, size=40)
+    member, others = np.eye(4)[old], bigrams - np.diag(bigrams.diagonal())
+    totals = member.T @ bigrams @ member
+    found = best_classes(totals, old, others @ member, others.T @ member, bigrams.diagonal())
+    for word, best in enumerate(found):
+        tried = [log_likelihood(bigrams, np.where(np.arange(40) == word, c, old)) for c in range(4)]
+        assert tried[best] == pytest.approx(max(tried), abs=1e-5)
+
+
+def test_every_word_is_placed_by_its_own_neighbours_whatever_its_rank_and_ending(spark):
+    texts = [" ".join(f"{word}ing" for word in text.split()) for text in sentences(4, 200)]
+    options = {"classes": 5, "word_units": 2, "lexicon_words": 2, "block_tokens": 700}
+    model = ClassLanguageModel.fit(documents(spark, texts), **options)
+    found = [set(classes(model, [f"{word}ing" for word in kind.split()])) for kind in KINDS]
+    assert [len(own) for own in found] == [1, 1, 1, 1]
+    assert len(set.union(*found)) == 4
+
+    pairs = Counter(pair for text in texts for pair in pairwise([END, *tokens(text)]))
+    words = sorted({word for word, _ in pairs})
+    bigrams = np.array([[pairs[first, second] for second in words] for first in words])
+    class_of = np.array(classes(model, words))
+    for word, other in np.ndindex(len(words), 5):
+        moved = np.where(np.arange(len(words)) == word, other, class_of)
+        assert log_likelihood(bigrams, moved) <= log_likelihood(bigrams, class_of) + 1e-5
+
+
 def test_held_out_text_beats_the_unigram_model_and_scrambled_text_does_not(spark, model):
     texts = sentences(1, 20)
     scores = by_id(model.score(documents(spark, [*texts, "bites the today cat a sees"])))
@@ -65,7 +96,7 @@ def test_scores_equal_brute_force_when_most_words_come_through_the_join(spark):
     model = ClassLanguageModel.fit(documents(spark, training), **options)
     counts = Counter(token for text in training for token in tokens(text))
     assert (model.train_tokens, model.distinct_tokens) == (counts.total(), len(counts))
-    transitions = model.tables.transitions
+    transitions = model.transitions
     assert transitions.sum(axis=-1) == pytest.approx(1)
     mass = Counter(dict.fromkeys(range(4), 0.5))
     for own, count in zip(classes(model, list(counts)), counts.values()):
