@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from nightporter.functions.columns import computed_once
 from nightporter.llm.identifiers import digits, identifiers, in_order
 from nightporter.llm.spans import let, replace_spans, running, span
+from nightporter.operators.graphs import roots
 from nightporter.operators.joins import skew_join, spread
 from nightporter.sources.scratch import materialize
 
 _LETTER = r"a-z\p{L}\p{M}\p{N}"
 _CUT_WORDS = rf"\A[{_LETTER}]+|(?<![{_LETTER}])[{_LETTER}]++\z"
 _REMOVED = "[REDACTED]"
+_SHINGLE_TERMS = 3
 _SPANS = "array<struct<start: long, end: long, kind: string, replacement: string>>"
 
 
@@ -36,6 +38,27 @@ def _each_term() -> Column:
     return F.explode(F.array_distinct(_terms(F.lower("text")))).alias("term")
 
 
+def _families(texts: DataFrame) -> DataFrame:
+    """Each ``digest`` with a ``family`` that it shares with its near copies.
+
+    A shingle belongs to the longest text that has it. A text is a near copy of the one to which
+    most of its shingles belong, unless that is the text itself.
+    """
+
+    def shingles(terms: Column) -> Column:
+        return F.transform(terms, lambda _, i: F.xxhash64(F.slice(terms, i + 1, _SHINGLE_TERMS)))
+
+    each = F.explode(F.array_distinct(let(_terms(F.lower("text")), shingles))).alias("shingle")
+    sized = texts.select("digest", "text", computed_once(size=F.length("text")))
+    held = materialize(sized.select("digest", "size", each))
+    owners = held.groupBy("shingle").agg(F.expr("max(struct(size, digest)).digest parent"))
+    votes = skew_join(held, owners, ["shingle"]).groupBy("digest", "parent").count()
+    links = votes.groupBy("digest").agg(F.expr("max(struct(count, parent)).parent parent"))
+    copies = roots(materialize(links.where("digest <> parent").toDF("node", "parent")))
+    placed = skew_join(texts, copies.selectExpr("node digest", "root"), ["digest"], "left")
+    return placed.selectExpr("digest", "coalesce(root, digest) family")
+
+
 def _placed(hits: Column) -> Column:
     """The ``_SPANS`` in ``text`` of sorted hits, which have a term's ``number`` and ``size``."""
 
@@ -102,7 +125,9 @@ class Sanitiser:
     disclosure of ``threshold`` on. Any rare word would reach that by chance, so it must also share
     ``min_support`` different texts with the entity or stand within ``reach`` characters of it, as a
     name does. Its generalisation is its first ``stem_length`` characters. Revealing terms are
-    replaced in the texts that hold an identifier and, with ``everywhere``, in all others too.
+    replaced in all texts if ``min_support`` unrelated texts tie them to the entity. One text and
+    its near copies can't tell a tie from chance, so on their word alone a term is replaced only in
+    the texts that hold an identifier, unless ``everywhere`` is set.
     """
 
     names: Sequence[str] = ()
@@ -150,7 +175,8 @@ class Sanitiser:
         """``n_both`` for every well-supported pair of term and entity that may disclose enough.
 
         Entities with the same texts disclose alike, so one stands for all. That keeps a much-copied
-        directory from pairing each of its entities with each of its terms.
+        directory from pairing each of its entities with each of its terms. A pair is
+        ``established`` if it has its support even when near copies count as one text.
         """
         alike = mentions.where(F.col("texts") >= self.min_support).groupBy("digest", "signature")
         leading = materialize(alike.agg(F.min("entity").alias("entity")).drop("signature"))
@@ -165,15 +191,18 @@ class Sanitiser:
         least_confidence = min(1, self.min_support / size) ** (1 - self.threshold) * (1 - 1e-9)
         suspects = terms.groupBy("term").agg(*together).where(supported).join(frequencies, "term")
         suspects = suspects.where(F.col("n_both") >= F.col("n_term") * least_confidence)
-        pairs = skew_join(skew_join(terms, suspects, ["term"], "left_semi"), leading, ["digest"])
-        return pairs.groupBy("term", "entity").agg(*together).where(supported).drop("support")
+        witnesses = materialize(skew_join(leading, _families(texts), ["digest"]))
+        pairs = skew_join(skew_join(terms, suspects, ["term"], "left_semi"), witnesses, ["digest"])
+        established = (F.count_distinct("family") >= self.min_support).alias("established")
+        pairs = pairs.groupBy("term", "entity").agg(*together, established)
+        return pairs.where(supported).drop("support")
 
     def _side_by_side(self, holders: DataFrame) -> DataFrame:
         """``n_both`` for every pair of term and entity, counting where they are within reach."""
         mentions = holders.select("digest", "copies", F.inline("mentioned"))
         pairs = mentions.withColumn("term", F.explode("beside")).drop("beside").distinct()
         per_pair = self._with_stems(pairs).groupBy("term", "entity")
-        return per_pair.agg(F.sum("copies").alias("n_both"))
+        return per_pair.agg(F.sum("copies").alias("n_both"), F.lit(False).alias("established"))
 
     def _revealing(self, documents: DataFrame, holders: DataFrame) -> DataFrame:
         size = max(1, documents.count())
@@ -195,7 +224,9 @@ class Sanitiser:
 
         disclosure = 1 - F.log(F.col("n_both") / F.col("n_term")) / F.log(F.col("n_entity") / size)
         strongest = F.max(F.struct(disclosure.alias("disclosure"), "entity")).alias("strongest")
-        terms = pairs.groupBy("term").agg(strongest).select("term", "strongest.*")
+        established = F.bool_or(F.col("established") & (disclosure >= self.threshold))
+        terms = pairs.groupBy("term").agg(strongest, established.alias("established"))
+        terms = terms.select("term", "strongest.*", "established")
         return materialize(terms.where(F.col("disclosure") >= self.threshold))
 
     def revealing_terms(self, documents: DataFrame) -> DataFrame:
@@ -203,25 +234,25 @@ class Sanitiser:
 
         Terms are runs of letters and digits, in lower case. Probabilities count all rows, copies
         included, and a stem has the occurrences of all its terms. An entity that every row holds
-        has nothing to disclose.
+        has nothing to disclose. A term is ``established`` if unrelated texts tie it to an entity
+        that it reveals.
         """
         return self._revealing(documents, self._holders(documents))
 
-    def _hits(self, texts: DataFrame, revealing: DataFrame) -> DataFrame:
-        """For each ``digest`` with revealing terms, their sorted ``hits``."""
+    def _hits(self, texts: DataFrame, revealing: DataFrame, which: Column) -> DataFrame:
+        """A ``hit`` for each place in the texts where one of the chosen revealing terms stands."""
         is_stem = F.col("term").endswith("*")
         stems = revealing.where(is_stem).selectExpr("term stem", "true tells")
-        terms = revealing.where(~is_stem).select("term", self._stem().alias("stem"))
+        terms = revealing.where(~is_stem & which).select("term", self._stem().alias("stem"))
         is_vague = F.col("tells").isNull() & (F.length("term") > self.stem_length)
         replacement = F.when(is_vague, F.col("stem")).otherwise(_REMOVED).alias("replacement")
         terms = skew_join(terms, stems, ["stem"], "left").select("term", replacement)
 
         numbered = F.posexplode(_terms(F.col("text"))).alias("number", "word")
-        words = spread(texts, "digest").select("digest", numbered)
+        words = texts.select("digest", numbered)
         words = words.selectExpr("digest", "number", "length(word) size", "lower(word) term")
-        hits = F.sort_array(F.collect_list(F.struct("number", "size", "replacement"))).alias("hits")
         found = skew_join(words, materialize(terms), ["term"])
-        return materialize(found.groupBy("digest").agg(hits))
+        return found.select("digest", F.struct("number", "size", "replacement").alias("hit"))
 
     def sanitise(self, documents: DataFrame) -> DataFrame:
         """Add ``spans``, all that is replaced in each text, and the ``sanitised`` text.
@@ -230,15 +261,20 @@ class Sanitiser:
         ``term``, and its ``replacement``. Spans are sorted by start, then by kind. Identifiers
         become their kind, as in ``[EMAIL]``. A text without spans stays as it is, a null one null.
         """
-        texts = holders = self._holders(documents)
-        if self.everywhere:
-            texts = documents.select(F.xxhash64("text").alias("digest"), "text").distinct()
-        hits = self._hits(texts, self._revealing(documents, holders))
+        holders = self._holders(documents)
+        revealing = self._revealing(documents, holders)
+        hits = self._hits(spread(holders, "digest"), revealing, F.lit(True))
+        in_all_texts = F.col("established") | F.lit(self.everywhere)
+        if concerns_all := not revealing.where(in_all_texts).isEmpty():
+            texts = documents.select("text", computed_once(digest=F.xxhash64("text")))
+            hits = hits.union(self._hits(texts, revealing, in_all_texts))
+        in_text_order = F.sort_array(F.collect_set("hit")).alias("hits")
+        hits = materialize(hits.groupBy("digest").agg(in_text_order))
 
         packed = documents.drop("spans", "sanitised").select(F.struct("*").alias("document"))
         rows = self._screened(packed.select("document", "document.text"))
         # Only the texts that can have hits are shuffled to meet them.
-        is_concerned = (F.size("found") > 0) | F.lit(self.everywhere)
+        is_concerned = (F.size("found") > 0) | F.lit(concerns_all)
         concerned = skew_join(rows.where(is_concerned).drop("text"), hits, ["digest"], "left")
         nothing = F.array().cast(_SPANS)
         terms = F.when(F.col("hits").isNotNull(), _placed(F.col("hits"))).otherwise(nothing)

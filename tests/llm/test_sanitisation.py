@@ -63,7 +63,18 @@ def test_revealing_terms_are_generalised_or_removed_without_python(corpus):
     located = [found[0].text[span.start : span.end] for span in found[0].spans]
     assert located == ["Zanzibar", "cardiologist", "Ann@x.example"]
     assert found[13].sanitised == f"Unique words {FILLER} car*: [EMAIL]"
-    assert all(found[i].sanitised == found[i].text for i in [12, *range(18, 200)])
+    assert found[12].sanitised == "The car* came."
+    assert all(found[i].sanitised == found[i].text for i in range(18, 200))
+
+
+def test_only_ties_from_unrelated_texts_reach_the_texts_without_identifiers(spark):
+    texts = ["A falconer met a glassblower."] * 2
+    texts += [f"{prose(i, 30)} falconer {FILLER} ann@x.example" for i in range(30)]
+    texts += [f"v{i} {prose('copied', 30)} glassblower {FILLER} bob@x.example" for i in range(30)]
+    texts += [f"{prose(i, 60)} often a carpet" for i in range(100, 400)]
+    found = by_id(Sanitiser().sanitise(documents(spark, texts)))
+    assert found[0].sanitised == found[1].sanitised == "A [REDACTED] met a glassblower."
+    assert "glassblower" not in found[40].sanitised
 
 
 def test_named_entities_are_protected_also_in_texts_that_only_hint_at_them(corpus):
