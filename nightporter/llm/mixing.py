@@ -9,6 +9,8 @@ Domains are the few labels of the classifier. Sources may be as many as the host
 that is known about them stays in a table.
 """
 
+import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain
@@ -27,6 +29,13 @@ from nightporter.sources.scratch import materialize
 
 _FEATURE_BITS = 10
 _BAD_WEIGHTS = "weights must not be negative, nor all zero"
+_COPIES_AT_ONCE = 10_000
+# Chasing targets that no rates can reach would fill the mixture with a few stray documents.
+_MAX_RATE_OUT_OF_REACH = 8.0
+
+
+class TargetsMissed(UserWarning):
+    """The fitted rates leave some domains or sources off their targets."""
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -194,7 +203,12 @@ def _metric(members: DataFrame, sources: DataFrame, domains: int) -> np.ndarray:
 
 
 def _measured(members: DataFrame, sources: DataFrame, descent: Descent) -> DataFrame:
-    """Add each source's tokens ``now`` and ``ahead``, in all and by domain."""
+    """Add each source's tokens ``now`` and ``ahead``, in all and by domain.
+
+    ``lowest`` is the least product of the last pull with the posterior of one of its documents.
+    """
+    pull = descent.pulls[-1].tolist() if descent.pulls else []
+    along = sum((F.col("posterior")[i] * value for i, value in enumerate(pull)), F.lit(0.0))
 
     @F.arrow_udf("rate double, ahead double")
     def replay(posterior: pa.Array, pulls: pa.Array) -> pa.Array:
@@ -206,6 +220,7 @@ def _measured(members: DataFrame, sources: DataFrame, descent: Descent) -> DataF
         F.expr("sum(at.ahead * n_tokens) ahead"),
         _by_domain("at.rate * n_tokens", descent.domains).alias("parts_now"),
         _by_domain("at.ahead * n_tokens", descent.domains).alias("parts_ahead"),
+        F.min(F.when(F.col("n_tokens") > 0, along)).alias("lowest"),
     )
     return materialize(sources.join(totals, "source"))
 
@@ -214,7 +229,8 @@ def _overall(measured: DataFrame, domains: int) -> list[np.ndarray]:
     """The sums over all sources that decide on a step.
 
     These are the domains' tokens now, and ahead if each source were scaled to its target; then how
-    far the sources are from their targets, and how far they have just moved.
+    far the sources are from their targets, and how far they have just moved; last, the least
+    product of the last pull with any domain totals that the sources' targets allow.
     """
 
     def summed(term: str) -> Column:
@@ -225,27 +241,47 @@ def _overall(measured: DataFrame, domains: int) -> list[np.ndarray]:
         summed("parts_ahead[{i}] - (ahead - target) * posterior[{i}]"),
         F.expr("sum(abs(now - target))"),
         F.expr("sum(abs(now - expected))"),
+        F.expr("sum(target * lowest)"),
     )
     return list(map(np.array, sums.first()))
 
 
+def _warn_of_misses(fitted: FittedRates, names: Sequence[str], tolerance: float) -> None:
+    is_off = np.abs(fitted.expected - fitted.targets) > tolerance * fitted.targets
+    domains = [
+        f"{names[i] if names else i} ({fitted.expected[i]:.0f} tokens for {fitted.targets[i]:.0f})"
+        for i in np.flatnonzero(is_off)
+    ]
+    sources = fitted.sources.where(F.expr("abs(expected - target)") > tolerance * F.col("target"))
+    message = (
+        f"off target after {len(fitted.descent.pulls)} steps: domains [{', '.join(domains)}] and"
+        f" {sources.count()} sources, whose totals are in FittedRates.sources"
+    )
+    warnings.warn(message, TargetsMissed, stacklevel=3)
+
+
 def fit_rates(
     members: DataFrame,
     shares: np.ndarray,
     source_weights: Mapping[str, float],
     budget: float = 1.0,
-    max_rate: float = 8.0,
+    max_rate: float | None = None,
     tolerance: float = 1e-3,
-    max_steps: int = 60,
+    max_steps: int | None = None,
+    names: Sequence[str] = (),
 ) -> FittedRates:
     """Fit rows of ``source``, ``n_tokens`` and ``posterior`` to the domains' ``shares``.
 
     Misses are squared in the metric of the memberships' second moments, which makes 1 the ideal
     step size however unequal or confusable the groups are. The descent ends when neither the
     domains nor the sources are off by ``tolerance`` of all tokens or, for targets out of reach,
-    when they hardly move any more.
+    when they hardly move any more. If it ends off target, it warns with :class:`TargetsMissed`,
+    which calls the domains by their ``names``.
+
+    Without ``max_rate`` rates have no upper bound, unless a step proves that no rates at all reach
+    the targets. The fit then starts again with rates of at most 8.
     """
-    domains, descent = len(shares), Descent(len(shares), max_rate)
+    domains, descent = len(shares), Descent(len(shares), math.inf if max_rate is None else max_rate)
     sources = _sources(members, domains, source_weights)
     tokens, weight = sources.agg(F.sum("n_tokens"), F.sum("weight")).first()
     if weight == 0 or min(source_weights.values(), default=0) < 0:
@@ -260,12 +296,20 @@ def fit_rates(
     metric = _metric(members, sources, domains)
     while True:
         measured = _measured(members, sources, descent)
-        totals, ahead, miss, movement = _overall(measured, domains)
+        totals, ahead, miss, movement, lowest = _overall(measured, domains)
+        if max_rate is None and descent.pulls:
+            pull = descent.pulls[-1]
+            if lowest > pull @ targets + 2 * slack * np.abs(pull).max(initial=0):
+                bounded = _MAX_RATE_OUT_OF_REACH, tolerance, max_steps, names
+                return fit_rates(members, shares, source_weights, budget, *bounded)
         miss = max(miss, np.abs(totals - targets).sum())
         movement = max(movement, np.abs(totals - last).sum())
         measured = measured.withColumn("expected", F.col("now"))
         if miss <= slack or movement <= slack / 20 or len(descent.pulls) == max_steps:
-            return FittedRates(descent, measured.select(sources.columns), totals, targets)
+            fitted = FittedRates(descent, measured.select(sources.columns), totals, targets)
+            if miss > slack:
+                _warn_of_misses(fitted, names, tolerance)
+            return fitted
         pull = metric @ (ahead - targets)
         on_average = sum(F.col("posterior")[i] * value for i, value in enumerate(pull.tolist()))
         pulls = F.array_append("pulls", F.expr("(ahead - target) / n_tokens") - on_average)
@@ -296,14 +340,15 @@ class Mixture:
         domain_weights: Mapping[str, float],
         source_weights: Mapping[str, float] | None = None,
         budget: float = 1.0,
-        max_rate: float = 8.0,
+        max_rate: float | None = None,
     ) -> "Mixture":
         """Fit rates over all documents, for tokens in proportion to the weights.
 
         A domain or ``source`` without a weight has 1, and a null source counts as the empty name.
         Every source with tokens has a target of its own, however many there are; without
         ``source_weights`` all count as one. ``budget`` is the size of the mixture relative to the
-        corpus, and ``max_rate`` the most often that a document is repeated.
+        corpus. Rates rise as far as reachable targets need, unless ``max_rate`` bounds them.
+        :func:`fit_rates` says what becomes of targets that are out of reach.
         """
         named = F.coalesce(F.col("source").cast("string"), F.lit(""))
         source = (F.lit("") if source_weights is None else named).alias("source")
@@ -311,7 +356,8 @@ class Mixture:
         schema = "n_tokens long, posterior array<double>"
         members = with_results(documents.select(source, "text"), classifier.measure, schema)
         members = materialize(members.drop("text"))
-        fitted = fit_rates(members, shares, source_weights or {}, budget, max_rate)
+        weights = source_weights or {}
+        fitted = fit_rates(members, shares, weights, budget, max_rate, names=classifier.domains)
         return cls(classifier, source, fitted)
 
     def rates(self, documents: DataFrame, seed: int = 0) -> DataFrame:
@@ -344,4 +390,7 @@ class Mixture:
     def sample(self, documents: DataFrame, seed: int = 0) -> DataFrame:
         """The mixture itself: each row of ``rates`` once for each ``copy``, numbered from 1."""
         drawn = self.rates(documents, seed).where("copies > 0")
-        return drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        # Numbered in stretches, so that a very high rate needs no array of its length.
+        firsts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_AT_ONCE))
+        stretch = F.sequence("copy", F.least("copies", F.col("copy") + (_COPIES_AT_ONCE - 1)))
+        return drawn.withColumn("copy", F.explode(firsts)).withColumn("copy", F.explode(stretch))

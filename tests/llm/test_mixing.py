@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from nightporter.llm.mixing import DomainClassifier, Mixture, fit_rates
+from nightporter.llm.mixing import DomainClassifier, Mixture, TargetsMissed, fit_rates
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 
 
@@ -36,10 +36,19 @@ def test_soft_members_reach_their_targets_with_rates_that_are_not_negative(spark
 
 def test_targets_out_of_reach_get_the_closest_totals(spark):
     table = members(spark, np.array([990, 10]), np.eye(2))
-    fitted = fit_rates(table, np.array([0.5, 0.5]), {}, max_rate=4)
+    with pytest.warns(TargetsMissed, match=r"\[1 \(40 tokens for 500\)\] and 1 sources"):
+        fitted = fit_rates(table, np.array([0.5, 0.5]), {}, max_rate=4)
     assert fitted.expected == pytest.approx([500, 40])
 
 
+def test_a_tiny_source_is_repeated_as_often_as_its_share_needs(corpus):
+    table = corpus.withColumn("source", F.expr("if(doc_id = 0, 'tiny', 'web')"))
+    one_domain = DomainClassifier.fit(table, table.selectExpr("doc_id", "'all' domain"))
+    sample = Mixture.fit(table, one_domain, {}, {}, budget=50).sample(table)
+    copies = sample.where("source = 'tiny'").select("copy").collect()
+    assert sorted(row.copy for row in copies) == list(range(1, 25_001))
+
+
 def test_the_sample_has_the_weights_also_by_the_true_domains(corpus, classifier):
     mixture = Mixture.fit(corpus, classifier, {"de": 2})
     assert mixture.fitted.targets == pytest.approx([30_000, 15_000, 15_000])
