@@ -1,14 +1,6 @@
-"""Connected components of graphs whose nodes are 64-bit integers."""
-
-from collections.abc import Iterator
+"""Connected components of the links that one task holds."""
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from nightporter.llm.shipping import shipped
-from nightporter.operators.graphs import contract, last_labels
-from nightporter.sources.scratch import materialize
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -19,24 +11,3 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         while not np.array_equal(above := roots[roots], roots):
             roots = above
     return roots
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if links := [np.stack([batch["node"], batch["neighbour"]]) for batch in batches]:
-        nodes, ends = np.unique(np.hstack(links), return_inverse=True)
-        roots = unite(np.arange(len(nodes)), *ends.reshape(2, -1))
-        yield pa.record_batch({"node": nodes, "label": nodes[roots]})
-
-
-def component_labels(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
-    """One row per linked ``node``, with a ``label`` that is the same throughout its component.
-
-    The graph is contracted by joins until at most ``links_per_task`` links are counted. One task
-    then does in memory what would take the cluster another dozen nearly empty passes.
-    """
-    links, namings = materialize(links), []
-    while links.count() > links_per_task:
-        naming, links = contract(links, seed=len(namings))
-        namings.append(naming)
-    remainder = shipped(links).repartition(1).mapInArrow(_label_remainder, "node long, label long")
-    return last_labels([*namings, materialize(remainder)])

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from nightporter.llm.arrays import places
 from nightporter.llm.batches import with_results
-from nightporter.llm.components import component_labels, unite
+from nightporter.llm.components import unite
 from nightporter.llm.shipping import shipped
+from nightporter.operators.graphs import connected_components
 from nightporter.operators.joins import skew_join
 from nightporter.sources.scratch import materialize
 
@@ -112,7 +113,7 @@ def _leaders(rows: DataFrame, order: str, radius: int) -> DataFrame:
     """The ``leader``, the least ``order``, of each ``fingerprint`` in a group of several rows."""
     distinct = rows.groupBy("fingerprint").agg(F.min(order).alias("least"), F.count("*").alias("n"))
     distinct = materialize(distinct)
-    labels = component_labels(fingerprint_links(distinct, radius)).toDF("fingerprint", "label")
+    labels = connected_components(fingerprint_links(distinct, radius)).toDF("fingerprint", "label")
     labelled = skew_join(distinct, labels, ["fingerprint"], "left")
     shared = labelled.where("n > 1 OR label IS NOT NULL")
     shared = materialize(shared.withColumn("label", F.coalesce("label", "fingerprint")))

@@ -4,13 +4,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from nightporter.llm.components import component_labels
 from nightporter.llm.simhash import (
     covering_masks,
     drop_near_duplicates,
     fingerprint_links,
     near_duplicate_groups,
 )
+from nightporter.operators import graphs
 from tests.llm import plain
 from tests.llm.support import by_id, documents, odd_rows, prose, with_clashing_columns
 
@@ -43,11 +43,26 @@ def test_split_buckets_and_a_contracted_graph_lose_no_link(spark):
     chance = random.Random(2)
     values = sorted({-77 ^ sum(1 << b for b in chance.sample(range(40), 4)) for _ in range(250)})
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
-    labels = dict(component_labels(fingerprint_links(table, 3, bucket_size=8), 5).collect())
+    labels = dict(graphs.connected_components(fingerprint_links(table, 3, bucket_size=8)).collect())
     named = [labels.get(value, value) for value in values]
     assert [named.index(label) for label in named] == plain.components(values)
 
 
+def test_even_a_small_graph_is_contracted_by_joins_until_no_link_is_left(spark, monkeypatch):
+    contract, links_left = graphs.contract, []
+
+    def counting(links, seed):
+        naming, rest = contract(links, seed)
+        links_left.append(rest.count())
+        return naming, rest
+
+    monkeypatch.setattr(graphs, "contract", counting)
+    texts = [f"{prose('shared', 250)} ending{i}" for i in range(20)]
+    found = near_duplicate_groups(documents(spark, texts)).orderBy("doc_id").collect()
+    assert links_left[-1:] == [0]
+    assert [row.component_id for row in found] == plain.components([*map(plain.fingerprint, texts)])
+
+
 def test_odd_rows_keep_their_number(spark):
     groups = near_duplicate_groups(with_clashing_columns(documents(spark, odd_rows())))
     assert groups.count() == len(odd_rows())
