@@ -11,6 +11,7 @@ from nightporter.llm.identifiers import identifiers
 from nightporter.llm.sanitisation import Sanitiser
 from tests.llm import plain
 from tests.llm.support import by_id, documents, odd_rows, prose, with_clashing_columns
+from tests.support import stage_figures, without_broadcasts
 
 
 def found_in(spark, texts):
@@ -77,6 +78,20 @@ def test_only_ties_from_unrelated_texts_reach_the_texts_without_identifiers(spar
     assert "glassblower" not in found[40].sanitised
 
 
+def test_a_term_replaced_everywhere_sends_no_other_words_or_texts_through_a_shuffle(spark):
+    texts = [f"{prose(i, 20)} falconer {FILLER} ann@x.example" for i in range(12)]
+    texts += ["The Falconer came.", *[f"{FILLER} " * 20 + f"n{i}" for i in range(1000)]]
+    table = documents(without_broadcasts(spark), texts)
+    with stage_figures(spark, "shuffleWriteRecords") as while_searching:
+        sanitised = Sanitiser().sanitise(table)
+    with stage_figures(spark, "shuffleWriteRecords") as while_replacing:
+        found = by_id(sanitised)
+    assert found[12].sanitised == "The [REDACTED] came."
+    assert [found[i].sanitised for i in range(13, 1013)] == texts[13:]
+    assert max(while_searching) < 10_000
+    assert sum(while_replacing) < 100
+
+
 def test_named_entities_are_protected_also_in_texts_that_only_hint_at_them(corpus):
     found = by_id(Sanitiser(names=["ZANZIBAR", "came.x", "word"], everywhere=True).sanitise(corpus))
     assert found[0].sanitised.endswith(f"[NAME] car*, {FILLER} [EMAIL].")

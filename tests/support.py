@@ -112,9 +112,21 @@ def data_files(folder):
     return {str(path) for path in paths if not str(path).startswith(("_", "."))}
 
 
-@contextmanager
 def rows_scanned(spark):
     """Fills a list with the number of rows that each stage of the block read from files."""
+    return stage_figures(spark, "inputRecords")
+
+
+def without_broadcasts(spark):
+    """A session that joins as if every table were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@contextmanager
+def stage_figures(spark, metric):
+    """Fills a list with one of Spark's metrics for each stage of the block."""
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     yield counts
@@ -123,4 +135,4 @@ def rows_scanned(spark):
     inner.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    counts += [inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+    counts += [getattr(inner.statusStore().lastStageAttempt(stage), metric)() for stage in stages]
