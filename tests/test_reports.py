@@ -1,8 +1,20 @@
 """Reports on alerts, against rows worked out by hand: every bound, tie and null rule."""
 
+import random
 from datetime import date
 
-from tests.support import at, bag, record, rows_of
+from nightporter import Detection
+from nightporter.jobs.evidence import write_evidence
+from tests.support import (
+    at,
+    bag,
+    message,
+    record,
+    rows_of,
+    stage_figures,
+    without_broadcasts,
+    write_fleet,
+)
 
 
 def test_incidents_join_consecutive_runs_and_count_a_shared_record_once(ask):
@@ -124,6 +136,18 @@ def test_evidence_reaches_back_over_midnight_and_follows_connections(ask):
     )
 
 
+def test_evidence_shuffles_messages_once_to_join_and_once_to_write(spark, tmp_path):
+    # Made-up noise, which doesn't compress, makes the messages outweigh all other columns.
+    texts = [message(connection="c") + random.Random(n).randbytes(5000).hex() for n in range(100)]
+    log = [record(at("09:00"), text=text) for text in texts]
+    folder = write_fleet(tmp_path / "input", audit_log=[*log, log[0]])
+    detection = Detection.over(without_broadcasts(spark), folder)
+    with stage_figures(spark, "shuffleWriteBytes") as shuffled:
+        evidence = write_evidence(detection, str(tmp_path / "evidence"))
+    assert rows_of(evidence.read(), "place", "message") == bag(enumerate(texts, 1))
+    assert sum(shuffled) < 2.5 * sum(map(len, texts))
+
+
 def test_each_allow_list_entry_gets_the_first_status_that_applies(ask):
     listed = [("ann", None, "%"), ("ANN", None, "%"), ("", 1, "a"), (None, None, None)]
     listed += [("ann", 1, pattern) for pattern in ("ws[", "[]", "%%", "ws1 ", "w_[0-3]")]
