@@ -1,8 +1,9 @@
 """Who holds which rights when, against rows worked out by hand."""
 
+import random
 from datetime import timedelta
 
-from tests.support import at, bag, record, rows_of
+from tests.support import at, bag, record, rows_of, stage_figures
 
 
 def member(group, name, kind="user    ", privilege=None):
@@ -13,6 +14,11 @@ def change(number, time, principal_id, name, flag, kind="ALTER", principal_type=
     return number, time, kind, "db1", principal_id, name, principal_type, flag
 
 
+def long_names(count):
+    """Made-up names of 200 characters that don't compress."""
+    return [random.Random(n).randbytes(100).hex().upper() for n in range(count)]
+
+
 def test_nesting_takes_the_shortest_route_and_ignores_cycles(ask):
     links = [
         ("top", "mid"),
@@ -32,6 +38,17 @@ def test_nesting_takes_the_shortest_route_and_ignores_cycles(ask):
     )
 
 
+def test_nested_groups_stay_off_the_driver(spark, ask):
+    names = long_names(2000)
+    links = [member(*link) for name in names for link in (("top", name), (name, "ann"))]
+    top = [("db1", 1, "top", "G", 1)]
+    with stage_figures(spark, "resultSize") as sent:
+        found = ask("nested_group_members", server_principals=top, group_members=links)
+        found = rows_of(found.groupBy("depth").count())
+    assert found == bag([(1, 2000), (2, 1)])
+    assert max(sent) < sum(map(len, names)) / 2
+
+
 def test_the_nearest_then_first_sysadmin_grant_is_named(ask):
     groups = [("b", 1), ("c", 1), ("a", 1), ("plain", 0), ("unsure", None)]
     links = [("a", "b"), ("b", "ann"), ("c", "ann"), ("unsure", "cy"), ("b", "own")]
