@@ -6,8 +6,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from nightporter.llm.class_lm import END, ClassLanguageModel
+from nightporter.llm.class_lm import END, ClassLanguageModel, ClassTables
 from nightporter.llm.exchange import best_classes, exchange_classes, log_likelihood
 from tests.llm.support import by_id, documents, odd_rows, with_clashing_columns
 
@@ -90,6 +91,19 @@ def test_held_out_text_beats_the_unigram_model_and_scrambled_text_does_not(spark
     assert scores[20].perplexity > 10 * scores[0].perplexity
 
 
+def test_a_corpus_is_looked_up_once_for_fitting_and_scoring(spark, model, monkeypatch):
+    corpus = documents(spark, [*sentences(0, 300), *sentences(5, 10), "never seen", None])
+    expected = by_id(model.score(corpus))
+    calls, paths = [], ClassTables.paths
+    monkeypatch.setattr(ClassTables, "paths", lambda *given: calls.append(1) or paths(*given))
+    fitted = ClassLanguageModel.fit(corpus, classes=5, held_out=F.col("doc_id") >= 300)
+    found = by_id(fitted.score())
+    assert len(calls) == 1
+    assert (fitted.train_tokens, found.keys()) == (model.train_tokens, expected.keys())
+    for doc_id, row in expected.items():
+        assert tuple(found[doc_id]) == pytest.approx(tuple(row))
+
+
 def test_scores_equal_brute_force_when_most_words_come_through_the_join(spark):
     training = [*sentences(2, 60), "ONCE only", None]
     options = {"classes": 4, "word_units": 3, "ending_units": 5, "lexicon_words": 4}
