@@ -49,6 +49,19 @@ def test_nested_groups_stay_off_the_driver(spark, ask):
     assert max(sent) < sum(map(len, names)) / 2
 
 
+def test_accounts_and_their_grants_stay_off_the_driver(spark, ask):
+    names = long_names(2000)
+    tables = {
+        "audit_log": [record(at("09:00"), login=name) for name in names],
+        "server_principals": [("db1", 1, "top", "G", 1)],
+        "group_members": [member("top", name) for name in names],
+    }
+    with stage_figures(spark, "resultSize") as sent:
+        found = rows_of(ask("candidate_effective_rights", **tables).groupBy("granted_by").count())
+    assert found == bag([("TOP", 2000)])
+    assert max(sent) < sum(map(len, names)) / 2
+
+
 def test_the_nearest_then_first_sysadmin_grant_is_named(ask):
     groups = [("b", 1), ("c", 1), ("a", 1), ("plain", 0), ("unsure", None)]
     links = [("a", "b"), ("b", "ann"), ("c", "ann"), ("unsure", "cy"), ("b", "own")]
