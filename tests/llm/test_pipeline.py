@@ -7,7 +7,8 @@ import pytest
 
 import corpus_pipeline
 from tests.llm import plain
-from tests.llm.support import CLASHING, documents, odd_rows, with_clashing_columns
+from tests.llm.support import CLASHING, by_id, documents, odd_rows, prose, with_clashing_columns
+from tests.support import stage_figures, without_broadcasts
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -61,3 +62,15 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, outco
         assert odd.column_names == with_clashing_columns(documents(spark, [])).columns
         assert {value for column in CLASHING for value in odd[column].to_pylist()} == {"mine"}
         assert len(odd) == len(odd_rows()) - (4 if name == "simhash_near_dedup" else 0)
+
+
+def test_sanitising_shuffles_only_the_documents_that_change(spark, folder):
+    # The address is made up.
+    texts = [f"{prose(i, 20)} falconer ann@x.example" for i in range(12)]
+    texts += ["The Falconer came.", *[f"harmless text n{i}" for i in range(1000)]]
+    cleaned = STAGES["pii"](spark, documents(without_broadcasts(spark), texts), folder)
+    with stage_figures(spark, "shuffleWriteRecords") as shuffled:
+        found = by_id(cleaned)
+    assert (found[12].text, found[12].n_chars) == ("The [REDACTED] came.", 20)
+    assert [found[i].text for i in range(13, 1013)] == texts[13:]
+    assert sum(shuffled) < 100
