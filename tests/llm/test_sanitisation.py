@@ -7,11 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from nightporter.llm import sanitisation
 from nightporter.llm.identifiers import identifiers
 from nightporter.llm.sanitisation import Sanitiser
 from tests.llm import plain
 from tests.llm.support import by_id, documents, odd_rows, prose, with_clashing_columns
-from tests.support import stage_figures, without_broadcasts
+from tests.support import plan_text, stage_figures, without_broadcasts
 
 
 def found_in(spark, texts):
@@ -92,6 +93,22 @@ def test_a_term_replaced_everywhere_sends_no_other_words_or_texts_through_a_shuf
     assert sum(while_replacing) < 100
 
 
+def test_many_revealing_terms_swell_neither_the_plans_nor_the_rows(spark, monkeypatch):
+    plans, materialize = [], sanitisation.materialize
+    monkeypatch.setattr(
+        sanitisation, "materialize", lambda rows: plans.append(plan_text(rows)) or materialize(rows)
+    )
+    texts = [f"{prose(i, 20)} falconer {FILLER} ann@x.example" for i in range(12)]
+    texts += ["The Falconer came.", *[f"name{i} box{i}@x.example" for i in range(4000)]]
+    sanitised = Sanitiser().sanitise(documents(spark, texts))
+    plans.append(plan_text(sanitised))
+    found = by_id(sanitised)
+    assert found[12].sanitised == "The [REDACTED] came."
+    assert {found[i].sanitised for i in range(13, 4013)} == {"nam* [EMAIL]"}
+    assert max(map(len, plans)) < 100_000
+    assert not any("AS cells#" in plan for plan in plans)
+
+
 def test_named_entities_are_protected_also_in_texts_that_only_hint_at_them(corpus):
     found = by_id(Sanitiser(names=["ZANZIBAR", "came.x", "word"], everywhere=True).sanitise(corpus))
     assert found[0].sanitised.endswith(f"[NAME] car*, {FILLER} [EMAIL].")

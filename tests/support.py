@@ -112,6 +112,11 @@ def data_files(folder):
     return {str(path) for path in paths if not str(path).startswith(("_", "."))}
 
 
+def plan_text(rows):
+    """The physical plan, as the driver describes it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_scanned(spark):
     """Fills a list with the number of rows that each stage of the block read from files."""
     return stage_figures(spark, "inputRecords")

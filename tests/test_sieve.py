@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightporter.operators.sieve import sieve
+from tests.support import plan_text
 
 
 @pytest.mark.parametrize(
@@ -14,3 +15,8 @@ def test_every_key_passes_however_full_the_sieve_is(spark, keys, most_cells, mos
     passed = {row.id for row in spark.range(20_000).where(may_hold(F.col("id"))).collect()}
     assert passed >= set(range(keys))
     assert len(passed) - keys <= most_strangers
+
+
+def test_a_plan_does_not_grow_with_the_keys_of_its_sieve(spark):
+    few, many = (spark.range(9).where(sieve(spark.range(n))(F.col("id"))) for n in (10, 20_000))
+    assert len(plan_text(many)) < len(plan_text(few)) + 1000
