@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nightporter.llm.class_lm import END, ClassLanguageModel, ClassTables
 from nightporter.llm.exchange import best_classes, exchange_classes, log_likelihood
 from tests.llm.support import by_id, documents, odd_rows, with_clashing_columns
+from tests.support import stage_figures, without_broadcasts
 
 # A made-up grammar in which these kinds of word follow each other in turn.
 KINDS = ("the a some", "cat dog bird fish Éel", "sees likes bites", "today often again")
@@ -104,6 +105,15 @@ def test_a_corpus_is_looked_up_once_for_fitting_and_scoring(spark, model, monkey
         assert tuple(found[doc_id]) == pytest.approx(tuple(row))
 
 
+def test_words_beyond_the_lexicon_are_not_shuffled_one_by_one(spark):
+    corpus = documents(without_broadcasts(spark), texts := sentences(6, 2000))
+    with stage_figures(spark, "shuffleWriteRecords") as shuffled:
+        model = ClassLanguageModel.fit(corpus, classes=5, word_units=2, lexicon_words=2, sweeps=1)
+        found = by_id(model.score())
+    assert [found[i].n_known for i in range(2000)] == [len(tokens(text)) for text in texts]
+    assert max(shuffled) < 200
+
+
 def test_scores_equal_brute_force_when_most_words_come_through_the_join(spark):
     training = [*sentences(2, 60), "ONCE only", None]
     options = {"classes": 4, "word_units": 3, "ending_units": 5, "lexicon_words": 4}
