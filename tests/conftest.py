@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         # Generated code that doesn't compile should fail a test, not quietly run slowly.
         "spark.sql.codegen.fallback": "false",
         "spark.driver.memory": "6g",
+        # Past this many stages Spark forgets some, even new ones whose figures a test still reads.
+        "spark.ui.retainedStages": "1000000",
         # Thousands of tiny jobs never repay the optimizing compiler or checksummed state files.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
