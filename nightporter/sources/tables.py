@@ -64,10 +64,19 @@ def hour_name(time: datetime) -> str:
     return time.isoformat("-", "hours")
 
 
-def hours_between(rows: DataFrame, start: Column, end: Column) -> list[str]:
-    """The hourly partitions that the time from ``start`` to ``end`` of any row reaches into."""
-    spans = rows.select(*[quotient(to_seconds(bound), 3600) for bound in (start, end)]).dropna()
-    hours = {hour for first, last in spans.distinct().collect() for hour in range(first, last + 1)}
+def hours_between(rows: DataFrame, *spans: tuple[Column, Column]) -> list[list[str]]:
+    """For each start and end, the hourly partitions that this span of any row reaches into.
+
+    The rows are read once for all spans. A span with a null bound reaches into none.
+    """
+    bounds = [quotient(to_seconds(bound), 3600) for span in spans for bound in span]
+    found = rows.select(*bounds).distinct().collect()
+    return [_hour_names(row[n : n + 2] for row in found) for n in range(0, len(bounds), 2)]
+
+
+def _hour_names(spans: Iterable[tuple[int | None, int | None]]) -> list[str]:
+    bounded = (span for span in spans if None not in span)
+    hours = {hour for first, last in bounded for hour in range(first, last + 1)}
     return [hour_name(datetime.min + timedelta(hours=hour)) for hour in sorted(hours)]
 
 

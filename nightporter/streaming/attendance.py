@@ -100,9 +100,11 @@ class UnbadgedLogins(LiveJob):
         time, reach = F.coalesce("logon_time", "punch_ts"), duration(self.punch_lasts)
         findings = self.table("findings", UNBADGED_LOGINS)
         until = F.coalesce("logon_time", F.col("punch_ts") + reach)
-        stored = findings.read(hours_between(batch, time, until))
+        (later,) = hours_between(batch, (time, until))
+        (earlier,) = hours_between(batch, (time - reach, time))
+        stored = findings.read(later)
         suspects = stored.unionByName(self._attributed_logins(batch)).distinct()
-        recent = punches.read(days_of(hours_between(batch, time - reach, time)))
+        recent = punches.read(days_of(earlier))
         facts, latest = recent.toDF("personnel_id", "at"), {"punch": running_max("at")}
         checked = as_of(suspects, facts, ["personnel_id"], "logon_time", latest)
         is_explained = F.col("punch") >= F.col("logon_time") - reach

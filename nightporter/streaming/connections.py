@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightporter.functions.clock import duration, seconds_between
+from nightporter.functions.clock import day_of, duration, seconds_between
 from nightporter.operators.events import EVENT_COLUMNS, LOGIN, LOGOUT, parse_events
 from nightporter.operators.joins import skew_join
 from nightporter.operators.timeline import as_of, running_min
@@ -41,6 +41,22 @@ def _closed_by(connections: DataFrame, logouts: DataFrame, longest: timedelta) -
     )
 
 
+def _to_look_up(batch: DataFrame, logout_days: list[str], longest: timedelta) -> DataFrame:
+    """The distinct logouts, and the logins that may have ended on one of the ``logout_days``.
+
+    Any other login can only end by a logout of the same batch, which names the connection for it.
+    """
+    time = F.col("logon_time")
+    days = F.sequence(day_of(time), day_of(time + duration(longest)))
+    may_have_ended = F.exists(days, lambda day: day.cast("string").isin(logout_days))
+    return (
+        batch.where(F.col("connection_id").isNotNull())
+        .where((F.col("action") == LOGOUT) | may_have_ended)
+        .select("action", *_CONNECTION, "logon_time")
+        .distinct()
+    )
+
+
 class AdminConnections(LiveJob):
     """Keeps one row per login in ``connections``; it stays open until its logout is seen.
 
@@ -56,22 +72,26 @@ class AdminConnections(LiveJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         time, reach = F.col("logon_time"), duration(self.longest_connection)
         logouts = self.table("logouts", LOGOUTS)
-        ended = batch.where((F.col("action") == LOGOUT) & F.col("connection_id").isNotNull())
+        lookups = materialize(_to_look_up(batch, logouts.partitions(), self.longest_connection))
+        is_logout = F.col("action") == LOGOUT
+        ended = lookups.where(is_logout)
         # A repeated micro-batch stores its logouts twice, which doesn't change the earliest one.
-        logouts.append(ended.selectExpr(*_CONNECTION, "logon_time logout_time").distinct())
+        logouts.append(ended.selectExpr(*_CONNECTION, "logon_time logout_time"))
 
         def named_in(rows: DataFrame, events: DataFrame) -> DataFrame:
             return skew_join(rows, events.select(*_CONNECTION).distinct(), _CONNECTION, "left_semi")
 
         # A stored connection can only be closed by a new logout, a new login by any later one.
+        before_logout = (F.when(is_logout, time - reach), time)
+        earlier, later = hours_between(lookups, before_logout, (time, time + reach))
         table = self.table("connections", CONNECTIONS)
-        stored = materialize(named_in(table.read(hours_between(ended, time - reach, time)), ended))
+        stored = materialize(named_in(table.read(earlier), ended))
         logins = batch.where(F.col("action") == LOGIN).drop("action")
         opened = self.detection.possible_admins(logins).distinct()
         opened = opened.join(table.matching(logins, ["record_id"]), "record_id", "left_anti")
         updated = _closed_by(
             stored.unionByName(opened, allowMissingColumns=True),
-            named_in(logouts.read(days_of(hours_between(batch, time, time + reach))), batch),
+            named_in(logouts.read(days_of(later)), lookups),
             self.longest_connection,
         )
         table.update(stored, updated)

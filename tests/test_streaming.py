@@ -18,7 +18,17 @@ from nightporter.streaming.run_job import FeedOutOfOrder
 from nightporter.streaming.sprays import FailedLoginSprays
 from tests.odd_fleet import odd_fleet
 from tests.stops import stopped_after_write
-from tests.support import at, bag, data_files, record, rows_of, specified, write_fleet, write_table
+from tests.support import (
+    at,
+    bag,
+    data_files,
+    record,
+    rows_of,
+    rows_scanned,
+    specified,
+    write_fleet,
+    write_table,
+)
 
 JOBS = {
     "stream_admin_login_alerts": LiveDetection,
@@ -48,6 +58,18 @@ def stuttering(job_type):
     return Stuttering
 
 
+def metered(job_type):
+    """The job with ``rows_read``, the rows that it read from files for its last micro-batch."""
+
+    class Metered(job_type):
+        def apply(self, batch, batch_id):
+            with rows_scanned(self.inputs.spark) as scanned:
+                super().apply(batch, batch_id)
+            self.rows_read = sum(scanned)
+
+    return Metered
+
+
 @pytest.fixture(scope="module")
 def replays(spark, tmp_path_factory):
     folder = write_fleet(tmp_path_factory.mktemp("odd"), **odd_fleet(3))
@@ -268,6 +290,49 @@ def test_a_logout_may_arrive_before_or_after_its_login(feed):
     )
 
 
+def test_logins_after_all_stored_logouts_are_not_read_to_look_those_up(feed):
+    job = feed.job(metered(AdminConnections), server_principals=[("db1", 1, "bob", "U", 0)])
+    logouts = [record(at("09:00", day), action="LGO", connection="a") for day in (8, 10, 30)]
+    feed.deliver(record(at("08:00", day=8), connection="a"), logouts[0], logouts[2])
+    job.catch_up()
+    others = [record(at("08:30"), login="bob", connection=f"b{n}") for n in range(1000)]
+    feed.deliver(*others, record(at("08:30"), connection="a"), logouts[1])
+    job.catch_up()
+    assert rows_of(job.result(), "duration_seconds") == bag([(3600,), (1800,)])
+    assert len(others) < job.rows_read < 5 * len(others)
+
+
+def test_connections_with_missing_ids_repeats_and_logouts_of_the_next_day(feed):
+    job = feed.job(AdminConnections)
+    nameless, first = record(at("23:00")), record(at("23:00"), connection="first")
+    overnight = record(at("11:00", day=11), action="LGO", connection="overnight")
+    feed.deliver(overnight, overnight, record(at("23:30"), action="LGO"))
+    job.catch_up()
+    feed.deliver(nameless, first, first, record(at("23:00"), connection="overnight"))
+    job.catch_up()
+    # The reused id and the lost message are made up for the test.
+    reused_id = record(at("09:00", day=20), connection="other", record_id=first[0])
+    feed.deliver(nameless, overnight, reused_id, record(at("23:00"), text=None))
+    job.catch_up()
+    assert rows_of(job.result(), "connection_id", "duration_seconds") == bag(
+        [(None, None), ("FIRST", None), ("OVERNIGHT", 43_200)]
+    )
+
+
+def test_a_logout_stored_just_before_a_stop_still_closes_its_connection(feed):
+    job = feed.job(AdminConnections)
+    feed.deliver(record(at("23:00", day=9), connection="a"))
+    job.catch_up()
+    logouts = [record(at("01:00"), action="LGO", connection=name) for name in "ab"]
+    feed.deliver(record(at("00:30"), connection="b"), *logouts)
+    with stopped_after_write(1):
+        job.catch_up()
+    job.catch_up()
+    assert rows_of(job.result(), "connection_id", "duration_seconds") == bag(
+        [("A", 7200), ("B", 1800)]
+    )
+
+
 def test_a_late_punch_clears_a_finding(spark, feed):
     job = feed.job(UnbadgedLogins, known_admins=[("ann", 1, "%")])
     feed.deliver(record(at("08:00")))
