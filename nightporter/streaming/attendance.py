@@ -93,15 +93,16 @@ class UnbadgedLogins(LiveJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         punches = self.table("punches", PUNCH_TIMES)
+        # Spark skips the logins' files on this column, but not on a timestamp without zone.
+        punched = batch.where("personnel_id IS NOT NULL").select(*PUNCH_TIMES.columns)
         # A repeated micro-batch stores its punches twice, which doesn't change the latest one.
-        punches.append(batch.where("punch_ts IS NOT NULL").distinct())
+        punches.append(punched.distinct())
 
         # A stored finding can only be cleared by a new punch, a new login by any recent one.
         time, reach = F.coalesce("logon_time", "punch_ts"), duration(self.punch_lasts)
         findings = self.table("findings", UNBADGED_LOGINS)
         until = F.coalesce("logon_time", F.col("punch_ts") + reach)
-        (later,) = hours_between(batch, (time, until))
-        (earlier,) = hours_between(batch, (time - reach, time))
+        earlier, later = hours_between(batch, (time - reach, time), (time, until))
         stored = findings.read(later)
         suspects = stored.unionByName(self._attributed_logins(batch)).distinct()
         recent = punches.read(days_of(earlier))

@@ -341,3 +341,31 @@ def test_a_late_punch_clears_a_finding(spark, feed):
     feed.deliver((1, "1403/12/19", 1200, at("09:00", day=13)), table="attendance")
     job.catch_up()
     assert spark.read.parquet(f"{job.folder}/findings").isEmpty()
+
+
+def test_logins_are_read_once_for_their_hours_and_not_to_store_punches(feed):
+    job = feed.job(metered(UnbadgedLogins), known_admins=[("ann", 1, "%")])
+    others = [record(at("08:30"), login="bob") for _ in range(1000)]
+    feed.deliver(*others, record(at("07:59")), record(at("08:00")))
+    feed.deliver((1, "1403/12/20", 480, at("08:00")), table="attendance")
+    job.catch_up()
+    assert rows_of(job.result(), "logon_time") == bag([(at("07:59"),)])
+    assert len(others) < job.rows_read < 4 * len(others)
+
+
+def test_findings_with_incomplete_punches_repeats_and_a_poll_of_services_only(feed):
+    listed = [("ann", 1, "%"), ("ann", 1, "ws_"), ("ann", 2, "%"), ("ann", None, "%")]
+    job = feed.job(UnbadgedLogins, known_admins=[*listed, (r"corp\svc_sql", 3, "%")])
+    # The lost message and the broken punches are made up for the test.
+    login, lost = record(at("08:00")), record(at("08:00"), text=None)
+    broken = [(None, "1403/12/20", 420), (1, None, 420), (1, "1403/12/20", None), (1, "soon", 420)]
+    feed.deliver(login, login, lost)
+    feed.deliver(*[(*punch, None) for punch in broken], table="attendance")
+    job.catch_up()
+    feed.deliver(record(at("08:00"), login=r"corp\svc_sql"))
+    job.catch_up()
+    assert rows_of(job.result(), "login", "personnel_id") == bag([("ANN", 1), ("ANN", 2)])
+    feed.deliver(login)
+    feed.deliver(*[(2, "1403/12/20", 420, None)] * 2, table="attendance")
+    job.catch_up()
+    assert rows_of(job.result(), "login", "personnel_id") == bag([("ANN", 1)])
