alerts_from_text_exports: detect once for both deliveries

Symptom: The whole detection ran once for the CSV delivery and again for the JSON one, parsing every export both times.
Evidence: On 1.9 million log records two equal stages each scanned 1,719,565 JSON rows and were the costliest of the query, at 20 and 19 task seconds.
Fix: daily_report takes further tables in also_to; with any, it stores the alerts once and writes each delivery from them. A report to one table runs as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1145 -> 927 s, shuffle 1.59 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.56 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5989 -> 3659 s, shuffle 11.07 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 20.94 -> 15.46 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1225 -> 821 s, shuffle 1.59 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.66 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -1,9 +1,10 @@
 """The jobs that write alerts: one scheduled run, a replay of all runs, and the daily report."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nightporter.functions.clock import moment
 from nightporter.jobs.logon_store import LogonStore
@@ -66,18 +67,34 @@ def replay_schedule(detection: Detection, alerts_path: str, format: str = "parqu
     return alerts
 
 
+def report_table(spark: SparkSession, path: str, format: str = "parquet") -> Table:
+    """A table that holds daily reports."""
+    return Table(spark, path, replace(SESSION_ALERTS, format=format))
+
+
 def daily_report(
-    detection: Detection, alerts_path: str, day: date | None = None, format: str = "parquet"
+    detection: Detection,
+    alerts_path: str,
+    day: date | None = None,
+    format: str = "parquet",
+    also_to: Sequence[Table] = (),
 ) -> Table:
-    """Write the daily alerts of one day, or of every day in the log, replacing earlier reports."""
-    alerts = Table(detection.inputs.spark, alerts_path, replace(SESSION_ALERTS, format=format))
-    reported = []
+    """Write the daily alerts of one day, or of every day in the log, replacing earlier reports.
+
+    Each :func:`report_table` in ``also_to`` gets the same alerts, from one pass over the inputs.
+    """
+    alerts = report_table(detection.inputs.spark, alerts_path, format)
+    tables, reported = [alerts, *also_to], []
     if day:
         start = datetime.combine(day, time.min)
         detection, reported = detection.between(start, start + timedelta(days=1)), [str(day)]
-    elif alerts.partitions():
+    elif any(table.partitions() for table in tables):
         reported = alerts.partitions_of(detection.log().selectExpr("time_created event_timestamp"))
-    alerts.replace(detection.daily_alerts(), reported)
+    found = detection.daily_alerts()
+    if also_to:
+        found = materialize(found.select(*ALERT))
+    for table in tables:
+        table.replace(found, reported)
     return alerts
 
 

@@ -14,7 +14,17 @@ from nightporter.jobs.principal_catalog import PrincipalCatalog
 from nightporter.jobs.summaries import LoginSummary
 from nightporter.sources.schemas import INPUT_SCHEMAS, SchemaMismatch
 from tests.stops import stopped_after_write
-from tests.support import at, bag, data_files, frame, message, record, rows_of, write_table
+from tests.support import (
+    at,
+    bag,
+    data_files,
+    frame,
+    message,
+    record,
+    rows_of,
+    rows_scanned,
+    write_table,
+)
 
 STORED = [
     (1, at("07:59"), at("08:00"), "OLD", "DB1", "PC"),
@@ -92,6 +102,33 @@ def test_reporting_a_day_again_replaces_only_that_day(fleet, paths):
     assert rows_of(alerts.read(), "event_timestamp") == bag([(at("09:00", 12),)])
 
 
+def test_a_report_in_two_formats_reads_the_log_once_and_keeps_odd_rows(spark, fleet, paths):
+    # The odd client and the lost message are made up for the test.
+    odd = record(at("09:00"), client=' "é",\\\r')
+    log = [*[odd] * 1000, record(at("09:00"), text=None)]
+    detection = fleet(audit_log=log, known_admins=[("ann", None, "%")] * 2 + [(None, 1, None)])
+    as_json = alerting.report_table(spark, paths[1], "json")
+
+    with rows_scanned(spark) as scanned:
+        as_csv = alerting.daily_report(detection, paths[0], format="csv", also_to=[as_json])
+
+    assert len(log) < sum(scanned) < 2 * len(log)
+    expected = rows_of(detection.daily_alerts(), *as_csv.layout.columns)
+    assert list(expected.values()) == [2]
+    assert rows_of(as_csv.read()) == rows_of(as_json.read()) == expected
+
+
+def test_an_earlier_report_is_replaced_even_if_only_a_further_table_holds_it(fleet, paths):
+    log = [record(at("09:00", 10)), record(at("09:00", 11), login="bob")]
+    as_json = alerting.daily_report(fleet(audit_log=log), paths[1], format="json")
+    detection = fleet(audit_log=log, known_admins=[("ann", 1, "%")])
+
+    alerts = alerting.daily_report(detection, paths[0], also_to=[as_json])
+
+    for table in (alerts, as_json):
+        assert rows_of(table.read(), "event_timestamp") == bag([(at("09:00", 11),)])
+
+
 def test_the_store_is_analyzed_as_of_a_clock_time(fleet, paths):
     detection = fleet(
         logon_records=STORED,
